@@ -21,6 +21,12 @@ JOB_MODULES = (
     "flowlens.plans.revisions.jobs",
     "flowlens.plans.estimates.jobs",
     "flowlens.streaming.jobs",
+    "flowlens.plans.explore.extracts",
+    "flowlens.plans.explore.totals",
+    "flowlens.plans.explore.series",
+    "flowlens.plans.explore.rankings",
+    "flowlens.plans.explore.readings",
+    "flowlens.plans.explore.labels",
 )
 
 
