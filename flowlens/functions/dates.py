@@ -6,14 +6,10 @@ from pyspark.sql import functions as F
 from flowlens.functions.columns import ColumnOrName, as_column
 from flowlens.functions.text import compose_label, is_blank
 
+# A bare cast would also accept 2020-1, padding and a trailing time.
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
-def looks_like_date(column: ColumnOrName) -> Column:
-    """Whether text has exactly the shape ``yyyy-MM-dd``. A bare cast would also accept ``2020-1``."""
-    return as_column(column).cast("string").rlike(_ISO_DATE)
-
-
 def parse_date(column: ColumnOrName, strict: bool = False, date_format: str | None = None) -> Column:
     """The day that the text names as ``yyyy-MM-dd``, or in ``date_format`` if one is given.
 
@@ -23,7 +19,7 @@ def parse_date(column: ColumnOrName, strict: bool = False, date_format: str | No
     if date_format:
         day = F.try_to_timestamp(text, F.lit(date_format)).cast("date")
     else:
-        day = F.when(looks_like_date(text), text.try_cast("date"))
+        day = F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
     if not strict:
         return day
     return F.coalesce(day, F.when(~is_blank(text), F.raise_error(compose_label("Unparseable date: ", text))))

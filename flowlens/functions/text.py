@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.columns import ColumnOrName, as_column, fill_missing
 
-WHITESPACE = " \t\r\n"
-
 
 def strip(column: ColumnOrName) -> Column:
-    """Remove spaces, tabs and line breaks from both ends. Spark's ``trim`` removes only spaces."""
-    return F.btrim(as_column(column).cast("string"), F.lit(WHITESPACE))
+    """Remove spaces, tabs and line breaks from both ends."""
+    text = as_column(column).cast("string")
+    # trim removes only spaces, but is several times faster than btrim and nearly always enough.
+    other_whitespace = text.contains("\t") | text.contains("\r") | text.contains("\n")
+    return F.when(other_whitespace, F.btrim(text, F.lit(" \t\r\n"))).otherwise(F.trim(text))
 
 
 def is_blank(column: ColumnOrName) -> Column:
@@ -25,7 +26,8 @@ def clean_code(column: ColumnOrName, upper: bool = True) -> Column:
 
 def country_code(column: ColumnOrName) -> Column:
     """A cleaned origin code, or null where none was given."""
-    return F.upper(F.nullif(strip(column), F.lit("")))
+    code = fill_missing(strip(column), "")
+    return F.when(code != "", F.upper(code))
 
 
 def clean_state(column: ColumnOrName) -> Column:

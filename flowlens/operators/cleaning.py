@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.dates import looks_like_date, parse_date
+from flowlens.functions.dates import parse_date
 from flowlens.functions.text import is_blank
 
 # The choice that switches an optional filter off.
@@ -99,9 +99,8 @@ def having_positive(df: DataFrame, total: str) -> DataFrame:
 
 def with_valid_dates(df: DataFrame, date: str = "date") -> DataFrame:
     """Turn ``date`` from text into a date and drop the rows where it names no day."""
-    # Testing the shape apart from the cast runs the pattern once per row, not in both filter and projection.
-    shaped = df.where(looks_like_date(date))
-    return shaped.withColumn(date, F.col(date).try_cast("date")).where(F.col(date).isNotNull())
+    # As a plain column the parser would be copied into the filter, and run again ahead of cheaper steps.
+    return df.withColumn(date, F.explode(F.array(parse_date(date)))).where(F.col(date).isNotNull())
 
 
 def rejected_rows(df: DataFrame, date: str = "date") -> DataFrame:

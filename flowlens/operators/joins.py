@@ -54,7 +54,11 @@ def salted_join(fact: DataFrame, dimension: DataFrame, on: Keys, how: str) -> Da
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach each group's figures to its rows. As in ``groupBy``, null is a key like any other."""
+    """Attach each group's figures to its rows. As in ``groupBy``, null is a key like any other.
+
+    Adaptive execution broadcasts the figures if they turn out small, and otherwise splits a large group
+    among tasks. It could not do the latter on plain equality, where the join reuses the aggregate's shuffle.
+    """
     renames = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in renames.items()]
     return rows.join(per_group.withColumnsRenamed(renames), same_group, "left").drop(*renames.values())

@@ -6,7 +6,7 @@ however much traffic it stands for, and fits one task. A stack likewise has one
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import ColumnOrName, fill_missing
@@ -29,12 +29,9 @@ def attach_total(
     return join_groups(df, totals, by) if by else df.withColumn(name, totals.scalar())
 
 
-def share_of_total(
-    df: DataFrame, value: str, by: Sequence[str] = (), prefix: str = "", bounded: bool = False
-) -> DataFrame:
-    """Add the group's ``<prefix>total`` and the row's ``<prefix>share_pct`` of it; null on a zero total."""
-    total = f"{prefix}total"
-    return attach_total(df, value, by, total, bounded).withColumn(f"{prefix}share_pct", percent(value, total))
+def share_of_total(df: DataFrame, value: str, by: Sequence[str] = (), bounded: bool = False) -> DataFrame:
+    """Add the group's ``total`` and the row's ``share_pct`` of it, which is null on a zero total."""
+    return attach_total(df, value, by, bounded=bounded).withColumn("share_pct", percent(value, "total"))
 
 
 def growth(df: DataFrame, period: str, value: str, rows_back: int, by: Sequence[str], name: str) -> DataFrame:
@@ -72,6 +69,16 @@ def fill_month_gaps(df: DataFrame, month: str, value: str, by: Sequence[str] = (
     )
 
 
+def collect_series(df: DataFrame, period: str, value: str, by: Sequence[str]) -> DataFrame:
+    """Turn each series into one row, with a ``series`` map to be read by ``value_at``."""
+    return df.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct(period, value))).alias("series"))
+
+
+def value_at(period: Column) -> Column:
+    """The value of a collected series in ``period``; 0 if it has no entry there."""
+    return fill_missing(F.try_element_at("series", period), 0)
+
+
 def stack_offsets(df: DataFrame, value: str, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``stack_start`` and ``stack_end``: where each segment lies when a group is stacked in ``order``."""
     below = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.operators.cleaning import ALL
 from flowlens.plans.charts import entry_points, gender, maps, modes, sample
 from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR
-from flowlens.plans.flows.detail import flow_detail
+from flowlens.plans.flows.reading import read_detail, read_published_detail
 from flowlens.sources.inputs import read_optional_table, read_table, read_tables
-from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, SUPER_REGION_CODES
+from flowlens.sources.schemas import ARRIVALS, ENTRY_POINTS, SUPER_REGION_CODES
 
 
 def entry_point_geo_totals(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
@@ -55,23 +55,34 @@ def peak_entry_point_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_countries_by_mode(
-    spark: SparkSession, data_dir: str, super_region: str = ALL, n: int = 3, group_by_code: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    super_region: str = ALL,
+    n: int = 3,
+    group_by_code: bool = False,
+    published_dir: str | None = None,
 ) -> DataFrame:
-    """Split the largest origin countries of a super-region by travel mode."""
-    arrivals, register, countries = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS, COUNTRIES)
-    detail = flow_detail(arrivals, register, countries)
+    """Split the largest origin countries of a super-region by travel mode.
+
+    The flow detail is computed afresh, unless ``published_dir`` names where the flow job has written it.
+    """
+    detail, register = _detail_and_register(spark, data_dir, published_dir)
     return modes.top_countries_by_mode(detail, register, super_region, n, group_by_code)
 
 
-def top_country_mode_mix(spark: SparkSession, data_dir: str, super_region: str = ALL) -> DataFrame:
+def top_country_mode_mix(
+    spark: SparkSession, data_dir: str, super_region: str = ALL, published_dir: str | None = None
+) -> DataFrame:
     """Word the caption on how visitors from the leading origin travel."""
-    return modes.top_country_mode_mix(top_countries_by_mode(spark, data_dir, super_region, n=1), super_region)
+    top = top_countries_by_mode(spark, data_dir, super_region, n=1, published_dir=published_dir)
+    return modes.top_country_mode_mix(top, super_region)
 
 
-def top_countries_all_choices(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+def top_countries_all_choices(
+    spark: SparkSession, data_dir: str, n: int = 3, published_dir: str | None = None
+) -> DataFrame:
     """Split the largest origin countries by travel mode for every entry of the super-region menu."""
-    arrivals, register, countries = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS, COUNTRIES)
-    return modes.top_countries_all_choices(flow_detail(arrivals, register, countries), register, n)
+    return modes.top_countries_all_choices(*_detail_and_register(spark, data_dir, published_dir), n)
 
 
 def country_mode_stack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +124,10 @@ def stratified_arrivals_sample(
 ) -> DataFrame:
     """Draw a repeatable, weighted sample of tallies in which lean years and rare modes stay visible."""
     return sample.stratified_arrivals_sample(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS), size, seed)
+
+
+def _detail_and_register(spark: SparkSession, data_dir: str, published_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    register = read_table(spark, data_dir, ENTRY_POINTS)
+    if published_dir:
+        return read_published_detail(spark, published_dir), register
+    return read_detail(spark, data_dir, by_year=False), register

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.concurrency import run_together
 from flowlens.functions.columns import fill_missing
 from flowlens.functions.geo import on_globe
 from flowlens.operators.cleaning import drop_invalid, filter_year
+from flowlens.operators.joins import join_groups
 from flowlens.operators.proximity import proximity_clusters
 from flowlens.plans.facts import LAST_YEAR, entry_point_totals
 from flowlens.sources.workspace import checkpoint
@@ -45,9 +47,13 @@ def gateway_clusters(arrivals: DataFrame, entry_points: DataFrame, radius_km: fl
     A gateway goes by its smallest name, and carries its number of points and their arrivals of all years.
     """
     placed = entry_points.where(on_globe("lat", "long")).select("poe", "lat", "long")
-    members = checkpoint(proximity_clusters(placed, radius_km).select("poe", "cluster"))
+    members, totals = run_together(
+        arrivals.sparkSession,
+        lambda: checkpoint(proximity_clusters(placed, radius_km).select("poe", "cluster")),
+        lambda: checkpoint(entry_point_totals(arrivals)),
+    )
     gateways = (
-        members.join(entry_point_totals(arrivals), "poe", "left")
+        members.join(totals, "poe", "left")
         .groupBy("cluster")
         .agg(
             F.min("poe").alias("gateway"),
@@ -55,4 +61,4 @@ def gateway_clusters(arrivals: DataFrame, entry_points: DataFrame, radius_km: fl
             fill_missing(F.sum("arrivals"), 0).alias("gateway_arrivals"),
         )
     )
-    return members.join(gateways, "cluster").drop("cluster")
+    return join_groups(members, gateways, ["cluster"]).drop("cluster")

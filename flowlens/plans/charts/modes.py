@@ -74,7 +74,8 @@ def state_mode_mix(arrivals: DataFrame, entry_points: DataFrame) -> DataFrame:
     located = with_state(entry_point_totals(arrivals, "year"), entry_points, "type")
     columns = list(_MODE_COLUMNS.values())
     by_mode = located.withColumn("mode", recode("type", _MODE_COLUMNS, "other"))
-    return pivot_sum(by_mode, ["state", "year"], "mode", "arrivals", [*columns, "other"]).select("*", *row_shares(columns))
+    mix = pivot_sum(by_mode, ["state", "year"], "mode", "arrivals", [*columns, "other"])
+    return mix.select("*", *row_shares(columns))
 
 
 def _bar_segments(detail: DataFrame, entry_points: DataFrame, bar: list[str]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from flowlens.operators.joins import left_enrich
 from flowlens.operators.sampling import stratified_sample
-from flowlens.plans.facts import typed_tallies, with_register
+from flowlens.plans.facts import ROUTE, typed_tallies
 
 ROWS_PER_STRATUM = 500
 
@@ -12,7 +13,6 @@ def stratified_arrivals_sample(
     arrivals: DataFrame, entry_points: DataFrame, size: int = ROWS_PER_STRATUM, seed: int = 0
 ) -> DataFrame:
     """Up to ``size`` random tallies per year and travel mode, weighted by how many each stands for."""
-    columns = ["poe", "country", "date", "arrivals"]
-    counted = typed_tallies(arrivals).groupBy("year", *columns).count()
-    labelled = with_register(counted, entry_points, "type").select("year", "type", *columns, "count")
-    return stratified_sample(labelled, ["year", "type"], "count", size, seed)
+    tallies = typed_tallies(left_enrich(arrivals, entry_points.select("poe", "type"), "poe"))
+    counted = tallies.groupBy("year", "type", *ROUTE, "date", "arrivals").count()
+    return stratified_sample(counted, ["year", "type"], "count", size, seed)

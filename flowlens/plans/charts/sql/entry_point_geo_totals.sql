@@ -1,4 +1,4 @@
 SELECT poe, sum(arrivals)::BIGINT AS arrivals_total, lat, long, type, state
-FROM tallies JOIN entry_points USING (poe)
-WHERE year = 2023 AND NOT isnan(lat) AND NOT isnan(long)
+FROM tallies JOIN located_points USING (poe)
+WHERE year = 2023
 GROUP BY ALL

@@ -1,5 +1,7 @@
 WITH RECURSIVE placed AS (
-    SELECT poe, radians(lat) AS north, radians(long) AS east FROM entry_points WHERE abs(lat) <= 90 AND abs(long) <= 180
+    SELECT poe, radians(lat) AS north, radians(long) AS east
+    FROM located_points
+    WHERE abs(lat) <= 90 AND abs(long) <= 180
 ), links AS (
     -- Five kilometres are less than a thousandth of a radian of latitude.
     SELECT a.poe AS one, b.poe AS other

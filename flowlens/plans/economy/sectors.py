@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from flowlens.functions.columns import fill_missing
 from flowlens.functions.numbers import percent
 from flowlens.functions.text import strip
-from flowlens.operators.aggregates import group_sum
-from flowlens.operators.cleaning import ALL, drop_invalid, filter_optional, filter_year_range
+from flowlens.operators.cleaning import ALL, derive, drop_invalid, filter_optional, filter_year_range
 from flowlens.operators.joins import inner_enrich, left_enrich
 from flowlens.operators.ordering import order_by_list
 from flowlens.operators.ranking import dense_rank_desc
 from flowlens.operators.reshape import period_change, pivot_unique, year_columns
 from flowlens.operators.windows import stack_normalized
-from flowlens.plans.facts import FIRST_YEAR, HEADLINE_SECTOR, LAST_YEAR, state_gdp, typed_gdp
+from flowlens.plans.facts import FIRST_YEAR, HEADLINE_SECTOR, LAST_YEAR, reported_totals, state_gdp, typed_gdp
 
 # Sector codes from the bottom of the composition chart to its top.
 STACK_ORDER = ("p6.1.2", "p6.2.4", "p6.2.1", "p7.2.3", "p7.1.2", "p6.3.1")
@@ -28,8 +27,7 @@ def sector_totals(
     chosen = filter_year_range(filter_optional(gdp, "series", series), "date", first, last)
     described = drop_invalid(sectors, ["desc_en"]).select("sector", "desc_en")
     figures = typed_gdp(inner_enrich(chosen.select("date", "sector", "value"), described, "sector"))
-    totals = figures.groupBy("year", "sector", "desc_en").agg(F.sum("value").alias("value"))
-    return drop_invalid(totals, ["value"])
+    return reported_totals(figures, ["year", "sector", "desc_en"])
 
 
 def sector_ranks(
@@ -59,7 +57,7 @@ def sector_composition(totals: DataFrame, order: Sequence[str] = STACK_ORDER) ->
 
 
 def state_sector_gdp(gdp: DataFrame, sectors: DataFrame) -> DataFrame:
-    """The states' usable constant-price figures for the tourism sectors, matched by code as written."""
+    """The states' constant-price figures for the tourism sectors, matched by code as written."""
     return state_gdp(inner_enrich(gdp, sectors.select("sector"), "sector"))
 
 
@@ -68,11 +66,11 @@ def state_sector_ranks(
 ) -> DataFrame:
     """Each tourism sector's dense rank within a state and year, beside its rank a calendar year earlier."""
     figures = state_sector_gdp(filter_year_range(gdp, "date", first, last), sectors)
-    totals = group_sum(figures, ["state", "year", "sector"], "value")
+    totals = reported_totals(figures, ["state", "year", "sector"])
     # A state has one row per year and listed sector, so one shuffle by state serves both windows.
     ranked = dense_rank_desc(totals.repartition("state"), "value", ["state", "year"], bounded=True)
     year_before = Window.partitionBy("state", "sector").orderBy("year").rangeBetween(-1, -1)
-    return ranked.withColumns({"value": F.col("value").cast("double"), "previous_rank": F.max("rank").over(year_before)})
+    return derive(ranked, value=F.col("value").cast("double"), previous_rank=F.max("rank").over(year_before))
 
 
 def tourism_share_of_gdp(gdp: DataFrame, sectors: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from flowlens.operators.aggregates import group_sum
 from flowlens.operators.joins import align_series
 from flowlens.operators.windows import growth_qoq
 from flowlens.plans.economy.sectors import state_sector_gdp
-from flowlens.plans.facts import headline_gdp, state_totals, typed_tallies
+from flowlens.plans.facts import headline_gdp, reported_totals, state_totals, typed_tallies
 
 STATE_QUARTER = ("state", "quarter")
 # Two points always lie on a line, so a fit says something only from three on.
@@ -55,7 +55,7 @@ def sector_arrivals_correlation(
         .withColumn("lag_quarters", F.explode(F.lit(list(lags))))
         .withColumn("quarter", F.add_months("quarter", 3 * F.col("lag_quarters")))
     )
-    output = group_sum(state_sector_gdp(gdp, sectors), [*STATE_QUARTER, "sector"], "value")
+    output = reported_totals(state_sector_gdp(gdp, sectors), [*STATE_QUARTER, "sector"])
     return (
         output.join(shifted, list(STATE_QUARTER))
         .groupBy("state", "sector", "lag_quarters")

@@ -28,8 +28,8 @@ def balance_route_matrix(
             fitted = _fit_entry_points(weighted)
             factors = stage(_fit_origins(fitted))
             weighted = routes.join(factors.select("country", "factor"), "country")
-        estimate = (F.col("estimate") * F.col("step")).alias("estimate")
-        return stage(fitted.join(factors.select("country", "step"), "country").select(*ROUTE, "base_arrivals", estimate))
+        balanced = fitted.join(factors.select("country", "step"), "country")
+        return stage(balanced.select(*ROUTE, "base_arrivals", (F.col("estimate") * F.col("step")).alias("estimate")))
     finally:
         routes.unpersist()
 

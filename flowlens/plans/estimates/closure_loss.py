@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.columns import fill_missing
 from flowlens.functions.numbers import percent, ratio
+from flowlens.operators.cleaning import drop_invalid
 from flowlens.operators.windows import fill_month_gaps
 from flowlens.plans.economy.sectors import state_sector_gdp
 from flowlens.plans.facts import entry_point_totals, with_state
@@ -66,7 +67,7 @@ def _arrival_periods(arrivals: DataFrame, entry_points: DataFrame) -> DataFrame:
 def _gdp_periods(gdp: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each state's tourism sectors by quarter. A figure sent twice counts once; a missing one is unknown."""
     quarters = state_sector_gdp(gdp, sectors).groupBy("state", "sector", "quarter").agg(F.avg("value").alias("value"))
-    return quarters.select(
+    return drop_invalid(quarters, ["value"]).select(
         F.lit("tourism_gdp").alias("measure"),
         F.col("sector").alias("peers"),
         "state",
@@ -86,7 +87,8 @@ def _with_phase(periods: DataFrame, closure: Closure) -> DataFrame:
         .when(opens >= closure.recovered, "after")
     )
     days = F.datediff(closes, opens)
-    return periods.withColumns({"phase": phase, "days": days, "time": F.datediff(opens, F.lit(closure.start)) + days / 2})
+    middle = F.datediff(opens, F.lit(closure.start)) + days / 2
+    return periods.withColumns({"phase": phase, "days": days, "time": middle})
 
 
 def _growth_rates(periods: DataFrame) -> DataFrame:
@@ -114,7 +116,9 @@ def _closure_totals(periods: DataFrame, closure: Closure) -> DataFrame:
     grown_days = F.col("days") * F.exp(fill_missing("growth", 0.0) * F.col("time"))
     level = ratio(_sum_in(normal, F.col("observed")), _sum_in(normal, grown_days))
     actual, reported_days = _sum_in(closed, F.col("observed")), _sum_in(closed, F.col("days"))
-    days_in_service = F.datediff(F.least(F.max("closes"), F.lit(closure.end)), F.greatest(F.min("opens"), F.lit(closure.start)))
+    days_in_service = F.datediff(
+        F.least(F.max("closes"), F.lit(closure.end)), F.greatest(F.min("opens"), F.lit(closure.start))
+    )
     completion = ratio(days_in_service, reported_days)
     return periods.groupBy(*_SERIES).agg(
         fill_missing(completion * actual, 0.0).alias("actual"),

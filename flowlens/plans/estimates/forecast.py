@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import fill_missing
+from flowlens.functions.numbers import row_total
+from flowlens.operators.windows import collect_series, value_at
 from flowlens.plans.facts import state_totals, typed_tallies
 from flowlens.sources.workspace import checkpoint
 
@@ -36,25 +38,23 @@ def arrivals_forecast(
     """
     first_month = F.lit(start.replace(day=1))
     monthly = state_totals(typed_tallies(arrivals), entry_points, ["month"])
-    states = checkpoint(
-        monthly.withColumn("step", F.months_between("month", first_month).cast("int"))
-        .groupBy("state")
-        .agg(F.map_from_entries(F.collect_list(F.struct("step", "arrivals"))).alias("sums"), F.min("step").alias("since"))
-        .where(F.col("since") < 0)
-        .withColumn("rates", F.transform(F.lit(list(_HISTORY)), lambda step: _sum_at(step) / _days(first_month, step)))
-    )
-    national = states.agg(*(fill_missing(F.sum(F.col("rates")[index]), 0.0) for index in range(len(_HISTORY)))).first()
-    level = F.aggregate(F.zip_with("rates", F.lit(_WEIGHTS), lambda rate, weight: rate * weight), F.lit(0.0), lambda a, b: a + b)
-    ahead = states.select(
-        "state", "sums", level.alias("level"), F.posexplode(F.lit(_outlook(list(national), months))).alias("step", "outlook")
-    )
-    step = F.col("step")
+    states = collect_series(monthly, "month", "arrivals", ["state"])
+    states = checkpoint(states.where(F.array_min(F.map_keys("series")) < first_month))
+
+    past_months = [F.add_months(first_month, step) for step in _HISTORY]
+    rates = [value_at(month) / _days_in(month) for month in past_months]
+    national = states.agg(*(fill_missing(F.sum(value_at(month)), 0) / _days_in(month) for month in past_months))
+    outlook = _outlook(list(national.first()), months)
+
+    level = row_total([rate * weight for rate, weight in zip(rates, _WEIGHTS)])
+    ahead = states.select("*", level.alias("level"), F.posexplode(F.lit(outlook)).alias("step", "outlook"))
+    month = F.add_months(first_month, "step")
     return ahead.select(
         "state",
-        F.add_months(first_month, step).alias("month"),
-        _sum_at(step).alias("actual"),
-        _sum_at(step - 12).alias("year_before"),
-        F.greatest(F.col("level") * F.col("outlook") * _days(first_month, step), F.lit(0.0)).alias("forecast"),
+        month.alias("month"),
+        value_at(month).alias("actual"),
+        value_at(F.add_months(month, -12)).alias("year_before"),
+        F.greatest(F.col("level") * F.col("outlook") * _days_in(month), F.lit(0.0)).alias("forecast"),
     )
 
 
@@ -75,9 +75,5 @@ def _outlook(rates: list[float], months: int) -> list[float]:
     return [max(latest + slope * rise, 0.0) / level for rise in rises]
 
 
-def _sum_at(step: Column) -> Column:
-    return fill_missing(F.try_element_at("sums", step), 0)
-
-
-def _days(first_month: Column, step: Column) -> Column:
-    return F.dayofmonth(F.last_day(F.add_months(first_month, step)))
+def _days_in(month: Column) -> Column:
+    return F.dayofmonth(F.last_day(month))

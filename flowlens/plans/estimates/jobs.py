@@ -20,7 +20,8 @@ from flowlens.sources.workspace import output_folder
 def approx_distinct_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small sketch of each quarter's routes, and estimate from those how many any period had."""
     sketches = summaries.route_sketches(read_table(spark, data_dir, ARRIVALS))
-    return summaries.approx_distinct_routes(parquet_sink(sketches, f"{output_folder(spark, output_dir)}/route_sketches"))
+    stored = parquet_sink(sketches, f"{output_folder(spark, output_dir)}/route_sketches")
+    return summaries.approx_distinct_routes(stored)
 
 
 def approx_daily_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

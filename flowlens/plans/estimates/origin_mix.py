@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.numbers import ratio, row_total
+from flowlens.functions.statistics import varies
 from flowlens.operators.aggregates import group_sum
 from flowlens.operators.cleaning import derive, drop_invalid, having_positive
 from flowlens.operators.ordering import first_rows, order_by_list
@@ -25,7 +26,8 @@ def origin_profiles(routes: DataFrame, weight: str, origins: int, *figures: Colu
         ratio(F.sum(F.when(F.col("place") == place, F.col(weight)).otherwise(0)), F.sum(weight))
         for place in range(1, origins + 2)
     )
-    return order_by_list(routes, "country", largest, "place").groupBy("poe").agg(F.array(*shares).alias("profile"), *figures)
+    placed = order_by_list(routes, "country", largest, "place")
+    return placed.groupBy("poe").agg(F.array(*shares).alias("profile"), *figures)
 
 
 def entry_point_segments(
@@ -39,13 +41,14 @@ def entry_point_segments(
     profiles = origin_profiles(routes, "arrivals", origins, F.sum("arrivals").alias("arrivals"))
     # The starting centres are drawn by row position, so a fixed order makes a rerun choose the same ones.
     profiles = checkpoint(profiles.sortWithinPartitions("poe")).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    if not profiles.agg(varies("profile")).first()[0]:
+        # k-means needs two different points.
         return derive(profiles.select("poe", "arrivals"), segment=F.lit(0), distance=F.lit(0.0))
 
     assigned = KMeans(k=segments, maxIter=50, seed=seed, predictionCol="segment").fit(profiles).transform(profiles)
-    places = range(origins + 1)
-    means = assigned.groupBy("segment").agg(F.array(*(F.avg(F.col("profile")[place]) for place in places)).alias("mean"))
-    squares = [F.pow(F.col("profile")[place] - F.col("mean")[place], 2) for place in places]
+    shares = [F.col("profile")[place] for place in range(origins + 1)]
+    means = assigned.groupBy("segment").agg(F.array(*map(F.avg, shares)).alias("mean"))
+    squares = [F.pow(share - F.col("mean")[place], 2) for place, share in enumerate(shares)]
     # There is one mean per segment.
     measured = assigned.join(F.broadcast(means), "segment")
     return measured.select("poe", "arrivals", "segment", F.sqrt(row_total(squares)).alias("distance"))

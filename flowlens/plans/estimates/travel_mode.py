@@ -35,7 +35,7 @@ def entry_mode_classifier(arrivals: DataFrame, entry_points: DataFrame, folds: i
     return reduce(DataFrame.union, scored).select(
         "poe",
         F.when(F.col("type").isin(*TRAVEL_MODES), F.col("type")).alias("known_type"),
-        F.element_at(F.lit(list(TRAVEL_MODES)), F.array_position("chances", confidence).cast("int")).alias("predicted_type"),
+        recode(F.array_position("chances", confidence), dict(enumerate(TRAVEL_MODES, 1))).alias("predicted_type"),
         confidence.alias("confidence"),
     )
 

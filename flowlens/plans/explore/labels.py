@@ -65,4 +65,5 @@ def route_tooltips(spark: SparkSession, data_dir: str) -> DataFrame:
 def gender_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give, in whole percent, how much of each entry point's yearly traffic its gender counts account for."""
     totals = group_sums(typed_tallies(read_table(spark, data_dir, ARRIVALS)), ["poe", "year"], COUNTS)
-    return totals.select("poe", "year", round_percent(percent(row_total(GENDER_COUNTS), "arrivals")).alias("covered_pct"))
+    covered = round_percent(percent(row_total(GENDER_COUNTS), "arrivals"))
+    return totals.select("poe", "year", covered.alias("covered_pct"))

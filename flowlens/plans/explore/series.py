@@ -36,7 +36,8 @@ def sector_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
         _quarterly_gdp(typed_gdp(filter_equals(gdp, series=series)), ["state", "sector"], name)
         for series, name in ((CONSTANT_PRICES, "real"), (_CURRENT_PRICES, "nominal"))
     )
-    return align_series(real, nominal, ["state", "sector", "quarter"]).withColumn("price_index", percent("nominal", "real"))
+    both = align_series(real, nominal, ["state", "sector", "quarter"])
+    return both.withColumn("price_index", percent("nominal", "real"))
 
 
 def state_gdp_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +52,14 @@ def state_gdp_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the quarter-on-quarter growth of each origin's arrivals."""
-    return growth_qoq(origin_totals(read_table(spark, data_dir, ARRIVALS), "quarter"), "quarter", "arrivals", ["country"])
+    quarterly = origin_totals(read_table(spark, data_dir, ARRIVALS), "quarter")
+    return growth_qoq(quarterly, "quarter", "arrivals", ["country"])
 
 
 def entry_point_year_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out one bar per entry point, with a segment for each year."""
-    return stack_offsets(entry_point_totals(read_table(spark, data_dir, ARRIVALS), "year"), "arrivals", ["poe"], ["year"])
+    yearly = entry_point_totals(read_table(spark, data_dir, ARRIVALS), "year")
+    return stack_offsets(yearly, "arrivals", ["poe"], ["year"])
 
 
 def entry_point_origin_bands(spark: SparkSession, data_dir: str) -> DataFrame:

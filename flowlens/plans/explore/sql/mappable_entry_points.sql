@@ -1 +1 @@
-SELECT poe, lat, long, type FROM entry_points WHERE NOT isnan(lat) AND NOT isnan(long) AND type IS NOT NULL
+SELECT poe, lat, long, type FROM located_points WHERE type IS NOT NULL

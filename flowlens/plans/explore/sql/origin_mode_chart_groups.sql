@@ -4,4 +4,4 @@ SELECT spelling, row_count, continent_name, CASE
     ELSE 'Others'
 END AS super_region
 FROM (SELECT country AS spelling, count(*) AS row_count FROM visitor_arrivals GROUP BY ALL)
-LEFT JOIN country_listings ON upper(trim(spelling, E' \t\r\n')) = country
+LEFT JOIN country_listings ON upper(trim(spelling, E' \t\r\n')) = country AND country <> ''

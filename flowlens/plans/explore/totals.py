@@ -111,6 +111,6 @@ def national_arrivals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_change(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
     """Show how many more or fewer visitors each origin sent in one year than in another."""
-    years = {first: "first_year", last: "last_year"}
-    wide = pivot_sum(origin_totals(read_table(spark, data_dir, ARRIVALS), "year"), ["country"], "year", "arrivals", years)
+    yearly = origin_totals(read_table(spark, data_dir, ARRIVALS), "year")
+    wide = pivot_sum(yearly, ["country"], "year", "arrivals", {first: "first_year", last: "last_year"})
     return period_change(wide, "first_year", "last_year")

@@ -7,6 +7,7 @@ day and origin and those add up.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowlens.functions.columns import fill_missing
 from flowlens.functions.dates import extract_year, month_start, quarter_start
@@ -96,5 +97,10 @@ def headline_gdp(gdp: DataFrame) -> DataFrame:
 
 
 def state_gdp(gdp: DataFrame) -> DataFrame:
-    """The typed figures at constant prices that have both a state and a usable value."""
-    return drop_invalid(typed_gdp(filter_equals(gdp, series=CONSTANT_PRICES)), ["state", "value"])
+    """The typed figures at constant prices that name a state."""
+    return typed_gdp(drop_invalid(filter_equals(gdp, series=CONSTANT_PRICES), ["state"]))
+
+
+def reported_totals(figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum typed GDP ``figures`` per group. A group without any usable value counts as not reported."""
+    return drop_invalid(figures.groupBy(*keys).agg(F.sum("value").alias("value")), ["value"])

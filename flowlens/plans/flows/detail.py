@@ -7,7 +7,7 @@ from flowlens.operators.aggregates import group_sum, group_sums, rollup_grains
 from flowlens.operators.cleaning import drop_invalid, project
 from flowlens.operators.joins import left_enrich
 from flowlens.operators.ordering import sort_rows
-from flowlens.plans.facts import ROUTE, clean_tallies, with_state
+from flowlens.plans.facts import ROUTE, clean_tallies, with_register
 from flowlens.plans.flows.origins import listed_origins, mapped_origins, single_origins, with_origins
 
 DETAIL_KEYS = ("year", "region", "country", "country_label", "poe", "state")
@@ -22,13 +22,15 @@ def flow_detail(
     countries: DataFrame | None = None,
     region_map: DataFrame | None = None,
     one_region_per_country: bool = False,
+    by_year: bool = True,
 ) -> DataFrame:
     """Yearly arrivals by region, origin and entry point, with gender totals where the input has them.
 
-    Tallies without a valid date, an origin or an entry point in a known state are left out.
+    Tallies without a valid date, an origin or an entry point in a known state are left out. Summaries over
+    all years can turn ``by_year`` off, which leaves far fewer rows to shuffle.
     """
     origins = choose_origins(countries, region_map, one_region_per_country)
-    return describe_routes(yearly_routes(arrivals), entry_points, origins)
+    return publishable(annotated_routes(arrivals, entry_points, origins, by_year))
 
 
 def choose_origins(
@@ -43,17 +45,20 @@ def choose_origins(
     return None if region_map is None else mapped_origins(region_map)
 
 
-def yearly_routes(arrivals: DataFrame) -> DataFrame:
-    """The one pass over the tallies: their counts per year, entry point and origin, null keys included."""
+def annotated_routes(
+    arrivals: DataFrame, entry_points: DataFrame, origins: DataFrame | None, by_year: bool = True
+) -> DataFrame:
+    """The summed counts of all dated tallies, with what the registers know about their entry point and origin."""
     counts = [name for name in MEASURES if name in arrivals.columns]
-    return group_sums(clean_tallies(arrivals), ["year", *ROUTE], counts)
+    routes = group_sums(clean_tallies(arrivals), ["year", *ROUTE] if by_year else ROUTE, counts)
+    located = with_register(routes, entry_points.withColumn("registered", F.lit(True)), "registered", "state")
+    return with_origins(located, origins, counts)
 
 
-def describe_routes(routes: DataFrame, entry_points: DataFrame, origins: DataFrame | None) -> DataFrame:
-    """Turn ``yearly_routes`` into the flow detail by adding state, region and label."""
-    counts = [name for name in MEASURES if name in routes.columns]
-    located = with_state(drop_invalid(routes, ["country"]), entry_points)
-    return project(with_origins(located, origins, counts), [*DETAIL_KEYS, *counts], MEASURES)
+def publishable(routes: DataFrame) -> DataFrame:
+    """The flow detail: those ``annotated_routes`` that have an origin and a state, under the published names."""
+    columns = [name for name in (*DETAIL_KEYS, *MEASURES) if name in routes.columns]
+    return project(drop_invalid(routes, ["country", "state"]), columns, MEASURES)
 
 
 def in_report_order(detail: DataFrame, position: str | None = None) -> DataFrame:

@@ -1,21 +1,19 @@
 """Entry points of the flow jobs. Those that publish write below ``output_dir``, or a new shared folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlens.concurrency import run_together
-from flowlens.operators.joins import unmatched_keys
+from flowlens.operators.aggregates import distinct_rows
 from flowlens.plans.flows import detail as flows
 from flowlens.plans.flows.incremental import IncrementalFlowDetail, even_cuts
+from flowlens.plans.flows.reading import read_detail, read_fallback_origins, read_origins
 from flowlens.plans.reporting import report_bad_dates, report_preview, report_unmatched
 from flowlens.sources.csv_files import csv_sink, publish_csv
-from flowlens.sources.inputs import read_optional_table, read_tables
-from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, GENDER_COUNTS, REGION_MAP
+from flowlens.sources.inputs import read_tables
+from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, GENDER_COUNTS
 from flowlens.sources.workspace import checkpoint, output_folder
 
-log = logging.getLogger(__name__)
-
 
 def flow_detail(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, one_region_per_country: bool = False
@@ -25,33 +23,33 @@ def flow_detail(
     A country that is listed on two continents counts in both, unless ``one_region_per_country`` is set.
     """
     arrivals, entry_points = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS)
-    origins = _read_origins(spark, data_dir, one_region_per_country)
+    origins = read_origins(spark, data_dir, one_region_per_country)
     return _publish_flows(arrivals, entry_points, origins, output_folder(spark, output_dir))
 
 
 def flow_detail_fallback_regions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the three flow tables from the bare inputs, without country metadata or gender counts."""
     arrivals, entry_points = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS)
-    origins = _read_fallback_origins(spark, data_dir)
+    origins = read_fallback_origins(spark, data_dir)
     return _publish_flows(arrivals.drop(*GENDER_COUNTS), entry_points, origins, output_folder(spark, output_dir))
 
 
 def flow_country_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the arrivals of all years per origin and entry point."""
-    totals = flows.flow_country_totals(_read_detail(spark, data_dir))
+    totals = flows.flow_country_totals(read_detail(spark, data_dir, by_year=False))
     return publish_csv(totals, f"{output_folder(spark, output_dir)}/flow_country_totals")
 
 
 def flow_region_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the arrivals of all years per world region."""
-    summary = flows.flow_region_summary(_read_detail(spark, data_dir))
+    summary = flows.flow_region_summary(read_detail(spark, data_dir, by_year=False))
     return publish_csv(summary, f"{output_folder(spark, output_dir)}/flow_region_summary")
 
 
 def flow_detail_sorted_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the flow detail in report order, numbered so that a reader can page through it."""
     columns = [*flows.DETAIL_KEYS, "total_arrivals"]
-    detail = _read_detail(spark, data_dir).select(*columns)
+    detail = read_detail(spark, data_dir).select(*columns)
     export = flows.in_report_order(detail, position="position").select("position", *columns)
     path = f"{output_folder(spark, output_dir)}/flow_detail_sorted_export"
     run_together(spark, lambda: csv_sink(export, path), lambda: report_preview(export, "the flow export"))
@@ -60,7 +58,7 @@ def flow_detail_sorted_export(spark: SparkSession, data_dir: str, output_dir: st
 
 def flow_rollup_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the flows by year, region and state, alone and combined, in one table that reconciles."""
-    return flows.flow_rollup_grains(_read_detail(spark, data_dir))
+    return flows.flow_rollup_grains(read_detail(spark, data_dir))
 
 
 def enriched_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,45 +78,21 @@ def incremental_flow_detail(
     return stored.read()
 
 
-def _publish_flows(
-    arrivals: DataFrame, entry_points: DataFrame, origins: DataFrame | None, folder: str
-) -> DataFrame:
-    """Write the three flow tables and report what they leave out, summing the tallies only once."""
+def _publish_flows(arrivals: DataFrame, entry_points: DataFrame, origins: DataFrame | None, folder: str) -> DataFrame:
+    """Write the three flow tables and report what they leave out, summing and joining the tallies only once."""
     spark = arrivals.sparkSession
     routes, _ = run_together(
-        spark, lambda: checkpoint(flows.yearly_routes(arrivals)), lambda: report_bad_dates(arrivals, ARRIVALS.name)
+        spark,
+        lambda: checkpoint(flows.annotated_routes(arrivals, entry_points, origins)),
+        lambda: report_bad_dates(arrivals, ARRIVALS.name),
     )
-    detail = flows.describe_routes(routes, entry_points, origins)
+    detail = flows.publishable(routes)
     run_together(
         spark,
         lambda: csv_sink(flows.in_report_order(detail), f"{folder}/flow_detail"),
         lambda: csv_sink(flows.flow_country_totals(detail), f"{folder}/flow_country_totals"),
         lambda: csv_sink(flows.flow_region_summary(detail), f"{folder}/flow_region_summary"),
-        lambda: _report_unregistered(routes, entry_points, origins),
+        lambda: report_unmatched(distinct_rows(routes.where(F.isnull("registered")), ["poe"]), "poe"),
+        lambda: report_unmatched(distinct_rows(routes.where(F.isnull("listings")), ["country"]), "country"),
     )
     return detail
-
-
-def _report_unregistered(routes: DataFrame, entry_points: DataFrame, origins: DataFrame | None) -> None:
-    report_unmatched(unmatched_keys(routes, entry_points, "poe"), "poe", "entry point")
-    if origins is not None:
-        report_unmatched(unmatched_keys(routes, origins, "country"), "country", "country")
-
-
-def _read_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    arrivals, entry_points = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS)
-    return flows.describe_routes(flows.yearly_routes(arrivals), entry_points, _read_origins(spark, data_dir))
-
-
-def _read_origins(spark: SparkSession, data_dir: str, one_region_per_country: bool = False) -> DataFrame | None:
-    countries = read_optional_table(spark, data_dir, COUNTRIES)
-    if countries is None:
-        return _read_fallback_origins(spark, data_dir)
-    return flows.choose_origins(countries, one_region_per_country=one_region_per_country)
-
-
-def _read_fallback_origins(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    region_map = read_optional_table(spark, data_dir, REGION_MAP)
-    source = "the built-in region list" if region_map is None else REGION_MAP.name
-    log.warning("No usable country metadata: falling back to %s", source)
-    return flows.choose_origins(None, region_map)

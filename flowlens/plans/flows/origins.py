@@ -42,7 +42,9 @@ def with_origins(df: DataFrame, origins: DataFrame | None, measures: Sequence[st
     the built-in region list applies.
     """
     if origins is None:
-        return df.withColumns({"region": map_region("country"), "country_label": F.col("country")})
+        region = map_region("country")
+        listings = F.when(region != OTHER_REGION, 1)
+        return df.withColumns({"region": region, "country_label": F.col("country"), "listings": listings})
     return left_enrich(df, origins, "country").withColumns(
         {
             "region": fill_missing("region", OTHER_REGION),

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import fill_missing
 from flowlens.functions.dates import parse_date
 from flowlens.functions.numbers import is_numeric
+from flowlens.operators.joins import join_groups
 from flowlens.sources.deliveries import delivered_lines, field, field_text
+from flowlens.sources.workspace import checkpoint
 
 # Two deliveries are the same file if they agree in these columns of ``with_digest``.
 FILE_IDENTITY = ("file_name", "digest")
@@ -24,18 +25,28 @@ def source_file_audit(files: DataFrame) -> DataFrame:
 
     A missing date is not a bad one. ``strict_ok`` asks for records, none malformed or badly dated.
     """
+    file = ["file_id", "dataset", *FILE_IDENTITY]
     is_record = F.col("record_no") > 0
-    lines = delivered_lines(files.select("file_id", "dataset", "content")).withColumn("date", field("date"))
-    counts = lines.groupBy(
-        "file_id", "dataset", F.when(F.col("record_no").isNotNull(), F.array_join("headers", ",")).alias("header")
-    ).agg(
-        F.count_if(is_record).alias("records"),
-        F.count_if(is_record & F.col("fields").isNull()).alias("malformed"),
-        F.count_if(is_record & F.col("date").isNotNull() & parse_date("date").isNull()).alias("bad_dates"),
+    audits = checkpoint(
+        delivered_lines(with_digest(files).select(*file, "content"))
+        .withColumn("date", field("date"))
+        .groupBy(*file, F.when(F.col("record_no").isNotNull(), F.array_join("headers", ",")).alias("header"))
+        .agg(
+            F.count_if(is_record).alias("records"),
+            F.count_if(is_record & F.col("fields").isNull()).alias("malformed"),
+            F.count_if(is_record & F.col("date").isNotNull() & parse_date("date").isNull()).alias("bad_dates"),
+        )
     )
-    flawless = (F.col("records") > 0) & (F.col("malformed") == 0) & (F.col("bad_dates") == 0)
-    return counts.join(_resent_flags(files), "file_id", "left").withColumns(
-        {"resent": fill_missing("resent", False), "strict_ok": flawless}
+    firsts = audits.groupBy(*FILE_IDENTITY).agg(F.min("file_id").alias("first_id"))
+    return join_groups(audits, firsts, FILE_IDENTITY).select(
+        "file_id",
+        "dataset",
+        "header",
+        "records",
+        "malformed",
+        "bad_dates",
+        (F.col("digest").isNotNull() & (F.col("file_id") > F.col("first_id"))).alias("resent"),
+        ((F.col("records") > 0) & (F.col("malformed") == 0) & (F.col("bad_dates") == 0)).alias("strict_ok"),
     )
 
 
@@ -71,11 +82,3 @@ def infer_file_schemas(files: DataFrame) -> DataFrame:
         .groupBy("dataset", "column_name", "inferred_type")
         .agg(F.count("*").alias("files"), F.sum("filled_values").alias("filled_values"))
     )
-
-
-def _resent_flags(files: DataFrame) -> DataFrame:
-    identified = with_digest(files).select("file_id", *FILE_IDENTITY)
-    firsts = identified.groupBy(*FILE_IDENTITY).agg(F.min("file_id").alias("first_id"))
-    return identified.join(firsts, list(FILE_IDENTITY)).select(
-        "file_id", (F.col("file_id") > F.col("first_id")).alias("resent")
-    )

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.numbers import MONEY
-from flowlens.operators.aggregates import group_sum, profile_counts
+from flowlens.operators.aggregates import profile_counts
 from flowlens.operators.cleaning import filter_equals, rejected_rows
 from flowlens.operators.joins import semi_filter
-from flowlens.plans.facts import HEADLINE_SECTOR, PRODUCTION_METHOD, state_gdp
+from flowlens.plans.facts import HEADLINE_SECTOR, PRODUCTION_METHOD, reported_totals, state_gdp
 from flowlens.sources.schemas import ARRIVALS, GDP
 
 
@@ -45,7 +45,7 @@ def sector_tree_check(gdp: DataFrame, catalog: DataFrame) -> DataFrame:
     A code's parent is the text before its last dot; codes without a dot belong to the whole economy.
     """
     codes = filter_equals(catalog, method=PRODUCTION_METHOD).select(F.col("code").alias("sector"))
-    totals = group_sum(semi_filter(state_gdp(gdp), codes, "sector"), ["state", "quarter", "sector"], "value")
+    totals = reported_totals(state_gdp(semi_filter(gdp, codes, "sector")), ["state", "quarter", "sector"])
     code, as_child = F.col("sector"), F.col("role") == 1
     parent = F.when(code.contains("."), F.regexp_replace(code, r"\.[^.]*\z", "")).when(
         code != HEADLINE_SECTOR, HEADLINE_SECTOR

@@ -42,7 +42,7 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entry points and origins that the registers lack, with the traffic at stake."""
     keys = registers.unregistered_keys(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS, COUNTRIES))
     for dimension in ROUTE:
-        report_unmatched(filter_equals(keys, dimension=dimension), "key_value", dimension)
+        report_unmatched(filter_equals(keys, dimension=dimension).select("key_value"), dimension)
     return keys
 
 

@@ -65,9 +65,8 @@ def quarterly_totals_as_known(
     """How much of a state's quarter had been received by each of ``deadlines``, in days after its last day."""
     tallies = typed_tallies(arrivals).withColumn("delay", F.datediff(F.to_date("received_at"), quarter_end("date")))
     first_deadline_met = F.coalesce(*(F.when(F.col("delay") <= days, days) for days in sorted(deadlines)))
-    totals = state_totals(
-        derive(tallies, met=first_deadline_met, tallies=F.lit(1)), entry_points, ["quarter", "met"], ["arrivals", "tallies"]
-    )
+    classed = derive(tallies, met=first_deadline_met, tallies=F.lit(1))
+    totals = state_totals(classed, entry_points, ["quarter", "met"], ["arrivals", "tallies"])
     in_time = F.col("met") <= F.col("days_after")
     return (
         totals.withColumn("days_after", F.explode(F.lit(list(deadlines))))

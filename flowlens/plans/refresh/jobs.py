@@ -50,7 +50,8 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     run_together(spark, *(partial(progress.run, job.__name__, partial(job, spark, data_dir, folder)) for job in due))
 
     outputs = [output for published in _STEPS.values() for output in published.items()]
-    return reduce(DataFrame.union, run_together(spark, *(partial(_describe, spark, folder, *output) for output in outputs)))
+    descriptions = run_together(spark, *(partial(_describe, spark, folder, *output) for output in outputs))
+    return reduce(DataFrame.union, descriptions)
 
 
 def _describe(spark: SparkSession, folder: str, name: str, arrivals: str | None) -> DataFrame:

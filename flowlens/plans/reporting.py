@@ -27,9 +27,9 @@ def report_bad_dates(df: DataFrame, table: str) -> None:
     log.warning("Dropped %d rows of %s without a valid date, such as:\n%s", dropped, table, _lines(examples))
 
 
-def report_unmatched(keys: DataFrame, column: str, dimension: str) -> None:
-    """Report the first, in text order, of the ``keys`` that a register lacks."""
-    listed = [row[column] for row in first_rows(keys.select(column), [column], _LISTED_KEYS).collect()]
+def report_unmatched(keys: DataFrame, dimension: str) -> None:
+    """Report the first, in text order, of a one-column table of ``keys`` that a register lacks."""
+    listed = [key for (key,) in first_rows(keys.dropna(), keys.columns, _LISTED_KEYS).collect()]
     if listed:
         log.warning("First %s keys that match nothing: %s", dimension, listed)
     else:

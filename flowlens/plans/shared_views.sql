@@ -32,6 +32,10 @@ state_tallies AS NOT MATERIALIZED (
 daily_loads AS NOT MATERIALIZED (
     SELECT poe, date, sum(arrivals)::BIGINT AS arrivals FROM tallies WHERE poe IS NOT NULL GROUP BY ALL
 ),
+-- NaN is found as text, because DuckDB answers numeric tests from Parquet statistics, which leave NaN out.
+located_points AS NOT MATERIALIZED (
+    SELECT * FROM entry_points WHERE NOT contains(lat || ' ' || long, 'nan')
+),
 country_listings AS NOT MATERIALIZED (
     SELECT
         upper(trim(three_letter_country_code, E' \t\r\n')) AS country,
@@ -125,7 +129,8 @@ file_lines AS (
             SELECT file_id, dataset, unnest(lines) AS line, (generate_subscripts(lines, 1) - 1)::INT AS record_no
             FROM (
                 SELECT file_id, dataset, [
-                    line FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') IF line <> ''
+                    line FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')
+                    IF line <> ''
                 ] AS lines
                 FROM source_files
             )

@@ -16,8 +16,8 @@ from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR, entry_point_totals
 
 def entry_point_recovery_index(arrivals: DataFrame) -> DataFrame:
     """Each entry point's quarters with tallies, rebased so that the first of them is 100."""
-    in_time_order = Window.partitionBy("poe").orderBy("quarter")
-    quarters = entry_point_totals(arrivals, "quarter").withColumn("base_quarter", F.first("quarter").over(in_time_order))
+    base_quarter = F.first("quarter").over(Window.partitionBy("poe").orderBy("quarter"))
+    quarters = entry_point_totals(arrivals, "quarter").withColumn("base_quarter", base_quarter)
     return rebase_index(quarters, "quarter", "arrivals", ["poe"], "arrivals_idx")
 
 

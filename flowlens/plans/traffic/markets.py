@@ -5,11 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import fill_missing
 from flowlens.functions.numbers import percent, ratio
 from flowlens.operators.cleaning import filter_year_range, having_positive
 from flowlens.operators.reshape import pivot_sum
-from flowlens.operators.windows import attach_total, fill_month_gaps
+from flowlens.operators.windows import attach_total, collect_series, fill_month_gaps, value_at
 from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR, origin_totals, route_tallies, state_totals, typed_tallies
 
 
@@ -21,11 +20,11 @@ def recovery_milestones(
     Quarters without tallies count as 0. States without a positive opening quarter are left out.
     """
     totals = state_totals(typed_tallies(filter_year_range(arrivals, "date", first, last)), entry_points, ["quarter"])
-    states = totals.groupBy("state").agg(F.map_from_entries(F.collect_list(F.struct("quarter", "arrivals"))).alias("sums"))
+    states = collect_series(totals, "quarter", "arrivals", ["state"])
 
     def quarter_at(offset: Column) -> Column:
         quarter = F.add_months(F.lit(date(first, 1, 1)), 3 * offset)
-        return F.struct(fill_missing(F.try_element_at("sums", quarter), 0).alias("arrivals"), quarter.alias("quarter"))
+        return F.struct(value_at(quarter).alias("arrivals"), quarter.alias("quarter"))
 
     later = F.transform(F.sequence(F.lit(1), F.lit(4 * (last - first) + 3)), quarter_at)
     paths = states.select("state", quarter_at(F.lit(0)).arrivals.alias("baseline"), later.alias("path"))
@@ -48,7 +47,8 @@ def origin_growth_contributions(
     arrivals: DataFrame, entry_points: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR
 ) -> DataFrame:
     """The percentage points that each origin adds to a state's growth, for the years after ``first``."""
-    totals = state_totals(route_tallies(filter_year_range(arrivals, "date", first, last)), entry_points, ["country", "year"])
+    tallies = route_tallies(filter_year_range(arrivals, "date", first, last))
+    totals = state_totals(tallies, entry_points, ["country", "year"])
     # Each total is filed under its own year and the next, so an origin that vanishes still gets a row.
     filed = totals.select(
         "state", "country", "arrivals", F.posexplode(F.array("year", F.col("year") + 1)).alias("age", "year")

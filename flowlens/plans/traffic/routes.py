@@ -7,28 +7,36 @@ has rows at every entry point and does not.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.dates import quarter_end, quarter_period, quarter_start
+from flowlens.functions.dates import quarter_end, quarter_period
+from flowlens.functions.numbers import percent, row_total
+from flowlens.operators.aggregates import group_sum
 from flowlens.operators.cleaning import project
+from flowlens.operators.joins import join_groups
 from flowlens.operators.ranking import top_n_groups
-from flowlens.operators.windows import growth_qoq, growth_yoy, share_of_total
+from flowlens.operators.windows import attach_total, growth_qoq, growth_yoy
 from flowlens.plans.facts import ROUTE, route_tallies, route_totals
 
 
 def route_directory(arrivals: DataFrame) -> DataFrame:
     """Each route with its first and last day, its exact numbers of days and quarters in use, and its total."""
-    # One bit per day of the month counts distinct days without shuffling one row per day.
+    # Three bit masks, one per month, count a quarter's distinct days without shuffling one row per day.
     day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("date"))
-    months = route_tallies(arrivals).groupBy(*ROUTE, "month").agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.bit_or(day_bit).alias("days"),
-        F.sum("arrivals").alias("arrivals"),
+    masks = (F.bit_or(F.when(F.month("date") % 3 == month, day_bit).otherwise(0)) for month in range(3))
+    quarters = (
+        route_tallies(arrivals)
+        .groupBy(*ROUTE, "quarter")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            row_total([F.bit_count(mask) for mask in masks]).alias("days"),
+            F.sum("arrivals").alias("arrivals"),
+        )
     )
-    return months.groupBy(*ROUTE).agg(
+    return quarters.groupBy(*ROUTE).agg(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
-        F.sum(F.bit_count("days")).alias("active_days"),
-        F.count_distinct(quarter_start("month")).alias("active_quarters"),
+        F.sum("days").alias("active_days"),
+        F.count("*").alias("active_quarters"),
         F.sum("arrivals").alias("arrivals"),
     )
 
@@ -48,11 +56,18 @@ def route_quarterly_growth(arrivals: DataFrame) -> DataFrame:
 
 def origin_shares_by_entry_point(arrivals: DataFrame) -> DataFrame:
     """Each route's yearly arrivals as a share of its entry point's, of its origin's and of everyone's."""
-    shares = share_of_total(route_totals(arrivals, "year"), "arrivals", ["year", "poe"], "poe_", bounded=True)
-    shares = share_of_total(shares, "arrivals", ["year", "country"], "country_")
-    shares = share_of_total(shares, "arrivals", ["year"], "year_")
-    figures = [f"{whole}_{figure}" for figure in ("total", "share_pct") for whole in ("poe", "country", "year")]
-    return shares.select("year", *ROUTE, "arrivals", *figures)
+    routes = route_totals(arrivals, "year")
+    origins = group_sum(routes, ["year", "country"], "arrivals", "country_total")
+    origins = attach_total(origins, "country_total", ["year"], "year_total", bounded=True)
+    local = attach_total(routes, "arrivals", ["year", "poe"], "poe_total", bounded=True)
+    wholes = ("poe", "country", "year")
+    return join_groups(local, origins, ["year", "country"]).select(
+        "year",
+        *ROUTE,
+        "arrivals",
+        *(f"{whole}_total" for whole in wholes),
+        *(percent("arrivals", f"{whole}_total").alias(f"{whole}_share_pct") for whole in wholes),
+    )
 
 
 def top_origins_per_entry_point(arrivals: DataFrame, n: int = 3) -> DataFrame:

@@ -1,5 +1,8 @@
 WITH yearly AS (
-    SELECT state, year, country, sum(arrivals)::BIGINT AS total FROM state_tallies WHERE country IS NOT NULL GROUP BY ALL
+    SELECT state, year, country, sum(arrivals)::BIGINT AS total
+    FROM state_tallies
+    WHERE country IS NOT NULL
+    GROUP BY ALL
 ), paired AS (
     SELECT state, year, country, coalesce(total, 0) AS arrivals, coalesce(earlier, 0) AS previous_arrivals
     FROM yearly

@@ -9,7 +9,8 @@ WITH monthly AS (
     ) LEFT JOIN monthly USING (country, month)
 ), trends AS (
     SELECT *, (
-        sum(level) OVER (w ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) + (lag(level, 6) OVER w + lead(level, 6) OVER w) / 2
+        sum(level) OVER (w ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)
+        + (lag(level, 6) OVER w + lead(level, 6) OVER w) / 2
     ) / 12 AS trend
     FROM series
     WINDOW w AS (PARTITION BY country ORDER BY month)

@@ -1,10 +1,12 @@
 """Reading input tables from a data folder, which holds each as ``<name>.parquet`` or ``<name>.csv``."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.concurrency import run_together
 from flowlens.operators.cleaning import MissingColumnsError, normalize_headers, resolve_aliases
 from flowlens.sources.csv_files import csv_scan
 from flowlens.sources.filesystem import exists
@@ -36,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Read several required tables, in the order given."""
-    return [read_table(spark, data_dir, table) for table in tables]
+    return run_together(spark, *(partial(read_table, spark, data_dir, table) for table in tables))
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame | None:

@@ -11,12 +11,13 @@ from flowlens.sources.schemas import Table
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 _MAX_BATCH_BYTES = 256 * 2**30
 
-# Keep streaming state on disk and not on the heap, and checkpoint only what changed.
+# Keep streaming state on disk, checkpoint only what changed, and skip the read that counting adds to a write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -82,7 +82,8 @@ def stream_gdp_vs_arrivals(
     def store(batch: DataFrame, batch_id: int) -> None:
         table.add(totals.state_quarters(batch, entry_points), batch_id)
 
-    follow(totals.both_feeds(read_feed(spark, data_dir, ARRIVALS), read_feed(spark, data_dir, GDP)), folder, store, every)
+    feeds = totals.both_feeds(read_feed(spark, data_dir, ARRIVALS), read_feed(spark, data_dir, GDP))
+    follow(feeds, folder, store, every)
     return totals.aligned_quarters(table.read())
 
 
@@ -93,7 +94,15 @@ def stream_distinct_arrivals(
     tallies = read_feed(spark, data_dir, ARRIVALS).select(*TALLY_COLUMNS).where(parse_date("date").isNotNull())
     folder = f"{output_folder(spark, output_dir)}/distinct_arrivals"
     table = RunningTable(spark, f"{folder}/tallies", tallies.schema.toDDL())
-    follow(repeats.first_sightings(tallies), folder, table.add, every)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            # The rows are stored already, but the stream only remembers them if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.add(batch, batch_id)
+
+    follow(repeats.first_sightings(tallies), folder, store, every)
     return table.read()
 
 

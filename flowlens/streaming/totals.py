@@ -76,7 +76,9 @@ def leaderboard(totals: DataFrame, entry_points: DataFrame, k: int) -> DataFrame
 def both_feeds(arrivals: DataFrame, gdp: DataFrame) -> DataFrame:
     """Tallies and headline GDP as one stream, so that a single checkpoint records the progress of both."""
     visits = typed_tallies(arrivals).select("poe", "quarter", F.col("arrivals").alias("tourist_arrivals"))
-    output = headline_gdp(gdp).select(F.col("state").alias("gdp_state"), "quarter", fill_missing("value", 0).alias("gdp"))
+    output = headline_gdp(gdp).select(
+        F.col("state").alias("gdp_state"), "quarter", fill_missing("value", 0).alias("gdp")
+    )
     return visits.unionByName(output, allowMissingColumns=True)
 
 

@@ -1,13 +1,17 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def _text(*names: str) -> list[tuple[str, pa.DataType]]:
@@ -20,8 +24,18 @@ LAYOUTS = {
     "visitor_arrivals": [*_TALLY, ("received_at", _MOMENT)],
     "arrival_revisions": [("revision_id", pa.int64()), ("issued_at", _MOMENT), *_text("op"), *_TALLY],
     "gdp_quarterly": _text("series", "date", "sector", "value", "state"),
-    "entry_points": [*_text("poe", "state"), ("lat", pa.float64()), ("long", pa.float64()), *_text("type", "abb", "iso")],
-    "source_files": [("file_id", pa.int64()), *_text("dataset", "file_name"), ("received_at", _MOMENT), *_text("content")],
+    "entry_points": [
+        *_text("poe", "state"),
+        ("lat", pa.float64()),
+        ("long", pa.float64()),
+        *_text("type", "abb", "iso"),
+    ],
+    "source_files": [
+        ("file_id", pa.int64()),
+        *_text("dataset", "file_name"),
+        ("received_at", _MOMENT),
+        *_text("content"),
+    ],
     "countries": _text("continent_name", "three_letter_country_code", "country_name"),
     "tourism_sectors": _text("sector", "method", "desc_en"),
     "sector_catalog": _text("code", "method"),
@@ -31,6 +45,12 @@ LAYOUTS = {
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def make_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A DataFrame of ``rows``. Going through Arrow spares the tests the start of Python workers."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def deliver(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Add one Parquet file of ``rows`` to an input table. Short rows are padded with nulls."""
     schema = pa.schema(LAYOUTS[table])
@@ -47,6 +67,20 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def tally(poe="Gate", country="AAA", day="2023-01-01", arrivals="1", male="1", female="0", received=None) -> tuple:
+    """A row of ``visitor_arrivals``, with unremarkable values unless given others."""
+    return poe, country, day, arrivals, male, female, received or datetime(2024, 7, 1)
+
+
+def read_csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a written CSV folder, as a reader without Spark gets them by taking the files in name order."""
+    rows = []
+    for path in sorted(folder.glob("part-*")):
+        with path.open(encoding="utf-8", newline="") as file:
+            rows.extend(csv.DictReader(file))
+    return rows
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a fixed order that tolerates nulls and rounding noise."""
 
