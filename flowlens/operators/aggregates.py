@@ -62,13 +62,16 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def profile_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, with the table's rows, the column's nulls and its exact distinct values."""
-    profiles = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+    cells = df.unpivot([], [F.col(name).cast("string").alias(name) for name in columns], "column_name", "value")
+    values = cells.groupBy("column_name", "value").count()
+    # An empty table has no cells, but its columns are still listed.
+    names = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    return (
+        values.unionByName(names, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            fill_missing(F.sum("count"), 0).alias("row_count"),
+            fill_missing(F.sum(F.when(F.isnull("value"), F.col("count"))), 0).alias("null_count"),
+            F.count("value").alias("distinct_count"),
         )
-        for name in columns
     )
-    return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))

@@ -17,6 +17,11 @@ def entry_point_geo_totals(spark: SparkSession, data_dir: str, year: int = LAST_
     return maps.entry_point_geo_totals(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS), year)
 
 
+def entry_point_geo_totals_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place the arrivals of every selectable year on the map."""
+    return maps.entry_point_geo_totals_all_years(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS))
+
+
 def map_grid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the yearly arrivals on three grids, for zoom levels at which single points cannot be drawn."""
     return maps.map_grid_totals(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS))

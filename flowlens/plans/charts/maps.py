@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from flowlens.concurrency import run_together
 from flowlens.functions.columns import fill_missing
 from flowlens.functions.geo import on_globe
-from flowlens.operators.cleaning import drop_invalid, filter_year
+from flowlens.operators.cleaning import drop_invalid, filter_year_range
 from flowlens.operators.joins import join_groups
 from flowlens.operators.proximity import proximity_clusters
-from flowlens.plans.facts import LAST_YEAR, entry_point_totals
+from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR, entry_point_totals
 from flowlens.sources.workspace import checkpoint
 
 GATEWAY_RADIUS_KM = 5.0
@@ -19,9 +19,16 @@ GATEWAY_RADIUS_KM = 5.0
 
 def entry_point_geo_totals(arrivals: DataFrame, entry_points: DataFrame, year: int = LAST_YEAR) -> DataFrame:
     """The arrivals of ``year`` at each registered entry point that has coordinates."""
-    totals = entry_point_totals(filter_year(arrivals, "date", year)).withColumnRenamed("arrivals", "arrivals_total")
+    return entry_point_geo_totals_all_years(arrivals, entry_points, year, year).drop("year")
+
+
+def entry_point_geo_totals_all_years(
+    arrivals: DataFrame, entry_points: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR
+) -> DataFrame:
+    """The arrivals of each year at each registered entry point that has coordinates."""
+    totals = entry_point_totals(filter_year_range(arrivals, "date", first, last), "year")
     placed = drop_invalid(entry_points, ["lat", "long"]).select("poe", "lat", "long", "type", "state")
-    return totals.join(placed, "poe")
+    return totals.withColumnRenamed("arrivals", "arrivals_total").join(placed, "poe")
 
 
 def map_grid_totals(arrivals: DataFrame, entry_points: DataFrame, cell_sizes: Sequence[int] = (1, 4, 16)) -> DataFrame:

@@ -4,16 +4,16 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlens.concurrency import run_together
-from flowlens.operators.aggregates import profile_counts
 from flowlens.operators.cleaning import ALL, filter_equals, rejected_rows
 from flowlens.operators.ordering import sort_rows
-from flowlens.plans.economy import national, sectors, states
+from flowlens.plans.economy import coverage, national, sectors, states
 from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR
 from flowlens.plans.reporting import report_bad_dates
 from flowlens.sources.csv_files import csv_scan_typed, publish_csv
-from flowlens.sources.inputs import read_tables
+from flowlens.sources.inputs import read_table, read_tables
 from flowlens.sources.schemas import ARRIVALS, ENTRY_POINTS, GDP, TOURISM_SECTORS
 from flowlens.sources.workspace import output_folder
 
@@ -79,9 +79,9 @@ def sector_ranks(
     published, gdp_rows, sector_rows = run_together(
         spark, lambda: publish_csv(ranks, f"{output_folder(spark, output_dir)}/sector_ranks"), gdp.count, listed.count
     )
-    kept = {row.column_name: row.distinct_count for row in profile_counts(published, ["sector", "year"]).collect()}
+    sectors_left, years_left = published.agg(F.count_distinct("sector"), F.count_distinct("year")).first()
     log.info("Read %d GDP rows and %d tourism sectors", gdp_rows, sector_rows)
-    log.info("Ranked %d sectors over %d years", kept["sector"], kept["year"])
+    log.info("Ranked %d sectors over %d years", sectors_left, years_left)
     return published
 
 
@@ -136,6 +136,16 @@ def sector_arrivals_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return states.sector_arrivals_correlation(*tables)
 
 
+def like_for_like_gdp_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure national GDP growth without the jumps that missing and repeated state reports cause."""
+    return coverage.like_for_like_gdp_growth(read_table(spark, data_dir, GDP))
+
+
+def gdp_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the quarters that states left unreported, with the GDP that the national sum probably lacks."""
+    return coverage.gdp_reporting_gaps(read_table(spark, data_dir, GDP))
+
+
 def _require_parseable_dates(df: DataFrame, table: str) -> None:
     offender = filter_equals(rejected_rows(df), reason="unparseable").select("date").first()
     if offender is not None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.dates import parse_date
 from flowlens.functions.numbers import is_numeric
 from flowlens.operators.joins import join_groups
-from flowlens.sources.deliveries import delivered_lines, field, field_text
+from flowlens.sources.deliveries import delivered_lines, field_at, header_index
 from flowlens.sources.workspace import checkpoint
 
 # Two deliveries are the same file if they agree in these columns of ``with_digest``.
@@ -29,7 +29,7 @@ def source_file_audit(files: DataFrame) -> DataFrame:
     is_record = F.col("record_no") > 0
     audits = checkpoint(
         delivered_lines(with_digest(files).select(*file, "content"))
-        .withColumn("date", field("date"))
+        .withColumn("date", field_at(header_index("date")))
         .groupBy(*file, F.when(F.col("record_no").isNotNull(), F.array_join("headers", ",")).alias("header"))
         .agg(
             F.count_if(is_record).alias("records"),
@@ -58,9 +58,9 @@ def infer_file_schemas(files: DataFrame) -> DataFrame:
     name = F.get("headers", "index")
     cells = (
         delivered_lines(files.select("file_id", "dataset", "content"))
-        .select("*", F.posexplode("fields").alias("index", "raw_field"))
+        .select("*", F.posexplode("fields").alias("index", "field"))
         .where((name != "") & (F.array_position("headers", name) == F.col("index") + 1))
-        .withColumns({"column_name": name, "text": F.when(F.col("record_no") > 0, field_text(F.col("raw_field")))})
+        .withColumns({"column_name": name, "text": F.when(F.col("record_no") > 0, F.nullif("field", F.lit("")))})
     )
     kind = (
         F.when(is_numeric("text"), F.when(F.col("text").contains("."), _DECIMAL).otherwise(_INTEGER))

@@ -12,16 +12,16 @@ from flowlens.functions.numbers import parse_count, parse_number
 from flowlens.functions.text import clean_code, country_code, short_name, strip
 from flowlens.operators.cleaning import filter_equals
 from flowlens.plans.facts import PRODUCTION_METHOD
-from flowlens.sources.deliveries import delivered_records, field, has_field
+from flowlens.sources.deliveries import delivered_records, has_field
 from flowlens.sources.parquet_files import parquet_sink
-from flowlens.sources.schemas import ARRIVALS, COUNTRIES, COUNTS, GDP, TALLY_COLUMNS, Table
+from flowlens.sources.schemas import ARRIVALS, COUNTRIES, COUNTS, GDP, Table
 
 QUARANTINE_SCHEMA = "file_id bigint, record_no int, reason string, raw_text string"
 
 
 def load_arrival_files(files: DataFrame) -> DataFrame:
     """Tallies from the ``arrivals`` files. A bad count is 0, but a gender column that a file lacks is null."""
-    records = _text_records(files, "arrivals", ARRIVALS, TALLY_COLUMNS).withColumn("date", parse_date("date"))
+    records = _text_records(files, "arrivals", ARRIVALS).withColumn("date", parse_date("date"))
     counts = (F.when(has_field(name), fill_missing(parse_count(name), 0)).alias(name) for name in COUNTS)
     fault = F.when(F.col("date").isNull(), "bad date")
     return _judged(records, fault, "poe", country_code("country").alias("country"), "date", *counts)
@@ -29,7 +29,7 @@ def load_arrival_files(files: DataFrame) -> DataFrame:
 
 def load_gdp_files(files: DataFrame) -> DataFrame:
     """Figures from the ``gdp`` files. Where a file names methods, only the production method is accepted."""
-    records = _text_records(files, "gdp", GDP, tuple(GDP.columns)).withColumns(
+    records = _text_records(files, "gdp", GDP).withColumns(
         {"quarter": quarter_start(parse_date("date")), "sector": strip("sector"), "value": parse_number("value")}
     )
     fault = (
@@ -42,7 +42,7 @@ def load_gdp_files(files: DataFrame) -> DataFrame:
 
 def load_country_files(files: DataFrame) -> DataFrame:
     """Listings from the ``countries`` files, under whichever of the known headers, with short names."""
-    records = _text_records(files, "countries", COUNTRIES, tuple(COUNTRIES.columns)).withColumns(
+    records = _text_records(files, "countries", COUNTRIES).withColumns(
         {
             "three_letter_country_code": clean_code("three_letter_country_code"),
             "country_name": short_name("country_name"),
@@ -81,9 +81,8 @@ def store_records(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _text_records(files: DataFrame, dataset: str, table: Table, columns: tuple[str, ...]) -> DataFrame:
-    records = delivered_records(filter_equals(files, dataset=dataset).select("file_id", "content"), table)
-    return records.withColumns({name: field(*table.headers(name)) for name in columns})
+def _text_records(files: DataFrame, dataset: str, table: Table) -> DataFrame:
+    return delivered_records(filter_equals(files, dataset=dataset).select("file_id", "content"), table)
 
 
 def _judged(records: DataFrame, fault: Column, *columns: Column | str) -> DataFrame:

@@ -1,23 +1,4 @@
-WITH unknown AS (
-    SELECT poe, lower(trim(poe, E' \t\r\n')) AS a, count(*) AS row_count
-    FROM visitor_arrivals ANTI JOIN entry_points USING (poe)
-    WHERE poe IS NOT NULL
-    GROUP BY ALL
-), known AS (
-    SELECT poe AS suggestion, lower(trim(poe, E' \t\r\n')) AS b FROM entry_points
-), near AS MATERIALIZED (
-    -- One edit leaves the first two or the last two characters alone, unless the text is very short.
-    SELECT * FROM unknown JOIN known ON length(b) BETWEEN length(a) - 1 AND length(a) + 1
-    WHERE length(a) < 5 OR left(a, 2) = left(b, 2) OR right(a, 2) = right(b, 2)
-), best AS (
-    -- levenshtein() counts bytes, so the edit is spelt out: cut at most one character from each at one place.
-    SELECT poe, suggestion, (a <> b)::INT AS distance
-    FROM near
-    WHERE list_bool_or([
-        left(a, cut) = left(b, cut)
-            AND substr(a, cut + 1 + (length(a) >= length(b))::INT) = substr(b, cut + 1 + (length(b) >= length(a))::INT)
-        FOR cut IN range(least(length(a), length(b)) + 1)
-    ])
-    QUALIFY row_number() OVER (PARTITION BY poe ORDER BY distance, suggestion) = 1
-)
-SELECT poe, row_count, suggestion, distance FROM unknown LEFT JOIN best USING (poe)
+SELECT poe, row_count, suggestion, distance
+FROM (SELECT poe, count(*) AS row_count FROM visitor_arrivals ANTI JOIN entry_points USING (poe) GROUP BY ALL)
+LEFT JOIN name_repairs USING (poe)
+WHERE poe IS NOT NULL

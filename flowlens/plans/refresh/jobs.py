@@ -1,6 +1,7 @@
-"""The entry point that rebuilds everything the dashboard reads."""
+"""The entry points that rebuild everything the dashboard reads."""
 
 import logging
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from flowlens.concurrency import run_together
 from flowlens.functions.columns import fill_missing
+from flowlens.plans.charts import jobs as charts
 from flowlens.plans.economy import jobs as economy
 from flowlens.plans.flows import jobs as flows
 from flowlens.plans.refresh.progress import Progress, inputs_version
-from flowlens.sources.csv_files import csv_scan
+from flowlens.sources.csv_files import csv_scan, publish_csv
 from flowlens.sources.inputs import locate_table, read_tables
 from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, GDP, REGION_MAP, TOURISM_SECTORS
 from flowlens.sources.workspace import output_folder
@@ -31,6 +33,16 @@ _STEPS = {
     economy.headline_gdp_vs_arrivals: {"headline_gdp_vs_arrivals": "tourist_arrivals"},
     economy.sector_change: {"sector_ranks": None, "sector_change": None},
 }
+_CHARTS = {
+    "map": charts.entry_point_geo_totals_all_years,
+    "entry_point_bars": charts.top_entry_points_all_years,
+    "entry_point_axis": charts.peak_entry_point_total,
+    "mode_bars": charts.top_countries_all_choices,
+    "gender_donut": charts.gender_split_all_choices,
+    "sector_areas": economy.sector_composition,
+    "growth_lines": economy.growth_comparison,
+    "gdp_scatter": economy.headline_yoy_growth,
+}
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,6 +66,21 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return reduce(DataFrame.union, descriptions)
 
 
+def publish_chart_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish one CSV table per chart, for all choices of its controls, and count the rows of each.
+
+    A page can then draw its charts by filtering these tables, and never has to download the tallies.
+    """
+    read_tables(spark, data_dir, *_REQUIRED)
+    folder = f"{output_folder(spark, output_dir)}/charts"
+
+    def publish(chart: str, job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        rows = publish_csv(job(spark, data_dir), f"{folder}/{chart}")
+        return rows.agg(F.lit(chart).alias("chart"), F.count("*").alias("row_count"))
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(publish, *chart) for chart in _CHARTS.items())))
+
+
 def _describe(spark: SparkSession, folder: str, name: str, arrivals: str | None) -> DataFrame:
     total = fill_missing(F.sum(F.col(arrivals).cast("bigint")), 0) if arrivals else F.lit(None).cast("bigint")
     return csv_scan(spark, f"{folder}/{name}", infer_types=False, multiline=True).agg(

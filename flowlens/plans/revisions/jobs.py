@@ -1,13 +1,13 @@
-"""Entry points of the revision jobs. They write below ``output_dir``, or a new shared folder."""
+"""Entry points of the revision jobs. Those that store write below ``output_dir``, or a new shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.concurrency import run_together
-from flowlens.plans.revisions import corrections
+from flowlens.plans.revisions import corrections, restatement
 from flowlens.sources.inputs import read_table, read_tables
 from flowlens.sources.parquet_files import parquet_sink
 from flowlens.sources.running_table import RunningTable
-from flowlens.sources.schemas import ARRIVALS, REVISIONS
+from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, REVISIONS
 from flowlens.sources.workspace import output_folder
 
 
@@ -37,3 +37,9 @@ def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store every version of each corrected figure, so that an old report can still be explained."""
     history = corrections.revision_history(corrections.usable_revisions(read_table(spark, data_dir, REVISIONS)))
     return parquet_sink(history, f"{output_folder(spark, output_dir)}/revision_history")
+
+
+def restated_flow_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the flows without repeats, misspelt names and double counting, and with all revisions applied."""
+    tables = read_tables(spark, data_dir, ARRIVALS, REVISIONS, ENTRY_POINTS, COUNTRIES)
+    return restatement.restated_flow_detail(*tables)

@@ -83,6 +83,9 @@ headline_figures AS NOT MATERIALIZED (
 state_figures AS NOT MATERIALIZED (
     SELECT * FROM gdp_figures WHERE series = 'abs' AND value IS NOT NULL AND state IS NOT NULL
 ),
+state_reports AS NOT MATERIALIZED (
+    SELECT state, quarter, avg(value) AS gdp FROM state_figures WHERE sector = 'p0' GROUP BY ALL
+),
 sector_years AS NOT MATERIALIZED (
     SELECT year, sector, desc_en, sum(value) AS value
     FROM gdp_figures JOIN tourism_sectors USING (sector)
@@ -118,6 +121,29 @@ winning_revisions AS NOT MATERIALIZED (
     SELECT * FROM usable_revisions
     QUALIFY row_number() OVER (PARTITION BY poe, country, date ORDER BY issued_at DESC, revision_id DESC) = 1
 ),
+-- One edit leaves the first two or the last two characters alone, unless the text is very short.
+similar_names AS MATERIALIZED (
+    SELECT *
+    FROM (
+        SELECT poe, lower(trim(poe, E' \t\r\n')) AS a
+        FROM (SELECT poe FROM visitor_arrivals UNION SELECT poe FROM arrival_revisions)
+        ANTI JOIN entry_points USING (poe)
+    )
+    JOIN (SELECT poe AS suggestion, lower(trim(poe, E' \t\r\n')) AS b FROM entry_points)
+        ON length(b) BETWEEN length(a) - 1 AND length(a) + 1
+    WHERE length(a) < 5 OR left(a, 2) = left(b, 2) OR right(a, 2) = right(b, 2)
+),
+-- levenshtein() counts bytes, so the edit is spelt out: cut at most one character from each at one place.
+name_repairs AS NOT MATERIALIZED (
+    SELECT poe, suggestion, (a <> b)::INT AS distance
+    FROM similar_names
+    WHERE list_bool_or([
+        left(a, cut) = left(b, cut)
+            AND substr(a, cut + 1 + (length(a) >= length(b))::INT) = substr(b, cut + 1 + (length(b) >= length(a))::INT)
+        FOR cut IN range(least(length(a), length(b)) + 1)
+    ])
+    QUALIFY row_number() OVER (PARTITION BY poe ORDER BY distance, suggestion) = 1
+),
 -- A line is well quoted if its fields, each with the comma before it, make up the whole line.
 file_lines AS (
     SELECT file_id, dataset, record_no, CASE WHEN array_to_string(pieces, '') = ',' || line THEN [

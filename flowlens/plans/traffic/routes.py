@@ -19,9 +19,10 @@ from flowlens.plans.facts import ROUTE, route_tallies, route_totals
 
 def route_directory(arrivals: DataFrame) -> DataFrame:
     """Each route with its first and last day, its exact numbers of days and quarters in use, and its total."""
-    # Three bit masks, one per month, count a quarter's distinct days without shuffling one row per day.
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("date"))
-    masks = (F.bit_or(F.when(F.month("date") % 3 == month, day_bit).otherwise(0)) for month in range(3))
+    # Each day of a quarter has its own bit in two 64-bit masks, so days are counted without shuffling them.
+    slot = F.pmod(F.unix_date("date"), F.lit(128))
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
+    masks = (F.bit_or(F.when(half, day_bit).otherwise(0)) for half in (slot < 64, slot >= 64))
     quarters = (
         route_tallies(arrivals)
         .groupBy(*ROUTE, "quarter")

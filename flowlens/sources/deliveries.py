@@ -8,7 +8,6 @@ A record is one non-empty line. A field is either plain, or quoted with its inne
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import fill_missing
 from flowlens.functions.text import compose_label, strip
 from flowlens.sources.schemas import Table
 
@@ -20,68 +19,72 @@ def delivered_lines(files: DataFrame) -> DataFrame:
 
     ``headers`` lists the file's trimmed, lower-cased column names. ``record_no`` is 0 for the header line
     and counts the records from 1; a file without lines keeps one row where it is null. ``raw_text`` is the
-    line. ``fields`` holds its fields, still quoted, and is null if the line is malformed.
+    line. ``fields`` holds its fields, and is null if their quoting is broken or their number is wrong.
     """
-    lines = F.array_remove(F.split(F.regexp_replace("content", "^\N{BYTE ORDER MARK}", ""), "\r?\n"), "")
-    names = F.transform(_split(F.get("lines", 0)), lambda name: F.lower(strip(_unquote(name))))
-    kept = [name for name in files.columns if name != "content"]
-    # Splitting inside the generator keeps later filters from being rewritten to split each line again.
-    split_lines = F.transform("lines", lambda line: F.struct(line.alias("text"), _split(line).alias("fields")))
-    return (
-        files.select(*kept, lines.alias("lines"))
-        .withColumn("headers", F.coalesce(names, F.array()))
-        .select(*kept, "headers", F.posexplode_outer(split_lines).alias("record_no", "line"))
-        .select(
-            *kept,
-            "headers",
-            "record_no",
-            F.col("line.text").alias("raw_text"),
-            F.when(F.size("line.fields") == F.size("headers"), F.col("line.fields")).alias("fields"),
-        )
-    )
+    return _explode_lines(_read_headers(files))
 
 
 def delivered_records(files: DataFrame, table: Table) -> DataFrame:
-    """The records of files that should hold ``table``, with the ``reason`` why one is unusable, if it is.
+    """The records of files that should hold ``table``, with its text columns and a ``reason`` if unusable.
 
     A file that lacks a required column is unusable as a whole, so its header line is listed too.
     """
-    lacking = F.concat_ws(", ", *(F.when(~has_field(*table.headers(name)), name) for name in table.required))
+    columns = [name for name, kind in table.columns.items() if kind == "string"]
+    places = F.struct(*(header_index(*table.headers(name)).alias(name) for name in columns))
+    lacking = F.concat_ws(", ", *(F.when(~has_field(name), name) for name in table.required))
+    lines = _explode_lines(_read_headers(files).withColumn("places", places).withColumn("lacking", lacking))
     reason = (
         F.when(F.col("record_no").isNull(), "empty file")
-        .when(lacking != "", compose_label("missing columns: ", lacking))
+        .when(F.col("lacking") != "", compose_label("missing columns: ", F.col("lacking")))
         .when(F.col("fields").isNull(), "malformed record")
     )
-    lines = delivered_lines(files).withColumn("reason", reason)
-    return lines.where((F.col("record_no") > 0) | F.col("reason").isNotNull())
+    is_usable_header = F.col("record_no").eqNullSafe(0) & (F.col("lacking") == "")
+    texts = {name: field_at(F.col("places")[name]) for name in columns}
+    return lines.where(~is_usable_header).withColumns({"reason": reason, **texts})
+
 
+def has_field(name: str) -> Column:
+    """Whether the file of one of the ``delivered_records`` has the column ``name``."""
+    return F.col("places")[name].isNotNull()
 
-def has_field(*names: str) -> Column:
-    """Whether a line's file has a column under any of ``names``."""
-    return _position(*names).isNotNull()
 
+def header_index(*names: str) -> Column:
+    """Where a file has the first of ``names`` that it has at all, counting from 0; null if it has none."""
+    positions = (F.nullif(F.array_position("headers", name), F.lit(0)) for name in names)
+    return F.coalesce(*positions).cast("int") - 1
 
-def field(*names: str) -> Column:
-    """A line's text under the first of ``names`` that its file has; null if empty or absent."""
-    return field_text(F.get("fields", fill_missing(_position(*names), 0) - 1))
 
+def field_at(index: Column) -> Column:
+    """The text of a line's field; null if it is empty or absent."""
+    text = F.get("fields", index)
+    return F.when(text != "", text)
 
-def field_text(raw_field: Column) -> Column:
-    """The text that one element of ``fields`` stands for; null if empty."""
-    return F.nullif(_unquote(raw_field), F.lit(""))
+
+def _read_headers(files: DataFrame) -> DataFrame:
+    lines = F.array_remove(F.split(F.regexp_replace("content", "^\N{BYTE ORDER MARK}", ""), "\r?\n"), "")
+    names = F.transform(_split(F.get("lines", 0)), lambda name: F.lower(strip(name)))
+    return files.withColumn("lines", lines).withColumn("headers", F.coalesce(names, F.array())).drop("content")
 
 
-def _position(*names: str) -> Column:
-    return F.coalesce(*(F.nullif(F.array_position("headers", name), F.lit(0)) for name in names)).cast("int")
+def _explode_lines(files: DataFrame) -> DataFrame:
+    kept = [name for name in files.columns if name != "lines"]
+    # Splitting inside the generator keeps later filters from being rewritten to split each line again.
+    split_lines = F.transform("lines", lambda line: F.struct(line.alias("text"), _split(line).alias("fields")))
+    return files.select(*kept, F.posexplode_outer(split_lines).alias("record_no", "line")).select(
+        *kept,
+        "record_no",
+        F.col("line.text").alias("raw_text"),
+        F.when(F.size("line.fields") == F.size("headers"), F.col("line.fields")).alias("fields"),
+    )
 
 
 def _split(line: Column) -> Column:
     """The fields of a line, or null if a quoted field does not close at a comma or the line's end."""
     well_quoted = line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.transform(fields, _unquote))
 
 
-def _unquote(raw_field: Column) -> Column:
-    inner = raw_field.substr(F.lit(2), F.length(raw_field) - 2)
-    return F.when(raw_field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw_field)
+def _unquote(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -3,4 +3,5 @@
 Tallies can come years late and must still count, so no watermark applies. Totals are therefore not held as
 streaming state, which could never be released. Each batch is summed with the same plans as the batch jobs
 and added to a ``RunningTable`` under its batch id, so a batch that is replayed after a stop counts once.
+Only de-duplication, which has to remember every tally in any design, uses the state store.
 """

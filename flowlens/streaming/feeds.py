@@ -1,9 +1,10 @@
 """Reading an input table as a feed, and running a feed to its sinks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from flowlens.sources.filesystem import exists, is_file
 from flowlens.sources.schemas import Table
@@ -33,15 +34,14 @@ def read_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", _MAX_BATCH_BYTES).parquet(path)
 
 
-def follow(feed: DataFrame, folder: str, store: Callable[[DataFrame, int], None], every: str | None = None) -> None:
-    """Pass each new batch of ``feed`` and its id to ``store``, resuming from the checkpoint in ``folder``.
+def follow(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None) -> None:
+    """Run a stream, resuming from the checkpoint in ``folder``, until the files present at its start are done.
 
-    Returns once all present files are done. With ``every``, such as ``"5 minutes"``, it keeps polling instead.
+    With ``every``, such as ``"5 minutes"``, it keeps polling for new files instead.
     """
-    writer = feed.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(feed.sparkSession):
-        query = writer.foreachBatch(store).start()
+    paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _state_on_disk(spark):
+        query = paced.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:

@@ -35,7 +35,8 @@ def stream_daily_entry_totals(
             lambda: quarantine.add(rejected_rows(batch), batch_id),
         )
 
-    follow(read_feed(spark, data_dir, ARRIVALS), folder, store, every)
+    feed = read_feed(spark, data_dir, ARRIVALS)
+    follow(spark, feed.writeStream.foreachBatch(store), folder, every)
     return table.read()
 
 
@@ -50,7 +51,8 @@ def stream_region_quarter_totals(
     def store(batch: DataFrame, batch_id: int) -> None:
         table.add(totals.region_quarters(batch, *registers), batch_id)
 
-    follow(read_feed(spark, data_dir, ARRIVALS).select(*ROUTE, "date", "arrivals"), folder, store, every)
+    feed = read_feed(spark, data_dir, ARRIVALS).select(*ROUTE, "date", "arrivals")
+    follow(spark, feed.writeStream.foreachBatch(store), folder, every)
     return table.read()
 
 
@@ -67,7 +69,8 @@ def stream_top_entry_points(
         table.add(totals.entry_quarters(batch), batch_id)
         board.replace(totals.leaderboard(table.read(), entry_points, k), batch_id)
 
-    follow(read_feed(spark, data_dir, ARRIVALS).select("poe", "date", "arrivals"), folder, store, every)
+    feed = read_feed(spark, data_dir, ARRIVALS).select("poe", "date", "arrivals")
+    follow(spark, feed.writeStream.foreachBatch(store), folder, every)
     return board.read()
 
 
@@ -82,8 +85,8 @@ def stream_gdp_vs_arrivals(
     def store(batch: DataFrame, batch_id: int) -> None:
         table.add(totals.state_quarters(batch, entry_points), batch_id)
 
-    feeds = totals.both_feeds(read_feed(spark, data_dir, ARRIVALS), read_feed(spark, data_dir, GDP))
-    follow(feeds, folder, store, every)
+    feed = totals.both_feeds(read_feed(spark, data_dir, ARRIVALS), read_feed(spark, data_dir, GDP))
+    follow(spark, feed.writeStream.foreachBatch(store), folder, every)
     return totals.aligned_quarters(table.read())
 
 
@@ -93,17 +96,9 @@ def stream_distinct_arrivals(
     """Append each dated tally to a table once, however often and however far apart its text is delivered."""
     tallies = read_feed(spark, data_dir, ARRIVALS).select(*TALLY_COLUMNS).where(parse_date("date").isNotNull())
     folder = f"{output_folder(spark, output_dir)}/distinct_arrivals"
-    table = RunningTable(spark, f"{folder}/tallies", tallies.schema.toDDL())
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            # The rows are stored already, but the stream only remembers them if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.add(batch, batch_id)
-
-    follow(repeats.first_sightings(tallies), folder, store, every)
-    return table.read()
+    table = f"{folder}/tallies"
+    follow(spark, repeats.first_sightings(tallies).writeStream.format("parquet").option("path", table), folder, every)
+    return spark.read.schema(tallies.schema).parquet(table)
 
 
 def stream_latest_revisions(
@@ -116,7 +111,8 @@ def stream_latest_revisions(
     def store(batch: DataFrame, batch_id: int) -> None:
         table.add(corrections.latest_revisions(batch), batch_id)
 
-    follow(corrections.usable_revisions(read_feed(spark, data_dir, REVISIONS)), folder, store, every)
+    feed = corrections.usable_revisions(read_feed(spark, data_dir, REVISIONS))
+    follow(spark, feed.writeStream.foreachBatch(store), folder, every)
     return corrections.verdicts(table.read())
 
 
@@ -140,5 +136,6 @@ def stream_arrival_files(
         # Files count as loaded only now, so a batch that was stopped above finds the same ones unseen again.
         loaded.add(unseen, batch_id)
 
-    follow(filter_equals(read_feed(spark, data_dir, SOURCE_FILES), dataset="arrivals"), folder, store, every)
+    feed = filter_equals(read_feed(spark, data_dir, SOURCE_FILES), dataset="arrivals")
+    follow(spark, feed.writeStream.foreachBatch(store), folder, every)
     return table.read()

@@ -1,5 +1,8 @@
 """Recognising rows and files that a feed has delivered before, however long ago."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +13,17 @@ LOADED_FILES_SCHEMA = "file_name string, digest string, file_id bigint"
 
 
 def first_sightings(feed: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first holds it. Needs the update output mode.
+    """Each distinct row of a stream once, in the batch that first holds it. The state keeps every row seen.
 
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them before the
-    shuffle. It emits each row that a batch touches, and a row is new if no other batch has touched it.
+    On a stream, ``dropDuplicates`` sends all copies of a row to one task without merging any beforehand.
+    Each task therefore first drops the copies within its own Arrow batches.
     """
-    stamped = feed.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*feed.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
-    return seen.where("_new").drop("_new")
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates()
 
 
 def unseen_files(files: DataFrame, loaded: DataFrame) -> DataFrame:

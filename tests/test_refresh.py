@@ -1,14 +1,14 @@
-"""Stopping and restarting the full refresh."""
+"""Stopping and restarting the full refresh, and publishing the chart data."""
 
 import pytest
 
 from flowlens.plans.economy import sectors
-from flowlens.plans.refresh.jobs import full_refresh
-from tests.support import assert_rows, deliver, tally, write_tables
+from flowlens.plans.refresh.jobs import full_refresh, publish_chart_data
+from tests.support import assert_rows, deliver, read_csv_rows, tally, write_tables
 
 TABLES = {
     "visitor_arrivals": [tally(arrivals="5")],
-    "entry_points": [("Gate", "Fell")],
+    "entry_points": [("Gate", "Fell", 1.5, 2.5, "Land")],
     "countries": [("Asia", "AAA", "Aland")],
     "gdp_quarterly": [("abs", "2023-01-01", "p0", "9"), ("abs", "2023-01-01", "p1", "2")],
     "tourism_sectors": [("p1", "production", "Inns")],
@@ -52,3 +52,12 @@ def test_nothing_is_written_if_an_input_is_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="tourism_sectors"):
         full_refresh(spark, data_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_every_chart_gets_its_table(spark, tmp_path):
+    counts = dict(publish_chart_data(spark, write_tables(tmp_path / "in", TABLES), str(tmp_path)).collect())
+    written = {folder.name: read_csv_rows(folder) for folder in (tmp_path / "charts").iterdir()}
+    assert len(counts) == 8 and all(counts.values())
+    assert counts == {chart: len(rows) for chart, rows in written.items()}
+    assert [list(row.values()) for row in written["map"]] == [["Gate", "2023", "5", "1.5", "2.5", "Land", "Fell"]]
+    assert {row["choice"] for row in written["mode_bars"]} == {"All", "Asia"}

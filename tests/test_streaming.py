@@ -39,7 +39,6 @@ def stop_after_writing(patch):
         jobs.stream_region_quarter_totals,
         jobs.stream_top_entry_points,
         jobs.stream_gdp_vs_arrivals,
-        jobs.stream_distinct_arrivals,
         jobs.stream_latest_revisions,
         jobs.stream_arrival_files,
     ],
@@ -58,6 +57,20 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(spark, tmp_path, mo
     assert not spark.streams.active
 
 
+def test_tallies_are_still_recognised_after_a_replayed_batch(spark, tmp_path):
+    job, data_dir = jobs.stream_distinct_arrivals, str(tmp_path / "in")
+    deliver_part(tmp_path / "in", 0)
+    job(spark, data_dir, str(tmp_path))
+    deliver_part(tmp_path / "in", 1)
+    job(spark, data_dir, str(tmp_path))
+    # As if the stream had stopped after storing its second batch, but before recording that.
+    for record in ("1", ".1.crc"):
+        (tmp_path / "distinct_arrivals" / "checkpoint" / "commits" / record).unlink()
+    for part in (0, 1):
+        deliver_part(tmp_path / "in", part)
+    assert_matches_sql(job(spark, data_dir, str(tmp_path)), equivalent_sql(job), data_dir)
+
+
 def test_a_negative_count_lets_an_unchanged_entry_point_onto_the_board(spark, tmp_path):
     tallies = [tally("Gate", arrivals="9"), tally("Ford", arrivals="5")]
     data_dir = write_tables(tmp_path / "in", {"visitor_arrivals": tallies, "entry_points": []})
