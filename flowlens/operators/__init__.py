@@ -1,6 +1,6 @@
 """General DataFrame transformations from which the jobs are composed.
 
-Operators that work group by group assume that one group may hold much of the table. Where a caller knows
-better, because a group is limited by the calendar or by a list of codes, ``bounded=True`` selects a plain
-window, which is cheaper.
+By default they assume that one group may hold much of a table, and that a dimension may grow with the data.
+Where a caller knows that the calendar or a list of codes sets a limit, ``bounded=True`` selects the cheaper
+plan: a plain window, or a broadcast.
 """

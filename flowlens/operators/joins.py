@@ -12,6 +12,7 @@ Keys = str | Sequence[str]
 
 # Keys that hold at least this share of a fact are spread over many tasks. There are at most 1,000 of them.
 _HOT_KEY_SHARE = 0.001
+_MAX_CODE_LIST_BYTES = 8 * 2**20
 
 
 def as_list(keys: Keys) -> list[str]:
@@ -19,18 +20,21 @@ def as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(df: DataFrame, bounded: bool = False) -> bool:
+    """Whether Spark's size estimate for ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    A ``bounded`` table is a list of codes, which does not grow with the data and has a fixed limit instead.
+    """
+    limit = _MAX_CODE_LIST_BYTES if bounded else df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def join_dimension(fact: DataFrame, dimension: DataFrame, on: Keys, how: str) -> DataFrame:
+def join_dimension(fact: DataFrame, dimension: DataFrame, on: Keys, how: str, bounded: bool = False) -> DataFrame:
     """Join by broadcast if the dimension is small enough, and otherwise by a salted shuffle.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension, bounded):
         return fact.join(F.broadcast(dimension), as_list(on), how)
     return salted_join(fact, dimension, on, how)
 
@@ -64,17 +68,19 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> D
     return rows.join(per_group.withColumnsRenamed(renames), same_group, "left").drop(*renames.values())
 
 
-def left_enrich(fact: DataFrame, dimension: DataFrame, on: Keys, indicator: str | None = None) -> DataFrame:
+def left_enrich(
+    fact: DataFrame, dimension: DataFrame, on: Keys, indicator: str | None = None, bounded: bool = False
+) -> DataFrame:
     """Add the dimension's columns to every fact row. ``indicator`` names a flag for rows that matched."""
     if indicator is None:
-        return join_dimension(fact, dimension, on, "left")
-    joined = join_dimension(fact, dimension.withColumn(indicator, F.lit(True)), on, "left")
+        return join_dimension(fact, dimension, on, "left", bounded)
+    joined = join_dimension(fact, dimension.withColumn(indicator, F.lit(True)), on, "left", bounded)
     return joined.withColumn(indicator, fill_missing(indicator, False))
 
 
-def inner_enrich(fact: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:
+def inner_enrich(fact: DataFrame, dimension: DataFrame, on: Keys, bounded: bool = False) -> DataFrame:
     """Add the dimension's columns and drop the fact rows that match nothing."""
-    return join_dimension(fact, dimension, on, "inner")
+    return join_dimension(fact, dimension, on, "inner", bounded)
 
 
 def enrich_country(fact: DataFrame, countries: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def enrich_country(fact: DataFrame, countries: DataFrame) -> DataFrame:
         "continent_name",
         short_name("country_name").alias("country_name"),
     )
-    return left_enrich(fact.withColumn("country", country_code("country")), listings, "country")
+    return left_enrich(fact.withColumn("country", country_code("country")), listings, "country", bounded=True)
 
 
 def lookup(
@@ -102,10 +108,10 @@ def lookup(
     return left_enrich(df, winners.select(key, *(f"winner.{name}" for name in fields)), key)
 
 
-def semi_filter(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def semi_filter(fact: DataFrame, dimension: DataFrame, key: str, bounded: bool = False) -> DataFrame:
     """Keep the fact rows whose trimmed key is among the dimension's trimmed keys, with that key trimmed."""
     listed = dimension.select(strip(key).alias(key))
-    return join_dimension(fact.withColumn(key, strip(key)), listed, key, "left_semi").select(*fact.columns)
+    return join_dimension(fact.withColumn(key, strip(key)), listed, key, "left_semi", bounded).select(*fact.columns)
 
 
 def unmatched_keys(fact: DataFrame, dimension: DataFrame, key: Keys, measures: Sequence[str] = ()) -> DataFrame:

@@ -65,30 +65,33 @@ def accumulate(
     order: Sequence[ColumnOrName],
     sums: Mapping[str, Column],
     by: Sequence[str] = (),
+    totals: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Walk each group in ``order``, which must leave no ties, and add columns.
 
-    Each of ``sums`` becomes its running total up to and including the row. Each of ``following`` becomes
-    its value in the group's next row, null in the last.
+    Each of ``sums`` becomes its running total up to and including the row, and each of ``totals`` its total
+    over the whole group. Each of ``following`` becomes its value in the group's next row, null in the last.
     """
-    following = following or {}
-    rows = _cut_into_slices(df, order, by)
-    summaries = rows.groupBy(*by, _SLICE).agg(
-        *(F.sum(value).alias(name) for name, value in sums.items()),
-        *(F.min_by(value, _ROW).alias(name) for name, value in following.items()),
-    )
-    carried = summaries.withColumns(
-        {name: _sum_of_earlier_slices(name, by) for name in sums}
-        | {name: F.lead(name).over(Window.partitionBy(*by).orderBy(_SLICE)) for name in following}
-    )
     in_slice = Window.partitionBy(*by, _SLICE).orderBy(_ROW)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends_slice = F.lead(_ROW).over(in_slice).isNull()
-    results = {name: F.col(name) + fill_missing(F.sum(value).over(so_far), 0) for name, value in sums.items()}
-    for name, value in following.items():
-        results[name] = F.when(ends_slice, F.col(name)).otherwise(F.lead(value).over(in_slice))
-    return join_groups(rows, carried, [*by, _SLICE]).withColumns(results).drop(_SLICE, _ROW)
+    # For each new column: a slice's summary, what it takes over from other slices, and a row's result.
+    summary, carried, result = {}, {}, {}
+    for name, value in sums.items():
+        summary[name] = F.sum(value)
+        carried[name] = _sum_of_earlier_slices(name, by)
+        result[name] = F.col(name) + fill_missing(F.sum(value).over(in_slice), 0)
+    for name, value in (totals or {}).items():
+        summary[name] = F.sum(value)
+        carried[name] = F.sum(name).over(Window.partitionBy(*by))
+    for name, value in (following or {}).items():
+        summary[name] = F.min_by(value, _ROW)
+        carried[name] = F.lead(name).over(Window.partitionBy(*by).orderBy(_SLICE))
+        ends_slice = F.lead(_ROW).over(in_slice).isNull()
+        result[name] = F.when(ends_slice, F.col(name)).otherwise(F.lead(value).over(in_slice))
+
+    rows = _cut_into_slices(df, order, by)
+    slices = rows.groupBy(*by, _SLICE).agg(*(figure.alias(name) for name, figure in summary.items()))
+    return join_groups(rows, slices.withColumns(carried), [*by, _SLICE]).withColumns(result).drop(_SLICE, _ROW)
 
 
 def _cut_into_slices(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:

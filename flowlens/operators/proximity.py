@@ -86,7 +86,8 @@ def _neighbouring_cells(cells: DataFrame) -> DataFrame:
     for axis in _AXES:
         reached = F.array(block(axis, -_CELLS_IN_REACH), block(axis, _CELLS_IN_REACH))
         visiting = visiting.withColumn(axis, F.explode(reached))
-    met = at_home.join(visiting.withColumnRenamed("box", "right"), list(_AXES))
+    # Spark's size estimate overlooks the eight copies of each cell, so it must not choose to broadcast them.
+    met = at_home.join(visiting.withColumnRenamed("box", "right").hint("merge"), list(_AXES))
     pairs = met.select(F.col("left.id").alias("a"), F.col("right.id").alias("b"), "left", "right")
     return pairs.where(F.col("a") < F.col("b"))
 

@@ -17,7 +17,8 @@ def nearest_spelling(names: DataFrame, register: DataFrame, column: str) -> Data
     one name per pattern first, so that the join never multiplies rows.
     """
     offered = _patterns(register, column).groupBy("pattern", "check").agg(F.min(column).alias("suggestion"))
-    matches = _patterns(names, column).join(offered, ["pattern", "check"])
+    # Spark takes the patterns to be no larger than the names, and would broadcast them.
+    matches = _patterns(names, column).join(offered.hint("merge"), ["pattern", "check"])
     best = matches.groupBy(column).agg(F.min(F.struct("distance", "suggestion")).alias("best"))
     return names.join(best.select(column, "best.suggestion", "best.distance"), column, "left")
 

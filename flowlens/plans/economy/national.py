@@ -31,7 +31,7 @@ def sector_gdp_vs_arrivals(arrivals: DataFrame, gdp: DataFrame, sectors: DataFra
     """
     if "method" in gdp.columns:
         gdp = filter_equals(gdp, method=PRODUCTION_METHOD)
-    figures = typed_gdp(semi_filter(filter_optional(gdp, "series", series), sectors, "sector"))
+    figures = typed_gdp(semi_filter(filter_optional(gdp, "series", series), sectors, "sector", bounded=True))
     tourism_gdp = resample_quarterly(figures, "date", "value")
     aligned = align_series(tourism_gdp, quarterly_arrivals(arrivals, "tourism_arrivals"), "quarter")
     aligned = growth_qoq(aligned, "quarter", "value", name="gdp_tourism_growth_pct")

@@ -26,7 +26,7 @@ def sector_totals(
     """The exact GDP per year of each described tourism sector, matched by its code as written."""
     chosen = filter_year_range(filter_optional(gdp, "series", series), "date", first, last)
     described = drop_invalid(sectors, ["desc_en"]).select("sector", "desc_en")
-    figures = typed_gdp(inner_enrich(chosen.select("date", "sector", "value"), described, "sector"))
+    figures = typed_gdp(inner_enrich(chosen.select("date", "sector", "value"), described, "sector", bounded=True))
     return reported_totals(figures, ["year", "sector", "desc_en"])
 
 
@@ -58,7 +58,7 @@ def sector_composition(totals: DataFrame, order: Sequence[str] = STACK_ORDER) ->
 
 def state_sector_gdp(gdp: DataFrame, sectors: DataFrame) -> DataFrame:
     """The states' constant-price figures for the tourism sectors, matched by code as written."""
-    return state_gdp(inner_enrich(gdp, sectors.select("sector"), "sector"))
+    return state_gdp(inner_enrich(gdp, sectors.select("sector"), "sector", bounded=True))
 
 
 def state_sector_ranks(
@@ -76,7 +76,7 @@ def state_sector_ranks(
 def tourism_share_of_gdp(gdp: DataFrame, sectors: DataFrame) -> DataFrame:
     """The tourism sectors' share of headline GDP per state and quarter, matching trimmed codes."""
     listed = sectors.select(strip("sector").alias("sector")).distinct()
-    flagged = left_enrich(gdp.withColumn("sector", strip("sector")), listed, "sector", indicator="tourism")
+    flagged = left_enrich(gdp.withColumn("sector", strip("sector")), listed, "sector", "tourism", bounded=True)
     is_headline, is_tourism = F.col("sector") == HEADLINE_SECTOR, F.col("tourism")
     totals = (
         state_gdp(flagged.where(is_headline | is_tourism))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.operators.aggregates import group_sum
 from flowlens.operators.cleaning import filter_year_range
+from flowlens.operators.joins import inner_enrich
 from flowlens.operators.reshape import pivot_sum
 from flowlens.operators.windows import attach_total
 from flowlens.plans.facts import ROUTE, route_tallies
@@ -21,14 +23,16 @@ def balance_route_matrix(
     Scaling an entry point undoes its earlier scalings, so all that a pass hands on is one factor per origin.
     The routes stay where they are, partitioned by entry point.
     """
+    if passes < 1:
+        raise ValueError("Balancing needs at least one pass")
     routes = _routes_with_targets(arrivals, base_year, target_year).sortWithinPartitions("poe").persist()
     try:
         weighted = routes.withColumn("factor", F.lit(1.0))
         for _ in range(passes):
             fitted = _fit_entry_points(weighted)
             factors = stage(_fit_origins(fitted))
-            weighted = routes.join(factors.select("country", "factor"), "country")
-        balanced = fitted.join(factors.select("country", "step"), "country")
+            weighted = _by_origin(routes, factors, "factor")
+        balanced = _by_origin(fitted, factors, "step")
         return stage(balanced.select(*ROUTE, "base_arrivals", (F.col("estimate") * F.col("step")).alias("estimate")))
     finally:
         routes.unpersist()
@@ -37,11 +41,15 @@ def balance_route_matrix(
 def _routes_with_targets(arrivals: DataFrame, base_year: int, target_year: int) -> DataFrame:
     tallies = route_tallies(filter_year_range(arrivals, "date", *sorted((base_year, target_year))))
     routes = stage(pivot_sum(tallies, ROUTE, "year", "arrivals", {base_year: "base_arrivals", target_year: "target"}))
-    routes = attach_total(routes, "target", ["country"], "country_target")
+    routes = _by_origin(routes, stage(group_sum(routes, ["country"], "target", "country_target")), "country_target")
     routes = attach_total(routes, "target", ["poe"], "poe_target", bounded=True)
     return routes.where(F.least("base_arrivals", "country_target", "poe_target") > 0).drop("target")
 
 
+def _by_origin(routes: DataFrame, per_origin: DataFrame, figure: str) -> DataFrame:
+    return inner_enrich(routes, per_origin.select("country", figure), "country", bounded=True)
+
+
 def _fit_entry_points(routes: DataFrame) -> DataFrame:
     weight = F.col("base_arrivals") * F.col("factor")
     return routes.withColumn("estimate", F.col("poe_target") * weight / F.sum(weight).over(Window.partitionBy("poe")))

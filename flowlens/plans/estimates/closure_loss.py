@@ -9,6 +9,7 @@ more likely too small than too large.
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +42,9 @@ def closure_loss_estimate(
 ) -> DataFrame:
     """Per state, the actual, expected and lost arrivals and constant-price tourism GDP of the ``closure``.
 
-    ``lost_..._no_growth`` is the loss had everything merely stayed at its level, which shows how much of
-    the estimate rests on the growth rate. A state without entry points, or without GDP, has nulls there.
+    Two columns say how firm a loss is. Its ``margin`` is two standard errors from the ordinary scatter of
+    the state's series. ``no_growth`` is the loss had everything merely stayed at its level, which shows how
+    much rests on the growth rate. A state without entry points, or without GDP, has nulls there.
     """
     periods = _arrival_periods(arrivals, entry_points).unionByName(_gdp_periods(gdp, sectors))
     periods = stage(_with_phase(periods, closure))
@@ -108,35 +110,45 @@ def _growth_rates(periods: DataFrame) -> DataFrame:
 
 
 def _closure_totals(periods: DataFrame, closure: Closure) -> DataFrame:
-    """Each series' ``actual`` total during the closure, and what was ``expected`` with and without growth.
+    """Each series' ``actual`` total during the closure, what was ``expected``, and the ``variance`` of that.
 
     Unreported periods are taken to be like the reported ones. A series never seen in normal times lost nothing.
     """
-    normal, closed = ["before", "after"], ["closed"]
-    grown_days = F.col("days") * F.exp(fill_missing("growth", 0.0) * F.col("time"))
-    level = ratio(_sum_in(normal, F.col("observed")), _sum_in(normal, grown_days))
-    actual, reported_days = _sum_in(closed, F.col("observed")), _sum_in(closed, F.col("days"))
+    normal, closed = partial(_sum_in, ["before", "after"]), partial(_sum_in, ["closed"])
+    observed, days = F.col("observed"), F.col("days")
+    trend = days * F.exp(fill_missing("growth", 0.0) * F.col("time"))
+    level = ratio(normal(observed), normal(trend))
+
+    # The scatter around the curve in normal times blurs both each closed period and the level itself.
+    squared_errors = normal(observed**2) - 2 * level * normal(observed * trend) + level**2 * normal(trend**2)
+    normal_periods, closed_periods = normal(F.lit(1)), closed(F.lit(1))
+    scatter = ratio(F.greatest(squared_errors, F.lit(0.0)), normal_periods - 1)
+
     days_in_service = F.datediff(
         F.least(F.max("closes"), F.lit(closure.end)), F.greatest(F.min("opens"), F.lit(closure.start))
     )
-    completion = ratio(days_in_service, reported_days)
-    return periods.groupBy(*_SERIES).agg(
-        fill_missing(completion * actual, 0.0).alias("actual"),
-        fill_missing(completion * fill_missing(level * _sum_in(closed, grown_days), actual), 0.0).alias("expected"),
-        fill_missing(completion * fill_missing(level * reported_days, actual), 0.0).alias("expected_no_growth"),
-    )
+    completion = ratio(days_in_service, closed(days))
+    figures = {
+        "actual": completion * closed(observed),
+        "expected": completion * fill_missing(level * closed(trend), closed(observed)),
+        "expected_no_growth": completion * fill_missing(level * closed(days), closed(observed)),
+        "variance": completion**2 * scatter * closed_periods * (1 + ratio(closed_periods, normal_periods)),
+    }
+    return periods.groupBy(*_SERIES).agg(*(fill_missing(figure, 0.0).alias(name) for name, figure in figures.items()))
 
 
 def _loss_figures(measure: str) -> list[Column]:
-    actual, expected, no_growth = (
-        F.sum(F.when(F.col("measure") == measure, F.col(name))) for name in ("actual", "expected", "expected_no_growth")
-    )
+    def total(figure: str) -> Column:
+        return F.sum(F.when(F.col("measure") == measure, F.col(figure)))
+
+    lost = total("expected") - total("actual")
     return [
-        actual.alias(f"actual_{measure}"),
-        expected.alias(f"expected_{measure}"),
-        (expected - actual).alias(f"lost_{measure}"),
-        percent(expected - actual, expected).alias(f"lost_{measure}_pct"),
-        (no_growth - actual).alias(f"lost_{measure}_no_growth"),
+        total("actual").alias(f"actual_{measure}"),
+        total("expected").alias(f"expected_{measure}"),
+        lost.alias(f"lost_{measure}"),
+        percent(lost, total("expected")).alias(f"lost_{measure}_pct"),
+        (2 * F.sqrt(total("variance"))).alias(f"lost_{measure}_margin"),
+        (total("expected_no_growth") - total("actual")).alias(f"lost_{measure}_no_growth"),
     ]
 
 

@@ -7,7 +7,7 @@ from flowlens.functions.columns import fill_missing
 from flowlens.functions.numbers import ratio
 from flowlens.operators.aggregates import group_sums
 from flowlens.operators.cleaning import derive
-from flowlens.operators.joins import join_groups
+from flowlens.operators.joins import inner_enrich
 from flowlens.plans.facts import LAST_YEAR, ROUTE, route_tallies
 from flowlens.sources.workspace import stage
 
@@ -28,7 +28,8 @@ def gender_share_imputation(arrivals: DataFrame, first_year: int = LAST_YEAR) ->
     start = F.lit(overall)
     # An entry point's first shift partly reflects its origins, so it is refitted once theirs are known.
     rough = routes.join(_shifts(routes, "poe", start), "poe")
-    by_origin = join_groups(routes, _shifts(rough, "country", start + F.col("poe_shift")), ["country"])
+    origin_shifts = stage(_shifts(rough, "country", start + F.col("poe_shift")))
+    by_origin = inner_enrich(routes, origin_shifts, "country", bounded=True)
     by_both = by_origin.join(_shifts(by_origin, "poe", start + F.col("country_shift")), "poe")
     expected = start + F.col("country_shift") + F.col("poe_shift")
     share = (F.col("past_male") + _ROUTE_PRIOR * expected) / (F.col("past_total") + _ROUTE_PRIOR)

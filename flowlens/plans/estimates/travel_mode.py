@@ -29,7 +29,7 @@ def entry_mode_classifier(arrivals: DataFrame, entry_points: DataFrame, folds: i
     """
     labels = {mode: float(index) for index, mode in enumerate(TRAVEL_MODES)}
     points = _traffic_features(arrivals).join(entry_points.select("poe", "type"), "poe")
-    points = checkpoint(derive(points, label=recode("type", labels), fold=F.pmod(F.xxhash64("poe"), F.lit(folds))))
+    points = checkpoint(derive(points, label=recode("type", labels), fold=F.pmod("lot", F.lit(folds))))
     scored = run_together(arrivals.sparkSession, *(partial(_score_fold, points, fold) for fold in range(folds)))
     confidence = F.array_max("chances")
     return reduce(DataFrame.union, scored).select(
@@ -50,10 +50,12 @@ def _traffic_features(arrivals: DataFrame) -> DataFrame:
     routes = checkpoint(group_sums(derive(clean_tallies(arrivals), **measures), ROUTE, list(measures)))
     tallies, men = F.sum("tallies"), F.sum("men") + _PRIOR_VISITORS
     habits = F.array(men / (men + F.sum("women") + _PRIOR_VISITORS), F.log(tallies), F.sum("size") / tallies)
-    profiles = origin_profiles(routes, "tallies", _ORIGINS, habits.alias("habits"))
+    # The lot that decides a point's fold comes from its counts, so that renaming it changes no prediction.
+    lot = F.xxhash64(tallies, men, F.sum("women"))
+    profiles = origin_profiles(routes, "tallies", _ORIGINS, habits.alias("habits"), lot.alias("lot"))
     # The square root gives rare and common origins a similar amount of noise.
     features = F.concat(F.transform("profile", lambda share: F.sqrt(share)), "habits")
-    return profiles.select("poe", array_to_vector(features).alias("features"))
+    return profiles.select("poe", "lot", array_to_vector(features).alias("features"))
 
 
 def _score_fold(points: DataFrame, fold: int) -> DataFrame:

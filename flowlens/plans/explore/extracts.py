@@ -100,13 +100,14 @@ def gdp_of_sector(
 def tourism_gdp_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the typed figures of the tourism sectors, also those whose code came padded."""
     gdp, sectors = read_tables(spark, data_dir, GDP, TOURISM_SECTORS)
-    return typed_gdp(semi_filter(gdp, sectors, "sector")).select(*_FIGURE)
+    return typed_gdp(semi_filter(gdp, sectors, "sector", bounded=True)).select(*_FIGURE)
 
 
 def described_tourism_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the figures behind the sector ranking, each with its sector's description."""
     gdp, sectors = read_tables(spark, data_dir, GDP, TOURISM_SECTORS)
-    return typed_gdp(inner_enrich(gdp, sectors.select("sector", "desc_en"), "sector")).select(*_FIGURE, "desc_en")
+    described = inner_enrich(gdp, sectors.select("sector", "desc_en"), "sector", bounded=True)
+    return typed_gdp(described).select(*_FIGURE, "desc_en")
 
 
 def gdp_with_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:

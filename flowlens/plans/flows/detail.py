@@ -8,7 +8,7 @@ from flowlens.operators.cleaning import drop_invalid, project
 from flowlens.operators.joins import left_enrich
 from flowlens.operators.ordering import sort_rows
 from flowlens.plans.facts import ROUTE, clean_tallies, with_register
-from flowlens.plans.flows.origins import listed_origins, mapped_origins, single_origins, with_origins
+from flowlens.plans.flows.origins import choose_origins, single_origins, with_origins
 
 DETAIL_KEYS = ("year", "region", "country", "country_label", "poe", "state")
 # The published name of each count.
@@ -33,18 +33,6 @@ def flow_detail(
     return publishable(annotated_routes(arrivals, entry_points, origins, by_year))
 
 
-def choose_origins(
-    countries: DataFrame | None, region_map: DataFrame | None = None, one_region_per_country: bool = False
-) -> DataFrame | None:
-    """The origins for a run: from the country metadata, else the region map, else the built-in list.
-
-    The choice holds for the whole run, so a code that the metadata lacks is ``Other`` even if it is mapped.
-    """
-    if countries is not None:
-        return single_origins(countries) if one_region_per_country else listed_origins(countries)
-    return None if region_map is None else mapped_origins(region_map)
-
-
 def annotated_routes(
     arrivals: DataFrame, entry_points: DataFrame, origins: DataFrame | None, by_year: bool = True
 ) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators.aggregates import group_sums
+from flowlens.operators.cleaning import require_columns
 from flowlens.plans.flows.detail import DETAIL_KEYS, MEASURES, flow_detail
 from flowlens.sources.running_table import RunningTable
+from flowlens.sources.schemas import ARRIVALS
 
 _SCHEMA = (
     "year int, region string, country string, country_label string, poe string, state string, "
@@ -38,6 +40,7 @@ class IncrementalFlowDetail:
 
         Loading up to a moment that is already covered changes nothing.
         """
+        require_columns(arrivals, ARRIVALS.columns, ARRIVALS.name)
         delivery = arrivals.where(F.col("received_at") <= _moment(until))
         if loaded := self.loaded_deliveries():
             delivery = delivery.where(F.col("received_at") > _moment(loaded[-1]))

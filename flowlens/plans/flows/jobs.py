@@ -7,11 +7,12 @@ from flowlens.concurrency import run_together
 from flowlens.operators.aggregates import distinct_rows
 from flowlens.plans.flows import detail as flows
 from flowlens.plans.flows.incremental import IncrementalFlowDetail, even_cuts
-from flowlens.plans.flows.reading import read_detail, read_fallback_origins, read_origins
+from flowlens.plans.flows.origins import choose_origins
+from flowlens.plans.flows.reading import read_detail, read_origins
 from flowlens.plans.reporting import report_bad_dates, report_preview, report_unmatched
 from flowlens.sources.csv_files import csv_sink, publish_csv
-from flowlens.sources.inputs import read_tables
-from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, GENDER_COUNTS
+from flowlens.sources.inputs import read_optional_table, read_tables
+from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, GENDER_COUNTS, REGION_MAP
 from flowlens.sources.workspace import checkpoint, output_folder
 
 
@@ -30,7 +31,7 @@ def flow_detail(
 def flow_detail_fallback_regions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the three flow tables from the bare inputs, without country metadata or gender counts."""
     arrivals, entry_points = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS)
-    origins = read_fallback_origins(spark, data_dir)
+    origins = choose_origins(countries=None, region_map=read_optional_table(spark, data_dir, REGION_MAP))
     return _publish_flows(arrivals.drop(*GENDER_COUNTS), entry_points, origins, output_folder(spark, output_dir))
 
 

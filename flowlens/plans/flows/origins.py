@@ -4,6 +4,7 @@ An origins table has the columns ``country``, ``region``, ``country_label`` and
 times that traffic from the code counts under that region and label.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,13 +14,30 @@ from flowlens.functions.columns import fill_missing
 from flowlens.functions.regions import OTHER_REGION, map_region
 from flowlens.functions.text import clean_code, short_name
 from flowlens.operators.joins import left_enrich
+from flowlens.sources.schemas import COUNTRIES, REGION_MAP
+
+log = logging.getLogger(__name__)
+
+
+def choose_origins(
+    countries: DataFrame | None, region_map: DataFrame | None = None, one_region_per_country: bool = False
+) -> DataFrame | None:
+    """Origins from the country metadata or, if that is missing or lacks a column, from a reported fallback.
+
+    The fallback is ``region_map``, else ``None`` for the built-in list. The choice holds for the whole run,
+    so a code that usable metadata lacks is ``Other`` even if it is mapped.
+    """
+    if countries is not None and set(COUNTRIES.required) <= set(countries.columns):
+        return single_origins(countries) if one_region_per_country else listed_origins(countries)
+    source = "the built-in region list" if region_map is None else REGION_MAP.name
+    log.warning("No usable country metadata: falling back to %s", source)
+    return None if region_map is None else mapped_origins(region_map)
 
 
 def listed_origins(countries: DataFrame) -> DataFrame:
     """Origins as the metadata lists them: a code on two continents counts fully in both."""
-    return _labelled(_listings(countries)).groupBy("country", "region", "country_label").agg(
-        F.count("*").alias("listings")
-    )
+    listings = _labelled(_listings(countries))
+    return listings.groupBy("country", "region", "country_label").agg(F.count("*").alias("listings"))
 
 
 def single_origins(countries: DataFrame) -> DataFrame:
@@ -45,7 +63,7 @@ def with_origins(df: DataFrame, origins: DataFrame | None, measures: Sequence[st
         region = map_region("country")
         listings = F.when(region != OTHER_REGION, 1)
         return df.withColumns({"region": region, "country_label": F.col("country"), "listings": listings})
-    return left_enrich(df, origins, "country").withColumns(
+    return left_enrich(df, origins, "country", bounded=True).withColumns(
         {
             "region": fill_missing("region", OTHER_REGION),
             "country_label": fill_missing("country_label", F.col("country")),

@@ -1,32 +1,20 @@
 """Getting the flow detail, and the optional inputs behind it, for any job that builds on them."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.concurrency import run_together
-from flowlens.plans.flows.detail import annotated_routes, choose_origins, publishable
+from flowlens.plans.flows.detail import annotated_routes, publishable
+from flowlens.plans.flows.origins import choose_origins
 from flowlens.sources.csv_files import csv_scan_typed
 from flowlens.sources.inputs import read_optional_table, read_tables
 from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, REGION_MAP
 
-log = logging.getLogger(__name__)
-
 
 def read_origins(spark: SparkSession, data_dir: str, one_region_per_country: bool = False) -> DataFrame | None:
-    """Origins from the country metadata, or the fallback if that is missing or lacks a column."""
+    """Origins from the country metadata. The region map is read only if that is missing or unusable."""
     countries = read_optional_table(spark, data_dir, COUNTRIES)
-    if countries is None:
-        return read_fallback_origins(spark, data_dir)
-    return choose_origins(countries, one_region_per_country=one_region_per_country)
-
-
-def read_fallback_origins(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """Origins from the region map, or ``None`` for the built-in list. Reports which of them is used."""
-    region_map = read_optional_table(spark, data_dir, REGION_MAP)
-    source = "the built-in region list" if region_map is None else REGION_MAP.name
-    log.warning("No usable country metadata: falling back to %s", source)
-    return choose_origins(None, region_map)
+    region_map = read_optional_table(spark, data_dir, REGION_MAP) if countries is None else None
+    return choose_origins(countries, region_map, one_region_per_country)
 
 
 def read_detail(spark: SparkSession, data_dir: str, by_year: bool = True) -> DataFrame:

@@ -45,7 +45,8 @@ def sector_tree_check(gdp: DataFrame, catalog: DataFrame) -> DataFrame:
     A code's parent is the text before its last dot; codes without a dot belong to the whole economy.
     """
     codes = filter_equals(catalog, method=PRODUCTION_METHOD).select(F.col("code").alias("sector"))
-    totals = reported_totals(state_gdp(semi_filter(gdp, codes, "sector")), ["state", "quarter", "sector"])
+    figures = state_gdp(semi_filter(gdp, codes, "sector", bounded=True))
+    totals = reported_totals(figures, ["state", "quarter", "sector"]).repartition("state", "quarter")
     code, as_child = F.col("sector"), F.col("role") == 1
     parent = F.when(code.contains("."), F.regexp_replace(code, r"\.[^.]*\z", "")).when(
         code != HEADLINE_SECTOR, HEADLINE_SECTOR

@@ -55,7 +55,7 @@ def arrivals_reconciliation(arrivals: DataFrame, entry_points: DataFrame, countr
         .otherwise("kept")
     )
     listings = group_sum(listed_origins(countries), ["country"], "listings")
-    judged = left_enrich(routes, listings, "country").withColumn("fate", fate)
+    judged = left_enrich(routes, listings, "country", bounded=True).withColumn("fate", fate)
 
     times = {name: (F.col("fate") == name).cast("int") for name in ("bad_date", "no_state", "no_country", "kept")}
     published = times["kept"] * fill_missing("listings", 1)

@@ -22,7 +22,7 @@ def merge_arrival_revisions(
     arrivals, revisions = read_tables(spark, data_dir, ARRIVALS, REVISIONS)
     folder = output_folder(spark, output_dir)
     daily = RunningTable(spark, f"{folder}/daily_route_totals", corrections.DAILY_SCHEMA)
-    if rebuild or not daily.batch_ids():
+    if rebuild or daily.latest_batch_id() is None:
         daily.replace(corrections.daily_route_totals(arrivals), daily.next_batch_id())
     merged = corrections.apply_revisions(daily.read(), corrections.usable_revisions(revisions))
     run_together(

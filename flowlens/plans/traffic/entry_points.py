@@ -10,7 +10,7 @@ from flowlens.operators.aggregates import distinct_rows
 from flowlens.operators.cleaning import derive, filter_year_range, having_positive
 from flowlens.operators.ordering import accumulate
 from flowlens.operators.reshape import period_change, pivot_sum, year_columns
-from flowlens.operators.windows import attach_total, fill_month_gaps, growth, rebase_index
+from flowlens.operators.windows import fill_month_gaps, growth, rebase_index
 from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR, entry_point_totals
 
 
@@ -30,9 +30,9 @@ def entry_point_year_pivot(arrivals: DataFrame, first: int = FIRST_YEAR, last: i
 
 def entry_point_cumulative_share(arrivals: DataFrame) -> DataFrame:
     """Each year's entry points with positive totals, busiest first, with the share of traffic up to each."""
-    totals = attach_total(having_positive(entry_point_totals(arrivals, "year"), "arrivals"), "arrivals", ["year"])
+    busy = having_positive(entry_point_totals(arrivals, "year"), "arrivals")
     running = {"position": F.lit(1), "cumulative_arrivals": F.col("arrivals")}
-    return accumulate(totals, [F.desc("arrivals"), "poe"], running, by=["year"]).select(
+    return accumulate(busy, [F.desc("arrivals"), "poe"], running, ["year"], {"total": F.col("arrivals")}).select(
         "year", "poe", "arrivals", *running, ratio("cumulative_arrivals", "total").alias("cumulative_share")
     )
 

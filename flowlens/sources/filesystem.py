@@ -54,6 +54,6 @@ def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[s
     Spark's overwrite mode clears its target, so a mistyped output path must not get that far.
     """
     written = ("part-", "_SUCCESS", "_temporary", ".spark-staging", *(f"{name}=" for name in partition_by))
-    foreign = [name for name in list_names(spark, path) if not name.startswith(written) and name[-4:] != ".crc"]
-    if foreign or is_file(spark, path):
+    only_results = all(name.startswith(written) or name.endswith(".crc") for name in list_names(spark, path))
+    if is_file(spark, path) or not only_results:
         raise FileExistsError(f"{path} holds files that are not an earlier result; refusing to replace it")

@@ -1,6 +1,6 @@
 """A Parquet table that is updated batch by batch and counts every batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,34 +19,39 @@ class RunningTable:
     and a replayed batch is recognised and ignored. Batch ids must rise, and there must be one writer.
 
     ``combine`` reduces rows from several batches to one row per key, for example by summing; without it
-    the table is append-only. After ``max_changes`` batches of changes the next one stores the combined
-    table, so that reads stay short. Folders before the newest whole table are never read again.
+    the table is append-only. Once a read spans more than ``max_folders`` folders, the next batch stores the
+    combined table, so that reads stay short. Folders before the newest whole table are never read again.
     """
 
     spark: SparkSession
     path: str
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
-    max_changes: int = 8
+    max_folders: int = 8
 
     def batch_ids(self) -> list[int]:
         """The batches stored so far, oldest first."""
-        return [batch_id for batch_id, _ in self._stored()]
+        return sorted(batch_id for batch_id, _ in self._newest_first())
+
+    def latest_batch_id(self) -> int | None:
+        """The last batch stored, if any."""
+        return next((batch_id for batch_id, _ in self._newest_first()), None)
 
     def next_batch_id(self) -> int:
         """The id after the latest stored one, for writers that have no numbering of their own."""
-        return max(self.batch_ids(), default=-1) + 1
+        latest = self.latest_batch_id()
+        return 0 if latest is None else latest + 1
 
     def has(self, batch_id: int) -> bool:
         """Whether the table already reflects ``batch_id``."""
-        return any(stored >= batch_id for stored in self.batch_ids())
+        latest = self.latest_batch_id()
+        return latest is not None and latest >= batch_id
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch of ``changes``, which must hold at most one row per key."""
         if self.has(batch_id):
             return
-        current = self._current_folders()
-        if self.combine and len(current) > self.max_changes:
+        if self.combine and len(current := self._current_folders()) > self.max_folders:
             self.replace(self.combine(self._scan(current).unionByName(changes)), batch_id)
         else:
             parquet_sink(changes, self._folder(batch_id, _CHANGES))
@@ -65,15 +70,18 @@ class RunningTable:
     def _folder(self, batch_id: int, kind: str) -> str:
         return f"{self.path}/{kind}_{batch_id}"
 
-    def _stored(self) -> list[tuple[int, str]]:
+    def _newest_first(self) -> Iterator[tuple[int, str]]:
         names = (name.partition("_") for name in list_names(self.spark, self.path))
-        batches = sorted((int(number), kind) for kind, _, number in names if kind in (_WHOLE, _CHANGES))
-        return [batch for batch in batches if exists(self.spark, f"{self._folder(*batch)}/_SUCCESS")]
+        batches = sorted(((int(number), kind) for kind, _, number in names if kind in (_WHOLE, _CHANGES)), reverse=True)
+        return (batch for batch in batches if exists(self.spark, f"{self._folder(*batch)}/_SUCCESS"))
 
     def _current_folders(self) -> list[str]:
-        stored = self._stored()
-        start = max((index for index, (_, kind) in enumerate(stored) if kind == _WHOLE), default=0)
-        return [self._folder(*batch) for batch in stored[start:]]
+        folders = []
+        for batch_id, kind in self._newest_first():
+            folders.append(self._folder(batch_id, kind))
+            if kind == _WHOLE:
+                break
+        return folders
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)

@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from flowlens.sources.filesystem import exists, is_file
+from flowlens.sources.filesystem import exists, is_file, list_names
 from flowlens.sources.schemas import Table
 
+_CHECKPOINT = "checkpoint"
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 _MAX_BATCH_BYTES = 256 * 2**30
 
@@ -39,9 +40,13 @@ def follow(spark: SparkSession, writer: DataStreamWriter, folder: str, every: st
 
     With ``every``, such as ``"5 minutes"``, it keeps polling for new files instead.
     """
+    stored = list_names(spark, folder)
+    if stored and _CHECKPOINT not in stored:
+        # Batch ids would start again at 0, and the stored tables would take new batches for replays.
+        raise FileNotFoundError(f"{folder} holds results but has lost its checkpoint; start over in a new folder")
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_on_disk(spark):
-        query = paced.option("checkpointLocation", f"{folder}/checkpoint").start()
+        query = paced.option("checkpointLocation", f"{folder}/{_CHECKPOINT}").start()
     try:
         query.awaitTermination()
     finally:

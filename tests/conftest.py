@@ -17,7 +17,13 @@ from tests.support import LAYOUTS, make_frame, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
-        {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
+        {
+            "spark.driver.memory": "6g",
+            # Queries on small tables end before the optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:

@@ -185,6 +185,24 @@ def test_closure_loss_recovers_a_known_counterfactual(spark, tmp_path):
     assert (moor.lost_arrivals, moor.lost_tourism_gdp) == (None, 0)
 
 
+def test_closure_loss_is_within_its_margin_where_nothing_happened(spark, tmp_path):
+    noise = np.random.default_rng(0)
+    states, months = [f"State {number}" for number in range(200)], pd.date_range("2019-01", "2024-06", freq="MS")
+    tables = {
+        "visitor_arrivals": [
+            tally(state, day=str(month.date()), arrivals=str(noise.poisson(10 * month.days_in_month)))
+            for state in states
+            for month in months
+        ],
+        "entry_points": [(state, state) for state in states],
+        "gdp_quarterly": [],
+        "tourism_sectors": [],
+    }
+    placebo = jobs.closure_loss_estimate(spark, write_tables(tmp_path, tables)).toPandas()
+    assert 0.9 <= (placebo.lost_arrivals.abs() <= placebo.lost_arrivals_margin).mean() <= 0.99
+    assert abs(placebo.lost_arrivals_pct.mean()) < 0.5
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -41,9 +41,11 @@ def test_running_figures_carry_over_between_slices(skewed, by):
     order = [F.desc("value"), "id"]
     window = Window.partitionBy(*by).orderBy(*order)
     assert_rows(number_rows(skewed, order, by), skewed.select("*", F.row_number().over(window)))
+    value = F.col("value")
+    running, total = F.coalesce(F.sum(value).over(window), F.lit(0)), F.sum(value).over(Window.partitionBy(*by))
     assert_rows(
-        accumulate(skewed, order, {"running": F.col("value")}, by, following={"next": F.col("value")}),
-        skewed.select("*", F.coalesce(F.sum("value").over(window), F.lit(0)), F.lead("value").over(window)),
+        accumulate(skewed, order, {"running": value}, by, totals={"total": value}, following={"next": value}),
+        skewed.select("*", running, total, F.lead(value).over(window)),
     )
 
 

@@ -57,3 +57,7 @@ def test_totals_and_rows_come_from_one_scan_inside_the_jvm(final_plan, name):
     plan = final_plan(name)
     assert len(tally_scans(plan)) == 1
     assert not re.search("Python|InArrow|CartesianProduct|NestedLoop", plan)
+
+
+def test_name_patterns_are_not_broadcast(final_plan):
+    assert "SortMergeJoin [pattern" in final_plan("entry_point_name_suggestions")

@@ -96,3 +96,9 @@ def test_streams_quarantine_what_they_cannot_use(spark, odd_dir, tmp_path):
     set_aside = spark.read.parquet(str(tmp_path / "arrival_files" / "quarantine" / "changes_0"))
     reasons = {row.reason.partition(":")[0] for row in set_aside.collect()}
     assert reasons == {"empty file", "missing columns", "malformed record", "bad date"}
+
+
+def test_a_stream_refuses_results_without_their_checkpoint(spark, odd_dir, tmp_path):
+    (tmp_path / "latest_revisions" / "winners" / "changes_0").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        jobs.stream_latest_revisions(spark, odd_dir, str(tmp_path))
