@@ -30,7 +30,7 @@ def parse_count(column: ColumnOrName) -> Column:
     """Numeric text as a whole number, dropping any fraction; null for anything else."""
     text = as_column(column).cast("string")
     # Most counts are one or two bare digits, which comparisons recognise much faster than the pattern.
-    bare = (F.octet_length(text) <= 2) & text.between("0", "99") & F.reverse(text).between("0", "99")
+    bare = (F.octet_length(text) <= 2) & text.between("0", "99") & F.substring(text, -1, 1).between("0", "9")
     return F.when(bare, text).when(is_numeric(text), F.substring_index(text, ".", 1)).try_cast("bigint")
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.statistics import correlation, varies
 from flowlens.operators.aggregates import group_sum
+from flowlens.operators.cleaning import drop_invalid
 from flowlens.operators.joins import align_series
-from flowlens.operators.windows import growth_qoq
+from flowlens.operators.windows import collect_series, growth_qoq
 from flowlens.plans.economy.sectors import state_sector_gdp
 from flowlens.plans.facts import headline_gdp, reported_totals, state_totals, typed_tallies
 
@@ -50,14 +51,18 @@ def sector_arrivals_correlation(
     arrivals: DataFrame, entry_points: DataFrame, gdp: DataFrame, sectors: DataFrame, lags: Sequence[int] = (0, 1, 2)
 ) -> DataFrame:
     """The correlation of each state's tourism sectors with its arrivals ``lags`` calendar quarters earlier."""
-    shifted = (
-        state_totals(typed_tallies(arrivals), entry_points, ["quarter"])
+    visitors = state_totals(typed_tallies(arrivals), entry_points, ["quarter"])
+    output = reported_totals(state_sector_gdp(gdp, sectors), [*STATE_QUARTER, "sector"])
+    earlier_arrivals = F.try_element_at("series", F.add_months("quarter", -3 * F.col("lag_quarters")))
+    # With everything about a state in one partition, the pairs are formed and reduced without another shuffle.
+    pairs = (
+        output.repartition("state")
+        .join(collect_series(visitors, "quarter", "arrivals", ["state"]), "state")
         .withColumn("lag_quarters", F.explode(F.lit(list(lags))))
-        .withColumn("quarter", F.add_months("quarter", 3 * F.col("lag_quarters")))
+        .withColumn("arrivals", earlier_arrivals)
     )
-    output = reported_totals(state_sector_gdp(gdp, sectors), [*STATE_QUARTER, "sector"])
     return (
-        output.join(shifted, list(STATE_QUARTER))
+        drop_invalid(pairs, ["arrivals"])
         .groupBy("state", "sector", "lag_quarters")
         .agg(F.count("*").cast("int").alias("pairs"), correlation("arrivals", "value").alias("correlation"))
         .where(F.col("pairs") >= _MIN_POINTS)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.columns import fill_missing
 from flowlens.functions.numbers import percent, ratio
 from flowlens.operators.cleaning import drop_invalid
+from flowlens.operators.joins import left_enrich
 from flowlens.operators.windows import fill_month_gaps
 from flowlens.plans.economy.sectors import state_sector_gdp
 from flowlens.plans.facts import entry_point_totals, with_state
@@ -48,7 +49,7 @@ def closure_loss_estimate(
     """
     periods = _arrival_periods(arrivals, entry_points).unionByName(_gdp_periods(gdp, sectors))
     periods = stage(_with_phase(periods, closure))
-    series = _closure_totals(periods.join(_growth_rates(periods), _PEERS, "left"), closure)
+    series = _closure_totals(left_enrich(periods, stage(_growth_rates(periods)), _PEERS, bounded=True), closure)
     return series.groupBy("state").agg(*(figure for measure in _MEASURES for figure in _loss_figures(measure)))
 
 

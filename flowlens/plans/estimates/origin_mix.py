@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.numbers import ratio, row_total
-from flowlens.functions.statistics import varies
 from flowlens.operators.aggregates import group_sum
 from flowlens.operators.cleaning import derive, drop_invalid, having_positive
 from flowlens.operators.ordering import first_rows, order_by_list
@@ -41,11 +40,12 @@ def entry_point_segments(
     profiles = origin_profiles(routes, "arrivals", origins, F.sum("arrivals").alias("arrivals"))
     # The starting centres are drawn by row position, so a fixed order makes a rerun choose the same ones.
     profiles = checkpoint(profiles.sortWithinPartitions("poe")).withColumn("features", array_to_vector("profile"))
-    if not profiles.agg(varies("profile")).first()[0]:
-        # k-means needs two different points.
+    if profiles.isEmpty():
         return derive(profiles.select("poe", "arrivals"), segment=F.lit(0), distance=F.lit(0.0))
 
-    assigned = KMeans(k=segments, maxIter=50, seed=seed, predictionCol="segment").fit(profiles).transform(profiles)
+    # The default solver fails if there are fewer distinct profiles than segments.
+    model = KMeans(k=segments, maxIter=50, seed=seed, solver="row", predictionCol="segment").fit(profiles)
+    assigned = model.transform(profiles)
     shares = [F.col("profile")[place] for place in range(origins + 1)]
     means = assigned.groupBy("segment").agg(F.array(*map(F.avg, shares)).alias("mean"))
     squares = [F.pow(share - F.col("mean")[place], 2) for place, share in enumerate(shares)]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.operators.cleaning import filter_year
 from flowlens.plans.facts import ROUTE, clean_tallies
-from flowlens.sources.filesystem import exists
+from flowlens.sources.filesystem import claim_output, exists
 from flowlens.sources.parquet_files import parquet_sink
 from flowlens.sources.schemas import COUNTS
 
@@ -23,12 +23,13 @@ def store_years(arrivals: DataFrame, path: str) -> None:
 def rebuild_year(arrivals: DataFrame, path: str, year: int) -> None:
     """Replace one year from the raw ``arrivals``. Its old files stay in place until the new ones are written."""
     rows = _rows(filter_year(arrivals, "date", year))
+    claim_output(arrivals.sparkSession, path, ["year"])
     year_folder = f"{path}/year={year}"
     if not rows.isEmpty():
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="year")
     elif exists(arrivals.sparkSession, year_folder):
         # A dynamic overwrite only touches the years that it has rows for.
-        parquet_sink(rows.drop("year"), year_folder)
+        rows.drop("year").write.parquet(year_folder, mode="overwrite")
 
 
 def read_years(spark: SparkSession, path: str) -> DataFrame:

@@ -7,11 +7,11 @@ from flowlens.functions.columns import fill_missing
 from flowlens.functions.dates import parse_date
 from flowlens.functions.numbers import ratio
 from flowlens.operators.aggregates import distinct_rows
-from flowlens.operators.cleaning import derive, filter_year_range, having_positive
+from flowlens.operators.cleaning import derive, drop_invalid, filter_year_range, having_positive
 from flowlens.operators.ordering import accumulate
 from flowlens.operators.reshape import period_change, pivot_sum, year_columns
 from flowlens.operators.windows import fill_month_gaps, growth, rebase_index
-from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR, entry_point_totals
+from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR, entry_point_totals, typed_tallies
 
 
 def entry_point_recovery_index(arrivals: DataFrame) -> DataFrame:
@@ -24,8 +24,8 @@ def entry_point_recovery_index(arrivals: DataFrame) -> DataFrame:
 def entry_point_year_pivot(arrivals: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
     """Each entry point's years side by side, 0 without tallies, with the change from ``first`` to ``last``."""
     years = year_columns(first, last)
-    totals = entry_point_totals(filter_year_range(arrivals, "date", first, last), "year")
-    return period_change(pivot_sum(totals, ["poe"], "year", "arrivals", years), years[first], years[last])
+    tallies = typed_tallies(drop_invalid(filter_year_range(arrivals, "date", first, last), ["poe"]))
+    return period_change(pivot_sum(tallies, ["poe"], "year", "arrivals", years), years[first], years[last])
 
 
 def entry_point_cumulative_share(arrivals: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def origin_growth_contributions(
 ) -> DataFrame:
     """The percentage points that each origin adds to a state's growth, for the years after ``first``."""
     tallies = route_tallies(filter_year_range(arrivals, "date", first, last))
-    totals = state_totals(tallies, entry_points, ["country", "year"])
+    totals = state_totals(tallies, entry_points, ["country", "year"]).repartition("state")
     # Each total is filed under its own year and the next, so an origin that vanishes still gets a row.
     filed = totals.select(
         "state", "country", "arrivals", F.posexplode(F.array("year", F.col("year") + 1)).alias("age", "year")

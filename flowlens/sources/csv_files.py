@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.dates import parse_date
 from flowlens.functions.numbers import parse_count, parse_number
 from flowlens.operators.cleaning import normalize_headers, require_columns
-from flowlens.sources.filesystem import exists, require_replaceable
+from flowlens.sources.filesystem import claim_output, exists
 from flowlens.sources.workspace import checkpoint
 
 # A file with line breaks inside values is read by a single task, so written files are kept to a modest size.
@@ -52,7 +52,7 @@ def csv_scan_typed(
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files in place of an earlier run's. Name order is row order."""
-    require_replaceable(df.sparkSession, path)
+    claim_output(df.sparkSession, path)
     df.write.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(
         path,
         mode="overwrite",

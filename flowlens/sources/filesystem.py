@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any storage that Spark can reach. None of them deletes."""
 
+import posixpath
 from collections.abc import Sequence
 from contextlib import closing
 
@@ -48,12 +49,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Fail unless ``path`` is free or holds only what a Spark writer leaves.
+def claim_output(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Reserve ``path`` for a result, or fail if it holds anything but an earlier result of this library.
 
-    Spark's overwrite mode clears its target, so a mistyped output path must not get that far.
+    Spark's overwrite mode clears its target, so a mistyped output path must not get that far. The claim is a
+    hidden file beside the folder, where it outlasts both an overwrite and a stop in the middle of one.
     """
-    written = ("part-", "_SUCCESS", "_temporary", ".spark-staging", *(f"{name}=" for name in partition_by))
-    only_results = all(name.startswith(written) or name.endswith(".crc") for name in list_names(spark, path))
-    if is_file(spark, path) or not only_results:
+    parent, name = posixpath.split(path.rstrip("/"))
+    claim = posixpath.join(parent, f".{name}.flowlens")
+    claimed, entries = exists(spark, claim), list_names(spark, path)
+    written = ("part-", "_SUCCESS", "_temporary", ".spark-staging", *(f"{column}=" for column in partition_by))
+    only_results = all(entry.startswith(written) or entry.endswith(".crc") for entry in entries)
+    if entries and not (claimed and only_results):
         raise FileExistsError(f"{path} holds files that are not an earlier result; refusing to replace it")
+    if not claimed:
+        write_text(spark, claim, "")

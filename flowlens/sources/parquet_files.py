@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from flowlens.sources.filesystem import require_replaceable
+from flowlens.sources.filesystem import claim_output
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` at ``path`` in place of an earlier run's table, and return the stored table."""
-    require_replaceable(df.sparkSession, path, partition_by)
+    claim_output(df.sparkSession, path, partition_by)
     df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

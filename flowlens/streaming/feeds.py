@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from flowlens.session import set_defaults
 from flowlens.sources.filesystem import exists, is_file, list_names
 from flowlens.sources.schemas import Table
 
@@ -56,11 +57,9 @@ def follow(spark: SparkSession, writer: DataStreamWriter, folder: str, every: st
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply those state settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+    applied = set_defaults(spark, _STATE_SETTINGS)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)

@@ -111,6 +111,14 @@ def test_segments_are_tight_and_distances_true(spark, data_dir, tallies):
     assert (found.distance**2).sum() <= 0.7 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_there_are_no_more_segments_than_distinct_profiles(spark, tmp_path):
+    routes = {"Gate": "AAA", "Ford": "AAA", "Quay": "BBB", "Strip": "CCC"}
+    tables = {"visitor_arrivals": [tally(*route) for route in routes.items()], "entry_points": list(zip(routes))}
+    found = jobs.entry_point_segments(spark, write_tables(tmp_path, tables)).collect()
+    assert len({(routes[row.poe], row.segment) for row in found}) == len({row.segment for row in found}) == 3
+    assert [row.distance for row in found] == [0] * 4
+
+
 def test_every_used_entry_point_gets_a_mode(spark, data_dir, tallies):
     found = jobs.entry_mode_classifier(spark, data_dir).collect()
     used = tallies.dropna(subset="registered").drop_duplicates("poe")

@@ -56,6 +56,20 @@ def test_numbered_rows_come_in_position_order(skewed):
     assert max(Counter(task for _, task in numbered).values()) < 200
 
 
+def test_a_dominant_group_is_split_when_its_total_is_joined_back(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Scale Spark's idea of a large partition down to the size of this test.
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    mostly_null = F.when(F.col("id") % 3 == 0, F.col("id"))
+    # Skew is measured in compressed bytes, so the rows need some content.
+    name = F.sha2(F.col("id").cast("string"), 256)
+    rows = session.range(0, 60_000, numPartitions=12).withColumns({"key": mostly_null, "name": name})
+    totals = attach_total(rows, "id", ["key"]).withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(Counter(totals["task"].to_pylist()).values()) < 10_000
+
+
 def partition_of(labelled):
     """The sets of items that share a label."""
     groups = {}

@@ -56,7 +56,7 @@ def test_nothing_is_written_if_an_input_is_missing(spark, tmp_path):
 
 def test_every_chart_gets_its_table(spark, tmp_path):
     counts = dict(publish_chart_data(spark, write_tables(tmp_path / "in", TABLES), str(tmp_path)).collect())
-    written = {folder.name: read_csv_rows(folder) for folder in (tmp_path / "charts").iterdir()}
+    written = {folder.name: read_csv_rows(folder) for folder in tmp_path.glob("charts/[!.]*")}
     assert len(counts) == 8 and all(counts.values())
     assert counts == {chart: len(rows) for chart, rows in written.items()}
     assert [list(row.values()) for row in written["map"]] == [["Gate", "2023", "5", "1.5", "2.5", "Land", "Fell"]]

@@ -53,11 +53,15 @@ def test_any_text_survives_a_csv_round_trip(spark, frame, tmp_path):
 
 @pytest.mark.parametrize("sink", [csv_sink, parquet_sink])
 def test_sinks_leave_other_peoples_files_alone(frame, tmp_path, sink):
-    (tmp_path / "notes.txt").write_text("keep")
-    for target in (tmp_path, tmp_path / "notes.txt"):
+    rows = frame([(1,)], "n int")
+    rows.write.parquet(str(tmp_path / "theirs"))
+    sink(rows, str(tmp_path / "ours"))
+    (tmp_path / "ours" / "notes.txt").write_text("keep")
+    before = set(tmp_path.rglob("*"))
+    for target in (tmp_path, tmp_path / "theirs", tmp_path / "ours", tmp_path / "ours" / "notes.txt"):
         with pytest.raises(FileExistsError):
-            sink(frame([(1,)], "n int"), str(target))
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+            sink(rows, str(target))
+    assert set(tmp_path.rglob("*")) == before
 
 
 def test_a_failing_result_leaves_the_published_one(spark, tmp_path):
