@@ -62,6 +62,7 @@ def test_a_dominant_group_is_split_when_its_total_is_joined_back(spark):
     # Scale Spark's idea of a large partition down to the size of this test.
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "2k")
     mostly_null = F.when(F.col("id") % 3 == 0, F.col("id"))
     # Skew is measured in compressed bytes, so the rows need some content.
     name = F.sha2(F.col("id").cast("string"), 256)
