@@ -3,7 +3,7 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.sources.workspace import stage
@@ -35,7 +35,7 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     favourite = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))

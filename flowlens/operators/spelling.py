@@ -16,18 +16,22 @@ def nearest_spelling(names: DataFrame, register: DataFrame, column: str) -> Data
     in each leaves the same pattern. So the match is an equi-join on patterns. The register is reduced to
     one name per pattern first, so that the join never multiplies rows.
     """
-    offered = _patterns(register, column).groupBy("pattern", "check").agg(F.min(column).alias("suggestion"))
+    text = F.lower(strip(column)).alias("text")
+    known = register.select(column, text)
+    # A pasted note that is longer than every registered name by two characters cannot match any of them.
+    wanted = names.select(column, text).where(F.length("text") <= known.agg(F.max(F.length("text")) + 1).scalar())
+    offered = _patterns(known, column).groupBy("pattern", "check").agg(F.min(column).alias("suggestion"))
     # Spark takes the patterns to be no larger than the names, and would broadcast them.
-    matches = _patterns(names, column).join(offered.hint("merge"), ["pattern", "check"])
+    matches = _patterns(wanted, column).join(offered.hint("merge"), ["pattern", "check"])
     best = matches.groupBy(column).agg(F.min(F.struct("distance", "suggestion")).alias("best"))
     return names.join(best.select(column, "best.suggestion", "best.distance"), column, "left")
 
 
 def _patterns(df: DataFrame, column: str) -> DataFrame:
-    """Every pattern of every name, as a 128-bit digest so that long names do not swell the join key."""
+    """Every pattern of every ``text``, as a 128-bit digest so that long names do not swell the join key."""
     # A few bytes per name fan out into many rows, which Spark cannot foresee when it sizes partitions.
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = df.select(column, F.lower(strip(column)).alias("text")).repartition(partitions, column)
+    texts = df.repartition(partitions, column)
     # Slot -1 is the whole text. Slot 2i is the gap after i characters and slot 2i + 1 the character there.
     slots = texts.withColumn("slot", F.explode(F.sequence(F.lit(-1), 2 * F.length("text"))))
     slot = F.col("slot")

@@ -17,9 +17,12 @@ def entry_point_geo_totals(spark: SparkSession, data_dir: str, year: int = LAST_
     return maps.entry_point_geo_totals(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS), year)
 
 
-def entry_point_geo_totals_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_point_geo_totals_all_years(
+    spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR
+) -> DataFrame:
     """Place the arrivals of every selectable year on the map."""
-    return maps.entry_point_geo_totals_all_years(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS))
+    tables = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS)
+    return maps.entry_point_geo_totals_all_years(*tables, first, last)
 
 
 def map_grid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +52,12 @@ def top_entry_point_summary(
     return entry_points.top_entry_point_summary(top, year, descriptions, default_description)
 
 
-def top_entry_points_all_years(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_entry_points_all_years(
+    spark: SparkSession, data_dir: str, k: int = 10, first: int = FIRST_YEAR, last: int = LAST_YEAR
+) -> DataFrame:
     """List the busiest entry points of every selectable year, and where each stood the year before."""
-    return entry_points.top_entry_points_all_years(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS), k=k)
+    tables = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS)
+    return entry_points.top_entry_points_all_years(*tables, first, last, k)
 
 
 def peak_entry_point_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +119,12 @@ def gender_split_summary(
     return gender.gender_split_summary(gender_split(spark, data_dir, year, super_region))
 
 
-def gender_split_all_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_split_all_choices(
+    spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR
+) -> DataFrame:
     """Divide arrivals between men and women for every selectable year and super-region."""
     codes = read_optional_table(spark, data_dir, SUPER_REGION_CODES)
-    return gender.gender_split_all_choices(read_table(spark, data_dir, ARRIVALS), codes)
+    return gender.gender_split_all_choices(read_table(spark, data_dir, ARRIVALS), codes, first, last)
 
 
 def gender_long_form(spark: SparkSession, data_dir: str) -> DataFrame:

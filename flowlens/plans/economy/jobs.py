@@ -102,15 +102,23 @@ def sector_change(
     return publish_csv(sort_rows(change, ["desc_en"]), f"{folder}/sector_change")
 
 
-def sector_composition(spark: SparkSession, data_dir: str, order: Sequence[str] = sectors.STACK_ORDER) -> DataFrame:
+def sector_composition(
+    spark: SparkSession,
+    data_dir: str,
+    order: Sequence[str] = sectors.STACK_ORDER,
+    first: int = FIRST_YEAR,
+    last: int = LAST_YEAR,
+    series: str = ALL,
+) -> DataFrame:
     """Show how the tourism sectors divide their GDP each year, as the bands of the area chart."""
-    totals = sectors.sector_totals(*read_tables(spark, data_dir, GDP, TOURISM_SECTORS))
+    totals = sectors.sector_totals(*read_tables(spark, data_dir, GDP, TOURISM_SECTORS), first, last, series)
     return sectors.sector_composition(totals, order)
 
 
-def state_sector_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_sector_ranks(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
     """Rank the tourism sectors within each state and year, and show how the ranks move."""
-    return sectors.state_sector_ranks(*read_tables(spark, data_dir, GDP, TOURISM_SECTORS))
+    tables = read_tables(spark, data_dir, GDP, TOURISM_SECTORS)
+    return sectors.state_sector_ranks(*tables, first, last)
 
 
 def tourism_share_of_gdp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,7 @@ from flowlens.plans.facts import ROUTE, route_tallies
 from flowlens.sources.workspace import stage
 
 
-def balance_route_matrix(
-    arrivals: DataFrame, base_year: int = 2022, target_year: int = 2023, passes: int = 10
-) -> DataFrame:
+def balance_route_matrix(arrivals: DataFrame, base_year: int, target_year: int, passes: int) -> DataFrame:
     """Scale the routes of ``base_year`` towards the entry point and origin totals of ``target_year``.
 
     A pass scales each entry point's routes to its total, then each origin's. Origins therefore end up exact,
@@ -40,8 +38,10 @@ def balance_route_matrix(
 
 def _routes_with_targets(arrivals: DataFrame, base_year: int, target_year: int) -> DataFrame:
     tallies = route_tallies(filter_year_range(arrivals, "date", *sorted((base_year, target_year))))
-    routes = stage(pivot_sum(tallies, ROUTE, "year", "arrivals", {base_year: "base_arrivals", target_year: "target"}))
-    routes = _by_origin(routes, stage(group_sum(routes, ["country"], "target", "country_target")), "country_target")
+    sums = stage(pivot_sum(tallies, ROUTE, "year", "arrivals", {base_year: "base_arrivals", target_year: "target"}))
+    routes = _by_origin(sums, stage(group_sum(sums, ["country"], "target", "country_target")), "country_target")
+    # Spark does not merge the small partitions of a cached table, so take over the number it chose for the sums.
+    routes = routes.repartition(len(sums.inputFiles()), "poe")
     routes = attach_total(routes, "target", ["poe"], "poe_target", bounded=True)
     return routes.where(F.least("base_arrivals", "country_target", "poe_target") > 0).drop("target")
 

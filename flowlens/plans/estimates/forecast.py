@@ -18,8 +18,6 @@ from flowlens.operators.windows import collect_series, value_at
 from flowlens.plans.facts import state_totals, typed_tallies
 from flowlens.sources.workspace import checkpoint
 
-FORECAST_START = date(2024, 1, 1)
-
 # Months are counted from the first one to be forecast, so these are the twelve before it.
 _HISTORY = range(-12, 0)
 # In a state's recent level, each month weighs this much of the month after it.
@@ -29,9 +27,7 @@ _WEIGHTS = [_DECAY**-step / sum(_DECAY**-other for other in _HISTORY) for step i
 _DAMPING = 0.9
 
 
-def arrivals_forecast(
-    arrivals: DataFrame, entry_points: DataFrame, start: date = FORECAST_START, months: int = 6
-) -> DataFrame:
+def arrivals_forecast(arrivals: DataFrame, entry_points: DataFrame, start: date, months: int) -> DataFrame:
     """For ``months`` months from ``start``: the forecast, the actual sum and the sum a year before.
 
     Only tallies dated before ``start`` shape the forecast, and only states that have some are listed.

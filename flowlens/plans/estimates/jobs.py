@@ -1,5 +1,8 @@
 """Entry points of the estimates."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.plans.estimates import (
@@ -11,6 +14,7 @@ from flowlens.plans.estimates import (
     summaries,
     travel_mode,
 )
+from flowlens.plans.facts import LAST_YEAR
 from flowlens.sources.inputs import read_table, read_tables
 from flowlens.sources.parquet_files import parquet_sink
 from flowlens.sources.schemas import ARRIVALS, ENTRY_POINTS, GDP, TOURISM_SECTORS
@@ -34,14 +38,17 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str, share: float = 0.001
     return summaries.approx_heavy_routes(read_table(spark, data_dir, ARRIVALS), share)
 
 
-def balance_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_route_matrix(
+    spark: SparkSession, data_dir: str, base_year: int = LAST_YEAR - 1, target_year: int = LAST_YEAR, passes: int = 10
+) -> DataFrame:
     """Estimate a year's route flows from the year before, given only totals per entry point and origin."""
-    return balancing.balance_route_matrix(read_table(spark, data_dir, ARRIVALS))
+    return balancing.balance_route_matrix(read_table(spark, data_dir, ARRIVALS), base_year, target_year, passes)
 
 
-def arrivals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrivals_forecast(spark: SparkSession, data_dir: str, start: str = "2024-01-01", months: int = 6) -> DataFrame:
     """Forecast each state's arrivals half a year ahead, beside what then happened."""
-    return forecast.arrivals_forecast(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS))
+    tables = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS)
+    return forecast.arrivals_forecast(*tables, date.fromisoformat(start), months)
 
 
 def entry_point_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
@@ -54,12 +61,16 @@ def entry_mode_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel_mode.entry_mode_classifier(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS))
 
 
-def gender_share_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_share_imputation(spark: SparkSession, data_dir: str, first_year: int = LAST_YEAR) -> DataFrame:
     """Estimate each route's share of men, for the arrivals that were reported without gender."""
-    return gender_shares.gender_share_imputation(read_table(spark, data_dir, ARRIVALS))
+    return gender_shares.gender_share_imputation(read_table(spark, data_dir, ARRIVALS), first_year)
+
 
+def closure_loss_estimate(spark: SparkSession, data_dir: str, timeline: Mapping[str, str] | None = None) -> DataFrame:
+    """Estimate the arrivals and tourism GDP that the border closures cost each state.
 
-def closure_loss_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the arrivals and tourism GDP that the border closures cost each state."""
+    ``timeline`` moves dates of the default ``Closure``, as in ``{"end": "2023-01-01"}``.
+    """
+    closure = closure_loss.Closure(**{phase: date.fromisoformat(day) for phase, day in (timeline or {}).items()})
     tables = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS, GDP, TOURISM_SECTORS)
-    return closure_loss.closure_loss_estimate(*tables)
+    return closure_loss.closure_loss_estimate(*tables, closure)

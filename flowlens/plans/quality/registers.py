@@ -57,21 +57,22 @@ def arrivals_reconciliation(arrivals: DataFrame, entry_points: DataFrame, countr
     listings = group_sum(listed_origins(countries), ["country"], "listings")
     judged = left_enrich(routes, listings, "country", bounded=True).withColumn("fate", fate)
 
+    # How many times a route counts at each stage.
     times = {name: (F.col("fate") == name).cast("int") for name in ("bad_date", "no_state", "no_country", "kept")}
     published = times["kept"] * fill_missing("listings", 1)
     times = {"input": F.lit(1), **times, "extra_matches": published - times["kept"], "published": published}
-    stages = F.array(*(_stage(name, weight) for name, weight in times.items()))
+    stages = F.array(*(_stage_figures(name, weight) for name, weight in times.items()))
     return judged.agg(stages.alias("stages")).select(F.inline("stages"))
 
 
 def region_double_counting(arrivals: DataFrame, entry_points: DataFrame, countries: DataFrame) -> DataFrame:
     """Each region's yearly arrivals as published, and as corrected by counting every origin only once."""
-    both_ways = listed_origins(countries).withColumn("corrected", F.lit(0)).unionByName(
-        derive(single_origins(countries), listings=F.lit(0), corrected=F.lit(1))
-    )
+    # Both ways of counting are weights in one origins table, so that one join yields both totals.
+    as_published = derive(listed_origins(countries), corrected=F.lit(0))
+    as_corrected = derive(single_origins(countries), listings=F.lit(0), corrected=F.lit(1))
     totals = group_sum(with_state(route_totals(arrivals, "year"), entry_points), ["year", "country"], "arrivals")
     return (
-        with_origins(totals, both_ways)
+        with_origins(totals, as_published.unionByName(as_corrected))
         .groupBy("year", "region")
         .agg(
             F.sum(F.col("arrivals") * fill_missing("listings", 1)).alias("published_arrivals"),
@@ -104,6 +105,6 @@ def super_region_comparison(
     )
 
 
-def _stage(name: str, weight: Column) -> Column:
+def _stage_figures(name: str, weight: Column) -> Column:
     sums = (fill_missing(F.sum(weight * F.col(measure)), 0).alias(measure) for measure in ("row_count", "arrivals"))
     return F.struct(F.lit(name).alias("stage"), *sums)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR
 from flowlens.plans.traffic import entry_points, markets, routes
 from flowlens.sources.inputs import read_table, read_tables
 from flowlens.sources.schemas import ARRIVALS, ENTRY_POINTS
@@ -32,9 +33,11 @@ def entry_point_recovery_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return entry_points.entry_point_recovery_index(read_table(spark, data_dir, ARRIVALS))
 
 
-def entry_point_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_point_year_pivot(
+    spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR
+) -> DataFrame:
     """Tabulate every entry point's arrivals by year, with the change over the whole span."""
-    return entry_points.entry_point_year_pivot(read_table(spark, data_dir, ARRIVALS))
+    return entry_points.entry_point_year_pivot(read_table(spark, data_dir, ARRIVALS), first, last)
 
 
 def entry_point_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +60,20 @@ def entry_point_closures(spark: SparkSession, data_dir: str, min_days: int = 30)
     return entry_points.entry_point_closures(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS), min_days)
 
 
-def recovery_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_milestones(
+    spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR
+) -> DataFrame:
     """Date each state's low point after the collapse of travel, and its recovery."""
-    return markets.recovery_milestones(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS))
+    tables = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS)
+    return markets.recovery_milestones(*tables, first, last)
 
 
-def origin_growth_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_growth_contributions(
+    spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR
+) -> DataFrame:
     """Attribute each state's yearly growth in arrivals to the origin countries."""
-    return markets.origin_growth_contributions(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS))
+    tables = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS)
+    return markets.origin_growth_contributions(*tables, first, last)
 
 
 def origin_seasonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:

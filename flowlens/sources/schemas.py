@@ -51,7 +51,11 @@ REVISIONS = Table(
 GDP = Table(
     "gdp_quarterly", _text("series", "date", "sector", "value", "state", "method"), optional=("state", "method")
 )
-ENTRY_POINTS = Table("entry_points", {**_text("poe", "state", "type"), "lat": "double", "long": "double"})
+ENTRY_POINTS = Table(
+    "entry_points",
+    {**_text("poe", "state", "type"), "lat": "double", "long": "double"},
+    optional=("type", "lat", "long"),
+)
 SOURCE_FILES = Table(
     "source_files",
     {"file_id": "bigint", **_text("dataset", "file_name", "content"), "received_at": "timestamp_ntz"},

@@ -57,7 +57,10 @@ def deliver(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"part-{len(list(target.iterdir()))}.parquet")
+    name = f"part-{len(list(target.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(records, schema), target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:

@@ -77,6 +77,20 @@ def test_sector_change_survives_the_trip_through_csv(spark, tmp_path):
     assert change.collect() == [('Inns, "small"', 4691.7, None, None, 912345678901.182, 912345678901.182 - 4691.7)]
 
 
+def test_ranks_and_bands_follow_the_chosen_years_series_and_order(spark, tmp_path):
+    values = [("2020", "a", "43290.0"), ("2020", "b", "41989.8"), ("2021", "a", "10"), ("2021", "b", "30")]
+    figures = [("abs", f"{year}-01-01", code, value) for year, code, value in values]
+    tables = {
+        "gdp_quarterly": [*figures, ("nominal", "2021-01-01", "a", "99")],
+        "tourism_sectors": [(code, "production", code.upper()) for code in "ab"],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    ranks = jobs.sector_ranks(spark, data_dir, series="abs").select("year", "sector", "rank")
+    assert_rows(ranks, [(2020, "a", 1), (2020, "b", 2), (2021, "a", 2), (2021, "b", 1)])
+    bands = jobs.sector_composition(spark, data_dir, order=["b"], first=2021, last=2021, series="abs")
+    assert_rows(bands, [(2021, "b", "B", 30.0, 0.75, 0.0, 0.75), (2021, "a", "A", 10.0, 0.25, 0.75, 1.0)])
+
+
 def test_sectors_that_share_a_description_are_an_error(spark, tmp_path):
     tables = {
         "gdp_quarterly": [("abs", "2020-01-01", code, "1") for code in "ab"],

@@ -86,11 +86,11 @@ def test_forecast_lists_six_months_for_each_state(spark, data_dir, tallies):
 
 def test_forecast_beats_last_year_without_seeing_the_future(spark, medium_dir):
     arrivals, entry_points = read_tables(spark, medium_dir, ARRIVALS, ENTRY_POINTS)
-    found = forecast.arrivals_forecast(arrivals, entry_points)
+    found = jobs.arrivals_forecast(spark, medium_dir)
     months = found.toPandas()
     error, naive = ((guess - months.actual).abs().sum() for guess in (months.forecast, months.year_before))
     assert error <= 0.7 * naive
-    blind = forecast.arrivals_forecast(arrivals.where("date < '2024'"), entry_points)
+    blind = forecast.arrivals_forecast(arrivals.where("date < '2024'"), entry_points, date(2024, 1, 1), 6)
     assert_rows(blind.drop("actual"), found.drop("actual"))
 
 

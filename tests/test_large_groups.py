@@ -138,7 +138,7 @@ def edit_distance(one, other):
 def test_nearest_spelling_equals_comparing_all_names(frame):
     words = ["".join(letters) for length in range(5) for letters in product("aAé\N{ROCKET} ", repeat=length)]
     register = [*random.Random(4).sample(words, 25), "b" * 400 + "end"]
-    names = [*words, "b" * 400 + "and", "b" * 400 + "ant"]
+    names = [*words, "b" * 400 + "and", "b" * 400 + "ant", "b" * 400 + "ends", "b" * 400 + "ended"]
 
     def nearest(name):
         distance, known = min((edit_distance(name.strip().lower(), known.strip().lower()), known) for known in register)

@@ -2,9 +2,11 @@
 
 import pytest
 
+from flowlens.catalog import equivalent_sql
 from flowlens.plans.economy import sectors
 from flowlens.plans.refresh.jobs import full_refresh, publish_chart_data
-from tests.support import assert_rows, deliver, read_csv_rows, tally, write_tables
+from flowlens.sources.csv_files import csv_sink
+from tests.support import assert_matches_sql, assert_rows, deliver, read_csv_rows, tally, write_tables
 
 TABLES = {
     "visitor_arrivals": [tally(arrivals="5")],
@@ -47,6 +49,12 @@ def test_a_restart_on_changed_inputs_redoes_everything(spark, stopped, tmp_path)
     assert_rows(full_refresh(spark, data_dir, str(output)), manifest(7))
 
 
+def test_csv_inputs_give_the_same_tables_as_parquet(spark, small_dir, tmp_path):
+    for name in TABLES:
+        csv_sink(spark.read.parquet(f"{small_dir}/{name}.parquet"), str(tmp_path / f"{name}.csv"))
+    assert_matches_sql(full_refresh(spark, str(tmp_path)), equivalent_sql(full_refresh), small_dir)
+
+
 def test_nothing_is_written_if_an_input_is_missing(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", {name: rows for name, rows in TABLES.items() if name != "tourism_sectors"})
     with pytest.raises(FileNotFoundError, match="tourism_sectors"):

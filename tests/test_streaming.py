@@ -1,12 +1,15 @@
 """Feeds that deliver in several batches, with a stop at the worst moment."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from flowlens.catalog import equivalent_sql
 from flowlens.sources import running_table
-from flowlens.streaming import jobs
+from flowlens.streaming import jobs, totals
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_rows, deliver, tally, write_tables
 
@@ -14,11 +17,11 @@ FEEDS = ("visitor_arrivals", "gdp_quarterly", "arrival_revisions", "source_files
 
 
 def deliver_part(folder, part):
-    """Deliver one of two random halves of every feed."""
+    """Deliver one of three random parts of every feed."""
     tables = odd_tables()
     for feed in FEEDS:
         random.Random(0).shuffle(tables[feed])
-        deliver(folder, feed, tables[feed][part::2])
+        deliver(folder, feed, tables[feed][part::3])
 
 
 def stop_after_writing(patch):
@@ -54,9 +57,38 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(spark, tmp_path, mo
         stop_after_writing(patch)
         job(spark, data_dir, output)
     assert_matches_sql(job(spark, data_dir, output), equivalent_sql(job), data_dir)
+
+    # A third batch, which has to fold the earlier ones into a whole table.
+    deliver_part(tmp_path / "in", 2)
+    for module in (jobs, totals):
+        monkeypatch.setattr(module, "RunningTable", partial(running_table.RunningTable, max_folders=1))
+    assert_matches_sql(job(spark, data_dir, output), equivalent_sql(job), data_dir)
+    assert list(tmp_path.glob("out/*/*/whole_2"))
     assert not spark.streams.active
 
 
+def test_a_polling_stream_takes_in_files_as_they_land(spark, tmp_path):
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while not table.has(batch_id):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    data_dir = write_tables(tmp_path / "in", {"visitor_arrivals": [tally(arrivals="2")]})
+    table = totals.DAILY_ENTRIES.at(spark, str(tmp_path / "daily_entry_totals" / "totals"))
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(jobs.stream_daily_entry_totals, spark, data_dir, str(tmp_path), every="200 milliseconds")
+        try:
+            wait_for_batch(0)
+            deliver(tmp_path / "in", "visitor_arrivals", [tally(arrivals="3")])
+            wait_for_batch(1)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result().select("tallies", "arrivals"), [(2, 5)])
+
+
 def test_tallies_are_still_recognised_after_a_replayed_batch(spark, tmp_path):
     job, data_dir = jobs.stream_distinct_arrivals, str(tmp_path / "in")
     deliver_part(tmp_path / "in", 0)
@@ -66,7 +98,7 @@ def test_tallies_are_still_recognised_after_a_replayed_batch(spark, tmp_path):
     # As if the stream had stopped after storing its second batch, but before recording that.
     for record in ("1", ".1.crc"):
         (tmp_path / "distinct_arrivals" / "checkpoint" / "commits" / record).unlink()
-    for part in (0, 1):
+    for part in range(3):
         deliver_part(tmp_path / "in", part)
     assert_matches_sql(job(spark, data_dir, str(tmp_path)), equivalent_sql(job), data_dir)
 
