@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import fill_missing
@@ -10,8 +10,10 @@ from flowlens.functions.text import clean_code, country_code, short_name, strip
 
 Keys = str | Sequence[str]
 
-# Keys that hold at least this share of a fact are spread over many tasks. There are at most 1,000 of them.
-_HOT_KEY_SHARE = 0.001
+GROUP_SIZE = "_group_size"
+
+# This many frequent keys are spread over tasks. Any other key then has at most a thousandth of the rows.
+_MAX_HOT_KEYS = 1_000
 _MAX_CODE_LIST_BYTES = 8 * 2**20
 
 
@@ -47,7 +49,7 @@ def salted_join(fact: DataFrame, dimension: DataFrame, on: Keys, how: str) -> Da
     """
     keys = as_list(on)
     key_hash = F.xxhash64(*keys)
-    frequent = fact.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
+    frequent = fact.select(key_hash.alias("key")).freqItems(["key"], 1 / _MAX_HOT_KEYS).first()[0]
     salts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = F.when(key_hash.isin(frequent), salts).otherwise(1)
     # Equal keys hash alike only if they have the same type.
@@ -58,16 +60,39 @@ def salted_join(fact: DataFrame, dimension: DataFrame, on: Keys, how: str) -> Da
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach each group's figures to its rows. As in ``groupBy``, null is a key like any other.
-
-    Adaptive execution broadcasts the figures if they turn out small, and otherwise splits a large group
-    among tasks. It could not do the latter on plain equality, where the join reuses the aggregate's shuffle.
-    """
+    """Attach each group's figures to its rows, where no group is large. Null is a key like any other."""
     renames = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in renames.items()]
     return rows.join(per_group.withColumnsRenamed(renames), same_group, "left").drop(*renames.values())
 
 
+def join_uneven_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``join_groups`` for groups of any size, which ``per_group`` must carry from ``summarize_groups``.
+
+    The figures of a fixed number of the largest groups are broadcast. Their rows need nothing from the
+    shuffle join that serves the rest, so they are salted to pass through it evenly.
+    """
+    figures = [name for name in per_group.columns if name not in (*keys, GROUP_SIZE)]
+    packed = per_group.select(*keys, F.struct(GROUP_SIZE, *figures).alias("_figures"))
+    largest = packed.orderBy(F.desc(f"_figures.{GROUP_SIZE}")).limit(_MAX_HOT_KEYS)
+    served = join_groups(rows, F.broadcast(largest.withColumnRenamed("_figures", "_served")), keys)
+    salted = served.withColumn("_salt", F.when(F.isnull("_served"), -1).otherwise(F.spark_partition_id()))
+    # A literal salt would be folded into a filter and drop out of the join key.
+    joined = join_groups(salted, packed.withColumn("_salt", F.explode(F.array(F.lit(-1)))), [*keys, "_salt"])
+    found = F.coalesce("_served", "_figures")
+    return joined.select(*rows.columns, *(found[name].alias(name) for name in figures))
+
+
+def summarize_groups(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """One row per group with its ``GROUP_SIZE`` and aggregate ``figures``, to be joined back."""
+    return rows.groupBy(*keys).agg(F.count("*").alias(GROUP_SIZE), *figures)
+
+
+def attach_aggregates(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Add aggregate ``figures`` of each row's group. Unlike a window, this never puts a group in one task."""
+    return join_uneven_groups(rows, summarize_groups(rows, keys, *figures), keys)
+
+
 def left_enrich(
     fact: DataFrame, dimension: DataFrame, on: Keys, indicator: str | None = None, bounded: bool = False
 ) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowlens.operators.aggregates import group_sum
-from flowlens.operators.joins import Keys, as_list, join_groups
+from flowlens.functions.columns import fill_missing
+from flowlens.operators.joins import GROUP_SIZE, Keys, as_list, join_uneven_groups, summarize_groups
 from flowlens.operators.ordering import accumulate, first_rows, number_rows
 from flowlens.operators.windows import attach_total
 from flowlens.sources.workspace import checkpoint
@@ -22,10 +22,10 @@ def rank_desc(
     if bounded:
         return df.withColumn(name, F.rank().over(_highest_first(value, by)))
     rows = checkpoint(df)
-    levels = rows.groupBy(*by, value).agg(F.count("*").alias("_tied"))
-    counted = accumulate(levels, [F.desc(value)], {"_through": F.col("_tied")}, by)
-    ranks = counted.select(*by, value, (F.col("_through") - F.col("_tied") + 1).alias(name))
-    return join_groups(rows, ranks, [*by, value])
+    tied = F.col(GROUP_SIZE)
+    counted = accumulate(summarize_groups(rows, [*by, value]), [F.desc(value)], {name: tied}, by)
+    ranks = counted.withColumn(name, F.col(name) - tied + 1)
+    return join_uneven_groups(rows, ranks, [*by, value])
 
 
 def dense_rank_desc(
@@ -35,8 +35,8 @@ def dense_rank_desc(
     if bounded:
         return df.withColumn(name, F.dense_rank().over(_highest_first(value, by)))
     rows = checkpoint(df)
-    ranks = number_rows(rows.select(*by, value).distinct(), [F.desc(value)], by, name)
-    return join_groups(rows, ranks, [*by, value])
+    ranks = number_rows(summarize_groups(rows, [*by, value]), [F.desc(value)], by, name)
+    return join_uneven_groups(rows, ranks, [*by, value])
 
 
 def top_k_with_ties(
@@ -71,9 +71,9 @@ def leaders(df: DataFrame, rank: str = "rank") -> DataFrame:
 def order_by_measure(df: DataFrame, category: str, value: str, name: str = "position") -> DataFrame:
     """Add each category's place, from 1, by its total descending and then by its name."""
     rows = checkpoint(df)
-    totals = group_sum(rows, [category], value, "_total")
+    totals = summarize_groups(rows, [category], fill_missing(F.sum(value), 0).alias("_total"))
     places = number_rows(totals, [F.desc("_total"), F.asc_nulls_last(category)], name=name)
-    return join_groups(rows, places.drop("_total"), [category])
+    return join_uneven_groups(rows, places.drop("_total"), [category])
 
 
 def _highest_first(value: str, by: Sequence[str]) -> WindowSpec:

@@ -11,22 +11,17 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.columns import ColumnOrName, fill_missing
 from flowlens.functions.numbers import growth_percent, percent, ratio
-from flowlens.operators.aggregates import group_sum
-from flowlens.operators.joins import join_groups
+from flowlens.operators.joins import attach_aggregates
 
 
 def attach_total(
     df: DataFrame, value: str, by: Sequence[str] = (), name: str = "total", bounded: bool = False
 ) -> DataFrame:
-    """Add the total of each row's group, or the grand total without ``by``.
-
-    Totals are aggregated apart and joined back. Unlike a window, that lets Spark broadcast them or split a
-    large group among tasks.
-    """
+    """Add the total of each row's group, or the grand total without ``by``."""
     if bounded:
         return df.withColumn(name, fill_missing(F.sum(value).over(Window.partitionBy(*by)), 0))
-    totals = group_sum(df, by, value, name)
-    return join_groups(df, totals, by) if by else df.withColumn(name, totals.scalar())
+    total = fill_missing(F.sum(value), 0).alias(name)
+    return attach_aggregates(df, by, total) if by else df.withColumn(name, df.agg(total).scalar())
 
 
 def share_of_total(df: DataFrame, value: str, by: Sequence[str] = (), bounded: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from flowlens.concurrency import run_together
 from flowlens.functions.columns import fill_missing
 from flowlens.functions.geo import on_globe
 from flowlens.operators.cleaning import drop_invalid, filter_year_range
-from flowlens.operators.joins import join_groups
+from flowlens.operators.joins import join_uneven_groups, summarize_groups
 from flowlens.operators.proximity import proximity_clusters
 from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR, entry_point_totals
 from flowlens.sources.workspace import checkpoint
@@ -59,13 +59,11 @@ def gateway_clusters(arrivals: DataFrame, entry_points: DataFrame, radius_km: fl
         lambda: checkpoint(proximity_clusters(placed, radius_km).select("poe", "cluster")),
         lambda: checkpoint(entry_point_totals(arrivals)),
     )
-    gateways = (
-        members.join(totals, "poe", "left")
-        .groupBy("cluster")
-        .agg(
-            F.min("poe").alias("gateway"),
-            F.count("*").alias("members"),
-            fill_missing(F.sum("arrivals"), 0).alias("gateway_arrivals"),
-        )
+    gateways = summarize_groups(
+        members.join(totals, "poe", "left"),
+        ["cluster"],
+        F.min("poe").alias("gateway"),
+        F.count("*").alias("members"),
+        fill_missing(F.sum("arrivals"), 0).alias("gateway_arrivals"),
     )
-    return join_groups(members, gateways, ["cluster"]).drop("cluster")
+    return join_uneven_groups(members, gateways, ["cluster"]).drop("cluster")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.dates import parse_date
 from flowlens.functions.numbers import is_numeric
-from flowlens.operators.joins import join_groups
+from flowlens.operators.joins import attach_aggregates
 from flowlens.sources.deliveries import delivered_lines, field_at, header_index
 from flowlens.sources.workspace import checkpoint
 
@@ -37,8 +37,7 @@ def source_file_audit(files: DataFrame) -> DataFrame:
             F.count_if(is_record & F.col("date").isNotNull() & parse_date("date").isNull()).alias("bad_dates"),
         )
     )
-    firsts = audits.groupBy(*FILE_IDENTITY).agg(F.min("file_id").alias("first_id"))
-    return join_groups(audits, firsts, FILE_IDENTITY).select(
+    return attach_aggregates(audits, FILE_IDENTITY, F.min("file_id").alias("first_id")).select(
         "file_id",
         "dataset",
         "header",

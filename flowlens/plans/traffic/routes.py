@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.dates import quarter_end, quarter_period
 from flowlens.functions.numbers import percent, row_total
-from flowlens.operators.aggregates import group_sum
 from flowlens.operators.cleaning import project
-from flowlens.operators.joins import join_groups
+from flowlens.operators.joins import join_uneven_groups, summarize_groups
 from flowlens.operators.ranking import top_n_groups
 from flowlens.operators.windows import attach_total, growth_qoq, growth_yoy
 from flowlens.plans.facts import ROUTE, route_tallies, route_totals
@@ -58,11 +57,11 @@ def route_quarterly_growth(arrivals: DataFrame) -> DataFrame:
 def origin_shares_by_entry_point(arrivals: DataFrame) -> DataFrame:
     """Each route's yearly arrivals as a share of its entry point's, of its origin's and of everyone's."""
     routes = route_totals(arrivals, "year")
-    origins = group_sum(routes, ["year", "country"], "arrivals", "country_total")
+    origins = summarize_groups(routes, ["year", "country"], F.sum("arrivals").alias("country_total"))
     origins = attach_total(origins, "country_total", ["year"], "year_total", bounded=True)
     local = attach_total(routes, "arrivals", ["year", "poe"], "poe_total", bounded=True)
     wholes = ("poe", "country", "year")
-    return join_groups(local, origins, ["year", "country"]).select(
+    return join_uneven_groups(local, origins, ["year", "country"]).select(
         "year",
         *ROUTE,
         "arrivals",

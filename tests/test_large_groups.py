@@ -59,16 +59,14 @@ def test_numbered_rows_come_in_position_order(skewed):
 def test_a_dominant_group_is_split_when_its_total_is_joined_back(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    # Scale Spark's idea of a large partition down to the size of this test.
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "2k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
     mostly_null = F.when(F.col("id") % 3 == 0, F.col("id"))
-    # Skew is measured in compressed bytes, so the rows need some content.
-    name = F.sha2(F.col("id").cast("string"), 256)
-    rows = session.range(0, 60_000, numPartitions=12).withColumns({"key": mostly_null, "name": name})
+    rows = session.range(0, 60_000, numPartitions=24).withColumn("key", mostly_null)
     totals = attach_total(rows, "id", ["key"]).withColumn("task", F.spark_partition_id()).toArrow()
     assert max(Counter(totals["task"].to_pylist()).values()) < 10_000
+    dominant = sum(n for n in range(60_000) if n % 3)
+    assert totals.sort_by("id")["total"].to_pylist() == [dominant if n % 3 else n for n in range(60_000)]
 
 
 def partition_of(labelled):
