@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.concurrency import run_together
 from flowlens.operators.cleaning import filter_equals
-from flowlens.plans.facts import ROUTE
 from flowlens.plans.quality import inputs, registers, tallies
 from flowlens.plans.reporting import report_unmatched
 from flowlens.sources.inputs import read_table, read_tables
@@ -41,8 +41,11 @@ def sector_tree_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entry points and origins that the registers lack, with the traffic at stake."""
     keys = registers.unregistered_keys(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS, COUNTRIES))
-    for dimension in ROUTE:
+
+    def report(dimension: str) -> None:
         report_unmatched(filter_equals(keys, dimension=dimension).select("key_value"), dimension)
+
+    run_together(spark, lambda: report("poe"), lambda: report("country"))
     return keys
 
 

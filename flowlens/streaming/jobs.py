@@ -15,7 +15,7 @@ from flowlens.plans.revisions import corrections
 from flowlens.sources.inputs import read_table, read_tables
 from flowlens.sources.running_table import RunningTable
 from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, GDP, REVISIONS, SOURCE_FILES, TALLY_COLUMNS
-from flowlens.sources.workspace import checkpoint, output_folder
+from flowlens.sources.workspace import output_folder, stage
 from flowlens.streaming import repeats, totals
 from flowlens.streaming.feeds import follow, read_feed
 
@@ -126,7 +126,7 @@ def stream_arrival_files(
     loaded = RunningTable(spark, f"{folder}/loaded_files", repeats.LOADED_FILES_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        unseen = checkpoint(repeats.unseen_files(batch, loaded.read()))
+        unseen = stage(repeats.unseen_files(batch, loaded.read()))
         records = loading.load_arrival_files(batch.join(unseen, "file_id", "left_semi"))
         run_together(
             spark,

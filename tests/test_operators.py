@@ -55,6 +55,7 @@ def test_salted_join_equals_a_plain_one(spread_frame, how):
     fact = spread_frame([(0 if n % 2 else n % 7 or None, n) for n in range(200)], "key long, n int").repartition(6)
     dimension = spread_frame([(0, "hot"), (0, "twice"), (3, "cold"), (None, "null")], "key int, name string")
     assert_rows(joins.salted_join(fact, dimension, "key", how), fact.join(dimension, "key", how))
+    assert_rows(joins.salted_join(fact.where("n < 0"), dimension, "key", how), [])
 
 
 def test_a_dominant_key_is_spread_over_tasks(foreign_spark):

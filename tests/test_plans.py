@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowlens.catalog import all_jobs
+from flowlens.operators.ranking import top_k_with_ties
 
 JOBS = all_jobs()
 
@@ -61,3 +63,13 @@ def test_totals_and_rows_come_from_one_scan_inside_the_jvm(final_plan, name):
 
 def test_name_patterns_are_not_broadcast(final_plan):
     assert "SortMergeJoin [pattern" in final_plan("entry_point_name_suggestions")
+
+
+@pytest.mark.parametrize("dense", [False, True])
+def test_top_lists_are_cut_before_they_are_shuffled(spark, capsys, dense):
+    totals = spark.range(1000).withColumn("quarter", F.col("id") % 4)
+    top_k_with_ties(totals, "id", 10, ["quarter"], dense=dense).explain()
+    assert re.search(r"Exchange hashpartitioning\(quarter.*\n.*WindowGroupLimit .* Partial", capsys.readouterr().out)
+    top_k_with_ties(totals, "id", 10, dense=dense).explain()
+    plan = capsys.readouterr().out
+    assert "TakeOrderedAndProject" in plan and "Window" not in plan
