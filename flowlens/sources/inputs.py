@@ -3,6 +3,7 @@
 import logging
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     path = locate_table(spark, data_dir, table)
     if path is None:
         raise FileNotFoundError(f"Missing input: no {table.name}.parquet or {table.name}.csv in {data_dir}")
-    raw = csv_scan(spark, path, infer_types=False) if path.endswith(".csv") else spark.read.parquet(path)
-    named = resolve_aliases(normalize_headers(raw), {name: table.headers(name) for name in table.required}, path)
+    raw = normalize_headers(_scan(spark, path))
+    named = resolve_aliases(raw, {name: table.headers(name) for name in table.required}, path)
     conversions = {
         name: _convert(F.col(name), found, table.columns[name])
         for name, found in named.dtypes
@@ -50,6 +51,15 @@ def read_optional_table(spark: SparkSession, data_dir: str, table: Table) -> Dat
         return None
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return csv_scan(spark, path, infer_types=False) if path.endswith(".csv") else spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise FileNotFoundError(f"Missing input: {path} holds no data files") from error
+        raise
+
+
 def _convert(column: Column, found: str, declared: str) -> Column:
     """Convert a column that was stored with another type than the declared one."""
     if found == "timestamp":

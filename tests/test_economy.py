@@ -44,6 +44,16 @@ def test_a_strict_run_fails_before_writing(spark, csv_inputs, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_strict_run_lets_missing_dates_pass(spark, tmp_path):
+    tables = {
+        "visitor_arrivals": [tally(arrivals="4"), tally(day=None), tally(day=" ")],
+        "gdp_quarterly": [("abs", "2023-01-01", "p1", "2")],
+        "tourism_sectors": [("p1",)],
+    }
+    quarters = jobs.sector_gdp_vs_arrivals(spark, write_tables(tmp_path, tables), strict=True)
+    assert_rows(quarters.select("qtr", "tourism_arrivals"), [("2023Q1", 4)])
+
+
 def test_jobs_report_on_their_inputs(spark, csv_inputs, caplog):
     caplog.set_level(logging.INFO, "flowlens")
     assert_rows(jobs.headline_gdp_vs_arrivals(spark, csv_inputs), [(date(2020, 7, 1), 2020, 1000.0, 30)])

@@ -58,8 +58,13 @@ def test_unusable_metadata_falls_back_to_the_region_map(spark, csv_inputs, caplo
     assert "lacks the columns continent_name" in caplog.text and "falling back to region_map" in caplog.text
 
 
-def test_without_any_region_table_the_built_in_list_applies(spark, csv_inputs):
+@pytest.mark.parametrize("leftover", ["nothing", "an empty file", "an empty folder"])
+def test_without_any_region_table_the_built_in_list_applies(spark, csv_inputs, leftover):
     (csv_inputs / "countries.csv").unlink()
+    if leftover == "an empty file":
+        (csv_inputs / "countries.csv").touch()
+    if leftover == "an empty folder":
+        (csv_inputs / "countries.parquet").mkdir()
     assert_rows(regions_of(jobs.flow_detail(spark, str(csv_inputs))), [("Middle East", "TUR", 10), ("ASEAN", "SGP", 3)])
 
 
