@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.geo import chord_km, to_cartesian
 from flowlens.functions.numbers import row_total
 from flowlens.operators.components import connected_components
+from flowlens.operators.joins import join_dimension, left_enrich
 from flowlens.sources.workspace import stage
 
 _AXES = ("x", "y", "z")
@@ -35,7 +36,7 @@ def proximity_clusters(points: DataFrame, radius_km: float, max_comparisons: int
     site = F.struct(*((km / cell_km).alias(axis) for axis, km in zip(_AXES, to_cartesian("lat", "long"))))
     placed = stage(points.withColumn("site", site))
     links = _linked_cells(placed.select("site").distinct(), max_comparisons)
-    labelled = placed.withColumn("node", _box_id(0)).join(connected_components(links), "node", "left")
+    labelled = left_enrich(placed.withColumn("node", _box_id(0)), stage(connected_components(links)), "node")
     return labelled.select(*points.columns, F.coalesce("component", "node").alias("cluster"))
 
 
@@ -76,7 +77,7 @@ def _boxes(sites: DataFrame, level: int) -> DataFrame:
 
 
 def _neighbouring_cells(cells: DataFrame) -> DataFrame:
-    """Pair the cells that are at most two apart on every axis, by joining on coarser blocks of cells."""
+    """Pair the cells that are at most two apart on every axis, by joining on blocks of at most 64 cells."""
 
     def block(axis: str, shift: int = 0) -> Column:
         return F.floor((F.col(f"box.id.{axis}") + shift) / _CELLS_PER_BLOCK)
@@ -103,8 +104,10 @@ def _cut_boxes(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 
 
 def _compare_sites(pairs: DataFrame, sites: DataFrame, level: int) -> DataFrame:
-    site_pairs = _cut_boxes(pairs, sites.select(_box_id(level), "site"))
-    return site_pairs.where(_sites_in_reach("left", "right")).select("a", "b")
+    """Those ``pairs`` of sparse boxes that hold two sites within reach. Crowded boxes stay out of the shuffle."""
+    boxes = pairs.select(F.explode(F.array("left.id", "right.id")).alias("id"))
+    contents = join_dimension(sites.select(_box_id(level).alias("id"), "site"), boxes, "id", "left_semi")
+    return _cut_boxes(pairs, contents).where(_sites_in_reach("left", "right")).select("a", "b")
 
 
 def _sites_in_reach(one: str, other: str) -> Column:
