@@ -6,6 +6,7 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.operators.joins import fits_broadcast, frequent_keys, left_enrich
 from flowlens.sources.workspace import stage
 
 
@@ -20,12 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = stage(_simplify(edges))
     while not remaining.isEmpty():
         merges.append(stage(_choose_merges(remaining, seed=len(merges))))
-        remaining = stage(_simplify(_rename(_rename(remaining, "a", merges[-1]), "b", merges[-1])))
+        remaining = stage(_simplify(_rename(remaining, ["a", "b"], merges[-1])))
     if not merges:
         return remaining.toDF("node", "component")
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = _rename(earlier, "component", labels)
+        labels = _rename(earlier, ["component"], labels)
     return labels
 
 
@@ -43,7 +44,11 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
 
 
-def _rename(df: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by what they were merged into, if they were."""
-    joined = df.join(merges.toDF(column, "_merged"), column, "left")
-    return joined.withColumn(column, F.coalesce("_merged", column)).select(*df.columns)
+def _rename(df: DataFrame, columns: list[str], merges: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` by what they were merged into, if they were. Hubs are salted."""
+    renamed = df
+    for column in columns:
+        hubs = None if fits_broadcast(merges) else frequent_keys(df, column)
+        joined = left_enrich(renamed, merges.toDF(column, "_merged"), column, hot=hubs)
+        renamed = joined.withColumn(column, F.coalesce("_merged", column)).select(*df.columns)
+    return renamed

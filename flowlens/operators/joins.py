@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from flowlens.functions.columns import fill_missing
 from flowlens.functions.text import clean_code, country_code, short_name, strip
@@ -31,34 +32,52 @@ def fits_broadcast(df: DataFrame, bounded: bool = False) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def join_dimension(fact: DataFrame, dimension: DataFrame, on: Keys, how: str, bounded: bool = False) -> DataFrame:
-    """Join by broadcast if the dimension is small enough, and otherwise by a salted shuffle.
+def join_dimension(
+    fact: DataFrame, dimension: DataFrame, on: Keys, how: str, bounded: bool = False, hot: Column | None = None
+) -> DataFrame:
+    """Join by broadcast if the dimension is small enough, and otherwise by a ``salted_join``.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A key must have the same type on both sides,
+    or be an integer on both: whether ``'01'`` equals ``1`` is for the caller to decide.
     """
     if fits_broadcast(dimension, bounded):
-        return fact.join(F.broadcast(dimension), as_list(on), how)
-    return salted_join(fact, dimension, on, how)
+        return fact.join(F.broadcast(dimension), _comparable_keys(fact, dimension, on), how)
+    return salted_join(fact, dimension, on, how, hot)
 
 
-def salted_join(fact: DataFrame, dimension: DataFrame, on: Keys, how: str) -> DataFrame:
+def salted_join(fact: DataFrame, dimension: DataFrame, on: Keys, how: str, hot: Column | None = None) -> DataFrame:
     """Shuffle join in which no task receives all rows of a frequent key.
 
-    One pass over the key finds the frequent ones. Only their dimension rows are copied, once per salt. The
-    salt is a row's input partition and not a random number, so a retried task routes its rows as before.
+    ``hot`` is a condition on the key that holds for the frequent ones. Without it, ``frequent_keys`` finds them
+    at once. Only their dimension rows are copied, once per salt. The salt is a row's input partition and not a
+    random number, so a retried task routes its rows as before.
     """
-    keys = as_list(on)
-    key_hash = F.xxhash64(*keys)
-    frequent = fact.select(key_hash.alias("key")).freqItems(["key"], 1 / _MAX_HOT_KEYS).first()[0]
+    keys = _comparable_keys(fact, dimension, on)
     salts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.when(key_hash.isin(frequent), salts).otherwise(1)
-    # Equal keys hash alike only if they have the same type.
-    comparable = dimension.withColumns({key: F.col(key).try_cast(fact.schema[key].dataType) for key in keys})
-    copies = comparable.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    spread = F.when(frequent_keys(fact, keys) if hot is None else hot, salts).otherwise(1)
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     salted = fact.withColumn("_salt", F.spark_partition_id() % spread)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def frequent_keys(fact: DataFrame, on: Keys) -> Column:
+    """A condition that holds for every key with over a thousandth of the rows. Takes one pass over the key."""
+    key_hash = F.xxhash64(*(F.col(key).cast(_key_type(fact, key)) for key in as_list(on)))
+    return key_hash.isin(fact.select(key_hash.alias("key")).freqItems(["key"], 1 / _MAX_HOT_KEYS).first()[0])
+
+
+def _comparable_keys(fact: DataFrame, dimension: DataFrame, on: Keys) -> list[str]:
+    for key in as_list(on):
+        if (ours := _key_type(fact, key)) != (theirs := _key_type(dimension, key)):
+            raise TypeError(f"Cannot join on {key}: it is {ours} in the fact and {theirs} in the dimension")
+    return as_list(on)
+
+
+def _key_type(df: DataFrame, key: str) -> str:
+    kind = df.select(key).schema[0].dataType
+    return "bigint" if isinstance(kind, IntegralType) else kind.simpleString()
+
+
 def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach each group's figures to its rows, where no group is large. Null is a key like any other."""
     renames = {key: f"_group_{key}" for key in keys}
@@ -94,18 +113,25 @@ def attach_aggregates(rows: DataFrame, keys: Sequence[str], *figures: Column) ->
 
 
 def left_enrich(
-    fact: DataFrame, dimension: DataFrame, on: Keys, indicator: str | None = None, bounded: bool = False
+    fact: DataFrame,
+    dimension: DataFrame,
+    on: Keys,
+    indicator: str | None = None,
+    bounded: bool = False,
+    hot: Column | None = None,
 ) -> DataFrame:
     """Add the dimension's columns to every fact row. ``indicator`` names a flag for rows that matched."""
     if indicator is None:
-        return join_dimension(fact, dimension, on, "left", bounded)
-    joined = join_dimension(fact, dimension.withColumn(indicator, F.lit(True)), on, "left", bounded)
+        return join_dimension(fact, dimension, on, "left", bounded, hot)
+    joined = join_dimension(fact, dimension.withColumn(indicator, F.lit(True)), on, "left", bounded, hot)
     return joined.withColumn(indicator, fill_missing(indicator, False))
 
 
-def inner_enrich(fact: DataFrame, dimension: DataFrame, on: Keys, bounded: bool = False) -> DataFrame:
+def inner_enrich(
+    fact: DataFrame, dimension: DataFrame, on: Keys, bounded: bool = False, hot: Column | None = None
+) -> DataFrame:
     """Add the dimension's columns and drop the fact rows that match nothing."""
-    return join_dimension(fact, dimension, on, "inner", bounded)
+    return join_dimension(fact, dimension, on, "inner", bounded, hot)
 
 
 def enrich_country(fact: DataFrame, countries: DataFrame) -> DataFrame:

@@ -58,6 +58,19 @@ def test_salted_join_equals_a_plain_one(spread_frame, how):
     assert_rows(joins.salted_join(fact.where("n < 0"), dimension, "key", how), [])
 
 
+@pytest.mark.parametrize("builder", ["frame", "spread_frame"])
+def test_keys_match_alike_with_and_without_a_broadcast(request, builder):
+    make = request.getfixturevalue(builder)
+    numbered = make([(1,)] * 3 + [(2,)], "key int")
+    wide = make([(1, "one"), (2**32 + 2, "far")], "key long, name string")
+    assert_rows(joins.left_enrich(numbered, wide, "key"), [(1, "one")] * 3 + [(2, None)])
+    assert_rows(joins.inner_enrich(numbered, wide, "key", hot=F.col("key") == 1), [(1, "one")] * 3)
+    with pytest.raises(TypeError, match="string in the fact and bigint in the dimension"):
+        joins.left_enrich(make([("01",)], "key string"), wide, "key")
+    with pytest.raises(TypeError, match="bigint in the fact and double in the dimension"):
+        joins.lookup(numbered, make([(1.5, "half")], "key double, name string"), "key", ["name"])
+
+
 def test_a_dominant_key_is_spread_over_tasks(foreign_spark):
     fact = foreign_spark.range(0, 20_000, numPartitions=20).select(F.lit(0).cast("long").alias("key"), "id")
     dimension = foreign_spark.range(100).toDF("key")
