@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any storage that Spark can reach. None of them deletes."""
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 from contextlib import closing
 
@@ -33,20 +34,53 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in storage.listStatus(location)]
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small UTF-8 file, or ``None`` if it does not exist."""
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same place on every machine."""
+    storage, location = _resolve(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The ``absolute_path`` with its special characters escaped, for those that take it as a URI."""
+    storage, location = _resolve(spark, path)
+    return storage.makeQualified(location).toUri().toASCIIString()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file, or ``None`` if it does not exist."""
     storage, location = _resolve(spark, path)
     if not storage.exists(location):
         return None
     with closing(storage.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file, or ``None`` if it does not exist."""
+    content = read_bytes(spark, path)
+    return None if content is None else content.decode()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder."""
+    storage, location = _resolve(spark, path)
+    with closing(storage.create(location, True)) as stream:
+        stream.write(content)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, creating its folder."""
+    write_bytes(spark, path, text.encode())
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file so that a reader finds all of it or nothing."""
+    folder, name = posixpath.split(path)
+    draft = posixpath.join(folder, f".{name}.{uuid.uuid4().hex}")
+    write_text(spark, draft, text)
     storage, location = _resolve(spark, path)
-    with closing(storage.create(location, True)) as stream:
-        stream.write(text.encode())
+    if storage.exists(location) or not storage.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by someone else")
 
 
 def claim_output(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
