@@ -1,7 +1,7 @@
 """Finding jobs by name, and the SQL that states what a job returns."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 from importlib.resources import files
 
@@ -30,11 +30,11 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job by its name, subject by subject."""
+def all_jobs(modules: Sequence[str] = JOB_MODULES) -> dict[str, Job]:
+    """Every job of ``modules`` by its name, subject by subject."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(import_module(module)).items()
         if inspect.isfunction(member) and member.__module__ == module and not name.startswith("_")
     }

@@ -7,17 +7,17 @@ import logging
 from collections.abc import Sequence
 from typing import Any
 
-from flowlens.catalog import Job, all_jobs
+from flowlens.catalog import JOB_MODULES, Job, all_jobs
 from flowlens.session import build_session
 from flowlens.sources.csv_files import csv_sink
 from flowlens.sources.parquet_files import parquet_sink
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and show or save its result."""
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES) -> None:
+    """List the jobs of ``modules``, or run one and show or save its result."""
     parser = _parser()
     args = parser.parse_args(argv)
-    jobs = all_jobs()
+    jobs = all_jobs(modules)
     if args.command == "list":
         print("\n".join(map(_describe, jobs.values())))
         return

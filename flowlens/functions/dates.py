@@ -8,6 +8,7 @@ from flowlens.functions.text import compose_label, is_blank
 
 # A bare cast would also accept 2020-1, padding and a trailing time.
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+_SECONDS_PER_DAY = 86_400
 
 
 def parse_date(column: ColumnOrName, strict: bool = False, date_format: str | None = None) -> Column:
@@ -17,7 +18,9 @@ def parse_date(column: ColumnOrName, strict: bool = False, date_format: str | No
     """
     text = as_column(column).cast("string")
     if date_format:
-        day = F.try_to_timestamp(text, F.lit(date_format)).cast("date")
+        # Read in UTC, because the session's time zone may lack the very hour or day.
+        moment = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{date_format}'|'X"))
+        day = F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
     else:
         day = F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
     if not strict:
@@ -25,6 +28,16 @@ def parse_date(column: ColumnOrName, strict: bool = False, date_format: str | No
     return F.coalesce(day, F.when(~is_blank(text), F.raise_error(compose_label("Unparseable date: ", text))))
 
 
+def as_iso_date(column: ColumnOrName, date_format: str) -> Column:
+    """Text in ``date_format`` rewritten as ``yyyy-MM-dd``.
+
+    Other text stays as it is, except that it gets a remark if it would now pass for a valid date.
+    """
+    text = as_column(column)
+    unfit = F.when(parse_date(text).isNull(), text).otherwise(compose_label(text, f" (not {date_format})"))
+    return F.coalesce(parse_date(text, date_format=date_format).cast("string"), unfit)
+
+
 def extract_year(column: ColumnOrName) -> Column:
     """The calendar year of a date."""
     return F.year(column)

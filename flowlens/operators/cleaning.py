@@ -11,6 +11,10 @@ from flowlens.functions.text import is_blank
 
 # The choice that switches an optional filter off.
 ALL = "All"
+# The column in which a CSV input keeps the text of a record that it could not split.
+MALFORMED = "malformed_record"
+
+_LAST_YEAR = 9999
 
 
 class MissingColumnsError(ValueError):
@@ -74,7 +78,8 @@ def filter_year_range(df: DataFrame, date: str, first: int, last: int) -> DataFr
     A range, unlike a test on ``year(date)``, reaches the Parquet scan and skips whole row groups. ISO text
     sorts like the days it names, so this works before dates are parsed.
     """
-    return df.where((F.col(date) >= f"{first:04d}-01-01") & (F.col(date) < f"{last + 1:04d}-01-01"))
+    since = df.where(F.col(date) >= f"{first:04d}-01-01")
+    return since if last >= _LAST_YEAR else since.where(F.col(date) < f"{last + 1:04d}-01-01")
 
 
 def filter_year(df: DataFrame, date: str, year: int) -> DataFrame:
@@ -104,6 +109,8 @@ def with_valid_dates(df: DataFrame, date: str = "date") -> DataFrame:
 
 
 def rejected_rows(df: DataFrame, date: str = "date") -> DataFrame:
-    """The rows that ``with_valid_dates`` drops, unchanged, with the ``reason``: missing or unparseable."""
+    """The rows that ``with_valid_dates`` drops, unchanged, with the ``reason``: missing, unparseable or malformed."""
     reason = F.when(is_blank(date), "missing").otherwise("unparseable")
+    if MALFORMED in df.columns:
+        reason = F.when(F.isnull(MALFORMED), reason).otherwise("malformed")
     return df.where(parse_date(date).isNull()).withColumn("reason", reason)

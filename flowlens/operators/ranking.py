@@ -44,11 +44,13 @@ def top_k_with_ties(
 ) -> DataFrame:
     """The rows of rank ``k`` or better in each group, with that rank. Ties can give more than ``k`` rows.
 
-    Null values are not ranked. With ``by``, Spark cuts every partition to its own top before the shuffle.
+    Null values are not ranked. With ``by``, Spark cuts every partition to its own top before the shuffle. It
+    does so only up to a limit on ``k``, beyond which the groups are ranked in slices instead.
     """
     if by:
-        rank = dense_rank_desc if dense else rank_desc
-        return rank(df, value, by, name, bounded=True).where((F.col(name) <= k) & F.col(value).isNotNull())
+        cut_by_spark = k < int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+        ranked = (dense_rank_desc if dense else rank_desc)(df, value, by, name, bounded=cut_by_spark)
+        return ranked.where((F.col(name) <= k) & F.col(value).isNotNull()).withColumn(name, F.col(name).cast("int"))
     # A row's rank is the first place of its value among the k highest, so no task sees the whole table.
     values = df.select(value).distinct() if dense else df.select(value)
     highest = first_rows(values, [F.desc(value)], k).agg(F.sort_array(F.collect_list(value), asc=False))

@@ -1,39 +1,62 @@
-"""Random samples that depend only on the rows and a seed, not on their order or partitioning."""
+"""Random samples whose shuffle grows with the sample and not with the table.
 
+Every row draws a lot between 0 and 1, and the lowest lots of a stratum win. The size of a stratum tells how low a
+winning lot will be, so nearly all losers can be dropped where they are read.
+"""
+
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.operators.aggregates import group_sum
-from flowlens.operators.joins import join_groups
+from flowlens.functions.columns import fill_missing
+from flowlens.operators.joins import attach_aggregates, inner_enrich
+from flowlens.sources.workspace import checkpoint, stage
+
+# This many groups, those of the smallest strata, have their limits broadcast. The rest share a lower one.
+_LISTED_GROUPS = 100_000
 
 
-def stratified_sample(counted: DataFrame, strata: Sequence[str], copies: str, size: int, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame,
+    groups: DataFrame,
+    strata: Sequence[str],
+    identity: Column,
+    size: int,
+    seed: int = 0,
+    margin: float = 5.0,
+) -> DataFrame:
     """Draw ``size`` rows from each stratum without replacement, and add the ``weight`` of a drawn row.
 
-    ``counted`` holds each distinct row once, with its number of ``copies``. Every copy has the same chance.
+    ``groups`` has the ``count`` of the ``rows`` for each value of the columns that the two share, and those
+    groups' ``strata``, which may come from a table too large to join to every row. ``identity`` tells all rows
+    apart, repeated ones too, so that each has the same chance; the draw depends only on it and on ``seed``.
 
-    Each copy waits a random time, derived from the row's content, and the earliest are drawn. The times of
-    a row's copies are generated in rising order, so only rows whose earliest copy is drawn need any more of
-    them, and never more than ``size``. A row with millions of copies thus costs no more than any other.
+    Lots are let through with ``margin`` standard deviations to spare. Should a stratum still fall short, the limits
+    are doubled and the same lots examined again, so the margin has no effect on the result.
     """
-    columns = [name for name in counted.columns if name != copies]
-
-    def wait_after(earlier_copies: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), earlier_copies, "_identity"), 11)
-        return -F.log((bits + 1) / 2.0**53) / (F.col(copies) - earlier_copies)
-
-    def earliest(df: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*strata).orderBy("_time", "_identity"))
-        return df.withColumn("_place", place).where(F.col("_place") <= size)
-
-    # Hashing skips nulls, so the null pattern is hashed too to tell (null, "x") from ("x", null).
-    rows = counted.withColumn("_identity", F.xxhash64(*columns, *(F.isnull(name) for name in columns)))
-    candidates = earliest(rows.withColumn("_time", wait_after(F.lit(0))))
-    needed = F.least(F.col(copies), F.lit(size)).cast("int")
-    unfolded = candidates.withColumn("_copy", F.explode(F.sequence(F.lit(0), needed - 1)))
-    time = F.sum(wait_after(F.col("_copy"))).over(Window.partitionBy(*columns).orderBy("_copy"))
-    drawn = earliest(unfolded.withColumn("_time", time))
-    sized = join_groups(drawn, group_sum(counted, strata, copies, "_rows"), strata)
-    return sized.select(*columns, (F.col("_rows") / F.least("_rows", F.lit(size))).alias("weight"))
+    keys = [name for name in groups.columns if name in rows.columns]
+    sized = attach_aggregates(checkpoint(groups), strata, F.sum("count").alias("_population"))
+    labels = stage(sized.withColumn("_group", F.struct(*keys)).drop(*keys, "count"))
+    quota = F.least("_population", F.lit(size))
+    per_stratum = labels.select("*", "_group.*").groupBy(*strata).agg(F.max(quota).alias("quota"))
+    wanted = per_stratum.agg(fill_missing(F.sum("quota"), 0)).first()[0]
+
+    smallest = labels.orderBy("_population").limit(_LISTED_GROUPS)
+    listed = smallest.groupBy(F.xxhash64("_group").alias("_hash")).agg(F.min("_population").alias("_at_least"))
+    unlisted = smallest.agg(F.max("_population")).scalar()
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2.0**53
+    entered = rows.withColumns({"_lot": lot, "_hash": F.xxhash64(*keys)}).join(F.broadcast(listed), "_hash", "left")
+
+    limit = size + margin * (math.sqrt(size) + 2)
+    while True:
+        hopeful = entered.where(F.col("_lot") * F.coalesce("_at_least", unlisted) < limit)
+        placed = inner_enrich(checkpoint(hopeful.withColumn("_group", F.struct(*keys))), labels, "_group")
+        finalists = placed.where(F.col("_lot") * F.col("_population") < limit)
+        place = F.row_number().over(Window.partitionBy(*strata).orderBy("_lot"))
+        drawn = checkpoint(finalists.withColumn("_place", place).where(F.col("_place") <= size))
+        if drawn.count() >= wanted or labels.where(F.col("_population") > limit).isEmpty():
+            columns = dict.fromkeys((*strata, *rows.columns))
+            return drawn.select(*columns, (F.col("_population") / quota).alias("weight"))
+        limit *= 2

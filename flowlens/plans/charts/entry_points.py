@@ -2,17 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import recode
 from flowlens.functions.dates import extract_year, parse_date
-from flowlens.functions.numbers import parse_count
 from flowlens.functions.text import clean_state, compose_label, format_count
 from flowlens.operators.aggregates import group_sum, peak_group_total
 from flowlens.operators.cleaning import derive, filter_year, filter_year_range
 from flowlens.operators.ranking import leaders, rank_desc, top_k_with_ties
-from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR, typed_tallies, with_register
+from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR, count_of, typed_tallies, with_register
 
 DEFAULT_DESCRIPTION = "No entry point received more visitors this year."
 
@@ -31,12 +30,20 @@ def top_entry_point_summary(
     default_description: str = DEFAULT_DESCRIPTION,
 ) -> DataFrame:
     """Four caption lines for each leader of ``top_entry_points``. ``descriptions`` are by entry point."""
-    return leaders(top).select(
-        F.lit(f"Top POE ({year})").alias("title_line"),
-        F.col("poe").alias("name_line"),
-        compose_label(format_count("total_arrivals"), " arrivals • ", F.col("type")).alias("meta_line"),
-        recode("poe", descriptions or {}, default_description).alias("desc_line"),
-    )
+    lines = leader_caption(F.lit(year), descriptions, default_description)
+    return leaders(top).withColumns(lines).select(*lines)
+
+
+def leader_caption(
+    year: Column, descriptions: Mapping[str, str] | None = None, default_description: str = DEFAULT_DESCRIPTION
+) -> dict[str, Column]:
+    """The lines, by name, that introduce a row of a top list as the leader of ``year``."""
+    return {
+        "title_line": compose_label("Top POE (", year, ")"),
+        "name_line": F.col("poe"),
+        "meta_line": compose_label(format_count("total_arrivals"), " arrivals • ", F.col("type")),
+        "desc_line": recode("poe", descriptions or {}, default_description),
+    }
 
 
 def top_entry_points_all_years(
@@ -54,5 +61,5 @@ def top_entry_points_all_years(
 
 def peak_entry_point_total(arrivals: DataFrame) -> DataFrame:
     """The largest total of any entry point in any year. Undated tallies count as one more, unknown year."""
-    tallies = derive(arrivals, year=extract_year(parse_date("date")), arrivals=parse_count("arrivals"))
+    tallies = derive(arrivals, year=extract_year(parse_date("date")), arrivals=count_of(arrivals, "arrivals"))
     return peak_group_total(tallies, ["poe", "year"], "arrivals")

@@ -6,7 +6,7 @@ assigned to super-regions by their code exactly as written.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import fill_missing
@@ -46,9 +46,12 @@ def gender_split_summary(split: DataFrame) -> DataFrame:
     """A ``gender_split`` as one row with the donut's centre label; no row if the split is empty."""
     shares = pivot_global(split, "gender", "pct", {"Male": "male", "Female": "female"})
     male, female = format_percent("male"), format_percent("female")
-    return derive(
-        shares, male_pct=male, female_pct=female, center_label=compose_label("Male ", male, " • Female ", female)
-    )
+    return derive(shares, male_pct=male, female_pct=female, center_label=centre_label("male", "female"))
+
+
+def centre_label(male: str, female: str) -> Column:
+    """The donut's label from the two columns of percentages; null if either is."""
+    return compose_label("Male ", format_percent(male), " • Female ", format_percent(female))
 
 
 def gender_long_form(arrivals: DataFrame) -> DataFrame:

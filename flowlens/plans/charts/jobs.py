@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.operators.cleaning import ALL
 from flowlens.plans.charts import entry_points, gender, maps, modes, sample
-from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR
-from flowlens.plans.flows.reading import read_detail, read_published_detail
+from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR, with_register
+from flowlens.plans.flows.detail import detail_with_modes
+from flowlens.plans.flows.reading import read_flow_inputs, read_published_detail
 from flowlens.sources.inputs import read_optional_table, read_table, read_tables
 from flowlens.sources.schemas import ARRIVALS, ENTRY_POINTS, SUPER_REGION_CODES
 
@@ -77,8 +78,8 @@ def top_countries_by_mode(
 
     The flow detail is computed afresh, unless ``published_dir`` names where the flow job has written it.
     """
-    detail, register = _detail_and_register(spark, data_dir, published_dir)
-    return modes.top_countries_by_mode(detail, register, super_region, n, group_by_code)
+    detail = _detail_with_modes(spark, data_dir, published_dir)
+    return modes.top_countries_by_mode(detail, super_region, n, group_by_code)
 
 
 def top_country_mode_mix(
@@ -93,7 +94,7 @@ def top_countries_all_choices(
     spark: SparkSession, data_dir: str, n: int = 3, published_dir: str | None = None
 ) -> DataFrame:
     """Split the largest origin countries by travel mode for every entry of the super-region menu."""
-    return modes.top_countries_all_choices(*_detail_and_register(spark, data_dir, published_dir), n)
+    return modes.top_countries_all_choices(_detail_with_modes(spark, data_dir, published_dir), n)
 
 
 def country_mode_stack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +140,7 @@ def stratified_arrivals_sample(
     return sample.stratified_arrivals_sample(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS), size, seed)
 
 
-def _detail_and_register(spark: SparkSession, data_dir: str, published_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    register = read_table(spark, data_dir, ENTRY_POINTS)
-    if published_dir:
-        return read_published_detail(spark, published_dir), register
-    return read_detail(spark, data_dir, by_year=False), register
+def _detail_with_modes(spark: SparkSession, data_dir: str, published_dir: str | None) -> DataFrame:
+    if published_dir is None:
+        return detail_with_modes(*read_flow_inputs(spark, data_dir))
+    return with_register(read_published_detail(spark, published_dir), read_table(spark, data_dir, ENTRY_POINTS), "type")

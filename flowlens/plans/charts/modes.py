@@ -20,20 +20,20 @@ _BAR = ("country_label", "super_region")
 
 
 def top_countries_by_mode(
-    detail: DataFrame, entry_points: DataFrame, super_region: str = ALL, n: int = 3, group_by_code: bool = False
+    detail: DataFrame, super_region: str = ALL, n: int = 3, group_by_code: bool = False
 ) -> DataFrame:
-    """The ``n`` largest origins of a super-region over all years of the flow ``detail``, split by mode.
+    """The ``n`` largest origins of a super-region over all years of the flow ``detail``, split by its ``type``.
 
     A bar stands for a shortened label, so countries that share one merge unless ``group_by_code`` is set.
     """
     bar = [*_BAR, "country"] if group_by_code else list(_BAR)
-    segments = _bar_segments(detail, entry_points, bar)
+    segments = _bar_segments(detail, bar)
     return _leading_bars(filter_optional(segments, "super_region", super_region), bar, n, by=[])
 
 
-def top_countries_all_choices(detail: DataFrame, entry_points: DataFrame, n: int = 3) -> DataFrame:
+def top_countries_all_choices(detail: DataFrame, n: int = 3) -> DataFrame:
     """``top_countries_by_mode`` for every ``choice`` of super-region, ``All`` included."""
-    segments = _bar_segments(detail, entry_points, list(_BAR))
+    segments = _bar_segments(detail, list(_BAR))
     offered = segments.withColumn("choice", F.explode(F.array(F.lit(ALL), "super_region")))
     return _leading_bars(offered, list(_BAR), n, by=["choice"])
 
@@ -43,12 +43,18 @@ def top_country_mode_mix(top: DataFrame, super_region: str = ALL) -> DataFrame:
 
     Other and unknown modes are left out, also from the total that the percentages refer to.
     """
+    return leading_mode_mix(top.withColumn("choice", F.lit(super_region))).drop("choice")
+
+
+def leading_mode_mix(top: DataFrame) -> DataFrame:
+    """``top_country_mode_mix`` for the leaders of every ``choice`` in ``top_countries_all_choices``."""
+    scope = recode("choice", {ALL: "All Regions"}, F.col("choice"))
     columns = list(_MODE_COLUMNS.values())
     shares = [compose_label(f"{mode} ", format_percent(f"{name}_pct")) for mode, name in _MODE_COLUMNS.items()]
-    mix = pivot_sum(leaders(top, "country_rank"), _BAR, "type", "total", _MODE_COLUMNS)
+    mix = pivot_sum(leaders(top, "country_rank"), ["choice", *_BAR], "type", "total", _MODE_COLUMNS)
     return derive(
         mix.select("*", row_total(columns).alias("total_sum"), *row_shares(columns)),
-        title_line=F.lit(f"Top Country ({'All Regions' if super_region == ALL else super_region})"),
+        title_line=compose_label("Top Country (", scope, ")"),
         name_line=F.col("country_label"),
         meta_line=compose_label(format_count("total_sum"), " arrivals (all segments)"),
         pct_line=F.when(F.col("total_sum") != 0, F.concat_ws(" • ", *shares)),
@@ -78,11 +84,9 @@ def state_mode_mix(arrivals: DataFrame, entry_points: DataFrame) -> DataFrame:
     return mix.select("*", *row_shares(columns))
 
 
-def _bar_segments(detail: DataFrame, entry_points: DataFrame, bar: list[str]) -> DataFrame:
+def _bar_segments(detail: DataFrame, bar: list[str]) -> DataFrame:
     labelled = derive(
-        with_register(detail, entry_points, "type"),
-        country_label=truncate_label("country_label"),
-        super_region=super_region_by_region("region"),
+        detail, country_label=truncate_label("country_label"), super_region=super_region_by_region("region")
     )
     return group_sum(labelled, [*bar, "type"], "total_arrivals", "total")
 

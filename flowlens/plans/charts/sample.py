@@ -1,10 +1,11 @@
 """A sample of tallies that is small enough for a browser."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowlens.operators.joins import left_enrich
 from flowlens.operators.sampling import stratified_sample
-from flowlens.plans.facts import ROUTE, typed_tallies
+from flowlens.plans.facts import ROUTE, typed_tallies, with_register
+from flowlens.sources.inputs import row_position
 
 ROWS_PER_STRATUM = 500
 
@@ -13,6 +14,7 @@ def stratified_arrivals_sample(
     arrivals: DataFrame, entry_points: DataFrame, size: int = ROWS_PER_STRATUM, seed: int = 0
 ) -> DataFrame:
     """Up to ``size`` random tallies per year and travel mode, weighted by how many each stands for."""
-    tallies = typed_tallies(left_enrich(arrivals, entry_points.select("poe", "type"), "poe"))
-    counted = tallies.groupBy("year", "type", *ROUTE, "date", "arrivals").count()
-    return stratified_sample(counted, ["year", "type"], "count", size, seed)
+    positioned = typed_tallies(arrivals.withColumn("position", row_position(arrivals)))
+    tallies = positioned.select("year", *ROUTE, "date", "arrivals", "position")
+    groups = with_register(typed_tallies(arrivals).groupBy("year", "poe").count(), entry_points, "type")
+    return stratified_sample(tallies, groups, ["year", "type"], F.col("position"), size, seed).drop("position")

@@ -3,12 +3,14 @@
 The national figure is a plain sum over the states, so either fault shows up in it as a boom or a slump.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.functions.columns import fill_missing
 from flowlens.functions.numbers import growth_percent
 from flowlens.operators.cleaning import derive, drop_invalid
 from flowlens.plans.facts import headline_gdp
+from flowlens.sources.workspace import checkpoint
 
 
 def like_for_like_gdp_growth(gdp: DataFrame) -> DataFrame:
@@ -23,15 +25,33 @@ def like_for_like_gdp_growth(gdp: DataFrame) -> DataFrame:
 
 
 def gdp_reporting_gaps(gdp: DataFrame) -> DataFrame:
-    """Each quarter that a state skipped between two reports, with its GDP on the straight line between them."""
-    resumed = _successive_reports(gdp).where(F.col("quarters_apart") > 1)
-    skipped = resumed.withColumn("back", F.explode(F.sequence(F.lit(1), F.col("quarters_apart") - 1)))
-    step = (F.col("gdp") - F.col("previous_gdp")) / F.col("quarters_apart")
-    return skipped.select(
-        "state",
-        F.add_months("quarter", -3 * F.col("back")).alias("quarter"),
-        (F.col("gdp") - step * F.col("back")).alias("estimated_gdp"),
-    )
+    """Each quarter from the nation's first to its last that a state did not report, with an estimate.
+
+    Between two reports it is ``interpolated`` on a straight line. Before a state's first report and after its
+    last, the nearest one is carried over. A state that never sent a usable figure is unknown here.
+    """
+    reports = checkpoint(_successive_reports(gdp))
+    quarter, first, last = F.col("quarter"), *(reports.agg(end("quarter")).scalar() for end in (F.min, F.max))
+
+    def gaps(df: DataFrame, count: Column, direction: int, step: Column) -> DataFrame:
+        """The ``count`` quarters before or after each report, over which GDP changes by ``step`` a quarter."""
+        missed = df.withColumn("count", count).where(F.col("count") > 0)
+        away = direction * F.col("away")
+        return missed.withColumn("away", F.explode(F.sequence(F.lit(1), "count"))).select(
+            "state",
+            F.add_months(quarter, 3 * away).alias("quarter"),
+            (F.col("gdp") + fill_missing(step, 0.0) * away).alias("estimated_gdp"),
+            step.isNotNull().alias("interpolated"),
+        )
+
+    missed_before = F.coalesce(F.col("quarters_apart") - 1, _quarters_between(quarter, first))
+    slope = (F.col("gdp") - F.col("previous_gdp")) / F.col("quarters_apart")
+    latest = reports.groupBy("state").agg(F.max(quarter).alias("quarter"), F.max_by("gdp", quarter).alias("gdp"))
+    return gaps(reports, missed_before, -1, slope).union(gaps(latest, _quarters_between(last, quarter), 1, F.lit(None)))
+
+
+def _quarters_between(later: Column, earlier: Column) -> Column:
+    return (F.months_between(later, earlier) / 3).cast("int")
 
 
 def _successive_reports(gdp: DataFrame) -> DataFrame:
@@ -42,5 +62,5 @@ def _successive_reports(gdp: DataFrame) -> DataFrame:
     return derive(
         figures.groupBy("state", "quarter").agg(mean.alias("gdp")),
         previous_gdp=F.lag("gdp").over(in_time_order),
-        quarters_apart=(F.months_between("quarter", F.lag("quarter").over(in_time_order)) / 3).cast("int"),
+        quarters_apart=_quarters_between(F.col("quarter"), F.lag("quarter").over(in_time_order)),
     )

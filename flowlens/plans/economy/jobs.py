@@ -1,4 +1,7 @@
-"""Entry points of the economy jobs. Those that publish write below ``output_dir``, or a new shared folder."""
+"""Entry points of the economy jobs. Those that publish write below ``output_dir``, or a new shared folder.
+
+``formats`` declares the date layout of CSV inputs, as described in ``sources.formats``.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -8,11 +11,10 @@ from pyspark.sql import functions as F
 
 from flowlens.concurrency import run_together
 from flowlens.operators.cleaning import ALL, filter_equals, rejected_rows
-from flowlens.operators.ordering import sort_rows
-from flowlens.plans.economy import coverage, national, sectors, states
+from flowlens.plans.economy import coverage, national, publishing, sectors, states
 from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR
-from flowlens.plans.reporting import report_bad_dates
-from flowlens.sources.csv_files import csv_scan_typed, publish_csv
+from flowlens.plans.reporting import store_rejected_rows
+from flowlens.sources.formats import Formats
 from flowlens.sources.inputs import read_table, read_tables
 from flowlens.sources.schemas import ARRIVALS, ENTRY_POINTS, GDP, TOURISM_SECTORS
 from flowlens.sources.workspace import output_folder
@@ -21,29 +23,35 @@ log = logging.getLogger(__name__)
 
 
 def sector_gdp_vs_arrivals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, series: str = ALL, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    series: str = ALL,
+    strict: bool = False,
+    formats: Formats | None = None,
 ) -> DataFrame:
     """Publish the tourism sectors' GDP beside arrivals per quarter, with the growth of both.
 
     A ``strict`` run fails on an unparseable date, before writing anything, instead of dropping the row.
     """
-    arrivals, gdp, listed = read_tables(spark, data_dir, ARRIVALS, GDP, TOURISM_SECTORS)
+    arrivals, gdp, listed = read_tables(spark, data_dir, ARRIVALS, GDP, TOURISM_SECTORS, formats=formats)
     if strict:
         _require_parseable_dates(arrivals, ARRIVALS.name)
         _require_parseable_dates(gdp, GDP.name)
-    quarters = national.sector_gdp_vs_arrivals(arrivals, gdp, listed, series)
-    return publish_csv(sort_rows(quarters, ["date"]), f"{output_folder(spark, output_dir)}/sector_gdp_vs_arrivals")
+    return publishing.publish_growth(arrivals, gdp, listed, output_folder(spark, output_dir), series)
 
 
-def headline_gdp_vs_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish national GDP beside arrivals per quarter, the points of the scatter plot."""
-    arrivals, gdp = read_tables(spark, data_dir, ARRIVALS, GDP)
-    quarters = sort_rows(national.headline_gdp_vs_arrivals(arrivals, gdp), ["quarter"])
+def headline_gdp_vs_arrivals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, formats: Formats | None = None
+) -> DataFrame:
+    """Publish national GDP beside arrivals per quarter, with the rows rejected from either input beside it."""
+    arrivals, gdp = read_tables(spark, data_dir, ARRIVALS, GDP, formats=formats)
+    folder = output_folder(spark, output_dir)
     published, *_ = run_together(
         spark,
-        lambda: publish_csv(quarters, f"{output_folder(spark, output_dir)}/headline_gdp_vs_arrivals"),
-        lambda: report_bad_dates(arrivals, ARRIVALS.name),
-        lambda: report_bad_dates(gdp, GDP.name),
+        lambda: publishing.publish_headline(arrivals, gdp, folder),
+        lambda: store_rejected_rows(arrivals, ARRIVALS.name, folder),
+        lambda: store_rejected_rows(gdp, GDP.name, folder),
     )
     return published
 
@@ -72,12 +80,13 @@ def sector_ranks(
     first: int = FIRST_YEAR,
     last: int = LAST_YEAR,
     series: str = ALL,
+    formats: Formats | None = None,
 ) -> DataFrame:
     """Publish each tourism sector's GDP and rank per year."""
-    gdp, listed = read_tables(spark, data_dir, GDP, TOURISM_SECTORS)
-    ranks = sort_rows(sectors.sector_ranks(gdp, listed, first, last, series), ["year", "rank", "sector"])
+    gdp, listed = read_tables(spark, data_dir, GDP, TOURISM_SECTORS, formats=formats)
+    folder = output_folder(spark, output_dir)
     published, gdp_rows, sector_rows = run_together(
-        spark, lambda: publish_csv(ranks, f"{output_folder(spark, output_dir)}/sector_ranks"), gdp.count, listed.count
+        spark, lambda: publishing.publish_ranks(gdp, listed, folder, first, last, series), gdp.count, listed.count
     )
     sectors_left, years_left = published.agg(F.count_distinct("sector"), F.count_distinct("year")).first()
     log.info("Read %d GDP rows and %d tourism sectors", gdp_rows, sector_rows)
@@ -92,14 +101,11 @@ def sector_change(
     first: int = FIRST_YEAR,
     last: int = LAST_YEAR,
     series: str = ALL,
+    formats: Formats | None = None,
 ) -> DataFrame:
     """Publish the sector ranks and, from those very files, each sector's change over the years."""
-    folder = output_folder(spark, output_dir)
-    sector_ranks(spark, data_dir, folder, first, last, series)
-    ranks = csv_scan_typed(spark, f"{folder}/sector_ranks", {"year": "int", "value": "double"}, multiline=True)
-    # Every ranked sector has a description, so a null here is an empty one that CSV could not tell apart.
-    change = sectors.sector_change(ranks.fillna("", ["desc_en"]), first, last)
-    return publish_csv(sort_rows(change, ["desc_en"]), f"{folder}/sector_change")
+    gdp, listed = read_tables(spark, data_dir, GDP, TOURISM_SECTORS, formats=formats)
+    return publishing.publish_change(gdp, listed, output_folder(spark, output_dir), first, last, series)
 
 
 def sector_composition(

@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.dates import extract_year, quarter_end, quarter_period
-from flowlens.functions.numbers import parse_count
 from flowlens.operators.aggregates import group_sum, resample_quarterly
 from flowlens.operators.cleaning import ALL, filter_equals, filter_optional, project, with_valid_dates
 from flowlens.operators.joins import align_series, semi_filter
 from flowlens.operators.windows import growth_qoq, growth_yoy, rebase_index
-from flowlens.plans.facts import PRODUCTION_METHOD, headline_gdp, typed_gdp
+from flowlens.plans.facts import PRODUCTION_METHOD, count_of, headline_gdp, typed_gdp
 
 
 def quarterly_arrivals(arrivals: DataFrame, name: str) -> DataFrame:
     """All arrivals per quarter, in a column called ``name``."""
     # Summing per date text first leaves one date to parse per day instead of one per tally.
-    daily = group_sum(arrivals.withColumn(name, parse_count("arrivals")), ["date"], name)
+    daily = group_sum(arrivals.withColumn(name, count_of(arrivals, "arrivals")), ["date"], name)
     return resample_quarterly(with_valid_dates(daily), "date", name)
 
 

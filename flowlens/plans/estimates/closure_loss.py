@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import fill_missing
@@ -23,6 +23,8 @@ from flowlens.plans.economy.sectors import state_sector_gdp
 from flowlens.plans.facts import entry_point_totals, with_state
 from flowlens.sources.workspace import stage
 
+# A point whose last tally is at most this many months before the decline is taken to have been open until then.
+_QUIET_MONTHS = 3
 _MEASURES = ("arrivals", "tourism_gdp")
 _PEERS = ["measure", "peers"]
 _SERIES = [*_PEERS, "state", "series"]
@@ -47,15 +49,27 @@ def closure_loss_estimate(
     the state's series. ``no_growth`` is the loss had everything merely stayed at its level, which shows how
     much rests on the growth rate. A state without entry points, or without GDP, has nulls there.
     """
-    periods = _arrival_periods(arrivals, entry_points).unionByName(_gdp_periods(gdp, sectors))
+    periods = _arrival_periods(arrivals, entry_points, closure).unionByName(_gdp_periods(gdp, sectors))
     periods = stage(_with_phase(periods, closure))
     series = _closure_totals(left_enrich(periods, stage(_growth_rates(periods)), _PEERS, bounded=True), closure)
     return series.groupBy("state").agg(*(figure for measure in _MEASURES for figure in _loss_figures(measure)))
 
 
-def _arrival_periods(arrivals: DataFrame, entry_points: DataFrame) -> DataFrame:
-    """Each entry point's months in service, from its first tally to its last. A silent month had no visitors."""
-    months = fill_month_gaps(entry_point_totals(arrivals, "month"), "month", "arrivals", ["poe"])
+def _arrival_periods(arrivals: DataFrame, entry_points: DataFrame, closure: Closure) -> DataFrame:
+    """Each entry point's months in service, from its first tally to its last. A silent month had no visitors.
+
+    A point that fell silent with the borders and never reopened stays in service until the closure ends.
+    """
+    month, final_month = F.col("month"), F.add_months(F.lit(closure.end), -1)
+    shut_for_good = (
+        (month == F.max(month).over(Window.partitionBy("poe")))
+        & (month >= F.add_months(F.lit(closure.decline), -_QUIET_MONTHS))
+        & (month < final_month)
+    )
+    own, silent = F.struct(month, "arrivals"), F.struct(final_month.alias("month"), F.lit(0).alias("arrivals"))
+    rows = F.when(shut_for_good, F.array(own, silent)).otherwise(F.array(own))
+    extended = entry_point_totals(arrivals, "month").withColumn("rows", rows).select("poe", F.inline("rows"))
+    months = fill_month_gaps(extended, "month", "arrivals", ["poe"])
     return with_state(months, entry_points).select(
         F.lit("arrivals").alias("measure"),
         F.lit("entry points").alias("peers"),

@@ -10,6 +10,7 @@ from flowlens.plans.estimates import (
     closure_loss,
     forecast,
     gender_shares,
+    nowcast,
     origin_mix,
     summaries,
     travel_mode,
@@ -51,14 +52,16 @@ def arrivals_forecast(spark: SparkSession, data_dir: str, start: str = "2024-01-
     return forecast.arrivals_forecast(*tables, date.fromisoformat(start), months)
 
 
-def entry_point_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+def entry_point_segments(spark: SparkSession, data_dir: str, segments: int = 5, max_iterations: int = 50) -> DataFrame:
     """Group the entry points that serve a similar mix of origins."""
-    return origin_mix.entry_point_segments(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS), segments)
+    tables = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS)
+    return origin_mix.entry_point_segments(*tables, segments, max_iterations=max_iterations)
 
 
-def entry_mode_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_mode_classifier(spark: SparkSession, data_dir: str, max_iterations: int = 30) -> DataFrame:
     """Predict each entry point's travel mode from its traffic, to complete and check the register."""
-    return travel_mode.entry_mode_classifier(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS))
+    tables = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS)
+    return travel_mode.entry_mode_classifier(*tables, max_iterations=max_iterations)
 
 
 def gender_share_imputation(spark: SparkSession, data_dir: str, first_year: int = LAST_YEAR) -> DataFrame:
@@ -74,3 +77,9 @@ def closure_loss_estimate(spark: SparkSession, data_dir: str, timeline: Mapping[
     closure = closure_loss.Closure(**{phase: date.fromisoformat(day) for phase, day in (timeline or {}).items()})
     tables = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS, GDP, TOURISM_SECTORS)
     return closure_loss.closure_loss_estimate(*tables, closure)
+
+
+def tourism_gdp_nowcast(spark: SparkSession, data_dir: str, first_year: int = 2021) -> DataFrame:
+    """Estimate each state's tourism GDP from a quarter's arrivals, beside what was then reported."""
+    tables = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS, GDP, TOURISM_SECTORS)
+    return nowcast.tourism_gdp_nowcast(*tables, first_year)

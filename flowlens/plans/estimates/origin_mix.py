@@ -10,6 +10,7 @@ from flowlens.operators.aggregates import group_sum
 from flowlens.operators.cleaning import derive, drop_invalid, having_positive
 from flowlens.operators.ordering import first_rows, order_by_list
 from flowlens.plans.facts import route_totals
+from flowlens.plans.reporting import report_iterations
 from flowlens.sources.workspace import checkpoint
 
 
@@ -30,7 +31,12 @@ def origin_profiles(routes: DataFrame, weight: str, origins: int, *figures: Colu
 
 
 def entry_point_segments(
-    arrivals: DataFrame, entry_points: DataFrame, segments: int = 5, origins: int = 10, seed: int = 0
+    arrivals: DataFrame,
+    entry_points: DataFrame,
+    segments: int = 5,
+    origins: int = 10,
+    seed: int = 0,
+    max_iterations: int = 50,
 ) -> DataFrame:
     """A k-means ``segment`` for each registered entry point, and its ``distance`` from the segment's mean profile.
 
@@ -44,7 +50,8 @@ def entry_point_segments(
         return derive(profiles.select("poe", "arrivals"), segment=F.lit(0), distance=F.lit(0.0))
 
     # The default solver fails if there are fewer distinct profiles than segments.
-    model = KMeans(k=segments, maxIter=50, seed=seed, solver="row", predictionCol="segment").fit(profiles)
+    model = KMeans(k=segments, maxIter=max_iterations, seed=seed, solver="row", predictionCol="segment").fit(profiles)
+    report_iterations("k-means", model.summary.numIter, max_iterations)
     assigned = model.transform(profiles)
     shares = [F.col("profile")[place] for place in range(origins + 1)]
     means = assigned.groupBy("segment").agg(F.array(*map(F.avg, shares)).alias("mean"))

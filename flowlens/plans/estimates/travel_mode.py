@@ -13,6 +13,7 @@ from flowlens.operators.aggregates import group_sums
 from flowlens.operators.cleaning import derive
 from flowlens.plans.estimates.origin_mix import origin_profiles
 from flowlens.plans.facts import ROUTE, TRAVEL_MODES, clean_tallies
+from flowlens.plans.reporting import report_iterations
 from flowlens.sources.workspace import checkpoint
 
 _ORIGINS = 32
@@ -20,7 +21,9 @@ _ORIGINS = 32
 _PRIOR_VISITORS = 5
 
 
-def entry_mode_classifier(arrivals: DataFrame, entry_points: DataFrame, folds: int = 3) -> DataFrame:
+def entry_mode_classifier(
+    arrivals: DataFrame, entry_points: DataFrame, folds: int = 3, max_iterations: int = 30
+) -> DataFrame:
     """The likeliest mode of each registered entry point with tallies, beside its listed one, if valid.
 
     A logistic regression reads the mix of origins, the share of men, and the number and size of tallies.
@@ -30,7 +33,8 @@ def entry_mode_classifier(arrivals: DataFrame, entry_points: DataFrame, folds: i
     labels = {mode: float(index) for index, mode in enumerate(TRAVEL_MODES)}
     points = _traffic_features(arrivals).join(entry_points.select("poe", "type"), "poe")
     points = checkpoint(derive(points, label=recode("type", labels), fold=F.pmod("lot", F.lit(folds))))
-    scored = run_together(arrivals.sparkSession, *(partial(_score_fold, points, fold) for fold in range(folds)))
+    fits = (partial(_score_fold, points, fold, max_iterations) for fold in range(folds))
+    scored = run_together(arrivals.sparkSession, *fits)
     confidence = F.array_max("chances")
     return reduce(DataFrame.union, scored).select(
         "poe",
@@ -58,7 +62,7 @@ def _traffic_features(arrivals: DataFrame) -> DataFrame:
     return profiles.select("poe", "lot", array_to_vector(features).alias("features"))
 
 
-def _score_fold(points: DataFrame, fold: int) -> DataFrame:
+def _score_fold(points: DataFrame, fold: int, max_iterations: int) -> DataFrame:
     """The ``chances`` of each mode for the points of one fold, learnt from the labelled points of the others."""
     held_out = points.where(F.col("fold") == fold)
     training = points.where((F.col("fold") != fold) & F.col("label").isNotNull())
@@ -66,5 +70,6 @@ def _score_fold(points: DataFrame, fold: int) -> DataFrame:
     if sum(count > 0 for count in examples) < 2:
         smoothed = [(count + 1) / (sum(examples) + len(examples)) for count in examples]
         return held_out.select("poe", "type", F.lit(smoothed).alias("chances"))
-    model = LogisticRegression(family="multinomial", regParam=0.02, maxIter=30, tol=1e-4).fit(training)
+    model = LogisticRegression(family="multinomial", regParam=0.02, maxIter=max_iterations, tol=1e-4).fit(training)
+    report_iterations("The travel mode model", model.summary.totalIterations, max_iterations)
     return model.transform(held_out).select("poe", "type", vector_to_array("probability").alias("chances"))

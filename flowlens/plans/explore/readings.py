@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.dates import extract_year, parse_date, quarter_end, quarter_period, quarter_start
 from flowlens.functions.numbers import parse_number
-from flowlens.functions.regions import map_region, super_region_by_country, super_region_by_region
+from flowlens.functions.regions import (
+    OTHER_REGION,
+    OTHER_SUPER_REGION,
+    map_region,
+    super_region_by_country,
+    super_region_by_region,
+)
 from flowlens.functions.text import clean_code, clean_state
-from flowlens.operators.joins import enrich_country
-from flowlens.sources.inputs import read_table, read_tables
+from flowlens.operators.joins import enrich_country, left_enrich
+from flowlens.sources.inputs import read_optional_table, read_table, read_tables
 from flowlens.sources.schemas import ARRIVALS, COUNTRIES, GDP, REGION_MAP, REVISIONS, SUPER_REGION_CODES
 
-# There are no more three-letter codes than this.
-_MAX_CODES = 26**3
-
 
 def date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the day that each date text of the tallies stands for, if any."""
@@ -37,16 +40,21 @@ def state_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_fallback_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the region that each spelling of an origin gets when there is no country metadata."""
-    mapping = _code_list(read_table(spark, data_dir, REGION_MAP), "region")
-    return _origins(spark, data_dir).withColumn("region", map_region(clean_code("country"), mapping))
+    origins = _origins(spark, data_dir).withColumn("code", clean_code("country"))
+    listed = read_optional_table(spark, data_dir, REGION_MAP)
+    if listed is None:
+        return origins.withColumn("region", map_region("code")).drop("code")
+    mapped = left_enrich(origins, listed.select(F.col("country").alias("code"), "region"), "code", bounded=True)
+    return mapped.fillna({"region": OTHER_REGION}).drop("code")
 
 
 def origin_gender_chart_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the super-region under which the gender chart, which repairs nothing, files each spelling."""
-    groups = {}
-    for code, super_region in _code_list(read_table(spark, data_dir, SUPER_REGION_CODES), "super_region").items():
-        groups.setdefault(super_region, []).append(code)
-    return _origins(spark, data_dir).withColumn("super_region", super_region_by_country("country", groups))
+    origins, listed = _origins(spark, data_dir), read_optional_table(spark, data_dir, SUPER_REGION_CODES)
+    if listed is None:
+        return origins.withColumn("super_region", super_region_by_country("country"))
+    grouped = left_enrich(origins, listed.select("country", "super_region"), "country", bounded=True)
+    return grouped.fillna({"super_region": OTHER_SUPER_REGION})
 
 
 def origin_mode_chart_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +95,3 @@ def _occurrences(df: DataFrame, *keys: Column | str) -> DataFrame:
 
 def _origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return _occurrences(read_table(spark, data_dir, ARRIVALS), "country")
-
-
-def _code_list(table: DataFrame, column: str) -> dict[str, str]:
-    """A table that is keyed by country code, as the dictionary that the recoding functions take."""
-    rows = table.select("country", column).take(_MAX_CODES + 1)
-    if len(rows) > _MAX_CODES:
-        raise ValueError(f"The {column} table has more rows than there are country codes")
-    return dict(rows)

@@ -30,10 +30,14 @@ def national_sector_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each state's sector price index from the quarters it reports at both current and constant prices."""
-    gdp = read_table(spark, data_dir, GDP)
+    """Derive each state's sector price index from the quarters it reports at both current and constant prices.
+
+    An unusable value counts as not reported, and a figure that came several times as their mean.
+    """
+    figures = drop_invalid(typed_gdp(read_table(spark, data_dir, GDP)), ["value"])
+    mean = F.sum("value").cast("double") / F.count("*")
     real, nominal = (
-        _quarterly_gdp(typed_gdp(filter_equals(gdp, series=series)), ["state", "sector"], name)
+        filter_equals(figures, series=series).groupBy("state", "sector", "quarter").agg(mean.alias(name))
         for series, name in ((CONSTANT_PRICES, "real"), (_CURRENT_PRICES, "nominal"))
     )
     both = align_series(real, nominal, ["state", "sector", "quarter"])
@@ -72,7 +76,7 @@ def export_entry_point_quarters(spark: SparkSession, data_dir: str, output_dir:
     """Export each entry point's quarterly arrivals as CSV for a spreadsheet, and return what the files hold."""
     path = f"{output_folder(spark, output_dir)}/entry_point_quarters"
     csv_sink(entry_point_totals(read_table(spark, data_dir, ARRIVALS), "quarter"), path)
-    return csv_scan_typed(spark, path, {"quarter": "date", "arrivals": "bigint"}, multiline=True)
+    return csv_scan_typed(spark, path, {"quarter": "date", "arrivals": "bigint"})
 
 
 def _state_headline_gdp(spark: SparkSession, data_dir: str) -> DataFrame:

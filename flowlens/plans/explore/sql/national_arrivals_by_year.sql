@@ -1,8 +1,2 @@
-SELECT
-    sum(arrivals) FILTER (year = 2020)::BIGINT AS y2020,
-    sum(arrivals) FILTER (year = 2021)::BIGINT AS y2021,
-    sum(arrivals) FILTER (year = 2022)::BIGINT AS y2022,
-    sum(arrivals) FILTER (year = 2023)::BIGINT AS y2023
-FROM tallies
-WHERE year BETWEEN 2020 AND 2023
-HAVING count(*) > 0
+PIVOT (SELECT 'arrivals' AS measure, 'y' || year AS year, sum(arrivals)::BIGINT AS total FROM tallies GROUP BY ALL)
+ON year USING first(total) GROUP BY measure

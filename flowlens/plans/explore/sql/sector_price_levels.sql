@@ -2,8 +2,8 @@ SELECT *, nominal / nullif("real", 0) * 100 AS price_index
 FROM (
     SELECT
         state, sector, quarter,
-        sum(coalesce(value, 0)) FILTER (series = 'abs')::DOUBLE AS "real",
-        sum(coalesce(value, 0)) FILTER (series = 'nominal')::DOUBLE AS nominal
+        avg(value) FILTER (series = 'abs')::DOUBLE AS "real",
+        avg(value) FILTER (series = 'nominal')::DOUBLE AS nominal
     FROM gdp_figures
     WHERE state IS NOT NULL AND sector IS NOT NULL
     GROUP BY ALL

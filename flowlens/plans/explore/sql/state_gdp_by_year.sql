@@ -1,8 +1,2 @@
-SELECT
-    state,
-    sum(value) FILTER (year = 2020)::DECIMAL(20, 3) AS y2020,
-    sum(value) FILTER (year = 2021)::DECIMAL(20, 3) AS y2021,
-    sum(value) FILTER (year = 2022)::DECIMAL(20, 3) AS y2022,
-    sum(value) FILTER (year = 2023)::DECIMAL(20, 3) AS y2023
-FROM headline_figures
-GROUP BY ALL
+PIVOT (SELECT state, 'y' || year AS year, sum(value)::DECIMAL(20, 3) AS value FROM headline_figures GROUP BY ALL)
+ON year USING first(value) GROUP BY state

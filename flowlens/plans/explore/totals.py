@@ -1,5 +1,7 @@
 """Totals, shares and cross tables."""
 
+from datetime import MAXYEAR, MINYEAR
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,7 @@ from flowlens.plans.facts import (
 from flowlens.plans.flows.detail import MEASURES
 from flowlens.sources.inputs import read_table, read_tables
 from flowlens.sources.schemas import ARRIVALS, COUNTS, ENTRY_POINTS, GDP, GENDER_COUNTS, REVISIONS
-
-_YEARS = year_columns(FIRST_YEAR, LAST_YEAR)
+from flowlens.sources.workspace import checkpoint
 
 
 def national_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +92,12 @@ def daily_counts_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold(totals, ["date"], COUNTS, "measure", "total")
 
 
-def state_gdp_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate each state's headline GDP with the years side by side."""
-    yearly = group_sum(headline_gdp(read_table(spark, data_dir, GDP)), ["state", "year"], "value")
-    return pivot_unique(yearly.withColumn("value", F.col("value").cast(MONEY)), ["state"], "year", "value", _YEARS)
+def state_gdp_by_year(spark: SparkSession, data_dir: str, first: int = MINYEAR, last: int = MAXYEAR) -> DataFrame:
+    """Tabulate each state's headline GDP with all years that have any side by side."""
+    figures = headline_gdp(filter_year_range(read_table(spark, data_dir, GDP), "date", first, last))
+    yearly = checkpoint(group_sum(figures, ["state", "year"], "value").withColumn("value", F.col("value").cast(MONEY)))
+    years = _years_in(yearly)
+    return pivot_unique(yearly, ["state"], "year", "value", years) if years else yearly.select("state")
 
 
 def entry_points_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +106,15 @@ def entry_points_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_sum(tallies, ["poe"], "season", "arrivals", {season: f"q{season}" for season in (1, 2, 3, 4)})
 
 
-def national_arrivals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the nation's arrivals of each year in a single row, for a page's headline figures."""
-    tallies = typed_tallies(filter_year_range(read_table(spark, data_dir, ARRIVALS), "date", FIRST_YEAR, LAST_YEAR))
-    return pivot_global(tallies, "year", "arrivals", _YEARS)
+def national_arrivals_by_year(
+    spark: SparkSession, data_dir: str, first: int = MINYEAR, last: int = MAXYEAR
+) -> DataFrame:
+    """Give the nation's arrivals of every year with tallies in a single row, for a page's headline figures."""
+    tallies = typed_tallies(filter_year_range(read_table(spark, data_dir, ARRIVALS), "date", first, last))
+    yearly = checkpoint(group_sum(tallies, ["year"], "arrivals"))
+    years = _years_in(yearly)
+    wide = pivot_global(yearly, "year", "arrivals", years) if years else yearly
+    return wide.select(F.lit("arrivals").alias("measure"), *years.values())
 
 
 def origin_change(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
@@ -114,3 +122,9 @@ def origin_change(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, l
     yearly = origin_totals(read_table(spark, data_dir, ARRIVALS), "year")
     wide = pivot_sum(yearly, ["country"], "year", "arrivals", {first: "first_year", last: "last_year"})
     return period_change(wide, "first_year", "last_year")
+
+
+def _years_in(yearly: DataFrame) -> dict[int, str]:
+    """Pivot values for the years that occur, of which valid dates allow fewer than ten thousand."""
+    present = {year for (year,) in yearly.select("year").distinct().collect()}
+    return {year: name for year, name in year_columns(MINYEAR, MAXYEAR).items() if year in present}

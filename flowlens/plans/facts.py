@@ -2,19 +2,22 @@
 
 Rows without a valid date are dropped. Repeated rows stay, because busy places send several tallies for one
 day and origin and those add up.
+
+A job with several outputs first condenses each fact. The result has the layout of the raw table, with numbers for
+its counts and amounts, and gives every plan that looks no closer than a quarter the same answer.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import fill_missing
-from flowlens.functions.dates import extract_year, month_start, quarter_start
+from flowlens.functions.dates import extract_year, month_start, parse_date, quarter_start
 from flowlens.functions.numbers import parse_count, parse_number
 from flowlens.functions.text import country_code
 from flowlens.operators.aggregates import group_sum, group_sums
-from flowlens.operators.cleaning import derive, drop_invalid, filter_equals, with_valid_dates
+from flowlens.operators.cleaning import MALFORMED, derive, drop_invalid, filter_equals, with_valid_dates
 from flowlens.sources.schemas import COUNTS
 
 # The years that the published tables and charts cover.
@@ -25,6 +28,34 @@ TRAVEL_MODES = ("Sea", "Air", "Land")
 CONSTANT_PRICES, HEADLINE_SECTOR, PRODUCTION_METHOD = "abs", "p0", "production"
 
 ROUTE = ("poe", "country")
+# How many raw rows a condensed one stands for.
+SOURCE_ROWS = "source_rows"
+
+
+def count_of(tallies: DataFrame, name: str) -> Column:
+    """A count of raw or condensed ``tallies`` as a whole number; null where unusable."""
+    return F.col(name) if dict(tallies.dtypes)[name] == "bigint" else parse_count(name)
+
+
+def amount_of(gdp: DataFrame) -> Column:
+    """The ``value`` of raw or condensed ``gdp`` as exact money; null where unusable."""
+    return F.col("value") if SOURCE_ROWS in gdp.columns else parse_number("value")
+
+
+def source_rows(fact: DataFrame) -> Column:
+    """The number of raw rows behind each row of a raw or condensed ``fact``."""
+    return F.col(SOURCE_ROWS) if SOURCE_ROWS in fact.columns else F.lit(1)
+
+
+def condense_tallies(arrivals: DataFrame, period: str = "quarter") -> DataFrame:
+    """One tally per ``period``, entry point and origin as written. Those without a valid date keep its text."""
+    sums = (fill_missing(F.sum(count_of(arrivals, name)), 0).alias(name) for name in COUNTS if name in arrivals.columns)
+    return _condense(arrivals, ROUTE, period, *sums)
+
+
+def condense_gdp(gdp: DataFrame) -> DataFrame:
+    """One national figure per quarter, series, sector and method. Those without a valid date keep its text."""
+    return _condense(gdp, ["series", "sector", "method"], "quarter", F.sum(amount_of(gdp)).alias("value"))
 
 
 def with_calendar(df: DataFrame) -> DataFrame:
@@ -35,7 +66,7 @@ def with_calendar(df: DataFrame) -> DataFrame:
 
 def typed_tallies(arrivals: DataFrame, bad_count: int | None = 0) -> DataFrame:
     """Dated tallies with whole-number counts, ``bad_count`` where unusable. Names stay as written."""
-    counts = {name: fill_missing(parse_count(name), bad_count) for name in COUNTS if name in arrivals.columns}
+    counts = {name: fill_missing(count_of(arrivals, name), bad_count) for name in COUNTS if name in arrivals.columns}
     return derive(with_calendar(arrivals), **counts)
 
 
@@ -88,7 +119,7 @@ def state_totals(
 
 def typed_gdp(gdp: DataFrame) -> DataFrame:
     """Dated GDP figures whose ``value`` is exact money, or null where unusable."""
-    return derive(with_calendar(gdp), value=parse_number("value"))
+    return derive(with_calendar(gdp), value=amount_of(gdp))
 
 
 def headline_gdp(gdp: DataFrame) -> DataFrame:
@@ -104,3 +135,11 @@ def state_gdp(gdp: DataFrame) -> DataFrame:
 def reported_totals(figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum typed GDP ``figures`` per group. A group without any usable value counts as not reported."""
     return drop_invalid(figures.groupBy(*keys).agg(F.sum("value").alias("value")), ["value"])
+
+
+def _condense(fact: DataFrame, keys: Sequence[str], period: str, *sums: Column) -> DataFrame:
+    present = [name for name in (*keys, MALFORMED) if name in fact.columns]
+    dated = fact.withColumn("_opens", F.trunc(parse_date("date"), period))
+    groups = dated.groupBy(*present, "_opens", F.when(F.isnull("_opens"), F.col("date")).cast("string").alias("date"))
+    totals = groups.agg(*sums, F.sum(source_rows(fact)).alias(SOURCE_ROWS))
+    return totals.withColumn("date", F.coalesce(F.col("_opens").cast("string"), "date")).drop("_opens")

@@ -30,25 +30,31 @@ def flow_detail(
     all years can turn ``by_year`` off, which leaves far fewer rows to shuffle.
     """
     origins = choose_origins(countries, region_map, one_region_per_country)
-    return publishable(annotated_routes(arrivals, entry_points, origins, by_year))
+    return publishable(annotate(summed_routes(arrivals, by_year), entry_points, origins))
 
 
-def annotated_routes(
-    arrivals: DataFrame, entry_points: DataFrame, origins: DataFrame | None, by_year: bool = True
-) -> DataFrame:
-    """The summed counts of all dated tallies, with what the registers know about their entry point and origin."""
-    counts = [name for name in MEASURES if name in arrivals.columns]
-    routes = group_sums(clean_tallies(arrivals), ["year", *ROUTE] if by_year else ROUTE, counts)
-    located = with_register(routes, entry_points.withColumn("registered", F.lit(True)), "registered", "state")
-    return with_origins(located, origins, counts)
+def summed_routes(arrivals: DataFrame, by_year: bool = True) -> DataFrame:
+    """The counts of all dated tallies per route and, unless ``by_year`` is off, per year."""
+    return group_sums(clean_tallies(arrivals), ["year", *ROUTE] if by_year else ROUTE, _counts(arrivals))
+
 
+def annotate(routes: DataFrame, entry_points: DataFrame, origins: DataFrame | None, *fields: str) -> DataFrame:
+    """Add to summed ``routes`` their origin's region and label, and their entry point's state and ``fields``."""
+    located = with_register(routes, entry_points.withColumn("registered", F.lit(True)), "registered", "state", *fields)
+    return with_origins(located, origins, _counts(routes))
 
-def publishable(routes: DataFrame) -> DataFrame:
-    """The flow detail: those ``annotated_routes`` that have an origin and a state, under the published names."""
-    columns = [name for name in (*DETAIL_KEYS, *MEASURES) if name in routes.columns]
+
+def publishable(routes: DataFrame, *fields: str) -> DataFrame:
+    """The flow detail, and any further ``fields``: the annotated ``routes`` that have an origin and a state."""
+    columns = [name for name in (*DETAIL_KEYS, *MEASURES, *fields) if name in routes.columns]
     return project(drop_invalid(routes, ["country", "state"]), columns, MEASURES)
 
 
+def detail_with_modes(arrivals: DataFrame, entry_points: DataFrame, origins: DataFrame | None) -> DataFrame:
+    """The flow detail over all years, with each entry point's ``type``."""
+    return publishable(annotate(summed_routes(arrivals, by_year=False), entry_points, origins, "type"), "type")
+
+
 def in_report_order(detail: DataFrame, position: str | None = None) -> DataFrame:
     """The detail by year and region, largest flows first. ``position`` names a running row number."""
     keys = ["year", "region", "total_arrivals", "country", "country_label", "poe"]
@@ -84,3 +90,7 @@ def enriched_arrivals(arrivals: DataFrame, entry_points: DataFrame, countries: D
         "region",
         "country_label",
     )
+
+
+def _counts(df: DataFrame) -> list[str]:
+    return [name for name in MEASURES if name in df.columns]

@@ -1,65 +1,61 @@
 """Keeping the flow detail up to date delivery by delivery."""
 
-from datetime import datetime, timedelta
+import posixpath
+from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.operators.aggregates import group_sums
 from flowlens.operators.cleaning import require_columns
 from flowlens.plans.flows.detail import DETAIL_KEYS, MEASURES, flow_detail
+from flowlens.sources.inputs import read_files, table_files
+from flowlens.sources.manifests import all_manifests
 from flowlens.sources.running_table import RunningTable
-from flowlens.sources.schemas import ARRIVALS
+from flowlens.sources.schemas import ARRIVALS, TALLY_COLUMNS
 
 _SCHEMA = (
     "year int, region string, country string, country_label string, poe string, state string, "
     "total_arrivals bigint, male_arrivals bigint, female_arrivals bigint"
 )
-_EPOCH, _TICK = datetime(1970, 1, 1), timedelta(microseconds=1)
 
 
 class IncrementalFlowDetail:
-    """A stored flow detail that has taken in all tallies received up to some moment.
+    """A stored flow detail that knows which files it has taken in.
 
-    That moment is the id of the stored batch. The record of what is loaded is thus written in the same
-    step as the totals, and the two cannot disagree after a stop.
+    A delivery is a set of files, whatever the dates and stamps inside them. Their names are committed in the
+    same step as their totals, so the two cannot disagree after a stop. A file must not change once delivered.
     """
 
     def __init__(self, spark: SparkSession, path: str, entry_points: DataFrame, countries: DataFrame) -> None:
-        self._registers = entry_points, countries
+        self._spark, self._registers = spark, (entry_points, countries)
         self._table = RunningTable(
-            spark, path, _SCHEMA, combine=lambda rows: group_sums(rows, DETAIL_KEYS, list(MEASURES.values()))
+            spark,
+            path,
+            _SCHEMA,
+            combine=lambda rows: group_sums(rows, DETAIL_KEYS, list(MEASURES.values())),
+            period="make_date(year, 1, 1)",
         )
 
-    def loaded_deliveries(self) -> list[datetime]:
-        """The moment, in UTC, at which each loaded delivery ends."""
-        return [_EPOCH + batch_id * _TICK for batch_id in self._table.batch_ids()]
-
-    def load(self, arrivals: DataFrame, until: datetime) -> None:
-        """Add the tallies received since the last delivery and up to ``until``, whatever year they report on.
-
-        Loading up to a moment that is already covered changes nothing.
-        """
-        require_columns(arrivals, ARRIVALS.columns, ARRIVALS.name)
-        delivery = arrivals.where(F.col("received_at") <= _moment(until))
-        if loaded := self.loaded_deliveries():
-            delivery = delivery.where(F.col("received_at") > _moment(loaded[-1]))
-        self._table.add(flow_detail(delivery, *self._registers), (until - _EPOCH) // _TICK)
+    def loaded_deliveries(self) -> list[list[str]]:
+        """The files of each delivery loaded so far, oldest first."""
+        manifests = all_manifests(self._spark, self._table.path, "files array<string>")
+        return [row.files for row in sorted(manifests.collect())]
+
+    def load_new_files(self, data_dir: str) -> None:
+        """Add the tally files that are not yet loaded, reading no others. Each sub-folder is one delivery."""
+        loaded = {file for delivery in self.loaded_deliveries() for file in delivery}
+        deliveries = defaultdict(list)
+        for file in table_files(self._spark, data_dir, ARRIVALS):
+            if file not in loaded:
+                deliveries[posixpath.dirname(file)].append(file)
+        for files in deliveries.values():
+            self._load(read_files(self._spark, data_dir, ARRIVALS, files), files)
 
     def read(self) -> DataFrame:
         """The flow detail of everything loaded so far."""
         return self._table.read()
 
-
-def even_cuts(arrivals: DataFrame, deliveries: int) -> list[datetime]:
-    """The ends of ``deliveries`` equally long spans that together cover every receipt."""
-    first, last = arrivals.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        return []
-    span = max((last - first) / deliveries, _TICK)
-    return [last - span * later for later in reversed(range(deliveries))]
-
-
-def _moment(moment: datetime) -> Column:
-    # A datetime literal would be read in the machine's time zone.
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    def _load(self, arrivals: DataFrame, files: Sequence[str]) -> None:
+        require_columns(arrivals, TALLY_COLUMNS, ARRIVALS.name)
+        self._table.add(flow_detail(arrivals, *self._registers), self._table.next_batch_id(), files=files)

@@ -1,49 +1,62 @@
-"""Entry points of the flow jobs. Those that publish write below ``output_dir``, or a new shared folder."""
+"""Entry points of the flow jobs. Those that publish write below ``output_dir``, or a new shared folder.
+
+``formats`` declares the date layout of CSV inputs, as described in ``sources.formats``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowlens.concurrency import run_together
-from flowlens.operators.aggregates import distinct_rows
 from flowlens.plans.flows import detail as flows
-from flowlens.plans.flows.incremental import IncrementalFlowDetail, even_cuts
+from flowlens.plans.flows.incremental import IncrementalFlowDetail
 from flowlens.plans.flows.origins import choose_origins
+from flowlens.plans.flows.publishing import publish_flows
 from flowlens.plans.flows.reading import read_detail, read_origins
-from flowlens.plans.reporting import report_bad_dates, report_preview, report_unmatched
+from flowlens.plans.reporting import report_preview
 from flowlens.sources.csv_files import csv_sink, publish_csv
+from flowlens.sources.formats import Formats
 from flowlens.sources.inputs import read_optional_table, read_tables
 from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, GENDER_COUNTS, REGION_MAP
-from flowlens.sources.workspace import checkpoint, output_folder
+from flowlens.sources.workspace import output_folder
 
 
 def flow_detail(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, one_region_per_country: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    one_region_per_country: bool = False,
+    formats: Formats | None = None,
 ) -> DataFrame:
     """Publish yearly arrivals by region, origin and entry point, with country and region totals beside them.
 
     A country that is listed on two continents counts in both, unless ``one_region_per_country`` is set.
     """
-    arrivals, entry_points = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS)
+    arrivals, entry_points = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS, formats=formats)
     origins = read_origins(spark, data_dir, one_region_per_country)
-    return _publish_flows(arrivals, entry_points, origins, output_folder(spark, output_dir))
+    return publish_flows(arrivals, entry_points, origins, output_folder(spark, output_dir))
 
 
-def flow_detail_fallback_regions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flow_detail_fallback_regions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, formats: Formats | None = None
+) -> DataFrame:
     """Publish the three flow tables from the bare inputs, without country metadata or gender counts."""
-    arrivals, entry_points = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS)
+    arrivals, entry_points = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS, formats=formats)
     origins = choose_origins(countries=None, region_map=read_optional_table(spark, data_dir, REGION_MAP))
-    return _publish_flows(arrivals.drop(*GENDER_COUNTS), entry_points, origins, output_folder(spark, output_dir))
+    return publish_flows(arrivals.drop(*GENDER_COUNTS), entry_points, origins, output_folder(spark, output_dir))
 
 
-def flow_country_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flow_country_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, formats: Formats | None = None
+) -> DataFrame:
     """Publish the arrivals of all years per origin and entry point."""
-    totals = flows.flow_country_totals(read_detail(spark, data_dir, by_year=False))
+    totals = flows.flow_country_totals(read_detail(spark, data_dir, by_year=False, formats=formats))
     return publish_csv(totals, f"{output_folder(spark, output_dir)}/flow_country_totals")
 
 
-def flow_region_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flow_region_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, formats: Formats | None = None
+) -> DataFrame:
     """Publish the arrivals of all years per world region."""
-    summary = flows.flow_region_summary(read_detail(spark, data_dir, by_year=False))
+    summary = flows.flow_region_summary(read_detail(spark, data_dir, by_year=False, formats=formats))
     return publish_csv(summary, f"{output_folder(spark, output_dir)}/flow_region_summary")
 
 
@@ -68,32 +81,13 @@ def enriched_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_flow_detail(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Bring the stored flow detail up to date in several deliveries, skipping what it already holds."""
-    arrivals, entry_points, countries = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS, COUNTRIES)
+    """Add the tally files that are new since the last run to the stored flow detail, and read no others.
+
+    The tallies are looked for in the folder ``inbox``, if they do not lie with the registers.
+    """
     path = f"{output_folder(spark, output_dir)}/incremental_flow_detail"
-    stored = IncrementalFlowDetail(spark, path, entry_points, countries)
-    for until in even_cuts(arrivals, deliveries):
-        stored.load(arrivals, until)
+    stored = IncrementalFlowDetail(spark, path, *read_tables(spark, data_dir, ENTRY_POINTS, COUNTRIES))
+    stored.load_new_files(inbox or data_dir)
     return stored.read()
-
-
-def _publish_flows(arrivals: DataFrame, entry_points: DataFrame, origins: DataFrame | None, folder: str) -> DataFrame:
-    """Write the three flow tables and report what they leave out, summing and joining the tallies only once."""
-    spark = arrivals.sparkSession
-    routes, _ = run_together(
-        spark,
-        lambda: checkpoint(flows.annotated_routes(arrivals, entry_points, origins)),
-        lambda: report_bad_dates(arrivals, ARRIVALS.name),
-    )
-    detail = flows.publishable(routes)
-    run_together(
-        spark,
-        lambda: csv_sink(flows.in_report_order(detail), f"{folder}/flow_detail"),
-        lambda: csv_sink(flows.flow_country_totals(detail), f"{folder}/flow_country_totals"),
-        lambda: csv_sink(flows.flow_region_summary(detail), f"{folder}/flow_region_summary"),
-        lambda: report_unmatched(distinct_rows(routes.where(F.isnull("registered")), ["poe"]), "poe"),
-        lambda: report_unmatched(distinct_rows(routes.where(F.isnull("listings")), ["country"]), "country"),
-    )
-    return detail

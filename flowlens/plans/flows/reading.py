@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.concurrency import run_together
-from flowlens.plans.flows.detail import annotated_routes, publishable
+from flowlens.plans.flows.detail import annotate, publishable, summed_routes
 from flowlens.plans.flows.origins import choose_origins
 from flowlens.sources.csv_files import csv_scan_typed
+from flowlens.sources.formats import Formats
 from flowlens.sources.inputs import read_optional_table, read_tables
 from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, REGION_MAP
 
@@ -17,12 +18,22 @@ def read_origins(spark: SparkSession, data_dir: str, one_region_per_country: boo
     return choose_origins(countries, region_map, one_region_per_country)
 
 
-def read_detail(spark: SparkSession, data_dir: str, by_year: bool = True) -> DataFrame:
-    """The flow detail, computed from the input tables."""
+def read_flow_inputs(
+    spark: SparkSession, data_dir: str, formats: Formats | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The tallies, the entry points and the origins."""
     (arrivals, entry_points), origins = run_together(
-        spark, lambda: read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS), lambda: read_origins(spark, data_dir)
+        spark,
+        lambda: read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS, formats=formats),
+        lambda: read_origins(spark, data_dir),
     )
-    return publishable(annotated_routes(arrivals, entry_points, origins, by_year))
+    return arrivals, entry_points, origins
+
+
+def read_detail(spark: SparkSession, data_dir: str, by_year: bool = True, formats: Formats | None = None) -> DataFrame:
+    """The flow detail, computed from the input tables."""
+    arrivals, entry_points, origins = read_flow_inputs(spark, data_dir, formats)
+    return publishable(annotate(summed_routes(arrivals, by_year), entry_points, origins))
 
 
 def read_published_detail(spark: SparkSession, published_dir: str) -> DataFrame:

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from flowlens.concurrency import run_together
 from flowlens.operators.cleaning import rejected_rows
-from flowlens.plans.ingest import inspection, loading, yearly_table
+from flowlens.plans.economy.publishing import publish_headline
+from flowlens.plans.facts import amount_of, count_of
+from flowlens.plans.ingest import exports, inspection, loading, yearly_table
+from flowlens.plans.reporting import store_rejected_rows
 from flowlens.sources.csv_files import csv_scan_typed, csv_sink
-from flowlens.sources.inputs import read_table
+from flowlens.sources.formats import Formats
+from flowlens.sources.inputs import read_table, read_tables
 from flowlens.sources.parquet_files import parquet_sink
-from flowlens.sources.schemas import ARRIVALS, COUNTS, SOURCE_FILES, TALLY_COLUMNS
-from flowlens.sources.workspace import output_folder
+from flowlens.sources.schemas import ARRIVALS, COUNTS, GDP, SOURCE_FILES, TALLY_COLUMNS
+from flowlens.sources.workspace import output_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +39,27 @@ def ingest_country_files(spark: SparkSession, data_dir: str, output_dir: str | N
     return _store(records, f"{output_folder(spark, output_dir)}/delivered_countries")
 
 
+def ingest_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, formats: Formats | None = None
+) -> DataFrame:
+    """Run the headline job on CSV exports with date layouts of their own, and account for every row by day.
+
+    Each export is a sub-folder of its table, with its layout in ``formats`` as ``sources.formats`` describes.
+    """
+    arrivals, gdp = read_tables(spark, data_dir, ARRIVALS, GDP, formats=formats)
+    # CSV is parsed once for the three uses of each fact.
+    arrivals, gdp = run_together(spark, lambda: stage(arrivals), lambda: stage(gdp))
+    folder = output_folder(spark, output_dir)
+    _, bad_tallies, bad_figures = run_together(
+        spark,
+        lambda: publish_headline(arrivals, gdp, folder),
+        lambda: store_rejected_rows(arrivals, ARRIVALS.name, folder),
+        lambda: store_rejected_rows(gdp, GDP.name, folder),
+    )
+    tallies = exports.control_totals(arrivals, bad_tallies, ARRIVALS.name, count_of(arrivals, "arrivals"))
+    return tallies.union(exports.control_totals(gdp, bad_figures, GDP.name, amount_of(gdp)))
+
+
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file, so that senders can be asked for a better one before it is loaded."""
     return inspection.source_file_audit(read_table(spark, data_dir, SOURCE_FILES))
@@ -52,7 +77,7 @@ def arrivals_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str
     path = f"{output_folder(spark, output_dir)}/arrivals_export"
     csv_sink(arrivals.select(*columns), path)
     types = {"date": "date", **{name: "count" for name in COUNTS if name in columns}}
-    return csv_scan_typed(spark, path, types, multiline=True)
+    return csv_scan_typed(spark, path, types)
 
 
 def clean_arrivals_table(

@@ -1,19 +1 @@
-SELECT
-    file_id,
-    record_no,
-    fields[list_position(headers, 'series')] AS series,
-    date_trunc('quarter', try_cast(date AS DATE))::DATE AS quarter,
-    trim(fields[list_position(headers, 'sector')], E' \t\r\n') AS sector,
-    try_cast(amount AS DECIMAL(20, 3)) AS value,
-    fields[list_position(headers, 'state')] AS state
-FROM (
-    SELECT
-        *,
-        fields[list_position(headers, 'date')] AS date,
-        trim(fields[list_position(headers, 'value')], E' \t\r\n') AS amount
-    FROM file_records
-    WHERE dataset = 'gdp' AND well_formed AND list_has_all(headers, ['series', 'date', 'sector', 'value'])
-)
-WHERE date SIMILAR TO '\d{4}-\d\d-\d\d' AND date >= '0001' AND try_cast(date AS DATE) IS NOT NULL
-    AND amount SIMILAR TO '[+-]?\d{1,12}(\.\d+)?'
-    AND (NOT list_contains(headers, 'method') OR fields[list_position(headers, 'method')] = 'production')
+SELECT * FROM delivered_gdp

@@ -1,7 +1,7 @@
-"""The entry points that rebuild everything the dashboard reads."""
+"""The entry points that rebuild everything the dashboard reads. Each reads the tallies and the GDP once."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,39 +9,30 @@ from pyspark.sql import functions as F
 
 from flowlens.concurrency import run_together
 from flowlens.functions.columns import fill_missing
-from flowlens.plans.charts import jobs as charts
-from flowlens.plans.economy import jobs as economy
-from flowlens.plans.flows import jobs as flows
-from flowlens.plans.refresh.progress import Progress, inputs_version
+from flowlens.plans.charts import entry_points, gender, maps, modes
+from flowlens.plans.charts.captions import chart_captions
+from flowlens.plans.economy import national, publishing, sectors
+from flowlens.plans.facts import condense_tallies
+from flowlens.plans.flows.detail import detail_with_modes
+from flowlens.plans.flows.publishing import publish_flows
+from flowlens.plans.flows.reading import read_flow_inputs
+from flowlens.plans.refresh.condensed import Inputs, read_condensed, version_of_inputs
+from flowlens.plans.refresh.progress import Progress
+from flowlens.plans.refresh.releases import Releases
+from flowlens.plans.reporting import quarantine_malformed, report_bad_dates
 from flowlens.sources.csv_files import csv_scan, publish_csv
-from flowlens.sources.inputs import locate_table, read_tables
-from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, GDP, REGION_MAP, TOURISM_SECTORS
-from flowlens.sources.workspace import output_folder
+from flowlens.sources.inputs import read_optional_table, read_table
+from flowlens.sources.schemas import GDP, SOURCE_FILES, SUPER_REGION_CODES
+from flowlens.sources.workspace import output_folder, stage
 
 log = logging.getLogger(__name__)
 
-_REQUIRED = (ARRIVALS, ENTRY_POINTS, GDP, TOURISM_SECTORS)
-_OPTIONAL = (COUNTRIES, REGION_MAP)
 # Each step with the tables it publishes, and the column of each that holds arrivals.
-_STEPS = {
-    flows.flow_detail: {
-        "flow_detail": "total_arrivals",
-        "flow_country_totals": "total_arrivals",
-        "flow_region_summary": "total_arrivals",
-    },
-    economy.sector_gdp_vs_arrivals: {"sector_gdp_vs_arrivals": "tourism_arrivals"},
-    economy.headline_gdp_vs_arrivals: {"headline_gdp_vs_arrivals": "tourist_arrivals"},
-    economy.sector_change: {"sector_ranks": None, "sector_change": None},
-}
-_CHARTS = {
-    "map": charts.entry_point_geo_totals_all_years,
-    "entry_point_bars": charts.top_entry_points_all_years,
-    "entry_point_axis": charts.peak_entry_point_total,
-    "mode_bars": charts.top_countries_all_choices,
-    "gender_donut": charts.gender_split_all_choices,
-    "sector_areas": economy.sector_composition,
-    "growth_lines": economy.growth_comparison,
-    "gdp_scatter": economy.headline_yoy_growth,
+_OUTPUTS = {
+    "flow_detail": dict.fromkeys(("flow_detail", "flow_country_totals", "flow_region_summary"), "total_arrivals"),
+    "sector_gdp_vs_arrivals": {"sector_gdp_vs_arrivals": "tourism_arrivals"},
+    "headline_gdp_vs_arrivals": {"headline_gdp_vs_arrivals": "tourist_arrivals"},
+    "sector_change": {"sector_ranks": None, "sector_change": None},
 }
 
 
@@ -51,38 +42,104 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     After a stopped run, only the steps that have not finished on the present inputs are run. After a
     complete one, everything is rebuilt. A missing input fails the run before anything is written.
     """
-    read_tables(spark, data_dir, *_REQUIRED)
-    paths = [path for table in (*_REQUIRED, *_OPTIONAL) if (path := locate_table(spark, data_dir, table))]
     folder = output_folder(spark, output_dir)
-    progress = Progress(spark, folder, inputs_version(spark, paths))
+    progress = Progress(spark, folder, version_of_inputs(spark, data_dir))
+    steps = _refresh_steps(read_condensed(spark, data_dir), folder)
 
-    unfinished = [job for job, outputs in _STEPS.items() if not progress.is_finished(job.__name__, list(outputs))]
-    due = unfinished or list(_STEPS)
-    log.info("Refreshing %s", ", ".join(job.__name__ for job in due))
-    run_together(spark, *(partial(progress.run, job.__name__, partial(job, spark, data_dir, folder)) for job in due))
+    due = [step for step in steps if not progress.is_finished(step, list(_OUTPUTS[step]))] or list(steps)
+    log.info("Refreshing %s", ", ".join(due))
+    run_together(spark, *(partial(progress.run, step, steps[step]) for step in due))
 
-    outputs = [output for published in _STEPS.values() for output in published.items()]
+    outputs = [output for published in _OUTPUTS.values() for output in published.items()]
     descriptions = run_together(spark, *(partial(_describe, spark, folder, *output) for output in outputs))
     return reduce(DataFrame.union, descriptions)
 
 
 def publish_chart_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish one CSV table per chart, for all choices of its controls, and count the rows of each.
+    """Publish one CSV table per chart and one of captions, for all choices of the controls, and count their rows.
 
     A page can then draw its charts by filtering these tables, and never has to download the tallies.
     """
-    read_tables(spark, data_dir, *_REQUIRED)
-    folder = f"{output_folder(spark, output_dir)}/charts"
+    inputs, folder = read_condensed(spark, data_dir), f"{output_folder(spark, output_dir)}/charts"
+    codes = read_optional_table(spark, data_dir, SUPER_REGION_CODES)
+    captioned = _captioned_charts(inputs.arrivals, inputs.entry_points, inputs.origins, codes)
+    quarters = national.headline_gdp_vs_arrivals(inputs.arrivals, inputs.gdp, with_growth=True)
+    charts = {
+        "map": maps.entry_point_geo_totals_all_years(inputs.arrivals, inputs.entry_points),
+        "entry_point_axis": entry_points.peak_entry_point_total(inputs.arrivals),
+        "sector_areas": sectors.sector_composition(sectors.sector_totals(inputs.gdp, inputs.sectors)),
+        "gdp_scatter": quarters,
+    }
+    published = _publish_all(spark, charts | captioned, folder)
+    derived = {
+        "growth_lines": national.growth_comparison(published["gdp_scatter"]),
+        "captions": chart_captions(**{chart: published[chart] for chart in captioned}),
+    }
+    counts = (
+        rows.agg(F.lit(chart).alias("chart"), F.count("*").alias("row_count"))
+        for chart, rows in (published | _publish_all(spark, derived, folder)).items()
+    )
+    return reduce(DataFrame.union, counts)
+
+
+def publish_chart_captions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the captions of the busiest entry point, the leading origin and the gender split, for all choices."""
+    arrivals, register, origins = read_flow_inputs(spark, data_dir)
+    codes = read_optional_table(spark, data_dir, SUPER_REGION_CODES)
+    captions = chart_captions(**_captioned_charts(stage(condense_tallies(arrivals, "year")), register, origins, codes))
+    return publish_csv(captions, f"{output_folder(spark, output_dir)}/charts/captions")
+
+
+def publish_release_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish a release that includes the delivered files, and list every figure that it changes.
+
+    The first release holds the input tables alone. A further one is made whenever an input has changed since the
+    latest; otherwise the changes of that one are returned again.
+    """
+    files, version = read_table(spark, data_dir, SOURCE_FILES), version_of_inputs(spark, data_dir, SOURCE_FILES)
+    releases = Releases(spark, f"{output_folder(spark, output_dir)}/releases")
+    number, released_version = releases.latest()
+    if released_version != version:
+        inputs = read_condensed(spark, data_dir)
+        if not number:
+            releases.publish(inputs)
+        releases.publish(inputs, files, version)
+    return releases.changes(releases.latest()[0])
+
+
+def _refresh_steps(inputs: Inputs, folder: str) -> dict[str, Callable[[], object]]:
+    arrivals, gdp, register, listed, origins = inputs
+
+    def headline() -> None:
+        publishing.publish_headline(arrivals, gdp, folder)
+        quarantine_malformed(gdp, GDP.name, folder)
+        report_bad_dates(gdp, GDP.name)
+
+    return {
+        "flow_detail": partial(publish_flows, arrivals, register, origins, folder),
+        "sector_gdp_vs_arrivals": partial(publishing.publish_growth, arrivals, gdp, listed, folder),
+        "headline_gdp_vs_arrivals": headline,
+        "sector_change": partial(publishing.publish_change, gdp, listed, folder),
+    }
+
+
+def _captioned_charts(
+    arrivals: DataFrame, register: DataFrame, origins: DataFrame | None, codes: DataFrame | None
+) -> dict[str, DataFrame]:
+    return {
+        "entry_point_bars": entry_points.top_entry_points_all_years(arrivals, register),
+        "mode_bars": modes.top_countries_all_choices(detail_with_modes(arrivals, register, origins)),
+        "gender_donut": gender.gender_split_all_choices(arrivals, codes),
+    }
 
-    def publish(chart: str, job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        rows = publish_csv(job(spark, data_dir), f"{folder}/{chart}")
-        return rows.agg(F.lit(chart).alias("chart"), F.count("*").alias("row_count"))
 
-    return reduce(DataFrame.union, run_together(spark, *(partial(publish, *chart) for chart in _CHARTS.items())))
+def _publish_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    writes = (partial(publish_csv, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, run_together(spark, *writes)))
 
 
 def _describe(spark: SparkSession, folder: str, name: str, arrivals: str | None) -> DataFrame:
     total = fill_missing(F.sum(F.col(arrivals).cast("bigint")), 0) if arrivals else F.lit(None).cast("bigint")
-    return csv_scan(spark, f"{folder}/{name}", infer_types=False, multiline=True).agg(
+    return csv_scan(spark, f"{folder}/{name}", infer_types=False).agg(
         F.lit(name).alias("output_name"), F.count("*").alias("row_count"), total.alias("arrivals_total")
     )

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from flowlens.sources.filesystem import exists, read_text, write_text
 
@@ -34,10 +33,3 @@ class Progress:
 
     def _path(self, step: str) -> str:
         return f"{self.folder}/_progress/{step}"
-
-
-def inputs_version(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A digest of the names, sizes and change times of all files under ``paths``. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    count, digest = files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
-    return f"{count}-{digest}"

@@ -1,4 +1,4 @@
-"""What jobs tell their operator through the log. Each report fetches a few rows at most."""
+"""What jobs tell their operator: in the log, a few rows at most, and in tables beside their output, all."""
 
 import logging
 from collections.abc import Sequence
@@ -6,27 +6,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from flowlens.functions.dates import parse_date
-from flowlens.operators.cleaning import rejected_rows
+from flowlens.operators.cleaning import MALFORMED, drop_invalid, rejected_rows
 from flowlens.operators.ordering import first_rows
+from flowlens.plans.facts import SOURCE_ROWS, source_rows
+from flowlens.sources.parquet_files import parquet_sink
 
 log = logging.getLogger(__name__)
 
 _EXAMPLE_ROWS, _PREVIEW_ROWS, _LISTED_KEYS = 5, 8, 20
 
 
-def report_bad_dates(df: DataFrame, table: str) -> None:
-    """Report how many rows of a raw input have no valid date, with examples, or that there are none."""
-    # There are far fewer date texts than rows, so each text is parsed once.
-    per_text = df.groupBy("date").count()
-    dropped = per_text.agg(F.sum(F.when(parse_date("date").isNull(), F.col("count")))).first()[0]
+def report_bad_dates(fact: DataFrame, table: str) -> None:
+    """Report how many rows of an input have no valid date, with examples, or that there are none.
+
+    Pass the condensed ``fact`` or its stored rejected rows, so that the input is not read again.
+    """
+    rejected = rejected_rows(fact)
+    dropped = rejected.agg(F.sum(source_rows(fact))).first()[0]
     if not dropped:
         log.info("All dates of %s are valid", table)
         return
-    examples = rejected_rows(df).take(_EXAMPLE_ROWS)
+    examples = rejected.take(_EXAMPLE_ROWS)
     log.warning("Dropped %d rows of %s without a valid date, such as:\n%s", dropped, table, _lines(examples))
 
 
+def store_rejected_rows(fact: DataFrame, table: str, folder: str) -> DataFrame:
+    """Write all rows without a valid date to ``rejected_<table>``, report on what was written, and return it."""
+    stored = parquet_sink(rejected_rows(fact), f"{folder}/rejected_{table}")
+    report_bad_dates(stored, table)
+    return stored
+
+
+def quarantine_malformed(fact: DataFrame, table: str, folder: str) -> None:
+    """If a condensed ``fact`` came from CSV, write the text of its malformed records to ``malformed_<table>``."""
+    if MALFORMED in fact.columns:
+        parquet_sink(drop_invalid(fact, [MALFORMED]).select(MALFORMED, SOURCE_ROWS), f"{folder}/malformed_{table}")
+
+
 def report_unmatched(keys: DataFrame, dimension: str) -> None:
     """Report the first, in text order, of a one-column table of ``keys`` that a register lacks."""
     listed = [key for (key,) in first_rows(keys.dropna(), keys.columns, _LISTED_KEYS).collect()]
@@ -41,5 +57,11 @@ def report_preview(result: DataFrame, title: str) -> None:
     log.info("Preview of %s:\n%s", title, _lines(result.take(_PREVIEW_ROWS)))
 
 
+def report_iterations(model: str, iterations: int, limit: int) -> None:
+    """Warn if fitting a ``model`` used up its iterations."""
+    if iterations >= limit:
+        log.warning("%s stopped at max_iterations=%d and may not have converged", model, limit)
+
+
 def _lines(rows: Sequence[Row]) -> str:
     return "\n".join(f"  {row.asDict()}" for row in rows)

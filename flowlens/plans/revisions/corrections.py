@@ -3,7 +3,7 @@
 A revision sets or deletes the total of one route and day. The one issued last wins, then the highest id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.dates import parse_date
@@ -12,10 +12,12 @@ from flowlens.operators.aggregates import group_sums
 from flowlens.operators.cleaning import derive, drop_invalid
 from flowlens.operators.ordering import accumulate
 from flowlens.plans.facts import ROUTE, route_tallies
+from flowlens.sources.running_table import RunningTable
 from flowlens.sources.schemas import COUNTS
 
 SET, DELETE = "set", "delete"
 ROUTE_DAY = (*ROUTE, "date")
+MONTH = "trunc(date, 'month')"
 # The stored daily table. A deleted day keeps its row, so that an older revision cannot bring it back.
 DAILY_SCHEMA = (
     "poe string, country string, date date, issued_at timestamp_ntz, revision_id bigint, op string, "
@@ -73,6 +75,22 @@ def apply_revisions(daily: DataFrame, usable: DataFrame) -> DataFrame:
     return daily.where(~revised).join(touched, list(ROUTE_DAY), "left_anti").unionByName(winners)
 
 
+def daily_table(spark: SparkSession, path: str) -> RunningTable:
+    """The stored daily table, by month. Revisions are added as rows of their own, which supersede others."""
+    return RunningTable(spark, path, DAILY_SCHEMA, lambda rows: apply_revisions(rows, _revised(rows)), period=MONTH)
+
+
+def recounted(daily: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The daily table summed afresh from ``arrivals``, with the revisions that it already holds."""
+    return apply_revisions(daily_route_totals(arrivals), _revised(daily))
+
+
+def new_winners(daily: DataFrame, usable: DataFrame) -> DataFrame:
+    """Those ``usable`` revisions that beat all others, including the ones in the daily table."""
+    applied = _revised(daily)
+    return latest_revisions(applied.unionByName(usable)).join(applied, [*ROUTE_DAY, "revision_id"], "left_anti")
+
+
 def current_totals(daily: DataFrame) -> DataFrame:
     """The daily table as readers see it, without the deleted days."""
     return daily.where(~F.col("op").eqNullSafe(DELETE)).select(*ROUTE_DAY, *COUNTS, "revision_id")
@@ -98,3 +116,7 @@ def revision_history(usable: DataFrame) -> DataFrame:
         "valid_to",
         (sets & F.col("valid_to").isNull()).alias("is_current"),
     )
+
+
+def _revised(daily: DataFrame) -> DataFrame:
+    return drop_invalid(daily, ["revision_id"])

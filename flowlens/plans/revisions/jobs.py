@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.concurrency import run_together
 from flowlens.plans.revisions import corrections, restatement
-from flowlens.sources.inputs import read_table, read_tables
+from flowlens.sources.inputs import inputs_version, locate_table, read_table, read_tables
 from flowlens.sources.parquet_files import parquet_sink
-from flowlens.sources.running_table import RunningTable
 from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, REVISIONS
 from flowlens.sources.workspace import output_folder
 
@@ -16,18 +15,20 @@ def merge_arrival_revisions(
 ) -> DataFrame:
     """Merge the revisions into the stored daily route totals, and quarantine the unusable ones.
 
-    The table is first built from the tallies if there is none yet, or on ``rebuild``. Each step stores a
-    new version beside the old, so a stop at any moment leaves a complete table to read.
+    The table is built from the tallies if there is none yet, if their files have changed, or on ``rebuild``; the
+    revisions that it holds stay in force. A merge then writes only the revisions that change something. A stop
+    at any moment leaves a complete table to read.
     """
     arrivals, revisions = read_tables(spark, data_dir, ARRIVALS, REVISIONS)
     folder = output_folder(spark, output_dir)
-    daily = RunningTable(spark, f"{folder}/daily_route_totals", corrections.DAILY_SCHEMA)
-    if rebuild or daily.latest_batch_id() is None:
-        daily.replace(corrections.daily_route_totals(arrivals), daily.next_batch_id())
-    merged = corrections.apply_revisions(daily.read(), corrections.usable_revisions(revisions))
+    daily = corrections.daily_table(spark, f"{folder}/daily_route_totals")
+    tallies = inputs_version(spark, [locate_table(spark, data_dir, ARRIVALS)])
+    if rebuild or daily.note("tallies") != tallies:
+        daily.replace(corrections.recounted(daily.read(), arrivals), daily.next_batch_id(), tallies=tallies)
+    news = corrections.new_winners(daily.read(), corrections.usable_revisions(revisions))
     run_together(
         spark,
-        lambda: daily.replace(merged, daily.next_batch_id()),
+        lambda: daily.add(news, daily.next_batch_id(), tallies=tallies),
         lambda: parquet_sink(corrections.unusable_revisions(revisions), f"{folder}/revisions_quarantine"),
     )
     return corrections.current_totals(daily.read())

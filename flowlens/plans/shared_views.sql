@@ -65,16 +65,17 @@ mode_bars AS NOT MATERIALIZED (
         GROUP BY 1, 2, 3
     )
 ),
+parsed_gdp AS NOT MATERIALIZED (
+    SELECT
+        series, sector, state,
+        trim(sector, E' \t\r\n') AS trimmed_sector,
+        CASE WHEN date SIMILAR TO '\d{4}-\d\d-\d\d' AND date >= '0001' THEN try_cast(date AS DATE) END AS date,
+        regexp_extract(trim(value, E' \t\r\n'), '^[+-]?\d{1,12}(\.\d+)?$').nullif('')::DECIMAL(20, 3) AS value
+    FROM gdp_quarterly
+),
 gdp_figures AS NOT MATERIALIZED (
     SELECT *, year(date)::INT AS year, date_trunc('quarter', date)::DATE AS quarter
-    FROM (
-        SELECT
-            series, sector, state,
-            trim(sector, E' \t\r\n') AS trimmed_sector,
-            CASE WHEN date SIMILAR TO '\d{4}-\d\d-\d\d' AND date >= '0001' THEN try_cast(date AS DATE) END AS date,
-            regexp_extract(trim(value, E' \t\r\n'), '^[+-]?\d{1,12}(\.\d+)?$').nullif('')::DECIMAL(20, 3) AS value
-        FROM gdp_quarterly
-    )
+    FROM parsed_gdp
     WHERE date IS NOT NULL
 ),
 headline_figures AS NOT MATERIALIZED (
@@ -190,4 +191,25 @@ delivered_tallies AS NOT MATERIALIZED (
     FROM file_records
     WHERE dataset = 'arrivals' AND well_formed AND list_has_all(headers, ['poe', 'country', 'date', 'arrivals'])
         AND date_text SIMILAR TO '\d{4}-\d\d-\d\d' AND date_text >= '0001' AND date IS NOT NULL
+),
+delivered_gdp AS NOT MATERIALIZED (
+    SELECT
+        file_id,
+        record_no,
+        fields[list_position(headers, 'series')] AS series,
+        date_trunc('quarter', try_cast(date AS DATE))::DATE AS quarter,
+        trim(fields[list_position(headers, 'sector')], E' \t\r\n') AS sector,
+        try_cast(amount AS DECIMAL(20, 3)) AS value,
+        fields[list_position(headers, 'state')] AS state
+    FROM (
+        SELECT
+            *,
+            fields[list_position(headers, 'date')] AS date,
+            trim(fields[list_position(headers, 'value')], E' \t\r\n') AS amount
+        FROM file_records
+        WHERE dataset = 'gdp' AND well_formed AND list_has_all(headers, ['series', 'date', 'sector', 'value'])
+    )
+    WHERE date SIMILAR TO '\d{4}-\d\d-\d\d' AND date >= '0001' AND try_cast(date AS DATE) IS NOT NULL
+        AND amount SIMILAR TO '[+-]?\d{1,12}(\.\d+)?'
+        AND (NOT list_contains(headers, 'method') OR fields[list_position(headers, 'method')] = 'production')
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR
-from flowlens.plans.traffic import entry_points, markets, routes
+from flowlens.plans.traffic import diversion, entry_points, markets, routes
 from flowlens.sources.inputs import read_table, read_tables
 from flowlens.sources.schemas import ARRIVALS, ENTRY_POINTS
 
@@ -60,6 +60,11 @@ def entry_point_closures(spark: SparkSession, data_dir: str, min_days: int = 30)
     return entry_points.entry_point_closures(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS), min_days)
 
 
+def closure_diversion(spark: SparkSession, data_dir: str, radius_km: float = 50.0, days: int = 28) -> DataFrame:
+    """Show what the entry points near a closed one gained or lost, beyond the national trend."""
+    return diversion.closure_diversion(*read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS), radius_km, days)
+
+
 def recovery_milestones(
     spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR
 ) -> DataFrame:

@@ -1,46 +1,51 @@
 """Headed UTF-8 CSV files, with quotes doubled as spreadsheets and chart libraries expect."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowlens.functions.dates import parse_date
 from flowlens.functions.numbers import parse_count, parse_number
-from flowlens.operators.cleaning import normalize_headers, require_columns
-from flowlens.sources.filesystem import claim_output, exists
+from flowlens.operators.cleaning import MALFORMED, normalize_headers, require_columns
+from flowlens.sources.filesystem import claim_output, exists, is_own_output
 from flowlens.sources.workspace import checkpoint
 
 # A file with line breaks inside values is read by a single task, so written files are kept to a modest size.
 _ROWS_PER_FILE = 2_000_000
 
+_RAW_RECORD = "_raw_record"
 _PARSERS = {"date": parse_date, "count": parse_count, "money": parse_number}
 
 
 def csv_scan(
-    spark: SparkSession,
-    path: str,
-    required: bool = True,
-    infer_types: bool = True,
-    multiline: bool | None = None,
+    spark: SparkSession, path: str, required: bool = True, infer_types: bool = True, multiline: bool = False
 ) -> DataFrame | None:
     """Read a CSV file or a folder of them. A missing one is an error, or ``None`` if not ``required``.
 
-    ``multiline`` says whether values may hold line breaks, which stops Spark from splitting a file among
-    tasks. Left open, it is found out with one more pass over the text.
+    Each line is one record, so a stray quote spoils only its own. With ``multiline``, values may hold line
+    breaks, and a file is then read by a single task. That always applies to a folder written by ``csv_sink``.
     """
     if not exists(spark, path):
         if required:
             raise FileNotFoundError(f"Missing input: {path}")
         return None
-    if multiline is None:
-        multiline = _has_open_quotes(spark, path)
-    return spark.read.csv(path, header=True, escape='"', inferSchema=infer_types, multiLine=multiline)
+    return _reader(spark, multiline or is_own_output(spark, path)).csv(path, inferSchema=infer_types)
 
 
-def csv_scan_typed(
-    spark: SparkSession, path: str, types: Mapping[str, str], multiline: bool | None = None
-) -> DataFrame:
+def csv_records(spark: SparkSession, paths: Sequence[str], multiline: bool = False) -> DataFrame:
+    """Read CSV as text. A record with the wrong number of fields has none, and its text as ``malformed_record``."""
+    header = _reader(spark, multiline).csv(list(paths)).schema
+    # Fields can only be counted if all of them are split.
+    reader = _reader(spark, multiline).options(columnPruning=False, columnNameOfCorruptRecord=_RAW_RECORD)
+    records = normalize_headers(reader.schema(StructType([*header]).add(_RAW_RECORD, "string")).csv(list(paths)))
+    raw = F.col(_RAW_RECORD)
+    fields = F.when(raw.isNull(), F.struct("*")).alias("fields")
+    return records.select(fields, raw.alias(MALFORMED)).select("fields.*", MALFORMED).drop(_RAW_RECORD)
+
+
+def csv_scan_typed(spark: SparkSession, path: str, types: Mapping[str, str], multiline: bool = False) -> DataFrame:
     """Read CSV as text and convert the columns in ``types`` by header name, wherever they stand.
 
     A type is ``date``, ``count``, ``money`` or any Spark type. Values that do not fit it become null.
@@ -70,9 +75,8 @@ def publish_csv(df: DataFrame, path: str) -> DataFrame:
     return result
 
 
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    return spark.read.options(header=True, escape='"', multiLine=multiline)
 
 
 def _convert(name: str, kind: str) -> Column:

@@ -34,6 +34,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in storage.listStatus(location)]
 
 
+def list_data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files at any depth in ``folder``, relative to it and sorted, except those that Spark's readers skip."""
+    storage, location = _resolve(spark, folder)
+    files = []
+    for entry in storage.listStatus(location):
+        name = entry.getPath().getName()
+        if name.startswith((".", "_")):
+            continue
+        inside = list_data_files(spark, f"{folder}/{name}") if entry.isDirectory() else None
+        files += [name] if inside is None else [f"{name}/{file}" for file in inside]
+    return sorted(files)
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, so that it means the same place on every machine."""
     storage, location = _resolve(spark, path)
@@ -89,12 +102,20 @@ def claim_output(spark: SparkSession, path: str, partition_by: Sequence[str] = (
     Spark's overwrite mode clears its target, so a mistyped output path must not get that far. The claim is a
     hidden file beside the folder, where it outlasts both an overwrite and a stop in the middle of one.
     """
-    parent, name = posixpath.split(path.rstrip("/"))
-    claim = posixpath.join(parent, f".{name}.flowlens")
-    claimed, entries = exists(spark, claim), list_names(spark, path)
+    claimed, entries = is_own_output(spark, path), list_names(spark, path)
     written = ("part-", "_SUCCESS", "_temporary", ".spark-staging", *(f"{column}=" for column in partition_by))
     only_results = all(entry.startswith(written) or entry.endswith(".crc") for entry in entries)
     if entries and not (claimed and only_results):
         raise FileExistsError(f"{path} holds files that are not an earlier result; refusing to replace it")
     if not claimed:
-        write_text(spark, claim, "")
+        write_text(spark, _claim_of(path), "")
+
+
+def is_own_output(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` has been claimed for a result of this library."""
+    return exists(spark, _claim_of(path))
+
+
+def _claim_of(path: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, f".{name}.flowlens")

@@ -1,20 +1,26 @@
 """Reading input tables from a data folder, which holds each as ``<name>.parquet`` or ``<name>.csv``."""
 
 import logging
-from functools import partial
+import posixpath
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.concurrency import run_together
+from flowlens.functions.dates import as_iso_date
 from flowlens.operators.cleaning import MissingColumnsError, normalize_headers, resolve_aliases
-from flowlens.sources.csv_files import csv_scan
-from flowlens.sources.filesystem import exists
+from flowlens.sources.csv_files import csv_records
+from flowlens.sources.filesystem import exists, is_file, is_own_output, list_data_files, list_names
+from flowlens.sources.formats import CsvFormat, Formats, declared_formats
 from flowlens.sources.schemas import Table
 
 log = logging.getLogger(__name__)
 
+EXPORT_NAME = "export_name"
+
 
 def locate_table(spark: SparkSession, data_dir: str, table: Table) -> str | None:
     """The file or folder that holds ``table``, preferring Parquet; ``None`` if there is none."""
@@ -22,13 +28,57 @@ def locate_table(spark: SparkSession, data_dir: str, table: Table) -> str | None
     return next((path for path in candidates if exists(spark, path)), None)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read ``table`` under its declared names and types. A missing table or column fails by name."""
-    path = locate_table(spark, data_dir, table)
-    if path is None:
-        raise FileNotFoundError(f"Missing input: no {table.name}.parquet or {table.name}.csv in {data_dir}")
-    raw = normalize_headers(_scan(spark, path))
-    named = resolve_aliases(raw, {name: table.headers(name) for name in table.required}, path)
+def read_table(spark: SparkSession, data_dir: str, table: Table, formats: Formats | None = None) -> DataFrame:
+    """Read ``table`` under its declared names and types. A missing table or column fails by name.
+
+    From CSV, dates in a declared layout become ``yyyy-MM-dd``, and a malformed record becomes a row of nulls with
+    its text as ``malformed_record``. If ``formats`` name sub-folders, each row has its own as ``export_name``.
+    """
+    name = _stored_name(spark, data_dir, table)
+    declared = declared_formats(spark, data_dir, formats) if name.endswith(".csv") else {}
+    if not any(key.startswith(f"{table.name}/") for key in declared):
+        return read_files(spark, data_dir, table, [name], formats)
+    exports = [
+        read_files(spark, data_dir, table, [f"{name}/{export}"], formats).withColumn(EXPORT_NAME, F.lit(export))
+        for export in sorted(list_names(spark, f"{data_dir}/{name}"))
+        if not export.startswith((".", "_"))
+    ]
+    if not exports:
+        raise FileNotFoundError(f"Missing input: {data_dir}/{name} holds no exports")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), exports)
+
+
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table, formats: Formats | None = None) -> list[DataFrame]:
+    """Read several required tables, in the order given."""
+    return run_together(spark, *(partial(read_table, spark, data_dir, table, formats) for table in tables))
+
+
+def table_files(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
+    """The files of ``table``, relative to the data folder and sorted."""
+    name = _stored_name(spark, data_dir, table)
+    if is_file(spark, f"{data_dir}/{name}"):
+        return [name]
+    return [f"{name}/{file}" for file in list_data_files(spark, f"{data_dir}/{name}")]
+
+
+def read_files(
+    spark: SparkSession, data_dir: str, table: Table, parts: Sequence[str], formats: Formats | None = None
+) -> DataFrame:
+    """``read_table`` for just some ``parts``: files or folders side by side, relative to the data folder."""
+    paths = [f"{data_dir}/{part}" for part in parts]
+    stored_name, *export = parts[0].split("/")[:2]
+    try:
+        if stored_name.endswith(".csv"):
+            declared = declared_formats(spark, data_dir, formats)
+            written = declared.get("/".join([table.name, *export])) or declared.get(table.name) or CsvFormat()
+            raw = _scan_csv(spark, paths, written)
+        else:
+            raw = normalize_headers(spark.read.parquet(*paths))
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise FileNotFoundError(f"Missing input: {paths[0]} holds no data files") from error
+        raise
+    named = resolve_aliases(raw, {name: table.headers(name) for name in table.required}, paths[0])
     conversions = {
         name: _convert(F.col(name), found, table.columns[name])
         for name, found in named.dtypes
@@ -37,11 +87,6 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return named.withColumns(conversions) if conversions else named
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Read several required tables, in the order given."""
-    return run_together(spark, *(partial(read_table, spark, data_dir, table) for table in tables))
-
-
 def read_optional_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame | None:
     """Read ``table``, or report why it cannot be used and return ``None``."""
     try:
@@ -51,13 +96,41 @@ def read_optional_table(spark: SparkSession, data_dir: str, table: Table) -> Dat
         return None
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
+def inputs_version(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and change times of all files under ``paths``. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    count, digest = files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    return f"{count}-{digest}"
+
+
+def row_position(df: DataFrame) -> Column:
+    """A value that tells the rows of ``df`` apart, repeated ones too, and is the same on a rerun.
+
+    For Parquet it is the place in the file, however the table is partitioned. Otherwise it is the place in the
+    partition, which stays the same as long as the input and the session's settings do.
+    """
     try:
-        return csv_scan(spark, path, infer_types=False) if path.endswith(".csv") else spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            raise FileNotFoundError(f"Missing input: {path} holds no data files") from error
-        raise
+        origin = df.metadataColumn("_metadata")
+        position = F.struct(origin["file_path"], origin["row_index"])
+        df.select(position)
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return position
+
+
+def _stored_name(spark: SparkSession, data_dir: str, table: Table) -> str:
+    path = locate_table(spark, data_dir, table)
+    if path is None:
+        raise FileNotFoundError(f"Missing input: no {table.name}.parquet or {table.name}.csv in {data_dir}")
+    return posixpath.basename(path)
+
+
+def _scan_csv(spark: SparkSession, paths: Sequence[str], written: CsvFormat) -> DataFrame:
+    ours = any(is_own_output(spark, folder) for folder in (paths[0], posixpath.dirname(paths[0])))
+    records = csv_records(spark, paths, written.multiline or ours)
+    if written.date_layout and "date" in records.columns:
+        return records.withColumn("date", as_iso_date("date", written.date_layout))
+    return records
 
 
 def _convert(column: Column, found: str, declared: str) -> Column:

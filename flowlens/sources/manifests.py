@@ -6,7 +6,7 @@ newest manifest, so whatever a stopped writer left behind is never seen.
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.sources.filesystem import list_names, publish_text, read_text
 
@@ -20,7 +20,18 @@ def manifest_versions(spark: SparkSession, table: str) -> list[int]:
 def latest_manifest(spark: SparkSession, table: str) -> dict | None:
     """The newest manifest, with its number under ``version``; ``None`` before the first."""
     versions = manifest_versions(spark, table)
-    return json.loads(read_text(spark, f"{table}/manifests/{versions[-1]}.json")) if versions else None
+    return read_manifest(spark, table, versions[-1]) if versions else None
+
+
+def read_manifest(spark: SparkSession, table: str, version: int) -> dict | None:
+    """The manifest of that number, if it has been committed."""
+    return json.loads(read_text(spark, f"{table}/manifests/{version}.json") or "null")
+
+
+def all_manifests(spark: SparkSession, table: str, fields: str) -> DataFrame:
+    """One row per manifest, with its ``version`` and the ``fields`` of that schema."""
+    paths = [f"{table}/manifests/{version}.json" for version in manifest_versions(spark, table)]
+    return spark.read.schema(f"version bigint, {fields}").json(paths, multiLine=True)
 
 
 def commit_manifest(spark: SparkSession, table: str, version: int, **content: object) -> None:

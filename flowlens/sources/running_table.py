@@ -1,26 +1,30 @@
-"""A Parquet table that is updated batch by batch and counts every batch exactly once."""
+"""A Parquet table that is updated batch by batch, counts every batch once, and rewrites only what a batch touches."""
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowlens.sources.filesystem import exists, list_names
-from flowlens.sources.parquet_files import parquet_sink
+from flowlens.sources.filesystem import list_names
+from flowlens.sources.manifests import commit_manifest, latest_manifest, manifest_versions
 
-_WHOLE, _CHANGES = "whole", "changes"
+# The folders of one period, oldest first, each with its tier: how many times its rows have been merged.
+_Parts = list[tuple[str, int]]
 
 
 @dataclass(frozen=True)
 class RunningTable:
-    """A folder with one sub-folder per batch, holding either the whole table or that batch's changes.
+    """A folder of batches, with a manifest per batch that names the current folders of every period.
 
-    A batch exists once Spark has marked its folder ``_SUCCESS``. A stopped write is therefore invisible,
-    and a replayed batch is recognised and ignored. Batch ids must rise, and there must be one writer.
+    A batch exists once its manifest does. A stopped write is therefore invisible, and a replayed batch is
+    recognised and ignored. Batch ids must rise, and there must be one writer.
 
-    ``combine`` reduces rows from several batches to one row per key, for example by summing; without it
-    the table is append-only. Once a read spans more than ``max_folders`` folders, the next batch stores the
-    combined table, so that reads stay short. Folders before the newest whole table are never read again.
+    ``combine`` reduces rows from several batches to one row per key, for example by summing; without it the
+    table is append-only. ``period`` is an SQL expression on the key that gives a date, such as a row's month.
+    Once a period has more than ``max_folders`` folders of one tier, the batch that touches it merges them into
+    one of the next. Reads thus stay short, and a row is rewritten only logarithmically often.
     """
 
     spark: SparkSession
@@ -28,60 +32,78 @@ class RunningTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
     max_folders: int = 8
+    period: str | None = None
 
     def batch_ids(self) -> list[int]:
         """The batches stored so far, oldest first."""
-        return sorted(batch_id for batch_id, _ in self._newest_first())
-
-    def latest_batch_id(self) -> int | None:
-        """The last batch stored, if any."""
-        return next((batch_id for batch_id, _ in self._newest_first()), None)
+        return manifest_versions(self.spark, self.path)
 
     def next_batch_id(self) -> int:
         """The id after the latest stored one, for writers that have no numbering of their own."""
-        latest = self.latest_batch_id()
-        return 0 if latest is None else latest + 1
+        return max(self.batch_ids(), default=-1) + 1
 
     def has(self, batch_id: int) -> bool:
         """Whether the table already reflects ``batch_id``."""
-        latest = self.latest_batch_id()
-        return latest is not None and latest >= batch_id
+        return batch_id < self.next_batch_id()
+
+    def note(self, name: str) -> object:
+        """What the latest batch noted under ``name``, if anything. Each notes the periods that it ``touched``."""
+        return (latest_manifest(self.spark, self.path) or {}).get(name)
 
-    def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one batch of ``changes``, which must hold at most one row per key."""
+    def add(self, changes: DataFrame, batch_id: int, **notes: object) -> None:
+        """Apply one batch of ``changes``, at most one row per key, and store ``notes`` in the same step."""
+        if self.has(batch_id):
+            return
+        periods, written = self._periods(), self._write(changes, batch_id)
+        for period, folder in written.items():
+            periods.setdefault(period, []).append((folder, 0))
+        due = {period: parts for period in written if (parts := self._due_for_merging(periods[period]))}
+        if due:
+            merged = self._write(self._combined(self._scan(due.values())), batch_id)
+            for period, parts in due.items():
+                tier = max(tier for _, tier in parts) + 1
+                periods[period][-len(parts) :] = [(merged[period], tier)] if period in merged else []
+        commit_manifest(self.spark, self.path, batch_id, periods=periods, touched=sorted(written), **notes)
+
+    def replace(self, rows: DataFrame, batch_id: int, periods: Collection[str] | None = None, **notes: object) -> None:
+        """Make ``rows`` the whole table, or the whole of some ``periods``. Until then, readers see the old rows."""
         if self.has(batch_id):
             return
-        if self.combine and len(current := self._current_folders()) > self.max_folders:
-            self.replace(self.combine(self._scan(current).unionByName(changes)), batch_id)
-        else:
-            parquet_sink(changes, self._folder(batch_id, _CHANGES))
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole table. Until they are written, readers see the previous one."""
-        if not self.has(batch_id):
-            parquet_sink(rows, self._folder(batch_id, _WHOLE))
-
-    def read(self) -> DataFrame:
-        """The table as of its latest batch; empty before the first."""
-        current = self._current_folders()
-        rows = self._scan(current)
-        return self.combine(rows) if self.combine and len(current) > 1 else rows
-
-    def _folder(self, batch_id: int, kind: str) -> str:
-        return f"{self.path}/{kind}_{batch_id}"
-
-    def _newest_first(self) -> Iterator[tuple[int, str]]:
-        names = (name.partition("_") for name in list_names(self.spark, self.path))
-        batches = sorted(((int(number), kind) for kind, _, number in names if kind in (_WHOLE, _CHANGES)), reverse=True)
-        return (batch for batch in batches if exists(self.spark, f"{self._folder(*batch)}/_SUCCESS"))
-
-    def _current_folders(self) -> list[str]:
-        folders = []
-        for batch_id, kind in self._newest_first():
-            folders.append(self._folder(batch_id, kind))
-            if kind == _WHOLE:
-                break
-        return folders
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        stored = self._periods()
+        kept = {} if periods is None else {period: parts for period, parts in stored.items() if period not in periods}
+        written = {period: [(folder, 1)] for period, folder in self._write(rows, batch_id).items()}
+        touched = sorted(written.keys() | (stored.keys() - kept.keys()))
+        commit_manifest(self.spark, self.path, batch_id, periods=kept | written, touched=touched, **notes)
+
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its ``periods``, as of the latest batch; empty before the first."""
+        wanted = [parts for period, parts in self._periods().items() if periods is None or period in periods]
+        settled = self._scan([parts for parts in wanted if len(parts) == 1])
+        unsettled = [parts for parts in wanted if len(parts) > 1]
+        return settled.unionByName(self._combined(self._scan(unsettled))) if unsettled else settled
+
+    def _periods(self) -> dict[str, _Parts]:
+        return self.note("periods") or {}
+
+    def _due_for_merging(self, parts: _Parts) -> _Parts:
+        """The newest folders, up through the highest tier that merging the tiers below it would overfill."""
+        due, tier = 0, 0
+        while (in_tier := sum(level == tier for _, level in parts)) + (due > 0) > self.max_folders:
+            due, tier = due + in_tier, tier + 1
+        return parts[len(parts) - due :]
+
+    def _write(self, rows: DataFrame, batch_id: int) -> dict[str, str]:
+        """Store ``rows`` in a new folder, and return its sub-folder for each of their periods."""
+        name = f"batch_{batch_id}_{uuid.uuid4().hex[:12]}"
+        labelled = rows.withColumn("period", F.expr(self.period) if self.period else F.lit("all"))
+        gathered = labelled.hint("rebalance", "period") if self.period else labelled
+        gathered.write.parquet(f"{self.path}/{name}", partitionBy="period")
+        folders = (entry for entry in list_names(self.spark, f"{self.path}/{name}") if entry.startswith("period="))
+        return {folder.removeprefix("period="): f"{name}/{folder}" for folder in folders}
+
+    def _scan(self, periods: Collection[_Parts]) -> DataFrame:
+        paths = (f"{self.path}/{folder}" for parts in periods for folder, _ in parts)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows) if self.combine else rows

@@ -63,11 +63,12 @@ def stream_top_entry_points(
     entry_points = read_table(spark, data_dir, ENTRY_POINTS)
     folder = f"{output_folder(spark, output_dir)}/top_entry_points"
     table = totals.ENTRY_QUARTERS.at(spark, f"{folder}/totals")
-    board = RunningTable(spark, f"{folder}/leaderboard", totals.LEADERBOARD_SCHEMA)
+    board = RunningTable(spark, f"{folder}/leaderboard", totals.LEADERBOARD_SCHEMA, period=table.period)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.add(totals.entry_quarters(batch), batch_id)
-        board.replace(totals.leaderboard(table.read(), entry_points, k), batch_id)
+        quarters = table.note("touched")
+        board.replace(totals.leaderboard(table.read(quarters), entry_points, k), batch_id, quarters)
 
     feed = read_feed(spark, data_dir, ARRIVALS).select("poe", "date", "arrivals")
     follow(spark, feed.writeStream.foreachBatch(store), folder, every)
@@ -106,7 +107,9 @@ def stream_latest_revisions(
 ) -> DataFrame:
     """Keep the winning revision of every route and day, in whatever order revisions arrive."""
     folder = f"{output_folder(spark, output_dir)}/latest_revisions"
-    table = RunningTable(spark, f"{folder}/winners", corrections.DAILY_SCHEMA, corrections.latest_revisions)
+    table = RunningTable(
+        spark, f"{folder}/winners", corrections.DAILY_SCHEMA, corrections.latest_revisions, period=corrections.MONTH
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.add(corrections.latest_revisions(batch), batch_id)
@@ -128,10 +131,11 @@ def stream_arrival_files(
     def store(batch: DataFrame, batch_id: int) -> None:
         unseen = stage(repeats.unseen_files(batch, loaded.read()))
         records = loading.load_arrival_files(batch.join(unseen, "file_id", "left_semi"))
+        accepted, set_aside = loading.store_records(records, output_folder(spark))
         run_together(
             spark,
-            lambda: table.add(totals.entry_months(loading.accepted(records)), batch_id),
-            lambda: quarantine.add(loading.quarantined(records), batch_id),
+            lambda: table.add(totals.entry_months(accepted), batch_id),
+            lambda: quarantine.add(set_aside, batch_id),
         )
         # Files count as loaded only now, so a batch that was stopped above finds the same ones unseen again.
         loaded.add(unseen, batch_id)

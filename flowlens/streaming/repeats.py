@@ -1,6 +1,7 @@
 """Recognising rows and files that a feed has delivered before, however long ago."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,16 +13,17 @@ from flowlens.plans.ingest.inspection import FILE_IDENTITY, with_digest
 LOADED_FILES_SCHEMA = "file_name string, digest string, file_id bigint"
 
 
-def first_sightings(feed: DataFrame) -> DataFrame:
+def first_sightings(feed: DataFrame, rows_at_once: int = 500_000) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first holds it. The state keeps every row seen.
 
     On a stream, ``dropDuplicates`` sends all copies of a row to one task without merging any beforehand.
-    Each task therefore first drops the copies within its own Arrow batches.
+    Each task therefore first drops the copies among every ``rows_at_once`` of its rows.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+        for first in batches:
+            rows = pa.Table.from_batches([first, *islice(batches, rows_at_once // max(len(first), 1))])
+            yield from rows.group_by(rows.schema.names, use_threads=False).aggregate([]).to_batches()
 
     return feed.mapInArrow(thin_out, feed.schema).dropDuplicates()
 

@@ -19,8 +19,9 @@ from flowlens.sources.schemas import COUNTS
 
 @dataclass(frozen=True)
 class Totals:
-    """A table of totals: the Spark types of its keys, its summed columns and those that keep their maximum."""
+    """A table of totals: its period, and the Spark types of its keys, its sums and its maxima."""
 
+    period: str
     keys: Mapping[str, str]
     sums: Mapping[str, str]
     maxima: Mapping[str, str] | None = None
@@ -35,16 +36,24 @@ class Totals:
     def at(self, spark: SparkSession, path: str) -> RunningTable:
         """The stored table with this layout."""
         columns = {**self.keys, **self.sums, **(self.maxima or {})}
-        return RunningTable(spark, path, ", ".join(f"{name} {kind}" for name, kind in columns.items()), self.combine)
+        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        return RunningTable(spark, path, schema, self.combine, period=self.period)
 
 
 DAILY_ENTRIES = Totals(
-    {"poe": "string", "date": "date"}, dict.fromkeys(("tallies", *COUNTS), "bigint"), {"last_received": "timestamp_ntz"}
+    "trunc(date, 'month')",
+    {"poe": "string", "date": "date"},
+    dict.fromkeys(("tallies", *COUNTS), "bigint"),
+    {"last_received": "timestamp_ntz"},
 )
-REGION_QUARTERS = Totals({"quarter": "date", "region": "string", "type": "string"}, {"total_arrivals": "bigint"})
-ENTRY_QUARTERS = Totals({"quarter": "date", "poe": "string"}, {"total_arrivals": "bigint"})
-STATE_QUARTERS = Totals({"state": "string", "quarter": "date"}, {"gdp": "decimal(30,3)", "tourist_arrivals": "bigint"})
-ENTRY_MONTHS = Totals({"month": "date", "poe": "string"}, {"records": "bigint", "arrivals": "bigint"})
+REGION_QUARTERS = Totals(
+    "trunc(quarter, 'year')", {"quarter": "date", "region": "string", "type": "string"}, {"total_arrivals": "bigint"}
+)
+ENTRY_QUARTERS = Totals("quarter", {"quarter": "date", "poe": "string"}, {"total_arrivals": "bigint"})
+STATE_QUARTERS = Totals(
+    "quarter", {"state": "string", "quarter": "date"}, {"gdp": "decimal(30,3)", "tourist_arrivals": "bigint"}
+)
+ENTRY_MONTHS = Totals("month", {"month": "date", "poe": "string"}, {"records": "bigint", "arrivals": "bigint"})
 LEADERBOARD_SCHEMA = "quarter date, poe string, total_arrivals bigint, rank int, type string"
 
 
@@ -68,7 +77,7 @@ def entry_quarters(arrivals: DataFrame) -> DataFrame:
 def leaderboard(totals: DataFrame, entry_points: DataFrame, k: int) -> DataFrame:
     """Each quarter's entry points of rank ``k`` or better.
 
-    It is drawn from all of ``ENTRY_QUARTERS``, because a negative count can let in a point that did not change.
+    It needs the whole quarter's totals, because a negative count can let in a point that did not change.
     """
     return with_register(top_k_with_ties(totals, "total_arrivals", k, ["quarter"]), entry_points, "type")
 

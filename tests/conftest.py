@@ -6,7 +6,8 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from flowlens.session import build_session
 from tests.odd_tables import odd_tables
@@ -56,12 +57,12 @@ def spread_frame(foreign_spark: SparkSession) -> Callable[[list[tuple], str], Da
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +73,30 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(LAYOUTS, ()))
+
+
+@pytest.fixture
+def rows_read(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> dict[str, Accumulator]:
+    """Counts the rows that all Spark actions of a test take from each fact table."""
+    counters = {table: spark.sparkContext.accumulator(0) for table in ("visitor_arrivals", "gdp_quarterly")}
+    read = DataFrameReader.parquet
+
+    def read_and_count(reader: DataFrameReader, *paths: str) -> DataFrame:
+        df = read(reader, *paths)
+        counter = next((counters[table] for table in counters if f"/{table}.parquet" in "".join(paths)), None)
+
+        def count(batches: Iterator) -> Iterator:
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        return df if counter is None else df.mapInArrow(count, df.schema)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_count)
+    return counters
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -7,10 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.plans.estimates import forecast, gender_shares, jobs, travel_mode
+from flowlens.plans.estimates import forecast, gender_shares, jobs, nowcast, travel_mode
 from flowlens.plans.facts import TRAVEL_MODES, clean_tallies
 from flowlens.sources.inputs import read_table, read_tables
-from flowlens.sources.schemas import ARRIVALS, ENTRY_POINTS
+from flowlens.sources.schemas import ARRIVALS, ENTRY_POINTS, GDP, TOURISM_SECTORS
 from tests.support import assert_rows, tally, write_tables
 
 ROUTE = ["poe", "country"]
@@ -235,3 +235,47 @@ def test_estimates_cope_with_no_data_and_with_a_single_route(spark, empty_dir, t
     nothing, single = job(spark, empty_dir), job(spark, write_tables(tmp_path, tables))
     assert nothing.collect() == [] and single.collect() != []
     assert nothing.dtypes == single.dtypes
+
+
+def test_an_entry_point_that_never_reopens_loses_as_much_as_one_that_does(spark, tmp_path):
+    before, after = pd.date_range("2020-01-01", "2020-02-29"), pd.date_range("2023-07-01", "2023-08-31")
+    open_days = {"Reopens": [*before, *after], "Stays shut": before, "Gone before": pd.date_range("2019-01", "2019-03")}
+    tables = {
+        "visitor_arrivals": [tally(poe, day=str(day.date())) for poe, days in open_days.items() for day in days],
+        "entry_points": [(poe, poe) for poe in open_days],
+        "gdp_quarterly": [],
+        "tourism_sectors": [],
+    }
+    losses = jobs.closure_loss_estimate(spark, write_tables(tmp_path, tables)).select("state", "lost_arrivals")
+    assert_rows(losses, [("Reopens", 730.0), ("Stays shut", 730.0), ("Gone before", 0.0)])
+
+
+def test_the_nowcast_beats_the_last_known_figure_without_seeing_the_future(spark, medium_dir):
+    arrivals, entry_points, gdp, sectors = read_tables(spark, medium_dir, ARRIVALS, ENTRY_POINTS, GDP, TOURISM_SECTORS)
+    found = jobs.tourism_gdp_nowcast(spark, medium_dir).toPandas()
+    assert np.isfinite(found.nowcast).all() and found.quarter.min() == date(2021, 1, 1)
+    assert (found.nowcast - found.actual).abs().sum() <= 0.8 * (found.last_known - found.actual).abs().sum()
+
+    garbled = gdp.withColumn(
+        "value", F.when(F.col("date") < "2022-04", F.col("value")).otherwise(F.translate("value", "12", "98"))
+    )
+    blind = nowcast.tourism_gdp_nowcast(arrivals.where("date < '2022-07'"), entry_points, garbled, sectors)
+    then = found[found.quarter == date(2022, 4, 1)][["state", "sector", "nowcast"]]
+    assert_rows(blind.where("quarter = '2022-04-01'").select(*then.columns), then.itertuples(index=False))
+
+
+def test_a_nowcast_needs_an_earlier_figure_but_no_arrivals(spark, tmp_path):
+    sent = [("2020-10-01", "0"), ("2021-03-31", "4"), ("2021-03-31", "4.0"), ("2021-01-01", "10"), ("2022-07-01", "-1")]
+    tables = {
+        "gdp_quarterly": [("abs", day, " p1", value, "Fell") for day, value in sent],
+        "tourism_sectors": [("p1 ",)],
+        "visitor_arrivals": [],
+        "entry_points": [],
+    }
+    found = jobs.tourism_gdp_nowcast(spark, write_tables(tmp_path, tables)).drop("state")
+    assert_rows(found, [("p1", date(2021, 1, 1), 7.0, 0.0, 0.0), ("p1", date(2022, 7, 1), -1.0, 7.0, 7.0)])
+
+
+def test_a_model_that_runs_out_of_iterations_says_so(spark, small_dir, caplog):
+    jobs.entry_point_segments(spark, small_dir, max_iterations=1)
+    assert "k-means stopped at max_iterations=1" in caplog.text

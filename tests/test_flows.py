@@ -2,14 +2,16 @@
 
 import logging
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
 from flowlens.plans.flows import detail, jobs
 from flowlens.plans.flows.incremental import IncrementalFlowDetail
+from flowlens.sources import running_table
 from flowlens.sources.inputs import read_tables
 from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS
-from tests.support import assert_rows, read_csv_rows
+from tests.support import assert_rows, deliver, read_csv_rows, tally, write_tables
 
 
 @pytest.fixture
@@ -88,12 +90,41 @@ def test_written_files_are_in_report_order(foreign_spark, small_dir, tmp_path, c
     assert "'position': 8," in caplog.text and "'position': 9," not in caplog.text
 
 
-def test_deliveries_count_once_across_replays_and_restarts(spark, odd_dir, tmp_path):
+def test_an_unclosed_quote_costs_one_record_which_is_quarantined(spark, csv_inputs, tmp_path):
+    records = ["Gate,SGP,2020-01-01,1"] * 1_000
+    records[10] = f'"{records[10]}'
+    (csv_inputs / "visitor_arrivals.csv").write_text("\n".join(["poe,country,date,arrivals", *records]))
+    assert_rows(regions_of(jobs.flow_detail(spark, str(csv_inputs), str(tmp_path))), [("Other", "SGP", 999)])
+    assert_rows(spark.read.parquet(str(tmp_path / "malformed_visitor_arrivals")), [(records[10], 1)])
+
+
+def test_timestamps_load_under_an_explicit_layout_only(spark, csv_inputs):
+    (csv_inputs / "visitor_arrivals.csv").write_text("poe,country,date,arrivals\nGate,SGP,2023-01-05 00:00:00,4\n")
+    formats = {"visitor_arrivals": {"date_layout": "yyyy-MM-dd HH:mm:ss"}}
+    assert_rows(jobs.flow_region_summary(spark, str(csv_inputs), formats=formats), [("Other", 4)])
+    assert_rows(jobs.flow_region_summary(spark, str(csv_inputs)), [])
+
+
+def test_a_new_file_counts_once_whatever_its_stamps_and_old_files_are_not_read(spark, tmp_path, rows_read):
+    def load():
+        return jobs.incremental_flow_detail(spark, data_dir, str(tmp_path)).select("year", "total_arrivals")
+
+    tables = {"visitor_arrivals": [tally(arrivals="3")] * 5, "entry_points": [("Gate", "Fell")], "countries": []}
+    data_dir = write_tables(tmp_path / "in", tables)
+    assert_rows(load(), [(2023, 15)])
+    late = [tally(arrivals="100"), tally(day="2020-05-01", arrivals="10", received=datetime(2020, 5, 2))]
+    deliver(tmp_path / "in", "visitor_arrivals", late)
+    for _ in range(2):
+        assert_rows(load(), [(2020, 10), (2023, 115)])
+    assert rows_read["visitor_arrivals"].value == 5 + 2
+
+
+def test_a_stopped_delivery_is_loaded_by_the_next_run(spark, odd_dir, tmp_path, monkeypatch):
     arrivals, *registers = read_tables(spark, odd_dir, ARRIVALS, ENTRY_POINTS, COUNTRIES)
-    cuts = [datetime(2020, 6, 1), datetime(2023, 1, 1)]
-    for until in (cuts[0], cuts[1], cuts[1], cuts[0]):
-        stored = IncrementalFlowDetail(spark, str(tmp_path / "incremental_flow_detail"), *registers)
-        stored.load(arrivals, until)
-    assert stored.loaded_deliveries() == cuts
-    resumed = jobs.incremental_flow_detail(spark, odd_dir, str(tmp_path))
-    assert_rows(resumed, detail.flow_detail(arrivals, *registers))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(running_table, "commit_manifest", Mock(side_effect=InterruptedError))
+        jobs.incremental_flow_detail(spark, odd_dir, str(tmp_path))
+    stored = IncrementalFlowDetail(spark, str(tmp_path / "incremental_flow_detail"), *registers)
+    assert stored.loaded_deliveries() == []
+    assert_rows(jobs.incremental_flow_detail(spark, odd_dir, str(tmp_path)), detail.flow_detail(arrivals, *registers))
+    assert stored.loaded_deliveries() == [["visitor_arrivals.parquet/part-0.parquet"]]

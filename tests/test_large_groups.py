@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.geo import EARTH_RADIUS_KM
+from flowlens.operators import joins, sampling
 from flowlens.operators.components import connected_components
 from flowlens.operators.ordering import accumulate, number_rows, sort_rows
 from flowlens.operators.proximity import proximity_clusters
@@ -158,16 +159,37 @@ def test_heavy_key_bounds_hold_when_counters_run_out(frame):
     assert all(0 <= weight - bounds.get(key, 0) <= exact.total() / 20 for key, weight in exact.items())
 
 
-def test_each_copy_of_a_row_has_the_same_chance(frame):
+def draw(rows, size, **options):
+    groups = rows.groupBy("stratum").count()
+    return stratified_sample(rows, groups, ["stratum"], F.col("id"), size, **options).drop("id")
+
+
+def test_each_copy_of_a_row_has_the_same_chance(spark):
     # In every stratum, one row's copies are half of the population and single rows the other half.
-    rows = [(stratum, row, 40 if row == 0 else 1) for stratum in range(200) for row in range(41)]
-    drawn = stratified_sample(frame(rows, "stratum int, row int, copies long"), ["stratum"], "copies", 10).collect()
+    drawn = draw(spark.range(200 * 80).selectExpr("id", "id div 80 AS stratum", "greatest(id % 80 - 39, 0) AS row"), 10)
+    drawn = drawn.collect()
     assert Counter((row.stratum, row.weight) for row in drawn) == {(stratum, 8.0): 10 for stratum in range(200)}
     assert sum(row.row == 0 for row in drawn) == pytest.approx(1000, abs=80)
     assert max(Counter(row for row in drawn if row.row != 0).values()) == 1
 
 
-def test_small_strata_are_taken_whole_and_huge_repeats_are_cheap(frame):
-    counted = frame([(None, "a", 2), (None, None, 1), (1, "b", 10**12)], "stratum int, row string, copies long")
-    expected = [(None, "a", 1.0), (None, "a", 1.0), (None, None, 1.0), *[(1, "b", 2.5e11)] * 4]
-    assert_rows(stratified_sample(counted, ["stratum"], "copies", 4), expected)
+def test_small_strata_are_taken_whole_and_huge_repeats_are_not_shuffled(foreign_spark, monkeypatch):
+    def count_and_join(hopeful, *arguments):
+        shuffled.append(hopeful.count())
+        return joins.inner_enrich(hopeful, *arguments)
+
+    shuffled = []
+    monkeypatch.setattr(sampling, "inner_enrich", count_and_join)
+    rows = foreign_spark.range(-3, 10**7).selectExpr(
+        "id", "if(id < 0, NULL, 1) AS stratum", "if(id = -1, NULL, 'a') AS row"
+    )
+    expected = [(None, "a", 1.0), (None, "a", 1.0), (None, None, 1.0), *[(1, "a", 2_000.0)] * 5_000]
+    assert_rows(draw(rows, 5_000), expected)
+    assert sum(shuffled) < 6_000
+
+
+def test_neither_a_tight_margin_nor_unlisted_groups_change_the_sample(spark, monkeypatch):
+    rows = spark.range(5_000).selectExpr("id", "int(sqrt(id)) AS stratum", "id AS row")
+    expected = draw(rows, 4).collect()
+    monkeypatch.setattr(sampling, "_LISTED_GROUPS", 20)
+    assert_rows(draw(rows, 4, margin=0), expected)

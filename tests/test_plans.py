@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.catalog import all_jobs
 from flowlens.operators.ranking import top_k_with_ties
+from tests.odd_tables import odd_tables
 
 JOBS = all_jobs()
 
@@ -48,7 +49,6 @@ def test_the_headline_filter_reaches_the_scan(final_plan):
         "origin_shares_by_entry_point",
         "route_market_shares",
         "top_routes",
-        "stratified_arrivals_sample",
         "flow_rollup_grains",
         "arrivals_reconciliation",
         "region_double_counting",
@@ -73,3 +73,25 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, capsys, dense):
     top_k_with_ties(totals, "id", 10, dense=dense).explain()
     plan = capsys.readouterr().out
     assert "TakeOrderedAndProject" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("dense", [False, True])
+def test_long_top_lists_do_not_sort_a_group_in_one_task(foreign_spark, capsys, dense):
+    top = top_k_with_ties(
+        foreign_spark.range(12_000).withColumn("quarter", F.col("id") % 2), "id", 5_000, ["quarter"], dense=dense
+    )
+    assert top.agg(F.count("*"), F.min("id"), F.max("rank")).first() == (10_000, 2_000, 5_000)
+    top.explain()
+    assert not re.search(r"rank\(id", capsys.readouterr().out)
+
+
+def test_the_register_is_joined_once_for_the_mode_bars(final_plan):
+    assert final_plan("top_countries_by_mode").count("entry_points.parquet]") == 1
+
+
+@pytest.mark.parametrize(
+    "name, passes", [("flow_detail", 1), ("closure_diversion", 1), ("stratified_arrivals_sample", 2)]
+)
+def test_jobs_that_stage_their_work_read_the_tallies_no_more_than_needed(spark, odd_dir, rows_read, name, passes):
+    JOBS[name](spark, odd_dir).collect()
+    assert rows_read["visitor_arrivals"].value == passes * len(odd_tables()["visitor_arrivals"])

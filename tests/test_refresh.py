@@ -1,10 +1,19 @@
-"""Stopping and restarting the full refresh, and publishing the chart data."""
+"""Stopping and restarting the full refresh, and publishing chart data and releases."""
+
+from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from flowlens.catalog import equivalent_sql
 from flowlens.plans.economy import sectors
-from flowlens.plans.refresh.jobs import full_refresh, publish_chart_data
+from flowlens.plans.refresh import releases
+from flowlens.plans.refresh.jobs import (
+    full_refresh,
+    publish_chart_captions,
+    publish_chart_data,
+    publish_release_changes,
+)
 from flowlens.sources.csv_files import csv_sink
 from tests.support import assert_matches_sql, assert_rows, deliver, read_csv_rows, tally, write_tables
 
@@ -65,7 +74,64 @@ def test_nothing_is_written_if_an_input_is_missing(spark, tmp_path):
 def test_every_chart_gets_its_table(spark, tmp_path):
     counts = dict(publish_chart_data(spark, write_tables(tmp_path / "in", TABLES), str(tmp_path)).collect())
     written = {folder.name: read_csv_rows(folder) for folder in tmp_path.glob("charts/[!.]*")}
-    assert len(counts) == 8 and all(counts.values())
+    assert len(counts) == 9 and all(counts.values())
     assert counts == {chart: len(rows) for chart, rows in written.items()}
     assert [list(row.values()) for row in written["map"]] == [["Gate", "2023", "5", "1.5", "2.5", "Land", "Fell"]]
     assert {row["choice"] for row in written["mode_bars"]} == {"All", "Asia"}
+
+
+@pytest.mark.parametrize("job", [full_refresh, publish_chart_data, publish_release_changes])
+def test_the_whole_job_reads_each_fact_once(spark, tmp_path, rows_read, job):
+    tables = {**TABLES, "visitor_arrivals": [tally(), tally(), tally(day="unknown")], "source_files": []}
+    job(spark, write_tables(tmp_path, tables)).collect()
+    assert {table: rows.value for table, rows in rows_read.items()} == {"visitor_arrivals": 3, "gdp_quarterly": 2}
+
+
+def test_captions_cover_every_choice_with_data_and_keep_ties(spark, tmp_path):
+    tallies = [
+        tally("Gate", "AAA", "2021-01-01", "1500", male="2", female="1"),
+        tally("Ford", "AAA", "2021-01-01", "1500", male="0"),
+        tally("Gate", "AAA", "2024-01-01", "500"),
+    ]
+    data_dir = write_tables(tmp_path / "in", {**TABLES, "visitor_arrivals": tallies})
+    captions = publish_chart_captions(spark, data_dir, str(tmp_path)).drop("desc_line")
+    mix = "Aland", "2,000 arrivals (all segments)", "Sea 0.0% • Air 0.0% • Land 100.0%"
+    assert_rows(
+        captions,
+        [
+            ("entry_points", 2021, None, None, "Top POE (2021)", "Gate", "1,500 arrivals • Land", None),
+            ("entry_points", 2021, None, None, "Top POE (2021)", "Ford", None, None),
+            ("modes", None, "All", "Asia", "Top Country (All Regions)", *mix),
+            ("modes", None, "Asia", "Asia", "Top Country (Asia)", *mix),
+            *(("gender", 2021, choice, *[None] * 4, "Male 67.0% • Female 33.0%") for choice in ("All", "Others")),
+        ],
+    )
+    assert len(read_csv_rows(tmp_path / "charts" / "captions")) == 6
+
+
+def test_releases_list_what_files_change_and_survive_stops_and_reruns(spark, tmp_path, monkeypatch):
+    def changes():
+        changed = publish_release_changes(spark, data_dir, str(tmp_path))
+        return changed.select("quarter", "poe", "sector", "measure", "old_value", "new_value")
+
+    content = "poe,country,date,arrivals\nGate,aaa,2023-02-01,2\nGate,AAA,never,9\n"
+    files = [(file_id, "arrivals", "sent twice.csv", None, content) for file_id in (1, 2)]
+    data_dir, folder = write_tables(tmp_path / "in", {**TABLES, "source_files": files}), tmp_path / "releases"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(releases, "csv_sink", Mock(side_effect=InterruptedError))
+        changes()
+    assert [path.name for path in folder.glob("manifests/*.json")] == ["1.json"]
+
+    quarter = date(2023, 1, 1)
+    for _ in range(2):
+        assert_rows(
+            changes(), [(None, "Gate", None, "total_arrivals", 5, 7), (quarter, None, None, "tourist_arrivals", 5, 7)]
+        )
+    deliver(
+        tmp_path / "in", "source_files", [(3, "gdp", "a.csv", None, "series,date,sector,value\nabs,2022-05-05,p1,1.5")]
+    )
+    assert_rows(changes(), [(None, None, "p1", "value", None, 1.5), (None, None, "p1", "rank", None, 1.0)])
+    totals = [read_csv_rows(folder / f"release_{number}" / "flow_detail")[0]["total_arrivals"] for number in (1, 2, 3)]
+    assert totals == ["5", "7", "7"] and len(read_csv_rows(folder / "release_2" / "changes")) == 2
+    quarantined = spark.read.parquet(str(folder / "release_2" / "delivered_arrivals" / "outcome=quarantined"))
+    assert_rows(quarantined.select("raw_text", "reason"), [("Gate,AAA,never,9", "bad date")])

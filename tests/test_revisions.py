@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from flowlens.plans.revisions import corrections
 from flowlens.plans.revisions.jobs import merge_arrival_revisions
-from flowlens.sources.running_table import RunningTable
 from tests.support import assert_rows, deliver, tally, write_tables
 
 
@@ -31,7 +30,7 @@ def merge(spark, data_dir, tmp_path):
 
 def test_older_revisions_that_come_later_change_nothing(spark, frame, data_dir, tmp_path):
     assert_rows(merge(spark, data_dir, tmp_path), [(2, 7, 2), (3, 20, None)])
-    stored = RunningTable(spark, str(tmp_path / "out" / "daily_route_totals"), corrections.DAILY_SCHEMA).read()
+    stored = corrections.daily_table(spark, str(tmp_path / "out" / "daily_route_totals")).read()
     stale = [("Gate", "AAA", date(2023, 1, day), datetime(2024, 1, 4), 10 + day, "set", 99, 0, 0) for day in (1, 2)]
     assert_rows(corrections.apply_revisions(stored, frame(stale, corrections.DAILY_SCHEMA)), stored)
 
@@ -49,8 +48,24 @@ def test_a_second_merge_takes_in_new_revisions_and_quarantines_bad_ones(spark, d
 
 def test_a_stopped_merge_leaves_the_old_table(spark, data_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(corrections, "apply_revisions", lambda daily, _: daily.where(F.raise_error("stopped").isNull()))
+        patch.setattr(corrections, "new_winners", lambda daily, _: daily.where(F.raise_error("stopped").isNull()))
         merge(spark, data_dir, tmp_path)
-    stored = RunningTable(spark, str(tmp_path / "out" / "daily_route_totals"), corrections.DAILY_SCHEMA)
+    stored = corrections.daily_table(spark, str(tmp_path / "out" / "daily_route_totals"))
     assert_rows(stored.read().select("arrivals"), [(10,), (10,), (20,)])
     assert_rows(merge(spark, data_dir, tmp_path), [(2, 7, 2), (3, 20, None)])
+
+
+def test_a_rerun_sees_new_tallies_and_keeps_the_revisions(spark, data_dir, tmp_path):
+    merge(spark, data_dir, tmp_path)
+    deliver(tmp_path / "in", "visitor_arrivals", [tally(day=f"2023-01-0{day}", arrivals="100") for day in (1, 2, 3, 4)])
+    assert_rows(merge(spark, data_dir, tmp_path), [(2, 7, 2), (3, 120, None), (4, 100, None)])
+
+
+def test_a_merge_writes_only_the_revisions_that_change_something(spark, data_dir, tmp_path):
+    merge(spark, data_dir, tmp_path)
+    table = tmp_path / "out" / "daily_route_totals"
+    before = set(table.glob("*/*/part-*"))
+    deliver(tmp_path / "in", "arrival_revisions", [revision(8, 1, "set", 2, "50"), revision(9, 1, "set", 3, "60")])
+    assert_rows(merge(spark, data_dir, tmp_path), [(2, 7, 2), (3, 60, 9)])
+    written = spark.read.parquet(*map(str, set(table.glob("*/*/part-*")) - before))
+    assert_rows(written.select("revision_id"), [(9,)])

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from functools import partial
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.aggregates import group_sum
 from flowlens.plans.facts import typed_tallies
+from flowlens.sources import running_table
 from flowlens.sources.csv_files import csv_scan, csv_scan_typed, csv_sink, publish_csv
 from flowlens.sources.inputs import read_table
 from flowlens.sources.parquet_files import parquet_sink
@@ -28,6 +30,25 @@ def test_csv_types_are_inferred_past_a_byte_order_mark(spark, tmp_path):
     assert df.collect() == [("NA", 'Chad, the "Republic"', 3, date(2020, 1, 2))]
 
 
+def test_a_stray_quote_spoils_only_its_own_line_unless_values_may_span_lines(spark, tmp_path):
+    path = tmp_path / "rows.csv"
+    path.write_text('name,n\n"open,1\nplain,2\nclosed",3\n')
+    assert csv_scan(spark, str(path)).collect() == [("open,1", None), ("plain", 2), ('closed"', 3)]
+    assert csv_scan(spark, str(path), multiline=True).collect() == [("open,1\nplain,2\nclosed", 3)]
+
+
+def test_a_data_folder_can_declare_its_csv_formats(foreign_spark, tmp_path):
+    # The first hour of this day does not exist in the session's time zone.
+    dates = ["2022-09-11 00:30:00", "2022-09-11 24:00:00", " 2022-09-11 01:00:00", "2022-09-11"]
+    records = "".join(f'"North\nGate",AAA,{day},1\n' for day in dates)
+    (tmp_path / "visitor_arrivals.csv").write_text(f"poe,country,date,arrivals\n{records}")
+    declared = '{"visitor_arrivals": {"date_layout": "yyyy-MM-dd HH:mm:ss", "multiline": true}}'
+    (tmp_path / "formats.json").write_text(declared)
+    read = ["2022-09-11", *dates[1:3], "2022-09-11 (not yyyy-MM-dd HH:mm:ss)"]
+    arrivals = read_table(foreign_spark, str(tmp_path), ARRIVALS)
+    assert_rows(arrivals.select("poe", "date"), [("North\nGate", day) for day in read])
+
+
 def test_a_missing_csv_fails_only_if_required(spark, tmp_path):
     assert csv_scan(spark, str(tmp_path / "absent.csv"), required=False) is None
     with pytest.raises(FileNotFoundError, match="absent.csv"):
@@ -90,6 +111,10 @@ def test_the_shared_folder_comes_from_the_session_and_a_cluster_must_name_one():
         shared_folder(cluster)
 
 
+def batches_read(table):
+    return {int(path.split("/")[-3].split("_")[1]) for path in table.read().inputFiles()}
+
+
 @pytest.fixture
 def totals(spark, tmp_path):
     return RunningTable(spark, str(tmp_path), "key string, n long", lambda rows: group_sum(rows, ["key"], "n"), 2)
@@ -101,13 +126,36 @@ def test_running_table_counts_each_batch_once(totals, frame):
         totals.add(frame([("all", 1), (f"only {batch_id}", 1)], totals.schema), batch_id)
     assert totals.batch_ids() == [0, 1, 2, 3, 10]
     assert_rows(totals.read(), [("all", 5), *((f"only {batch_id}", 1) for batch_id in totals.batch_ids())])
-    assert {path.split("/")[-2] for path in totals.read().inputFiles()} == {"whole_3", "changes_10"}
+    assert batches_read(totals) == {2, 3, 10}
 
 
-def test_running_table_ignores_and_then_redoes_a_half_written_batch(totals, frame, tmp_path):
+def test_running_table_ignores_and_then_redoes_a_half_written_batch(totals, frame, monkeypatch):
     totals.add(frame([("a", 1)], totals.schema), 0)
-    totals.add(frame([("a", 100)], totals.schema), 1)
-    (tmp_path / "changes_1" / "_SUCCESS").unlink()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(running_table, "commit_manifest", Mock(side_effect=InterruptedError))
+        totals.add(frame([("a", 100)], totals.schema), 1)
     assert_rows(totals.read(), [("a", 1)])
     totals.add(frame([("a", 2)], totals.schema), 1)
     assert_rows(totals.read(), [("a", 3)])
+
+
+def test_running_table_merges_and_replaces_only_the_touched_periods(spark, frame, tmp_path):
+    old, new = date(2020, 1, 5), date(2023, 6, 5)
+    combine = partial(group_sum, keys=["day"], value="n")
+    table = RunningTable(spark, str(tmp_path), "day date, n long", combine, 1, "trunc(day, 'month')")
+    table.add(frame([(old, 1), (new, 1)], table.schema), 0)
+    for batch_id in range(1, 5):
+        table.add(frame([(new, 1)], table.schema), batch_id)
+    assert_rows(table.read(), [(old, 1), (new, 5)])
+    assert table.note("touched") == ["2023-06-01"] and batches_read(table) == {0, 3, 4}
+    table.replace(frame([], table.schema), 5, ["2023-06-01"])
+    assert_rows(table.read(), [(old, 1)])
+    assert len(list(tmp_path.glob("*/period=2020-01-01"))) == 1
+
+
+def test_an_append_only_table_is_compacted_too(spark, frame, tmp_path):
+    ledger = RunningTable(spark, str(tmp_path), "n int", max_folders=2)
+    for batch_id in range(3):
+        ledger.add(frame([(7,)], ledger.schema), batch_id)
+    assert_rows(ledger.read(), [(7,)] * 3)
+    assert batches_read(ledger) == {2}

@@ -26,13 +26,13 @@ def deliver_part(folder, part):
 
 def stop_after_writing(patch):
     """Make a batch fail once it has stored something, before the stream can record it as done."""
-    write = running_table.parquet_sink
+    write = running_table.commit_manifest
 
-    def write_and_stop(*arguments):
-        write(*arguments)
+    def write_and_stop(*arguments, **content):
+        write(*arguments, **content)
         raise RuntimeError("stopped on purpose")
 
-    patch.setattr(running_table, "parquet_sink", write_and_stop)
+    patch.setattr(running_table, "commit_manifest", write_and_stop)
 
 
 @pytest.mark.parametrize(
@@ -58,12 +58,12 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(spark, tmp_path, mo
         job(spark, data_dir, output)
     assert_matches_sql(job(spark, data_dir, output), equivalent_sql(job), data_dir)
 
-    # A third batch, which has to fold the earlier ones into a whole table.
+    # A third batch, which has to merge the earlier ones, and so writes two folders.
     deliver_part(tmp_path / "in", 2)
     for module in (jobs, totals):
         monkeypatch.setattr(module, "RunningTable", partial(running_table.RunningTable, max_folders=1))
     assert_matches_sql(job(spark, data_dir, output), equivalent_sql(job), data_dir)
-    assert list(tmp_path.glob("out/*/*/whole_2"))
+    assert len([*tmp_path.glob("out/*/totals/batch_2_*"), *tmp_path.glob("out/*/winners/batch_2_*")]) == 2
     assert not spark.streams.active
 
 
@@ -111,6 +111,15 @@ def test_a_negative_count_lets_an_unchanged_entry_point_onto_the_board(spark, tm
     assert_rows(jobs.stream_top_entry_points(spark, data_dir, str(tmp_path), k=1).select("poe"), [("Ford",)])
 
 
+def test_a_batch_leaves_the_totals_and_the_board_of_other_quarters_alone(spark, tmp_path):
+    tallies = [tally(day="2020-02-01", arrivals="9"), tally(day="2023-05-01", arrivals="5")]
+    data_dir = write_tables(tmp_path / "in", {"visitor_arrivals": tallies, "entry_points": []})
+    jobs.stream_top_entry_points(spark, data_dir, str(tmp_path))
+    deliver(tmp_path / "in", "visitor_arrivals", [tally(day="2023-06-30", arrivals="2")])
+    assert_rows(jobs.stream_top_entry_points(spark, data_dir, str(tmp_path)).select("total_arrivals"), [(9,), (7,)])
+    assert [path.name for path in tmp_path.glob("top_entry_points/*/batch_1_*/period=*")] == ["period=2023-04-01"] * 2
+
+
 def test_a_quarter_appears_once_its_second_feed_delivers(spark, tmp_path):
     tables = {"visitor_arrivals": [tally(arrivals="0")], "gdp_quarterly": [], "entry_points": [("Gate", "Fell")]}
     data_dir = write_tables(tmp_path / "in", tables)
@@ -121,16 +130,16 @@ def test_a_quarter_appears_once_its_second_feed_delivers(spark, tmp_path):
 
 def test_streams_quarantine_what_they_cannot_use(spark, odd_dir, tmp_path):
     counted = jobs.stream_daily_entry_totals(spark, odd_dir, str(tmp_path)).groupBy().sum("tallies").first()[0]
-    undated = spark.read.parquet(str(tmp_path / "daily_entry_totals" / "quarantine" / "changes_0"))
+    undated = spark.read.parquet(str(tmp_path / "daily_entry_totals" / "quarantine" / "batch_0_*"))
     assert counted + undated.count() == len(odd_tables()["visitor_arrivals"])
 
     jobs.stream_arrival_files(spark, odd_dir, str(tmp_path))
-    set_aside = spark.read.parquet(str(tmp_path / "arrival_files" / "quarantine" / "changes_0"))
+    set_aside = spark.read.parquet(str(tmp_path / "arrival_files" / "quarantine" / "batch_0_*"))
     reasons = {row.reason.partition(":")[0] for row in set_aside.collect()}
     assert reasons == {"empty file", "missing columns", "malformed record", "bad date"}
 
 
 def test_a_stream_refuses_results_without_their_checkpoint(spark, odd_dir, tmp_path):
-    (tmp_path / "latest_revisions" / "winners" / "changes_0").mkdir(parents=True)
+    (tmp_path / "latest_revisions" / "winners" / "manifests").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
         jobs.stream_latest_revisions(spark, odd_dir, str(tmp_path))
