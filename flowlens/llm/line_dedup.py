@@ -5,7 +5,8 @@ after trimming ASCII white space and lower-casing A-Z. The first document to hav
 it, and every later document loses them. Lines of fewer than ``min_length`` code points always stay.
 
 Rows that share a ``doc_id`` count as one document, and so do all rows without one, which come last. The result
-has the input's rows and columns, with the cleaned ``text`` (never null), ``n_lines`` and ``n_dropped``.
+has the input's rows and columns, with the cleaned ``text`` (never null) and, unless ``counts`` is off, ``n_lines``
+and ``n_dropped``.
 
 Only built-in expressions are used. Lines travel as 128-bit hashes, and each text is shuffled once. A line that
 most documents have is reduced within each task and is never a join key on its own.
@@ -24,7 +25,7 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def dedup_lines(
-    documents: DataFrame, min_length: int = 10, batches: int = 4, runs: LineRuns | None = None
+    documents: DataFrame, min_length: int = 10, batches: int = 4, runs: LineRuns | None = None, counts: bool = True
 ) -> DataFrame:
     """Clean a whole corpus, in which the smallest ``doc_id`` is first.
 
@@ -37,16 +38,18 @@ def dedup_lines(
     lines = stage(_hash_lines(documents, min_length))
     for batch_id, batch in enumerate(_id_ranges(lines, batches)):
         runs.add(batch, batch_id)
-    return _keep_claimed_lines(documents, lines, runs.claims())
+    return _keep_claimed_lines(documents, lines, runs.claims(), counts)
 
 
-def dedup_batch(documents: DataFrame, runs: LineRuns, batch_id: int, min_length: int = 10) -> DataFrame:
+def dedup_batch(
+    documents: DataFrame, runs: LineRuns, batch_id: int, min_length: int = 10, counts: bool = True
+) -> DataFrame:
     """Clean a new batch against ``runs`` and against itself, and add its lines to them.
 
     Earlier batches come first whatever their ids. Repeating a batch gives the same result again.
     """
     lines = stage(_hash_lines(documents, min_length))
-    return _keep_claimed_lines(documents, lines, runs.add(lines, batch_id))
+    return _keep_claimed_lines(documents, lines, runs.add(lines, batch_id), counts)
 
 
 def _hash_lines(documents: DataFrame, min_length: int) -> DataFrame:
@@ -69,17 +72,15 @@ def _id_ranges(lines: DataFrame, count: int) -> list[DataFrame]:
     return [lines.where(within) for within in (owner <= cuts[0], *between, owner > cuts[-1])]
 
 
-def _keep_claimed_lines(documents: DataFrame, lines: DataFrame, claims: DataFrame) -> DataFrame:
+def _keep_claimed_lines(documents: DataFrame, lines: DataFrame, claims: DataFrame, counts: bool) -> DataFrame:
     unclaimed = lines.join(claims, ["digest", "owner"], "left_anti")
     losses = unclaimed.groupBy("row_key").agg(F.collect_set("number").alias("dropped"))
     rows = documents.select(row_key(), F.struct("*").withField("text", whole_text()).alias("row"))
     split = rows.join(losses, "row_key", "left").withColumn("lines", F.split("row.text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rejoined = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
-    cleaned = (
-        F.col("row")
-        .withField("text", F.when(F.isnull("dropped"), F.col("row.text")).otherwise(rejoined))
-        .withField("n_lines", F.size("lines").cast("long"))
-        .withField("n_dropped", F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"))
-    )
+    cleaned = F.col("row").withField("text", F.when(F.isnull("dropped"), F.col("row.text")).otherwise(rejoined))
+    if counts:
+        cleaned = cleaned.withField("n_lines", F.size("lines").cast("long"))
+        cleaned = cleaned.withField("n_dropped", F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"))
     return split.select(cleaned.alias("row")).select("row.*")

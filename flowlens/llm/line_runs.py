@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.sources.filesystem import absolute_path
-from flowlens.sources.manifests import commit_manifest, latest_manifest
+from flowlens.sources.manifests import commit_manifest, latest_manifest, read_manifest
 
 
 class Run(NamedTuple):
@@ -49,16 +49,18 @@ class LineRuns:
     def add(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """Give each ``digest`` that no run holds to its smallest ``owner`` in ``lines``, and return these claims.
 
-        Batch ids rise from 0. A replayed batch adds nothing and gets all claims, among which are its own.
+        Batch ids rise from 0. A replayed batch adds nothing and gets the same claims again.
         """
-        if batch_id <= self._latest_batch:
-            return self.claims()
+        if replayed := read_manifest(self._spark, self._path, batch_id):
+            return self._read(Run(*replayed["own_run"]))
+        if batch_id < self._latest_batch:
+            raise ValueError(f"Batch {batch_id} comes too late: batch {self._latest_batch} has been added")
         unseen = lines.groupBy("digest").agg(F.min("owner").alias("owner"))
         for run in self.runs:
             unseen = unseen.join(self._read(run).hint("merge"), "digest", "left_anti")
         own = self._write(unseen, level=0, batches=1)
         runs = self._compact([*self.runs, own])
-        commit_manifest(self._spark, self._path, batch_id, buckets=self._buckets, runs=runs)
+        commit_manifest(self._spark, self._path, batch_id, buckets=self._buckets, runs=runs, own_run=own)
         self.runs, self._latest_batch = runs, batch_id
         return self._read(own)
 
