@@ -45,9 +45,12 @@ _LICENSES = {
         for name, (full, version) in _GNU.items()
     },
     **{
-        f"CC-{code}-{version}": (terms, [f"Creative Commons {words} {version}{scope}" for scope in ("", reach)])
+        f"CC-{code}-{version}": (
+            terms,
+            [*map(" ".join, product(("", "a"), (f"CC {code}", f"Creative Commons {words}"), [version], ("", reach)))],
+        )
         for (code, (words, terms)), (version, reach) in product(
-            _CREATIVE_COMMONS.items(), [("3.0", " Unported"), ("4.0", " International")]
+            _CREATIVE_COMMONS.items(), [("3.0", "Unported"), ("4.0", "International")]
         )
     },
 }
@@ -55,7 +58,7 @@ _LICENSES = {
 _NOTICE_OPENINGS = (
     ("", "This work is", "This project is", "This software is", "This file is", "Content is"),
     ("licensed under", "released under", "distributed under", "available under"),
-    ("", "the", "a", "the terms of the"),
+    ("", "the", "the terms of the"),
 )
 _NOTICE_ENDINGS = ("", "License")
 

@@ -19,7 +19,8 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
     """Hold every row against ``catalog``, by default ``known_licenses``. A row gets its ``doc_id`` and:
 
     - ``digest``, that of its entire text. Counting digests shows which unknown texts recur.
-    - ``full_text_license``, if the entire text is a known one.
+    - ``full_text_license``, if the entire text is a known one. Its lines, such as "All rights reserved", then
+      do not count on their own.
     - ``licenses``, all that were found in it, sorted, and ``terms``, the strictest of theirs or else null.
 
     Null and empty texts match nothing. Of catalogue entries with the same digest, the strictest counts.
@@ -31,15 +32,14 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
 
     looked_up = left_enrich(_passages(documents), known, "digest", bounded=True)
     noted = stage(looked_up.where(F.col("entire") | F.isnotnull("license")))
-    found = (
-        noted.where(F.isnotnull("license"))
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set("license")).alias("licenses"), F.max_by("terms", _strictness()).alias("terms"))
-    )
+    alone = F.max(F.when(F.col("entire"), F.struct(F.array("license").alias("licenses"), "terms")))
+    all_names = F.sort_array(F.collect_set("license")).alias("licenses")
+    together = F.struct(all_names, F.max_by("terms", _strictness()).alias("terms"))
+    found = noted.where(F.isnotnull("license")).groupBy("row_key").agg(F.coalesce(alone, together).alias("found"))
     rows = noted.where("entire").select("row_key", "digest", F.col("license").alias("full_text_license"))
-    return rows.join(found, "row_key", "left").select(
-        "row_key.doc_id", "digest", "full_text_license", F.coalesce("licenses", F.array()).alias("licenses"), "terms"
-    )
+    licenses = F.coalesce("found.licenses", F.array()).alias("licenses")
+    joined = rows.join(found, "row_key", "left")
+    return joined.select("row_key.doc_id", "digest", "full_text_license", licenses, "found.terms")
 
 
 def _strictness() -> Column:
