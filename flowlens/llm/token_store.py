@@ -147,7 +147,7 @@ def write_token_store(
     commit_manifest(spark, path, 0, id_type=id_type, end_id=end_id, **hashes)
 
 
-def read_token_store(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
+def read_token_store(spark: SparkSession, path: str, where: Column | str | None = None) -> DataFrame:
     """Each stored document's ``doc_id``, ``start`` (the ids before it in the store), ``n_tokens`` and ``ids``.
 
     ``where`` selects documents by the columns of the index, and only their frames are read. An unfinished
