@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,14 +32,27 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return requested or f"{shared_folder(spark)}/flowlens-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A folder made for the ``with`` block inside the shared one, and released with its content afterwards."""
+    folder = output_folder(spark)
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    storage.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        storage.delete(location, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several uses, keeping its partitions and their order."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table, from which Spark knows its true size when planning joins."""
     path = output_folder(df.sparkSession)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
