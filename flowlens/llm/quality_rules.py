@@ -10,6 +10,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -144,9 +145,14 @@ def _word_fault(words: int, repeat_words: int, rules: QualityRules) -> str | Non
 
 
 def _count_repeat_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[shift:] for shift in range(_WINDOW_WORDS))))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+    """Sort the windows by their words' numbers, which brings equal ones together, and count what those cover."""
+    if len(words) <= _WINDOW_WORDS:
         return 0
-    starts = np.flatnonzero(np.fromiter(map(counts.get, windows), np.int64, len(windows)) > 1)
-    return int(np.minimum(np.diff(starts), _WINDOW_WORDS).sum()) + _WINDOW_WORDS
+    numbers = np.fromiter(map({}.setdefault, words, count()), np.int32, len(words))
+    windows = np.lib.stride_tricks.sliding_window_view(numbers, _WINDOW_WORDS).T
+    order = np.lexsort(windows)
+    twins = np.flatnonzero(~np.diff(windows.take(order, axis=1)).any(axis=0))
+    covered = np.zeros(len(words), bool)
+    for shift in range(_WINDOW_WORDS):
+        covered[order[twins] + shift] = covered[order[twins + 1] + shift] = True
+    return int(covered.sum())
