@@ -17,7 +17,7 @@ from flowlens.llm.packing import cut_into_pieces, pack_pieces
 from flowlens.llm.personal_data import find_personal_data
 from flowlens.llm.positional_index import PositionalIndex
 from flowlens.llm.quality_classifier import score_quality, train_quality_model
-from flowlens.llm.quality_rules import assess_quality
+from flowlens.llm.quality_rules import QualityRules, assess_quality
 from flowlens.llm.secret_scan import GENERIC_RULES, scan_secrets
 from flowlens.llm.simhash import near_duplicate_groups
 from flowlens.llm.token_store import read_token_store, write_token_store
@@ -94,7 +94,8 @@ def sequence_packing(
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics and compression ratios, and whether the quality rules keep it."""
-    return assess_quality(read_table(spark, data_dir, DOCUMENTS))
+    documents = read_table(spark, data_dir, DOCUMENTS)
+    return assess_quality(documents, QualityRules.calibrated(documents))
 
 
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:

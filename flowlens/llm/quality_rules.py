@@ -1,50 +1,24 @@
 """Rejecting text that compresses too well or too badly to be prose.
 
-Repeated words, lines and templates shrink far more under zstandard than language does, and encoded or random data
-far less. What is normal depends on the length, so each ratio is held against the band for its length. A document
-is measured whole and in chunks of a fixed size, which shows junk that the rest of the text would average out.
-Each document is judged on its own, in one pass without a shuffle.
+A document is held against the ``compression_bands`` for its length, whole and in chunks of a fixed size. The chunks
+show junk that the rest of the text would average out. Documents are judged in one pass without a shuffle.
 """
 
-from bisect import bisect_right
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
-from operator import attrgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from flowlens.llm.compression_bands import PROSE_BANDS, Band, Compressor, band_for, calibrate_bands
 from flowlens.llm.corpus import doc_id, whole_text
 from flowlens.llm.tasks import supply_library
 
-
-class Band(NamedTuple):
-    """The compressed sizes, as shares of the original, that pass for a text of ``from_bytes`` or more."""
-
-    from_bytes: int
-    lowest: float
-    highest: float
-
-
-# For zstandard level 3. Base64 stays above 0.75 at any length; below 128 bytes a ratio says nothing.
-PROSE_BANDS = (
-    Band(0, 0.0, float("inf")),
-    Band(128, 0.35, 1.10),
-    Band(256, 0.32, 0.95),
-    Band(512, 0.28, 0.85),
-    Band(1_024, 0.24, 0.75),
-    Band(4_096, 0.19, 0.71),
-    Band(16_384, 0.15, 0.68),
-    Band(65_536, 0.12, 0.66),
-)
-
 _SYMBOLS = b"#*$%&|<>"
 _WINDOW_WORDS = 3
 _ASSESSMENT = pa.struct(
@@ -61,21 +35,21 @@ _ASSESSMENT = pa.struct(
 class QualityRules:
     """The limits that a document must meet. A value exactly on a limit passes.
 
-    ``max_repeat_percent`` bounds the words that stand in a recurring run of three. ``bands`` rise by length from
-    0. ``max_outlier_share`` bounds the bytes in chunks of ``chunk_bytes`` that fall outside their band.
+    ``max_repeat_percent`` bounds the words that stand in a recurring run of three. ``bands`` apply to the whole
+    text, and ``max_outlier_share`` bounds the bytes in chunks of ``chunk_bytes`` that fall outside ``chunk_bands``.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     bands: Sequence[Band] = PROSE_BANDS
+    chunk_bands: Sequence[Band] = PROSE_BANDS
     chunk_bytes: int = 1_024
     max_outlier_share: float = 0.3
-    level: int = 3
 
-    def fault(self, size: int, ratio: float) -> str | None:
-        """On which side of its band the ``ratio`` of ``size`` bytes lies, if it is outside."""
-        band = self.bands[bisect_right(self.bands, size, key=attrgetter("from_bytes")) - 1]
-        return "repetitive" if ratio < band.lowest else "incompressible" if ratio > band.highest else None
+    @classmethod
+    def calibrated(cls, documents: DataFrame) -> "QualityRules":
+        """The default rules with ``calibrate_bands``, which takes a pass over all ``documents``."""
+        return cls(bands=calibrate_bands(documents))
 
 
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -101,26 +75,23 @@ def filter_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
 def _assessment(rules: QualityRules) -> Column:
     @F.arrow_udf(from_arrow_type(_ASSESSMENT))
     def assess(texts: pa.Array) -> pa.Array:
-        compressor = zstandard.ZstdCompressor(rules.level)
+        compressor = Compressor()
         return pa.array([_assess(text.as_py(), rules, compressor) for text in texts], _ASSESSMENT)
 
     return assess(whole_text().cast("binary"))
 
 
-def _assess(text: bytes, rules: QualityRules, compressor: zstandard.ZstdCompressor) -> dict:
-    def ratio_of(data: bytes) -> float:
-        return len(compressor.compress(data)) / len(data) if data else 1.0
-
+def _assess(text: bytes, rules: QualityRules, compressor: Compressor) -> dict:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
-    repeat_words, ratio, outliers = _count_repeat_words(words), ratio_of(text), Counter()
+    repeat_words, ratio, outliers = _count_repeat_words(words), compressor.ratio(text), Counter()
     for start in range(0, len(text), rules.chunk_bytes):
         chunk = text[start : start + rules.chunk_bytes]
-        if fault := rules.fault(len(chunk), ratio_of(chunk)):
+        if fault := band_for(rules.chunk_bands, len(chunk)).fault(compressor.ratio(chunk)):
             outliers[fault] += len(chunk)
 
     word_fault = _word_fault(len(words), repeat_words, rules)
-    reason = word_fault or rules.fault(len(text), ratio)
+    reason = word_fault or band_for(rules.bands, len(text)).fault(ratio)
     if reason is None and outliers.total() > rules.max_outlier_share * len(text):
         reason = f"partly_{max(outliers, key=outliers.get)}"
     return {
