@@ -12,7 +12,7 @@ from flowlens.llm.decontamination import drop_contaminated
 from flowlens.llm.jobs import PLACEMENT_COLUMNS
 from flowlens.llm.line_dedup import dedup_lines
 from flowlens.llm.packing import cut_into_pieces, pack_pieces
-from flowlens.llm.quality_rules import filter_quality
+from flowlens.llm.quality_rules import QualityRules, filter_quality
 from flowlens.llm.simhash import drop_near_duplicates
 from flowlens.llm.tokenizer import read_vocabulary
 from flowlens.sources.inputs import read_table
@@ -24,7 +24,7 @@ END_ID = 2
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or incompressible, and with them null and empty ones."""
-    return filter_quality(docs)
+    return filter_quality(docs, QualityRules.calibrated(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
