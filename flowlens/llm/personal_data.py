@@ -1,7 +1,7 @@
 """Finding personal data by bootstrapping from identifiers that can be recognised by their form.
 
 Valid e-mail addresses, IP addresses, card numbers and international phone numbers are the seeds. The words around
-them are patterns, and patterns and identifiers form a graph whose two sides score each other in rounds, as in
+them are patterns, and patterns and identifiers form a graph whose two sides score each other in turn, as in
 Agichtein and Gravano, "Snowball" (2000). Trusted patterns then reveal what no rule describes, such as a local
 phone number after "call me on".
 
@@ -26,7 +26,7 @@ _DIGITS = 6
 def find_personal_data(
     documents: DataFrame,
     rules: Sequence[SeedRule] = SEED_RULES,
-    rounds: int = 3,
+    iterations: int = 3,
     min_support: int = 3,
     min_confidence: float = 0.7,
 ) -> DataFrame:
@@ -37,7 +37,7 @@ def find_personal_data(
     have no spans. The other arguments are those of ``learn_patterns``.
     """
     mentions = stage(find_mentions(documents, rules))
-    patterns = learn_patterns(mentions, rounds, min_support, min_confidence)
+    patterns = learn_patterns(mentions, iterations, min_support, min_confidence)
 
     place = ("row_key", "start", "end")
     seeds = _seeds(mentions).select(*place, "confidence", "kind", F.lit(None).cast("string").alias("pattern"))
@@ -54,14 +54,14 @@ def find_personal_data(
 
 
 def learn_patterns(
-    mentions: DataFrame, rounds: int = 3, min_support: int = 3, min_confidence: float = 0.7
+    mentions: DataFrame, iterations: int = 3, min_support: int = 3, min_confidence: float = 0.7
 ) -> DataFrame:
-    """Each trusted ``pattern`` with its ``kind``, ``support`` and ``confidence``, after ``rounds`` of scoring.
+    """Each trusted ``pattern`` with its ``kind``, ``support`` and ``confidence``, after some ``iterations``.
 
     A pattern's support is the number of known identifiers of a kind that stand in it. Its confidence is the sum of
     their confidences, divided by one more than the number of all its identifiers. An identifier that is no seed
     becomes known with the chance that at least one of its trusted patterns is right, and vouches for further
-    patterns in the next round. Of two equally likely kinds, the later in the alphabet wins.
+    patterns in the next iteration. Of two equally likely kinds, the later in the alphabet wins.
     """
     edges = stage(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
     sizes = stage(edges.groupBy("pattern").count().where(F.col("count") >= min_support))
@@ -77,7 +77,7 @@ def learn_patterns(
         return stage(scored.where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)))
 
     patterns = trusted_patterns(seeds)
-    for _ in range(rounds - 1):
+    for _ in range(iterations - 1):
         any_right = F.round(1 - F.product(1 - F.col("confidence")), _DIGITS).alias("confidence")
         vouched = inner_enrich(graph, patterns, "pattern").groupBy("instance", "kind").agg(any_right)
         patterns = trusted_patterns(seeds.unionByName(vouched.withColumn("is_seed", F.lit(False))))

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -17,24 +18,30 @@ from flowlens.sources.workspace import output_folder
 Batches = Iterator[pa.RecordBatch]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def supply_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it came as an archive that they have as well."""
     package = Path(__file__).parents[1]
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{output_folder(spark)}/{package.name}-tasks.zip"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(qualified_uri(spark, path))
-    _supplied.add(spark.sparkContext)
+    with _supplying:
+        if spark.sparkContext in _supplied or not package.is_dir():
+            return
+        path = f"{output_folder(spark)}/{package.name}-tasks.zip"
+        write_bytes(spark, path, _zipped(package))
+        spark.sparkContext.addPyFile(qualified_uri(spark, path))
+        _supplied.add(spark.sparkContext)
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
     supply_library(df.sparkSession)
     return df.mapInArrow(function, schema)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
