@@ -53,17 +53,27 @@ def salted_join(fact: DataFrame, dimension: DataFrame, on: Keys, how: str, hot:
     random number, so a retried task routes its rows as before.
     """
     keys = _comparable_keys(fact, dimension, on)
-    salts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.when(frequent_keys(fact, keys) if hot is None else hot, salts).otherwise(1)
+    spread = F.when(frequent_keys(fact, keys) if hot is None else hot, _shuffle_partitions(fact)).otherwise(1)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     salted = fact.withColumn("_salt", F.spark_partition_id() % spread)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def frequent_keys(fact: DataFrame, on: Keys) -> Column:
-    """A condition that holds for every key with over a thousandth of the rows. Takes one pass over the key."""
+    """A condition that holds for the keys with more rows than half a partition and a thousandth of the table.
+
+    One pass over the key proposes them. As it also proposes rare ones, a second counts the proposals.
+    """
     key_hash = F.xxhash64(*(F.col(key).cast(_key_type(fact, key)) for key in as_list(on)))
-    return key_hash.isin(fact.select(key_hash.alias("key")).freqItems(["key"], 1 / _MAX_HOT_KEYS).first()[0])
+    proposed = fact.select(key_hash.alias("key")).freqItems(["key"], 1 / _MAX_HOT_KEYS)
+    listed = F.broadcast(proposed.select(F.explode(proposed[0]).alias("_proposed")))
+    counts = dict(fact.join(listed, key_hash == F.col("_proposed"), "left").groupBy("_proposed").count().collect())
+    least = sum(counts.values()) / min(2 * _shuffle_partitions(fact), _MAX_HOT_KEYS)
+    return key_hash.isin([key for key, rows in counts.items() if key is not None and rows > least])
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _comparable_keys(fact: DataFrame, dimension: DataFrame, on: Keys) -> list[str]:
