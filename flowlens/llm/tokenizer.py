@@ -5,8 +5,9 @@ Between operators, a run of ids travels as one binary value of little-endian uns
 
 import json
 import os
+import string
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from flowlens.llm.arrays import offsets_of, portions, to_binaries, to_bytes, to_lists
+from flowlens.llm.arrays import offsets_of, to_binaries, to_bytes
 
 ID_TYPE = np.dtype("<u4")
 # The amount of text to hand to an encoder at once.
@@ -22,6 +23,14 @@ PORTION_BYTES = 4 * 2**20
 
 _DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _WORDS_PER_CALL = 512
+_MAX_REMEMBERED_BYTES = 40
+_MARKS = ".,;:!?)*#$%&\""
+_BREAKS = frozenset(string.whitespace + _MARKS)
+_KIND_OF_BYTE = bytes((chr(byte) in _BREAKS) + (chr(byte) in _MARKS) for byte in range(256))
+# Up to the end of Cyrillic, a letter is known by its last two bytes and is one in every version of Unicode.
+_LAST_LISTED_LETTER = "\u04ff"
+# The options by which an added token depends on the text around it.
+_FLAGS = ("lstrip", "rstrip", "single_word")
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -34,12 +43,12 @@ def read_vocabulary(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, but encodes a recurring word only once.
 
-    A byte-level BPE never joins a space to the visible character before it. Texts can therefore be cut into
-    words at such spaces, and the ids of the most used words be remembered in up to ``memory_bytes``. Tokenizers
-    of any other kind get the texts uncut.
+    A byte-level BPE never joins white space to the visible character before it, nor a mark to the letter before
+    it. Texts can therefore be cut into words there, and the ids of up to ``memory_words`` of them be remembered.
+    Tokenizers of any other kind get the texts uncut.
     """
 
-    def __init__(self, vocabulary: str, memory_bytes: int = 24 * 2**20) -> None:
+    def __init__(self, vocabulary: str, memory_words: int = 690_000) -> None:
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
@@ -47,13 +56,11 @@ class Encoder:
         self._tokenizer.no_padding()
         tokens = self._tokenizer.get_vocab()
         self.largest_id = max(tokens.values())
-        self._by_word = _splits_at_spaces(json.loads(vocabulary))
+        self._by_word = _is_byte_level_bpe(json.loads(vocabulary))
         self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
-        self._memory_bytes = memory_bytes
-        self._words = pa.array([], pa.binary())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
-        self._uses = np.zeros(0, np.int64)
+        self._memory_words = memory_words
+        self._word_ids: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by ``end_id``, and the offsets of the texts among them."""
@@ -70,31 +77,31 @@ class Encoder:
         cuts = _word_starts(data)
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, to_binaries(data, word_offsets)]).dictionary_encode()
-        words = numbered.indices[known:]
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(numbered.dictionary[known:])])
-        uses = np.bincount(words.to_numpy(), minlength=len(word_ids))
-        uses[:known] += self._uses
-        self._remember(numbered.dictionary, word_ids, uses)
-        ids = word_ids.take(words)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        words = to_binaries(data, word_offsets).dictionary_encode()
+        ids, offsets = to_bytes(self._look_up(words.dictionary).take(words.indices))
+        return ids.view(ID_TYPE), offsets[np.searchsorted(word_offsets, text_offsets)] // ID_TYPE.itemsize
+
+    def _look_up(self, words: pa.Array) -> pa.BinaryArray:
+        """The ids of distinct ``words``. A full memory keeps the half that it met first, which are the commoner."""
+        spellings = words.to_numpy(zero_copy_only=False)
+        remembered = pa.array(list(map(self._word_ids.get, spellings)), pa.binary())
+        unknown = remembered.is_null()
+        new_words = words.filter(unknown)
+        new_ids = self._encode_words(new_words)
+        if len(self._word_ids) + len(new_words) > self._memory_words:
+            self._word_ids = dict(islice(self._word_ids.items(), self._memory_words // 2))
+        short = pc.less_equal(pc.binary_length(new_words), _MAX_REMEMBERED_BYTES)
+        entries = zip(*(column.filter(short).to_numpy(zero_copy_only=False) for column in (new_words, new_ids)))
+        self._word_ids.update(islice(entries, self._memory_words - len(self._word_ids)))
+        return pc.replace_with_mask(remembered, unknown, new_ids)
+
+    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
         """Encode many words in each call, and tell their ids apart by the bytes that each token covers."""
         data, offsets = to_bytes(words)
         new_call = ~_word_starts(data)[offsets]
         new_call[::_WORDS_PER_CALL] = True
         ids, _ = self._encode_whole(to_binaries(data, offsets[new_call]).cast(pa.string()))
-        return to_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
-
-    def _remember(self, words: pa.Array, word_ids: pa.ListArray, uses: np.ndarray) -> None:
-        if words.nbytes + word_ids.nbytes > self._memory_bytes:
-            sizes = pc.binary_length(words).to_numpy() + ID_TYPE.itemsize * (word_ids.value_lengths().to_numpy() + 2)
-            by_use = np.argsort(-uses, kind="stable")
-            kept = by_use[next(portions(sizes[by_use], self._memory_bytes * 3 // 4))]
-            words, word_ids, uses = words.take(kept), word_ids.take(kept), uses[kept]
-        self._words, self._word_ids, self._uses = words, word_ids, uses
+        return to_binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
 @lru_cache(maxsize=1)
@@ -103,7 +110,7 @@ def worker_encoder(vocabulary: str) -> Encoder:
     return Encoder(vocabulary)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _is_byte_level_bpe(definition: dict) -> bool:
     """Whether a tokenizer is a plain byte-level BPE, in which each character of a token stands for one byte."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
@@ -115,25 +122,31 @@ def _splits_at_spaces(definition: dict) -> bool:
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(byte in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
         and all(
-            token["content"].isascii() and " " not in token["content"] and not token["rstrip"]
+            token["content"].isascii() and _BREAKS.isdisjoint(token["content"]) and not any(map(token.get, _FLAGS))
             for token in definition.get("added_tokens", ())
         )
     )
 
 
 @lru_cache(maxsize=1)
-def _white_space_endings() -> np.ndarray:
-    """For every pair of bytes, whether a white-space character may end in it."""
-    endings = np.zeros((256, 256), bool)
-    for character in filter(str.isspace, map(chr, range(0x10000))):
+def _cuts_after() -> np.ndarray:
+    """For each of no break, white space and a mark, and each pair of bytes before it, whether a word starts there."""
+    cuts = np.zeros((3, 256, 256), bool)
+    cuts[1] = True
+    for character in map(chr, range(0xD800)):
         *lead, last = character.encode()
-        endings[lead[-1] if lead else slice(None), last] = True
-    return endings
+        ending = lead[-1] if lead else slice(None), last
+        if character.isspace():
+            cuts[1][ending] = False
+        elif character.isalpha() and character <= _LAST_LISTED_LETTER:
+            cuts[2][ending] = True
+    return cuts
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each byte and for the end of ``data``, whether a space stands there that follows a visible character."""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+    """For each byte and for the end of ``data``, whether the text can be cut before it."""
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    breaks = np.flatnonzero(kinds[2:] != 0) + 2
     starts = np.zeros(len(data) + 1, bool)
-    starts[spaces] = ~_white_space_endings()[data[spaces - 2], data[spaces - 1]]
+    starts[breaks] = _cuts_after()[kinds[breaks], data[breaks - 2], data[breaks - 1]]
     return starts
