@@ -6,7 +6,7 @@ are bounded by the capacity.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -23,7 +23,7 @@ from flowlens.llm.tokenizer import PORTION_BYTES, worker_encoder
 from flowlens.sources.workspace import stage
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
-# The pieces of one length are ranked in this many groups per shuffle partition, so that none crowds a task.
+# Pieces are ranked in about this many groups per shuffle partition, so that no length crowds a task.
 _GROUPS_PER_PARTITION = 4
 
 
@@ -46,16 +46,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, order: Sequence[str] =
     ``order``, which mixes the corpus. Sequences with neighbouring ids have similar lengths in them, so shuffle
     them for training.
     """
-    groups = _GROUPS_PER_PARTITION * shuffle_partitions(pieces)
     # The input partition separates repeated rows.
-    group = F.pmod(F.xxhash64(*order, F.spark_partition_id()), F.lit(groups))
-    rows = stage(pieces.select(F.col("length").cast("long"), group.alias("group"), F.struct("*").alias("row")))
+    lot = F.xxhash64(*order, F.spark_partition_id()).alias("lot")
+    rows = stage(pieces.select(F.col("length").cast("long"), lot, F.struct("*").alias("row")))
     # Lengths out of range are counted as 0, which keeps the counts bounded and is refused by the plan.
     in_range = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-    layouts = plan_sequences(dict(rows.groupBy(in_range).count().collect()), capacity)
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(layouts)))
+    counts = dict(rows.groupBy(in_range).count().collect())
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_sequences(counts, capacity))))
 
-    ranked = _rank_within_length(rows, [f"row.{name}" for name in order])
+    ranked = _rank_within_length(rows, counts)
     slotted = ranked.join(slots, "length").where("first_rank <= rank AND rank < end_rank")
     placed = (
         F.col("row")
@@ -91,13 +90,20 @@ def _cut_batches(batches: Batches, vocabulary: Broadcast, end_id: int, capacity:
         )
 
 
-def _rank_within_length(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a ``rank`` from 0: a row's place in its group, plus the sizes of the length's earlier groups."""
-    sizes = rows.groupBy("length", "group").count()
+def _rank_within_length(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Add a ``rank`` from 0: a row's place in its group, plus the sizes of the length's earlier groups.
+
+    A length gets groups in proportion to its count. The two broadcasts have one row per length and per group.
+    """
+    lengths, pieces = np.array(list(counts.items()), np.int64).reshape(-1, 2).T
+    group_size = pieces.sum() // (_GROUPS_PER_PARTITION * shuffle_partitions(rows)) + 1
+    groups = rows.sparkSession.createDataFrame(pa.table({"length": lengths, "groups": pieces // group_size + 1}))
+    grouped = rows.join(F.broadcast(groups), "length").withColumn("group", F.pmod("lot", "groups"))
+
     running = F.sum("count").over(Window.partitionBy("length").orderBy("group"))
-    earlier = sizes.select("length", "group", (running - F.col("count")).alias("earlier"))
-    place = F.row_number().over(Window.partitionBy("length", "group").orderBy(*order)) - 1
-    return rows.join(earlier.hint("shuffle_hash"), ["length", "group"]).withColumn("rank", F.col("earlier") + place)
+    earlier = grouped.groupBy("length", "group").count().withColumn("earlier", running - F.col("count"))
+    place = F.row_number().over(Window.partitionBy("length", "group").orderBy("lot")) - 1
+    return grouped.join(F.broadcast(earlier), ["length", "group"]).withColumn("rank", F.col("earlier") + place)
 
 
 def _slots(layouts: Sequence[Layout]) -> pa.Table:
