@@ -45,8 +45,10 @@ def equivalent_sql(job: Job) -> str | None:
 
     ``None`` for jobs whose result is not fixed, such as fitted models.
     """
-    query = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return with_shared_views(query.read_text("utf-8")) if query.is_file() else None
+    package = job.__module__.rpartition(".")[0]
+    if package and (query := files(package) / "sql" / f"{job.__name__}.sql").is_file():
+        return with_shared_views(query.read_text("utf-8"))
+    return None
 
 
 def with_shared_views(query: str) -> str:
