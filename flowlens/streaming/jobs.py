@@ -13,9 +13,10 @@ from flowlens.plans.facts import ROUTE
 from flowlens.plans.ingest import loading
 from flowlens.plans.revisions import corrections
 from flowlens.sources.inputs import read_table, read_tables
+from flowlens.sources.parquet_files import parquet_sink
 from flowlens.sources.running_table import RunningTable
 from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS, GDP, REVISIONS, SOURCE_FILES, TALLY_COLUMNS
-from flowlens.sources.workspace import output_folder, stage
+from flowlens.sources.workspace import output_folder, scratch_folder
 from flowlens.streaming import repeats, totals
 from flowlens.streaming.feeds import follow, read_feed
 
@@ -129,16 +130,17 @@ def stream_arrival_files(
     loaded = RunningTable(spark, f"{folder}/loaded_files", repeats.LOADED_FILES_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        unseen = stage(repeats.unseen_files(batch, loaded.read()))
-        records = loading.load_arrival_files(batch.join(unseen, "file_id", "left_semi"))
-        accepted, set_aside = loading.store_records(records, output_folder(spark))
-        run_together(
-            spark,
-            lambda: table.add(totals.entry_months(accepted), batch_id),
-            lambda: quarantine.add(set_aside, batch_id),
-        )
-        # Files count as loaded only now, so a batch that was stopped above finds the same ones unseen again.
-        loaded.add(unseen, batch_id)
+        with scratch_folder(spark) as scratch:
+            unseen = parquet_sink(repeats.unseen_files(batch, loaded.read()), f"{scratch}/unseen")
+            records = loading.load_arrival_files(batch.join(unseen, "file_id", "left_semi"))
+            accepted, set_aside = loading.store_records(records, f"{scratch}/records")
+            run_together(
+                spark,
+                lambda: table.add(totals.entry_months(accepted), batch_id),
+                lambda: quarantine.add(set_aside, batch_id),
+            )
+            # Files count as loaded only now, so a batch that was stopped above finds the same ones unseen again.
+            loaded.add(unseen, batch_id)
 
     feed = filter_equals(read_feed(spark, data_dir, SOURCE_FILES), dataset="arrivals")
     follow(spark, feed.writeStream.foreachBatch(store), folder, every)
