@@ -1,6 +1,7 @@
 """Entry points of the estimates."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,14 +70,20 @@ def gender_share_imputation(spark: SparkSession, data_dir: str, first_year: int
     return gender_shares.gender_share_imputation(read_table(spark, data_dir, ARRIVALS), first_year)
 
 
-def closure_loss_estimate(spark: SparkSession, data_dir: str, timeline: Mapping[str, str] | None = None) -> DataFrame:
+def closure_loss_estimate(
+    spark: SparkSession, data_dir: str, timeline: Mapping[str, str] | None = None, history: str | None = None
+) -> DataFrame:
     """Estimate the arrivals and tourism GDP that the border closures cost each state.
 
-    ``timeline`` moves dates of the default ``Closure``, as in ``{"end": "2023-01-01"}``.
+    ``timeline`` moves dates of the default ``Closure``, as in ``{"end": "2023-01-01"}``. ``history`` names a
+    table of earlier tallies, which gives the time before the closures a firmer level.
     """
     closure = closure_loss.Closure(**{phase: date.fromisoformat(day) for phase, day in (timeline or {}).items()})
-    tables = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS, GDP, TOURISM_SECTORS)
-    return closure_loss.closure_loss_estimate(*tables, closure)
+    arrivals, *others = read_tables(spark, data_dir, ARRIVALS, ENTRY_POINTS, GDP, TOURISM_SECTORS)
+    if history:
+        earlier = read_table(spark, data_dir, replace(ARRIVALS, name=history))
+        arrivals = arrivals.unionByName(earlier, allowMissingColumns=True)
+    return closure_loss.closure_loss_estimate(arrivals, *others, closure)
 
 
 def tourism_gdp_nowcast(spark: SparkSession, data_dir: str, first_year: int = 2021) -> DataFrame:

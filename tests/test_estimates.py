@@ -249,6 +249,10 @@ def test_an_entry_point_that_never_reopens_loses_as_much_as_one_that_does(spark,
     losses = jobs.closure_loss_estimate(spark, write_tables(tmp_path, tables)).select("state", "lost_arrivals")
     assert_rows(losses, [("Reopens", 730.0), ("Stays shut", 730.0), ("Gone before", 0.0)])
 
+    (tmp_path / "earlier.csv").write_text("poe,country,date,arrivals\nStays shut,AAA,2019-12-01,122\n")
+    firmer = jobs.closure_loss_estimate(spark, str(tmp_path), history="earlier").where("state = 'Stays shut'")
+    assert_rows(firmer.select("lost_arrivals"), [(2 * 730.0,)])
+
 
 def test_the_nowcast_beats_the_last_known_figure_without_seeing_the_future(spark, medium_dir):
     arrivals, entry_points, gdp, sectors = read_tables(spark, medium_dir, ARRIVALS, ENTRY_POINTS, GDP, TOURISM_SECTORS)

@@ -193,3 +193,8 @@ def test_neither_a_tight_margin_nor_unlisted_groups_change_the_sample(spark, mon
     expected = draw(rows, 4).collect()
     monkeypatch.setattr(sampling, "_LISTED_GROUPS", 20)
     assert_rows(draw(rows, 4, margin=0), expected)
+
+
+def test_only_keys_that_would_crowd_a_task_are_salted(foreign_spark):
+    rows = foreign_spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    assert_rows(rows.where(joins.frequent_keys(rows, "key")).distinct(), [(-1,)])

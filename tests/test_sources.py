@@ -14,11 +14,12 @@ from flowlens.operators.aggregates import group_sum
 from flowlens.plans.facts import typed_tallies
 from flowlens.sources import running_table
 from flowlens.sources.csv_files import csv_scan, csv_scan_typed, csv_sink, publish_csv
+from flowlens.sources.filesystem import exists, write_text
 from flowlens.sources.inputs import read_table
 from flowlens.sources.parquet_files import parquet_sink
 from flowlens.sources.running_table import RunningTable
 from flowlens.sources.schemas import ARRIVALS
-from flowlens.sources.workspace import shared_folder
+from flowlens.sources.workspace import scratch_folder, shared_folder
 from tests.support import assert_rows, read_csv_rows
 
 
@@ -111,6 +112,12 @@ def test_the_shared_folder_comes_from_the_session_and_a_cluster_must_name_one():
         shared_folder(cluster)
 
 
+def test_a_scratch_folder_is_released_and_the_shared_one_stays(spark):
+    with scratch_folder(spark) as folder:
+        write_text(spark, f"{folder}/note", "")
+    assert not exists(spark, folder) and exists(spark, shared_folder(spark))
+
+
 def batches_read(table):
     return {int(path.split("/")[-3].split("_")[1]) for path in table.read().inputFiles()}
 
