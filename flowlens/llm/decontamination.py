@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.corpus import keyed_rows
 from flowlens.llm.positional_index import PositionalIndex
+from flowlens.sources.workspace import scratch_folder, stage
 
 _ENTRY = ["segment", "ordinal"]
 
@@ -44,7 +45,9 @@ def measure_contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, slop: int = 0
 ) -> DataFrame:
-    """The rows that are not contaminated, unchanged. An empty benchmark keeps all."""
-    measured = measure_contamination(PositionalIndex.build(documents), benchmark, window, min_percent, slop)
-    contaminated = measured.where("contaminated").select(F.struct("doc_id", "text_hash").alias("row_key"))
+    """The rows that are not contaminated, unchanged. An empty benchmark keeps all. The index is not kept."""
+    with scratch_folder(documents.sparkSession) as folder:
+        index = PositionalIndex.build(documents, f"{folder}/index")
+        measured = measure_contamination(index, benchmark, window, min_percent, slop)
+        contaminated = stage(measured.where("contaminated").select(F.struct("doc_id", "text_hash").alias("row_key")))
     return keyed_rows(documents).join(contaminated, "row_key", "left_anti").select("row.*")
