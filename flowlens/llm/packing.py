@@ -48,7 +48,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, order: Sequence[str] =
     """
     # The input partition separates repeated rows.
     lot = F.xxhash64(*order, F.spark_partition_id()).alias("lot")
-    rows = stage(pieces.select(F.col("length").cast("long"), lot, F.struct("*").alias("row")))
+    rows = stage(pieces.select(F.col("length").cast("long"), lot, F.struct("*").alias("row")), compression="zstd")
     # Lengths out of range are counted as 0, which keeps the counts bounded and is refused by the plan.
     in_range = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counts = dict(rows.groupBy(in_range).count().collect())
