@@ -10,7 +10,7 @@ group of copies costs as much as one document.
 """
 
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from flowlens.operators.joins import inner_enrich
 from flowlens.sources.workspace import stage
 
 _SEED = 42
+_HASHES_AT_ONCE = 2**15
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -33,21 +34,27 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 
     Rows that share an id are grouped by their own texts. A group in which no row has an id gets null.
     """
-    grouped = _with_group_leaders(documents, shingle_words, max_distance)
+    rows = _fingerprinted(documents, shingle_words)
+    grouped = inner_enrich(rows, _leaders(rows, max_distance), "fingerprint")
     return grouped.select("row_key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row of each group, unchanged: that with the smallest id, then the smallest hash of its text."""
-    leaders = _with_group_leaders(documents, shingle_words, max_distance).where(F.col("row_key") == F.col("leader"))
-    return keyed_rows(documents).join(leaders, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    by_fingerprint = _leaders(_fingerprinted(documents, shingle_words), max_distance)
+    leaders = by_fingerprint.select(F.col("leader").alias("row_key")).distinct()
+    # Unlike a semi join, this one leaves the texts partitioned for dropping a leader's repeated rows.
+    return keyed_rows(documents).join(leaders, "row_key").dropDuplicates(["row_key"]).select("row.*")
 
 
-def _with_group_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``row_key`` and ``fingerprint``, and as ``leader`` the key of the first row in its group."""
+def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
     keyed = documents.select(row_key(), whole_text().cast("binary").alias("text"))
     schema = "row_key struct<doc_id: long, text_hash: long>, fingerprint long"
-    rows = stage(map_batches(keyed, partial(_fingerprint_batches, shingle_words=shingle_words), schema))
+    return stage(map_batches(keyed, partial(_fingerprint_batches, shingle_words=shingle_words), schema))
+
+
+def _leaders(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint``, and as its ``leader`` the key of the first row in its group."""
     ranked = rows.withColumn("doc_id", F.col("row_key.doc_id"))
     distinct = stage(ranked.groupBy("fingerprint").agg(F.min(F.struct(seniority(), "row_key")).alias("first")))
 
@@ -55,8 +62,7 @@ def _with_group_leaders(documents: DataFrame, shingle_words: int, max_distance:
     linked = stage(distinct.join(components, "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("group_first"))
     led = distinct.join(inner_enrich(linked.drop("first"), firsts, "component"), "fingerprint", "left")
-    leaders = led.select("fingerprint", F.coalesce("group_first", "first")["row_key"].alias("leader"))
-    return inner_enrich(rows, leaders, "fingerprint")
+    return led.select("fingerprint", F.coalesce("group_first", "first")["row_key"].alias("leader"))
 
 
 def _fingerprint_batches(batches: Batches, shingle_words: int) -> Batches:
@@ -68,6 +74,8 @@ def _fingerprint_batches(batches: Batches, shingle_words: int) -> Batches:
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
+    hashes, votes, voters = map(xxh64_intdigest, shingles, repeat(_SEED)), np.zeros(BITS, np.int64), 0
+    while len(some := np.fromiter(islice(hashes, _HASHES_AT_ONCE), "<u8")):
+        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+        voters += len(some)
+    return int.from_bytes(np.packbits(2 * votes > voters), "little", signed=True)
