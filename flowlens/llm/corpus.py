@@ -11,6 +11,8 @@ DOCUMENTS = Table("documents", {"doc_id": "bigint", "text": "string"})
 BENCHMARK = Table("benchmark", {"item_id": "string", "text": "string"})
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int"})
 
+ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 _LAST_ID = 2**63 - 1
 
 
@@ -31,7 +33,9 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """What ties a finding to its row, even where ids are null or shared: the ``doc_id`` and a hash of the text."""
-    return F.struct(doc_id(), F.xxhash64(F.col("text").cast("string")).alias("text_hash")).alias("row_key")
+    # The declared type is the one that Parquet gives back. With any other, a join would cast the key, and the
+    # next step on it would shuffle again.
+    return F.struct("doc_id", F.xxhash64(F.col("text").cast("string"))).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def texts(documents: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from flowlens.llm.anchors import BITS, close_pairs
-from flowlens.llm.corpus import keyed_rows, row_key, seniority, whole_text
+from flowlens.llm.corpus import ROW_KEY_TYPE, keyed_rows, row_key, seniority, whole_text
 from flowlens.llm.tasks import Batches, map_batches
 from flowlens.operators.components import connected_components
 from flowlens.operators.joins import inner_enrich
@@ -49,7 +49,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
 
 def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
     keyed = documents.select(row_key(), whole_text().cast("binary").alias("text"))
-    schema = "row_key struct<doc_id: long, text_hash: long>, fingerprint long"
+    schema = f"row_key {ROW_KEY_TYPE}, fingerprint long"
     return stage(map_batches(keyed, partial(_fingerprint_batches, shingle_words=shingle_words), schema))
 
 

@@ -74,3 +74,9 @@ def test_exactly_one_row_of_each_group_stays(frame):
     ]
     documents = frame(rows, DOCUMENT).withColumn("leader", F.create_map(F.lit(1), F.lit(2)))
     assert_rows(drop_near_duplicates(documents), [(3, first, {1: 2}), (None, second, {1: 2}), (5, None, {1: 2})])
+
+
+def test_dropping_shuffles_the_texts_once(foreign_spark, odd_corpus):
+    kept = drop_near_duplicates(foreign_spark.read.parquet(f"{odd_corpus}/documents.parquet"), max_distance=0)
+    above_the_join = kept._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")[0]
+    assert "Aggregate" in above_the_join and "Exchange" not in above_the_join
