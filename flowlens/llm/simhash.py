@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 
 from flowlens.llm.anchors import BITS, close_pairs
 from flowlens.llm.corpus import ROW_KEY_TYPE, keyed_rows, row_key, seniority, whole_text
+from flowlens.llm.link_forest import thin_links
 from flowlens.llm.tasks import Batches, map_batches
 from flowlens.operators.components import connected_components
 from flowlens.operators.joins import inner_enrich
@@ -58,7 +59,7 @@ def _leaders(rows: DataFrame, max_distance: int) -> DataFrame:
     ranked = rows.withColumn("doc_id", F.col("row_key.doc_id"))
     distinct = stage(ranked.groupBy("fingerprint").agg(F.min(F.struct(seniority(), "row_key")).alias("first")))
 
-    components = connected_components(close_pairs(distinct, max_distance)).toDF("fingerprint", "component")
+    components = connected_components(thin_links(close_pairs(distinct, max_distance))).toDF("fingerprint", "component")
     linked = stage(distinct.join(components, "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("group_first"))
     led = distinct.join(inner_enrich(linked.drop("first"), firsts, "component"), "fingerprint", "left")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.llm import anchors, jobs
+from flowlens.llm.link_forest import thin_links
 from flowlens.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.samples import DOCUMENT, prose, read_pairs
@@ -80,3 +81,17 @@ def test_dropping_shuffles_the_texts_once(foreign_spark, odd_corpus):
     kept = drop_near_duplicates(foreign_spark.read.parquet(f"{odd_corpus}/documents.parquet"), max_distance=0)
     above_the_join = kept._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")[0]
     assert "Aggregate" in above_the_join and "Exchange" not in above_the_join
+
+
+@pytest.mark.parametrize("links_per_task", [70, 1_000])
+def test_thinning_links_keeps_their_components(frame, links_per_task):
+    def components(pairs: list[tuple]) -> set[frozenset]:
+        groups = set()
+        for pair in map(frozenset, pairs):
+            touched = {group for group in groups if group & pair}
+            groups = groups - touched | {pair.union(*touched)}
+        return groups
+
+    rng = random.Random(0)
+    links = [tuple(rng.sample(range(-250, 250), 2)) for _ in range(300)]
+    assert components(thin_links(frame(links, "a long, b long"), links_per_task).collect()) == components(links)
