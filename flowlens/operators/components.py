@@ -30,18 +30,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def priority(node: str, pass_number: int = 0) -> Column:
+    """A node's hash in one pass. A star whose centre has the lowest is merged by that pass alone."""
+    return F.xxhash64(F.lit(pass_number), node)
+
+
 def _simplify(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    favourite = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
+    favourite = F.when(priority("a", seed) < priority("b", seed), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(favourite.alias("offer"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
+    return offers.groupBy("node").agg(F.min_by("offer", priority("offer", seed)).alias("component"))
 
 
 def _rename(df: DataFrame, columns: list[str], merges: DataFrame) -> DataFrame:
