@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flowlens.llm.tasks import Batches, map_batches
+from flowlens.operators.components import priority
 from flowlens.sources.workspace import stage
 
 
@@ -18,15 +19,18 @@ def thin_links(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """
     stored = stage(links)
     shares = stored.repartition(max(math.ceil(stored.count() / links_per_task), 1))
-    return map_batches(shares, _stars, "a long, b long")
+    return map_batches(shares.select("a", "b", priority("a"), priority("b")), _stars, "a long, b long")
 
 
 def _stars(batches: Batches) -> Batches:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
+    """Link every node to the one of lowest priority that it is connected with."""
+    parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if not parts:
         return
-    nodes, numbers = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    a, b = numbers.reshape(2, -1)
+    ends, priorities = np.concatenate(parts, axis=1).reshape(2, -1)
+    nodes, firsts, numbers = np.unique(ends, return_index=True, return_inverse=True)
+    order = np.argsort(priorities[firsts])
+    nodes, (a, b) = nodes[order], np.argsort(order)[numbers].reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
