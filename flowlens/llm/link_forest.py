@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flowlens.llm.corpus import shuffle_partitions
 from flowlens.llm.tasks import Batches, map_batches
 from flowlens.operators.components import priority
 from flowlens.sources.workspace import stage
@@ -16,9 +17,13 @@ def thin_links(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
 
     Near copies form dense clusters. Each task replaces what its share of the links connects by stars, as a partial
     aggregate would, which spares the search for components most of its passes.
+
+    A share is a range of nodes. Close fingerprints mostly agree in their leading bits, so a cluster meets in few
+    tasks however many there are, and one of more than ``links_per_task`` links is cut like any other range.
     """
     stored = stage(links)
-    shares = stored.repartition(max(math.ceil(stored.count() / links_per_task), 1))
+    tasks = max(math.ceil(stored.count() / links_per_task), shuffle_partitions(links))
+    shares = stored.repartitionByRange(tasks, "a", "b")
     return map_batches(shares.select("a", "b", priority("a"), priority("b")), _stars, "a long, b long")
 
 

@@ -83,7 +83,7 @@ def test_dropping_shuffles_the_texts_once(foreign_spark, odd_corpus):
     assert "Aggregate" in above_the_join and "Exchange" not in above_the_join
 
 
-@pytest.mark.parametrize("links_per_task", [70, 1_000])
+@pytest.mark.parametrize("links_per_task", [20, 70, 1_000])
 def test_thinning_links_keeps_their_components(frame, links_per_task):
     def components(pairs: list[tuple]) -> set[frozenset]:
         groups = set()
@@ -95,3 +95,15 @@ def test_thinning_links_keeps_their_components(frame, links_per_task):
     rng = random.Random(0)
     links = [tuple(rng.sample(range(-250, 250), 2)) for _ in range(300)]
     assert components(thin_links(frame(links, "a long, b long"), links_per_task).collect()) == components(links)
+
+
+def test_clusters_are_thinned_although_no_task_sees_all_links(frame):
+    rng = random.Random(0)
+    centres = [rng.getrandbits(64) for _ in range(40)]
+    clusters = [[signed(centre ^ 1 << bit) for bit in rng.sample(range(64), 20)] for centre in centres]
+    links = [pair for cluster in clusters for pair in combinations(cluster, 2)]
+    rng.shuffle(links)
+    thinned = thin_links(frame(links, "a long, b long")).where("a != b")
+    per_task = [rows for _, rows in thinned.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 3
+    assert sum(per_task) < len(links) / 5
