@@ -62,22 +62,29 @@ def publish_chart_data(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     inputs, folder = read_condensed(spark, data_dir), f"{output_folder(spark, output_dir)}/charts"
     codes = read_optional_table(spark, data_dir, SUPER_REGION_CODES)
-    captioned = _captioned_charts(inputs.arrivals, inputs.entry_points, inputs.origins, codes)
-    quarters = national.headline_gdp_vs_arrivals(inputs.arrivals, inputs.gdp, with_growth=True)
-    charts = {
-        "map": maps.entry_point_geo_totals_all_years(inputs.arrivals, inputs.entry_points),
-        "entry_point_axis": entry_points.peak_entry_point_total(inputs.arrivals),
-        "sector_areas": sectors.sector_composition(sectors.sector_totals(inputs.gdp, inputs.sectors)),
-        "gdp_scatter": quarters,
-    }
-    published = _publish_all(spark, charts | captioned, folder)
-    derived = {
-        "growth_lines": national.growth_comparison(published["gdp_scatter"]),
-        "captions": chart_captions(**{chart: published[chart] for chart in captioned}),
-    }
+    arrivals, gdp, register, listed, origins = inputs
+    publish = partial(_publish_all, spark, folder=folder)
+
+    def with_captions() -> dict[str, DataFrame]:
+        charts = publish(_captioned_charts(arrivals, register, origins, codes))
+        return charts | publish({"captions": chart_captions(**charts)})
+
+    def by_quarter() -> dict[str, DataFrame]:
+        charts = publish({"gdp_scatter": national.headline_gdp_vs_arrivals(arrivals, gdp, with_growth=True)})
+        return charts | publish({"growth_lines": national.growth_comparison(charts["gdp_scatter"])})
+
+    def standalone() -> dict[str, DataFrame]:
+        charts = {
+            "map": maps.entry_point_geo_totals_all_years(arrivals, register),
+            "entry_point_axis": entry_points.peak_entry_point_total(arrivals),
+            "sector_areas": sectors.sector_composition(sectors.sector_totals(gdp, listed)),
+        }
+        return publish(charts)
+
     counts = (
         rows.agg(F.lit(chart).alias("chart"), F.count("*").alias("row_count"))
-        for chart, rows in (published | _publish_all(spark, derived, folder)).items()
+        for published in run_together(spark, with_captions, by_quarter, standalone)
+        for chart, rows in published.items()
     )
     return reduce(DataFrame.union, counts)
 
