@@ -7,7 +7,8 @@ corpus, which also catches text that is merely padded with separators or symbols
 
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -49,7 +50,14 @@ PROSE_BANDS = (
 _LEVEL = 3
 # Calibration has four classes for each doubling of the length from 128 bytes on, and counts ratios in thousandths.
 _CLASS_STARTS = np.ceil(2 ** np.arange(7, 31, 0.25)).astype(np.int64)
+_CLASS_MIDDLE = 2**0.125
 _RATIO_STEPS = 1_000
+# The ratio of prose is roughly proportional to 1 + _USUAL_SLOPE / sqrt(bytes).
+_USUAL_SLOPE = 12
+_NEIGHBOURS = 5
+# A curve grows less certain beyond the lengths that it was fitted on, above all for short texts, which scatter more.
+_SLACK_PER_HALVING = 0.04
+_SLACK_PER_DOUBLING = 0.01
 # The standard deviation of a normal distribution, in median absolute deviations.
 _NORMAL_SCALE = 1.4826
 
@@ -76,29 +84,65 @@ def calibrate_bands(
     """``PROSE_BANDS`` with each length's lower limit raised to what stands out among all ``documents``.
 
     The limit lies ``deviations`` robust standard deviations below the median ratio, and at least ``min_margin`` of
-    it. Only distinct texts inside the built-in bands count, and a length with fewer than ``min_texts`` of them
-    keeps its built-in limit. Longer texts never get a higher limit, so a flood of near copies cannot push one up.
+    it. Median and deviation are curves over all lengths, so a length has a limit however few texts share it. Only
+    distinct texts inside the built-in bands count. It takes ``min_texts`` of them, of any lengths, to fit a curve.
     """
     rows = documents.select(F.xxhash64("text").alias("text_hash"), whole_text().cast("binary").alias("text"))
     measured = map_batches(rows, _measure_batches, "text_hash long, from_bytes long, step long").distinct()
     # At most one row for each class and step.
     histogram = np.array(measured.groupBy("from_bytes", "step").count().collect(), np.int64).reshape(-1, 3)
+    return _fit_bands(histogram, deviations, min_margin, min_texts)
 
-    bands, limit = [PROSE_BANDS[0]], math.inf
+
+def _fit_bands(histogram: np.ndarray, deviations: float, min_margin: float, min_texts: int) -> list[Band]:
+    inside = [band_for(PROSE_BANDS, start).fault(step / _RATIO_STEPS) is None for start, step, _ in histogram]
+    starts, steps, counts = histogram[inside].T
+    if counts.sum() < min_texts:
+        return list(PROSE_BANDS)
+
+    sizes, ratios, pools = starts * _CLASS_MIDDLE, steps / _RATIO_STEPS, _pools(starts, counts, min_texts)
+    middles = np.array([_median(sizes[pool], counts[pool]) for pool in pools])
+    median_at = _fit_curve(middles, np.array([_median(ratios[pool], counts[pool]) for pool in pools]))
+    errors = ratios - median_at(sizes)
+    spread_at = _fit_curve(middles, np.array([_spread(errors[pool], counts[pool]) for pool in pools]))
+
+    bands = [PROSE_BANDS[0]]
     for start in _CLASS_STARTS.tolist():
-        band = band_for(PROSE_BANDS, start)._replace(from_bytes=start)
-        _, steps, counts = histogram[histogram[:, 0] == start].T
-        ratios = steps / _RATIO_STEPS
-        counts = counts * ((ratios >= band.lowest) & (ratios <= band.highest))
-        if counts.sum() >= min_texts:
-            median = _median(ratios, counts)
-            spread = _NORMAL_SCALE * _median(np.abs(ratios - median), counts)
-            limit = min(limit, median - max(deviations * spread, min_margin * median))
-            band = band._replace(lowest=max(band.lowest, limit))
-        bands.append(band)
+        band, size = band_for(PROSE_BANDS, start), start * _CLASS_MIDDLE
+        limit = median_at(size) - max(deviations * spread_at(size), min_margin * median_at(size))
+        limit *= (1 - _SLACK_PER_HALVING) ** max(math.log2(middles[0] / size), 0)
+        limit *= (1 - _SLACK_PER_DOUBLING) ** max(math.log2(size / middles[-1]), 0)
+        bands.append(Band(start, max(band.lowest, float(limit)), band.highest))
     return bands
 
 
+def _pools(starts: np.ndarray, counts: np.ndarray, min_texts: int) -> list[np.ndarray]:
+    """Masks for runs of neighbouring classes with ``min_texts`` or more each. The last run takes what is left."""
+    firsts, held = [], min_texts
+    for start in np.unique(starts):
+        if held >= min_texts and counts[starts >= start].sum() >= min_texts:
+            firsts.append(start)
+            held = 0
+        held += counts[starts == start].sum()
+    return [(starts >= first) & (starts < stop) for first, stop in pairwise([*firsts, math.inf])]
+
+
+def _fit_curve(sizes: np.ndarray, values: np.ndarray) -> Callable:
+    """``level + slope / sqrt(size)`` by repeated medians, which a minority of stray ``values`` cannot carry off.
+
+    The slope that is usual for prose has one vote at each point, so that a single point gives a curve as well.
+    The curve bends where most of ``_NEIGHBOURS`` adjacent points lie on one side of it.
+    """
+    x = sizes**-0.5
+    usual = np.median(values / (1 + _USUAL_SLOPE * x)) * _USUAL_SLOPE
+    slopes = (np.delete(values - values[at], at) / np.delete(x - x[at], at) for at in range(len(x)))
+    slope = np.median([np.median([*to_others, usual]) for to_others in slopes])
+    level = np.median(values - slope * x)
+    errors = np.pad(values - level - slope * x, _NEIGHBOURS // 2)
+    bends = np.median(np.lib.stride_tricks.sliding_window_view(errors, _NEIGHBOURS), axis=1)
+    return lambda size: level + slope * size**-0.5 + np.interp(size, sizes, bends)
+
+
 def _measure_batches(batches: Batches) -> Batches:
     compressor = Compressor()
     for batch in batches:
@@ -111,3 +155,7 @@ def _measure_batches(batches: Batches) -> Batches:
 def _median(values: np.ndarray, counts: np.ndarray) -> float:
     order = np.argsort(values)
     return float(values[order][np.searchsorted(np.cumsum(counts[order]), counts.sum() / 2)])
+
+
+def _spread(values: np.ndarray, counts: np.ndarray) -> float:
+    return _NORMAL_SCALE * _median(np.abs(values - _median(values, counts)), counts)

@@ -4,6 +4,8 @@ import base64
 import random
 from pydoc_data.topics import topics
 
+import pytest
+
 from flowlens.llm import jobs
 from flowlens.llm.compression_bands import PROSE_BANDS, Band, band_for, calibrate_bands
 from flowlens.llm.quality_rules import QualityRules, assess_quality, filter_quality
@@ -18,6 +20,15 @@ def reasons(frame, texts: list[str], rules: QualityRules = QualityRules()) -> li
     return [row.reason for row in rows]
 
 
+def plain(size: int, seed: int) -> str:
+    return prose(size // 4, seed)[:size]
+
+
+def spam(size: int, seed: int) -> str:
+    """Made-up prose, padded with symbols so lightly that the built-in bands let it pass."""
+    return plain(size, seed).replace(" ", "#### ")[:size]
+
+
 def test_the_word_statistics_equal_brute_force(corpus):
     rows = jobs.quality_rules(*corpus).collect()
     expected = [(doc_id, *brute_force.word_statistics(text)) for doc_id, text in read_pairs(corpus[1])]
@@ -72,6 +83,19 @@ def test_calibration_needs_enough_distinct_texts_and_ignores_copies_and_junk(fra
     assert all(band[1:] == band_for(PROSE_BANDS, band.from_bytes)[1:] for band in too_few)
 
 
+@pytest.mark.parametrize(
+    "sizes",
+    [[3_000] * 40, [700, 1_500, 3_000, 6_000] * 30, [round(500 * 1.03**step) for step in range(120)]],
+    ids=["one common length", "several common lengths", "no common length"],
+)
+def test_rare_lengths_reject_spam_and_keep_prose(frame, sizes):
+    rare = (600, 20_000, 45_000, 150_000)
+    good = [plain(size, seed) for seed, size in enumerate([*sizes, *rare])]
+    texts = [*(spam(size, size) for size in rare), *good]
+    rules = QualityRules(bands=calibrate_bands(frame(enumerate(texts), DOCUMENT)))
+    assert reasons(frame, texts, rules) == ["repetitive"] * len(rare) + [None] * len(good)
+
+
 def test_filtering_leaves_rows_as_they_are(frame):
     rows = [(None, prose(60, 1), False), (2, prose(60, 2), None), (2, prose(60, 2), None), (3, None, True)]
     assert_rows(filter_quality(frame(rows, f"{DOCUMENT}, kept boolean")), rows[:3])
