@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh64_intdigest
 
 from flowlens.llm.corpus import whole_text
 from flowlens.llm.tasks import Batches, map_batches
@@ -49,7 +50,7 @@ PROSE_BANDS = (
 
 _LEVEL = 3
 # Calibration has four classes for each doubling of the length from 128 bytes on, and counts ratios in thousandths.
-_CLASS_STARTS = np.ceil(2 ** np.arange(7, 31, 0.25)).astype(np.int64)
+_CLASS_STARTS = np.ceil(2 ** np.arange(7, 31, 0.25)).astype(np.int64).tolist()
 _CLASS_MIDDLE = 2**0.125
 _RATIO_STEPS = 1_000
 # The ratio of prose is roughly proportional to 1 + _USUAL_SLOPE / sqrt(bytes).
@@ -60,6 +61,13 @@ _SLACK_PER_HALVING = 0.04
 _SLACK_PER_DOUBLING = 0.01
 # The standard deviation of a normal distribution, in median absolute deviations.
 _NORMAL_SCALE = 1.4826
+# Four hashes in each MinHash key keep texts apart that merely share a line.
+_SHINGLE_WORDS = 3
+_KEYS = 4
+_HASH_POINTS = np.linspace(0, 2.0**64, 4 * _KEYS, endpoint=False).astype(np.uint64)
+_MEASURED = pa.schema(
+    {"text_hash": pa.int64(), "keys": pa.list_(pa.int64()), "from_bytes": pa.int64(), "step": pa.int64()}
+)
 
 
 class Compressor:
@@ -85,18 +93,25 @@ def calibrate_bands(
 
     The limit lies ``deviations`` robust standard deviations below the median ratio, and at least ``min_margin`` of
     it. Median and deviation are curves over all lengths, so a length has a limit however few texts share it. Only
-    distinct texts inside the built-in bands count. It takes ``min_texts`` of them, of any lengths, to fit a curve.
+    texts inside the built-in bands count, and of exact or near copies only one. It takes ``min_texts`` of them, of
+    any lengths, to fit a curve.
     """
     rows = documents.select(F.xxhash64("text").alias("text_hash"), whole_text().cast("binary").alias("text"))
-    measured = map_batches(rows, _measure_batches, "text_hash long, from_bytes long, step long").distinct()
+    measured = _one_of_each_group(map_batches(rows, _measure_batches, from_arrow_schema(_MEASURED)))
     # At most one row for each class and step.
     histogram = np.array(measured.groupBy("from_bytes", "step").count().collect(), np.int64).reshape(-1, 3)
     return _fit_bands(histogram, deviations, min_margin, min_texts)
 
 
+def _one_of_each_group(measured: DataFrame) -> DataFrame:
+    """Of the rows that share a MinHash key, that with the lowest hash. Each key finds copies that the others missed."""
+    for at in range(_KEYS):
+        measured = measured.groupBy(F.col("keys")[at]).agg(F.min(F.struct("*")).alias("first")).select("first.*")
+    return measured
+
+
 def _fit_bands(histogram: np.ndarray, deviations: float, min_margin: float, min_texts: int) -> list[Band]:
-    inside = [band_for(PROSE_BANDS, start).fault(step / _RATIO_STEPS) is None for start, step, _ in histogram]
-    starts, steps, counts = histogram[inside].T
+    starts, steps, counts = histogram.T
     if counts.sum() < min_texts:
         return list(PROSE_BANDS)
 
@@ -107,7 +122,7 @@ def _fit_bands(histogram: np.ndarray, deviations: float, min_margin: float, min_
     spread_at = _fit_curve(middles, np.array([_spread(errors[pool], counts[pool]) for pool in pools]))
 
     bands = [PROSE_BANDS[0]]
-    for start in _CLASS_STARTS.tolist():
+    for start in _CLASS_STARTS:
         band, size = band_for(PROSE_BANDS, start), start * _CLASS_MIDDLE
         limit = median_at(size) - max(deviations * spread_at(size), min_margin * median_at(size))
         limit *= (1 - _SLACK_PER_HALVING) ** max(math.log2(middles[0] / size), 0)
@@ -146,10 +161,29 @@ def _fit_curve(sizes: np.ndarray, values: np.ndarray) -> Callable:
 def _measure_batches(batches: Batches) -> Batches:
     compressor = Compressor()
     for batch in batches:
-        classes = np.searchsorted(_CLASS_STARTS, pc.binary_length(batch["text"]).to_numpy(), "right") - 1
-        steps = pa.array([round(compressor.ratio(text.as_py()) * _RATIO_STEPS) for text in batch["text"]], pa.int64())
-        rows = pa.record_batch({"text_hash": batch["text_hash"], "from_bytes": _CLASS_STARTS[classes], "step": steps})
-        yield rows.filter(classes >= 0)
+        rows = []
+        for text_hash, value in zip(batch["text_hash"].to_pylist(), batch["text"]):
+            text = value.as_py()
+            if cell := _cell(text, compressor):
+                rows.append(dict(zip(_MEASURED.names, (text_hash, _minhash_keys(text), *cell))))
+        yield pa.RecordBatch.from_pylist(rows, _MEASURED)
+
+
+def _cell(data: bytes, compressor: Compressor) -> tuple[int, int] | None:
+    """The class and the ratio step of ``data``, unless it is too short for a class or outside the built-in bands."""
+    ratio = compressor.ratio(data)
+    if len(data) < _CLASS_STARTS[0] or band_for(PROSE_BANDS, len(data)).fault(ratio):
+        return None
+    return _CLASS_STARTS[bisect_right(_CLASS_STARTS, len(data)) - 1], round(ratio * _RATIO_STEPS)
+
+
+def _minhash_keys(text: bytes) -> list[int]:
+    """Each key joins the lowest shingle hashes from several points of the hash range on."""
+    words = text.lower().split() or [text]
+    shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(_SHINGLE_WORDS, len(words))))))
+    hashes = np.sort(np.fromiter(map(xxh64_intdigest, shingles), np.uint64))
+    lowest = hashes.take(np.searchsorted(hashes, _HASH_POINTS), mode="wrap")
+    return lowest.reshape(_KEYS, -1).sum(axis=1).view(np.int64).tolist()
 
 
 def _median(values: np.ndarray, counts: np.ndarray) -> float:

@@ -96,6 +96,24 @@ def test_rare_lengths_reject_spam_and_keep_prose(frame, sizes):
     assert reasons(frame, texts, rules) == ["repetitive"] * len(rare) + [None] * len(good)
 
 
+@pytest.mark.parametrize("make_text", [spam, plain])
+def test_near_copies_count_once(frame, make_text):
+    good, copied = [plain(3_000, seed) for seed in range(40)], make_text(3_000, 99)
+    flood = [f"{copied} {number}" for number in range(1_000)]
+    once, flooded = (calibrate_bands(frame(enumerate(good + copies), DOCUMENT)) for copies in ([copied], flood))
+    assert [band.lowest for band in flooded] == pytest.approx([band.lowest for band in once], abs=0.002)
+    assert reasons(frame, [spam(3_000, 99), *good], QualityRules(bands=flooded)) == ["repetitive", *[None] * 40]
+    assert calibrate_bands(frame(enumerate(good[:28] + flood), DOCUMENT)) == list(PROSE_BANDS)
+
+
+def test_a_length_full_of_junk_loosens_no_limit(frame):
+    sizes = (1_000, 1_500, 2_200, 3_000, 6_000)
+    good = [plain(size, seed) for seed, size in enumerate(sizes * 30)]
+    junk = [spam(size, seed) for seed, size in enumerate([*[800] * 300, *sizes], 1_000)]
+    rules = QualityRules(bands=calibrate_bands(frame(enumerate(junk + good), DOCUMENT)))
+    assert reasons(frame, junk + good, rules) == ["repetitive"] * len(junk) + [None] * len(good)
+
+
 def test_filtering_leaves_rows_as_they_are(frame):
     rows = [(None, prose(60, 1), False), (2, prose(60, 2), None), (2, prose(60, 2), None), (3, None, True)]
     assert_rows(filter_quality(frame(rows, f"{DOCUMENT}, kept boolean")), rows[:3])
