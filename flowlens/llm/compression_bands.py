@@ -7,7 +7,9 @@ corpus, which also catches text that is merely padded with separators or symbols
 
 import math
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from operator import attrgetter
 from typing import NamedTuple
@@ -65,9 +67,11 @@ _NORMAL_SCALE = 1.4826
 _SHINGLE_WORDS = 3
 _KEYS = 4
 _HASH_POINTS = np.linspace(0, 2.0**64, 4 * _KEYS, endpoint=False).astype(np.uint64)
-_MEASURED = pa.schema(
-    {"text_hash": pa.int64(), "keys": pa.list_(pa.int64()), "from_bytes": pa.int64(), "step": pa.int64()}
-)
+# A text's weight in a histogram. Whole numbers add up to the same in any order.
+_VOTE = 2**20
+_WHOLE, _CHUNK = range(2)
+_CELL = pa.struct(dict.fromkeys(("kind", "from_bytes", "step", "weight"), pa.int64()))
+_MEASURED = pa.schema({"text_hash": pa.int64(), "keys": pa.list_(pa.int64()), "cells": pa.list_(_CELL)})
 
 
 class Compressor:
@@ -89,18 +93,36 @@ def band_for(bands: Sequence[Band], size: int) -> Band:
 def calibrate_bands(
     documents: DataFrame, deviations: float = 4.0, min_margin: float = 0.07, min_texts: int = 30
 ) -> list[Band]:
-    """``PROSE_BANDS`` with each length's lower limit raised to what stands out among all ``documents``.
+    """The bands for whole texts that ``calibrate`` gives, without measuring chunks."""
+    return calibrate(documents, None, deviations, min_margin, min_texts)[0]
+
 
-    The limit lies ``deviations`` robust standard deviations below the median ratio, and at least ``min_margin`` of
-    it. Median and deviation are curves over all lengths, so a length has a limit however few texts share it. Only
+def calibrate(
+    documents: DataFrame,
+    chunk_bytes: int | None,
+    deviations: float = 4.0,
+    min_margin: float = 0.07,
+    min_texts: int = 30,
+) -> tuple[list[Band], list[Band]]:
+    """``PROSE_BANDS`` raised to what stands out among all ``documents``: for whole texts, and for their chunks.
+
+    The lower limit lies ``deviations`` robust standard deviations below the median ratio, and at least ``min_margin``
+    of it. Median and deviation are curves over all lengths, so a length has a limit however few texts share it. Only
     texts inside the built-in bands count, and of exact or near copies only one. It takes ``min_texts`` of them, of
-    any lengths, to fit a curve.
+    any lengths, to fit a curve. A text's chunks share one vote, so that a huge text cannot set their limit.
     """
     rows = documents.select(F.xxhash64("text").alias("text_hash"), whole_text().cast("binary").alias("text"))
-    measured = _one_of_each_group(map_batches(rows, _measure_batches, from_arrow_schema(_MEASURED)))
-    # At most one row for each class and step.
-    histogram = np.array(measured.groupBy("from_bytes", "step").count().collect(), np.int64).reshape(-1, 3)
-    return _fit_bands(histogram, deviations, min_margin, min_texts)
+    measured = map_batches(rows, partial(_measure_batches, chunk_bytes=chunk_bytes), from_arrow_schema(_MEASURED))
+    cells = _one_of_each_group(measured).select(F.inline("cells"))
+    # At most one row for each kind, class and step.
+    histogram = np.array(cells.groupBy("kind", "from_bytes", "step").sum("weight").collect(), np.int64).reshape(-1, 4)
+    fit = partial(_fit_bands, deviations=deviations, min_margin=min_margin, min_weight=min_texts * _VOTE)
+    return fit(histogram[histogram[:, 0] == _WHOLE, 1:]), fit(histogram[histogram[:, 0] == _CHUNK, 1:])
+
+
+def chunks_of(text: bytes, chunk_bytes: int) -> Iterator[bytes]:
+    """``text`` in parts of ``chunk_bytes``. The last one may be shorter."""
+    return (text[start : start + chunk_bytes] for start in range(0, len(text), chunk_bytes))
 
 
 def _one_of_each_group(measured: DataFrame) -> DataFrame:
@@ -110,16 +132,16 @@ def _one_of_each_group(measured: DataFrame) -> DataFrame:
     return measured
 
 
-def _fit_bands(histogram: np.ndarray, deviations: float, min_margin: float, min_texts: int) -> list[Band]:
-    starts, steps, counts = histogram.T
-    if counts.sum() < min_texts:
+def _fit_bands(histogram: np.ndarray, deviations: float, min_margin: float, min_weight: int) -> list[Band]:
+    starts, steps, weights = histogram.T
+    if weights.sum() < min_weight:
         return list(PROSE_BANDS)
 
-    sizes, ratios, pools = starts * _CLASS_MIDDLE, steps / _RATIO_STEPS, _pools(starts, counts, min_texts)
-    middles = np.array([_median(sizes[pool], counts[pool]) for pool in pools])
-    median_at = _fit_curve(middles, np.array([_median(ratios[pool], counts[pool]) for pool in pools]))
+    sizes, ratios, pools = starts * _CLASS_MIDDLE, steps / _RATIO_STEPS, _pools(starts, weights, min_weight)
+    middles = np.array([_median(sizes[pool], weights[pool]) for pool in pools])
+    median_at = _fit_curve(middles, np.array([_median(ratios[pool], weights[pool]) for pool in pools]))
     errors = ratios - median_at(sizes)
-    spread_at = _fit_curve(middles, np.array([_spread(errors[pool], counts[pool]) for pool in pools]))
+    spread_at = _fit_curve(middles, np.array([_spread(errors[pool], weights[pool]) for pool in pools]))
 
     bands = [PROSE_BANDS[0]]
     for start in _CLASS_STARTS:
@@ -131,14 +153,14 @@ def _fit_bands(histogram: np.ndarray, deviations: float, min_margin: float, min_
     return bands
 
 
-def _pools(starts: np.ndarray, counts: np.ndarray, min_texts: int) -> list[np.ndarray]:
-    """Masks for runs of neighbouring classes with ``min_texts`` or more each. The last run takes what is left."""
-    firsts, held = [], min_texts
+def _pools(starts: np.ndarray, weights: np.ndarray, min_weight: int) -> list[np.ndarray]:
+    """Masks for runs of neighbouring classes with ``min_weight`` or more each. The last run takes what is left."""
+    firsts, held = [], min_weight
     for start in np.unique(starts):
-        if held >= min_texts and counts[starts >= start].sum() >= min_texts:
+        if held >= min_weight and weights[starts >= start].sum() >= min_weight:
             firsts.append(start)
             held = 0
-        held += counts[starts == start].sum()
+        held += weights[starts == start].sum()
     return [(starts >= first) & (starts < stop) for first, stop in pairwise([*firsts, math.inf])]
 
 
@@ -158,17 +180,24 @@ def _fit_curve(sizes: np.ndarray, values: np.ndarray) -> Callable:
     return lambda size: level + slope * size**-0.5 + np.interp(size, sizes, bends)
 
 
-def _measure_batches(batches: Batches) -> Batches:
+def _measure_batches(batches: Batches, chunk_bytes: int | None) -> Batches:
     compressor = Compressor()
     for batch in batches:
         rows = []
         for text_hash, value in zip(batch["text_hash"].to_pylist(), batch["text"]):
             text = value.as_py()
             if cell := _cell(text, compressor):
-                rows.append(dict(zip(_MEASURED.names, (text_hash, _minhash_keys(text), *cell))))
+                cells = [(_WHOLE, *cell, _VOTE), *(_chunk_cells(text, chunk_bytes, compressor) if chunk_bytes else ())]
+                rows.append({"text_hash": text_hash, "keys": _minhash_keys(text), "cells": cells})
         yield pa.RecordBatch.from_pylist(rows, _MEASURED)
 
 
+def _chunk_cells(text: bytes, chunk_bytes: int, compressor: Compressor) -> list[tuple]:
+    counts = Counter(filter(None, (_cell(chunk, compressor) for chunk in chunks_of(text, chunk_bytes))))
+    total = counts.total()
+    return [(_CHUNK, *cell, math.ceil(_VOTE * count / total)) for cell, count in counts.items()]
+
+
 def _cell(data: bytes, compressor: Compressor) -> tuple[int, int] | None:
     """The class and the ratio step of ``data``, unless it is too short for a class or outside the built-in bands."""
     ratio = compressor.ratio(data)

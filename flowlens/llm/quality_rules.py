@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from flowlens.llm.compression_bands import PROSE_BANDS, Band, Compressor, band_for, calibrate_bands
+from flowlens.llm.compression_bands import PROSE_BANDS, Band, Compressor, band_for, calibrate, chunks_of
 from flowlens.llm.corpus import doc_id, whole_text
 from flowlens.llm.tasks import supply_library
 
@@ -48,8 +48,9 @@ class QualityRules:
 
     @classmethod
     def calibrated(cls, documents: DataFrame) -> "QualityRules":
-        """The default rules with ``calibrate_bands``, which takes a pass over all ``documents``."""
-        return cls(bands=calibrate_bands(documents))
+        """The default rules with both kinds of bands from ``calibrate``, which takes a pass over all ``documents``."""
+        bands, chunk_bands = calibrate(documents, cls.chunk_bytes)
+        return cls(bands=bands, chunk_bands=chunk_bands)
 
 
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -85,8 +86,7 @@ def _assess(text: bytes, rules: QualityRules, compressor: Compressor) -> dict:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     repeat_words, ratio, outliers = _count_repeat_words(words), compressor.ratio(text), Counter()
-    for start in range(0, len(text), rules.chunk_bytes):
-        chunk = text[start : start + rules.chunk_bytes]
+    for chunk in chunks_of(text, rules.chunk_bytes):
         if fault := band_for(rules.chunk_bands, len(chunk)).fault(compressor.ratio(chunk)):
             outliers[fault] += len(chunk)
 

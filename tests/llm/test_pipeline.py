@@ -37,7 +37,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 def test_the_whole_run_equals_the_brute_force_stages(spark, small_dir):
     documents = [row for row in read_pairs(small_dir) if not brute_force.word_statistics(row[1])[-1]]
     # The sample's menus and symbol spam that pass the word limits but not the calibrated bands.
-    documents = [row for row in documents if row[0] not in (14, 83, 142, 171)]
+    documents = [row for row in documents if row[0] not in (14, 83, 140, 142, 148, 171)]
     documents = [row[:2] for row in brute_force.dedup_lines(documents)]
     documents = [min(group)[:2] for group in brute_force.simhash_groups(documents)]
     verdicts = brute_force.contamination(documents, read_pairs(small_dir, "benchmark"))

@@ -114,6 +114,14 @@ def test_a_length_full_of_junk_loosens_no_limit(frame):
     assert reasons(frame, junk + good, rules) == ["repetitive"] * len(junk) + [None] * len(good)
 
 
+def test_calibrated_chunks_catch_a_passage_that_the_whole_text_averages_out(frame):
+    good = [plain(3_000 + 100 * seed, seed) for seed in range(40)]
+    mixed = topics["objects"][:1_024] + plain(1_024, 98) + spam(1_024, 99)
+    rules = QualityRules.calibrated(frame(enumerate([mixed, spam(500_000, 97), *good]), DOCUMENT))
+    assert reasons(frame, [mixed], QualityRules(bands=rules.bands)) == [None]
+    assert reasons(frame, [mixed, *good], rules) == ["partly_repetitive", *[None] * 40]
+
+
 def test_filtering_leaves_rows_as_they_are(frame):
     rows = [(None, prose(60, 1), False), (2, prose(60, 2), None), (2, prose(60, 2), None), (3, None, True)]
     assert_rows(filter_quality(frame(rows, f"{DOCUMENT}, kept boolean")), rows[:3])
