@@ -1,5 +1,7 @@
 """Joining places to the places near them, without measuring every pair."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,13 @@ _AXES = ("x", "y", "z")
 _CELL = [f"_cell_{axis}" for axis in _AXES]
 
 
-def neighbours_within(centres: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
+def neighbours_within(centres: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
     """Each of ``centres`` with each of ``others`` at most ``radius_km`` away on the surface, and the ``distance_km``.
 
     Both need a valid ``lat`` and ``long``, which the result leaves out. Space is cut into cubes twice as wide as
     the reach, so a centre has to look into eight of them. Crowded cubes are salted.
+
+    ``on`` names columns of both sides in which a pair must also agree.
     """
     width = 2 * chord_km(radius_km) * (1 + 1e-9)
 
@@ -23,7 +27,7 @@ def neighbours_within(centres: DataFrame, others: DataFrame, radius_km: float) -
         return places.withColumn(name, F.struct(*to_cartesian("lat", "long"))).drop("lat", "long")
 
     seeking, sought = located(centres, "_centre"), located(others, "_other")
-    columns = [*seeking.columns[:-1], *sought.columns[:-1]]
+    columns = [*seeking.columns[:-1], *sought.drop(*on).columns[:-1]]
     for axis, cell in zip(_AXES, _CELL):
         lowest = F.floor(F.col("_centre")[axis] / width - 0.5)
         seeking = seeking.withColumn(cell, F.explode(F.array(lowest, lowest + 1)))
@@ -31,5 +35,5 @@ def neighbours_within(centres: DataFrame, others: DataFrame, radius_km: float) -
     chord = F.sqrt(row_total([(F.col("_centre")[axis] - F.col("_other")[axis]) ** 2 for axis in _AXES]))
     distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
     # Spark's size estimate overlooks the copies of each centre, so it must not choose to broadcast them.
-    met = salted_join(sought, seeking.hint("merge"), _CELL, "inner")
+    met = salted_join(sought, seeking.hint("merge"), [*_CELL, *on], "inner")
     return met.select(*columns, distance.alias("distance_km")).where(F.col("distance_km") <= radius_km)

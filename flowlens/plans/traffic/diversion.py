@@ -25,37 +25,48 @@ def closure_diversion(
     """
     daily = stage(group_sum(typed_tallies(arrivals), ["poe", "date"], "arrivals"))
     closures = stage(entry_point_closures(daily, entry_points, min_days).select("poe", "closed_from"))
-    placed = entry_points.where(on_globe("lat", "long")).select("poe", "lat", "long")
-    near = neighbours_within(closures.join(placed, "poe"), placed.withColumnRenamed("poe", "neighbour"), radius_km)
-    pairs = stage(near.where(F.col("poe") != F.col("neighbour")))
+    closures = closures.withColumn("block", _block(F.col("closed_from"), days))
+    starts = closures.select("closed_from", "block").distinct()
+    national_days = _days_around(group_sum(daily, ["date"], "arrivals"), [], days)
+    nation = stage(starts.join(national_days, "block").select("closed_from", *_span_totals(days, "national")))
 
-    own = _span_totals(pairs, daily.withColumnRenamed("poe", "neighbour"), ["neighbour"], days, "arrivals")
-    nation = stage(_span_totals(closures, group_sum(daily, ["date"], "arrivals"), [], days, "national"))
-    compared = inner_enrich(pairs.join(own, ["neighbour", "closed_from"]), nation, "closed_from", bounded=True)
+    # Names repeat, so these tables are far smaller on disk than in memory, and Spark must not broadcast them.
+    placed = entry_points.where(on_globe("lat", "long")).select("poe", "lat", "long").hint("merge")
+    local_days = stage(_days_around(daily.repartition("poe"), ["poe"], days).join(placed, "poe"))
+    # Each neighbour brings its days along, so that the pairs, which outnumber all else, are never shuffled.
+    near = neighbours_within(
+        closures.join(placed, "poe"), local_days.withColumnRenamed("poe", "neighbour"), radius_km, on=["block"]
+    )
+    has_tallies = F.exists("days", lambda day: _falls_in(day, -days, days))
+    pairs = near.where((F.col("poe") != F.col("neighbour")) & has_tallies)
+    own = pairs.select("poe", "closed_from", "neighbour", "distance_km", *_span_totals(days, "arrivals"))
     expected = F.col("arrivals_before") * ratio("national_during", "national_before")
-    return compared.select(
-        *pairs.columns,
-        "arrivals_before",
-        "arrivals_during",
-        expected.alias("expected_arrivals"),
-        (F.col("arrivals_during") - expected).alias("gain"),
+    return inner_enrich(own, nation, "closed_from", bounded=True).select(
+        *own.columns, expected.alias("expected_arrivals"), (F.col("arrivals_during") - expected).alias("gain")
     )
 
 
-def _span_totals(closures: DataFrame, daily: DataFrame, by: Sequence[str], days: int, name: str) -> DataFrame:
-    """The arrivals in the ``days`` before and from each ``closed_from``, where either span has tallies.
+def _block(date: Column, days: int) -> Column:
+    """The calendar is cut into blocks as long as both spans together."""
+    return F.floor(F.unix_date(date) / (2 * days))
 
-    The calendar is cut into blocks of that length, so that both spans lie in the three around the closure's start.
-    """
 
-    def block(day: str) -> Column:
-        return F.floor(F.unix_date(day) / days)
+def _days_around(daily: DataFrame, by: Sequence[str], days: int) -> DataFrame:
+    """For each ``block``, the ``days`` with tallies that a closure starting there can reach."""
+    reached = F.sequence(_block(F.date_sub("date", days - 1), days), _block(F.date_add("date", days), days))
+    blocks = daily.withColumn("block", F.explode(reached)).groupBy(*by, "block")
+    return blocks.agg(F.collect_list(F.struct("date", "arrivals")).alias("days"))
 
-    starts = closures.select(*by, "closed_from").distinct()
-    spans = starts.withColumn("block", F.explode(F.sequence(block("closed_from") - 1, block("closed_from") + 1)))
-    since = F.datediff("date", "closed_from")
-    inside = spans.join(daily.withColumn("block", block("date")), [*by, "block"]).where(since.between(-days, days - 1))
-    return inside.groupBy(*by, "closed_from").agg(
-        F.sum(F.when(since < 0, F.col("arrivals")).otherwise(0)).alias(f"{name}_before"),
-        F.sum(F.when(since >= 0, F.col("arrivals")).otherwise(0)).alias(f"{name}_during"),
-    )
+
+def _falls_in(day: Column, start: int, end: int) -> Column:
+    return F.datediff(day["date"], "closed_from").between(start, end - 1)
+
+
+def _span_totals(days: int, name: str) -> list[Column]:
+    """The arrivals in the ``days`` before and from ``closed_from``."""
+
+    def total(start: int, end: int) -> Column:
+        inside = F.filter("days", lambda day: _falls_in(day, start, end))
+        return F.aggregate(inside, F.lit(0).cast("bigint"), lambda so_far, day: so_far + day["arrivals"])
+
+    return [total(-days, 0).alias(f"{name}_before"), total(0, days).alias(f"{name}_during")]

@@ -95,3 +95,9 @@ def test_the_register_is_joined_once_for_the_mode_bars(final_plan):
 def test_jobs_that_stage_their_work_read_the_tallies_no_more_than_needed(spark, odd_dir, rows_read, name, passes):
     JOBS[name](spark, odd_dir).collect()
     assert rows_read["visitor_arrivals"].value == passes * len(odd_tables()["visitor_arrivals"])
+
+
+def test_closures_and_their_neighbours_are_neither_broadcast_nor_shuffled_as_pairs(final_plan):
+    plan = final_plan("closure_diversion")
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["closed_from"]
+    assert "hashpartitioning(neighbour" not in plan
