@@ -23,13 +23,18 @@ def as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate for ``df``. For a stored table, that is the size of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(df: DataFrame, bounded: bool = False) -> bool:
     """Whether Spark's size estimate for ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     A ``bounded`` table is a list of codes, which does not grow with the data and has a fixed limit instead.
     """
     limit = _MAX_CODE_LIST_BYTES if bounded else df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(df) <= limit
 
 
 def join_dimension(

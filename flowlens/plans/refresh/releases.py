@@ -7,10 +7,12 @@ never written again after that.
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.concurrency import run_together
+from flowlens.operators.cleaning import filter_equals
+from flowlens.operators.partitioning import spread_by
 from flowlens.operators.reshape import fold
 from flowlens.plans.economy.publishing import publish_headline, publish_ranks
 from flowlens.plans.facts import condense_gdp, condense_tallies
@@ -18,12 +20,21 @@ from flowlens.plans.flows.detail import MEASURES, annotate, in_report_order, pub
 from flowlens.plans.ingest import loading
 from flowlens.plans.ingest.inspection import FILE_IDENTITY, with_digest
 from flowlens.plans.refresh.condensed import Inputs
-from flowlens.sources.csv_files import csv_sink, publish_csv
+from flowlens.sources.csv_files import csv_sink
+from flowlens.sources.filesystem import exists
 from flowlens.sources.manifests import commit_manifest, latest_manifest
 from flowlens.sources.parquet_files import parquet_sink
 
 # What names a figure. Each table has only some of these columns.
 _FIGURE = ("output_name", "year", "quarter", "region", "country", "country_label", "poe", "sector", "measure")
+# The columns that name a row of each table, and those that hold its figures.
+_TABLES = {
+    "flow_detail": (("year", "region", "country", "country_label", "poe"), tuple(MEASURES.values())),
+    "headline_gdp_vs_arrivals": (("year", "quarter"), ("gdp", "tourist_arrivals")),
+    "sector_ranks": (("year", "sector"), ("value", "rank")),
+}
+# The sub-folder of a release that holds its tables and changes as Parquet.
+_TYPED = "typed"
 
 _stack = partial(DataFrame.unionByName, allowMissingColumns=True)
 
@@ -49,20 +60,28 @@ class Releases:
         target = self._release(number)
         if files is not None:
             inputs = _with_deliveries(inputs, files, target)
-        parquet_sink(_publish_tables(inputs, target), f"{target}/figures")
+        _publish_tables(inputs, target)
         if number > 1:
-            csv_sink(self.changes(number), f"{target}/changes")
+            csv_sink(parquet_sink(self._compare(number), f"{target}/{_TYPED}/changes"), f"{target}/changes")
         commit_manifest(self.spark, self.folder, number, inputs=inputs_version)
 
     def changes(self, number: int) -> DataFrame:
         """The figures of a release that are new or differ, with their ``old_value`` and ``new_value``."""
-        old, new = (
-            self.spark.read.parquet(f"{self._release(release)}/figures").withColumnRenamed("figure", name)
-            for release, name in ((number - 1, "old_value"), (number, "new_value"))
-        )
-        values = (F.max(name).alias(name) for name in ("old_value", "new_value"))
-        paired = _stack(old, new).groupBy(*_FIGURE).agg(*values)
-        return paired.where(F.isnull("old_value") | (F.col("old_value") != F.col("new_value")))
+        path = f"{self._release(number)}/{_TYPED}/changes"
+        return self.spark.read.parquet(path) if exists(self.spark, f"{path}/_SUCCESS") else self._compare(number)
+
+    def _compare(self, number: int) -> DataFrame:
+        tables = (_changed_figures(name, self._table(number - 1, name), self._table(number, name)) for name in _TABLES)
+        return reduce(_stack, tables).select(*_FIGURE, "old_value", "new_value")
+
+    def _table(self, number: int, name: str) -> DataFrame:
+        """The typed copy of a table. Older releases hold one row per figure instead."""
+        path = f"{self._release(number)}/{_TYPED}/{name}"
+        if exists(self.spark, path):
+            return self.spark.read.parquet(path)
+        keys, measures = _TABLES[name]
+        figures = filter_equals(self.spark.read.parquet(f"{self._release(number)}/figures"), output_name=name)
+        return figures.groupBy(*keys).pivot("measure", list(measures)).max("figure")
 
     def _release(self, number: int) -> str:
         return f"{self.folder}/release_{number}"
@@ -83,24 +102,36 @@ def _with_deliveries(inputs: Inputs, files: DataFrame, folder: str) -> Inputs:
     )
 
 
-def _publish_tables(inputs: Inputs, folder: str) -> DataFrame:
-    """Write the three tables below ``folder``, and return one row for each ``figure`` in them."""
+def _publish_tables(inputs: Inputs, folder: str) -> None:
+    """Write the three tables below ``folder``, and a typed copy of each to compare releases by."""
+
+    def keep(name: str, table: DataFrame) -> DataFrame:
+        return parquet_sink(table, f"{folder}/{_TYPED}/{name}")
+
     flows = publishable(annotate(summed_routes(inputs.arrivals), inputs.entry_points, inputs.origins))
-    detail, headline, ranks = run_together(
+    # Runs of one origin compress well, both on disk and in the shuffles that sort and compare the rows.
+    by_origin = flows.sortWithinPartitions("country", "year", "region", "total_arrivals")
+    run_together(
         flows.sparkSession,
-        lambda: publish_csv(in_report_order(flows), f"{folder}/flow_detail"),
-        lambda: publish_headline(inputs.arrivals, inputs.gdp, folder),
-        lambda: publish_ranks(inputs.gdp, inputs.sectors, folder),
-    )
-    tables = (
-        _figures("flow_detail", detail, *MEASURES.values()),
-        _figures("headline_gdp_vs_arrivals", headline, "gdp", "tourist_arrivals"),
-        _figures("sector_ranks", ranks, "value", "rank"),
+        lambda: csv_sink(in_report_order(keep("flow_detail", by_origin)), f"{folder}/flow_detail"),
+        lambda: keep("headline_gdp_vs_arrivals", publish_headline(inputs.arrivals, inputs.gdp, folder)),
+        lambda: keep("sector_ranks", publish_ranks(inputs.gdp, inputs.sectors, folder)),
     )
-    return reduce(_stack, tables)
 
 
-def _figures(output_name: str, table: DataFrame, *measures: str) -> DataFrame:
-    values = {name: F.col(name).cast("double") for name in measures if name in table.columns}
-    named = table.withColumns({"output_name": F.lit(output_name), **values})
-    return fold(named, [name for name in _FIGURE if name in named.columns], list(values), "measure", "figure")
+def _changed_figures(output_name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Compare two versions of a table. Whole rows are paired first, and only then split into their figures."""
+    keys, measures = _TABLES[output_name]
+    is_new = F.col("is_new")
+    both = _stack(old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
+    present = [name for name in measures if name in new.columns]
+
+    def versions(name: str) -> Column:
+        before, after = (F.max(F.when(side, F.col(name))).cast("double") for side in (~is_new, is_new))
+        return F.struct(before.alias("old_value"), after.alias("new_value")).alias(name)
+
+    rows = spread_by(both.select("is_new", *present, *keys), keys)
+    paired = rows.groupBy(*keys).agg(*map(versions, present))
+    figures = fold(paired, keys, present, "measure", "figure").select(*keys, "measure", "figure.*")
+    changed = figures.where(F.isnull("old_value") | (F.col("old_value") != F.col("new_value")))
+    return changed.withColumn("output_name", F.lit(output_name))

@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
 import csv
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -84,6 +86,13 @@ def read_csv_rows(folder: Path) -> list[dict[str, str]]:
     return rows
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan of ``df``, last step first."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a fixed order that tolerates nulls and rounding noise."""
 

@@ -15,7 +15,7 @@ from flowlens.plans.refresh.jobs import (
     publish_release_changes,
 )
 from flowlens.sources.csv_files import csv_sink
-from tests.support import assert_matches_sql, assert_rows, deliver, read_csv_rows, tally, write_tables
+from tests.support import assert_matches_sql, assert_rows, deliver, plan_of, read_csv_rows, tally, write_tables
 
 TABLES = {
     "visitor_arrivals": [tally(arrivals="5")],
@@ -135,3 +135,28 @@ def test_releases_list_what_files_change_and_survive_stops_and_reruns(spark, tmp
     assert totals == ["5", "7", "7"] and len(read_csv_rows(folder / "release_2" / "changes")) == 2
     quarantined = spark.read.parquet(str(folder / "release_2" / "delivered_arrivals" / "outcome=quarantined"))
     assert_rows(quarantined.select("raw_text", "reason"), [("Gate,AAA,never,9", "bad date")])
+
+
+def test_releases_are_compared_once_and_row_by_row(spark, tmp_path):
+    files = [(1, "arrivals", "a.csv", None, "poe,country,date,arrivals\nGate,AAA,2023-02-01,2\n")]
+    data_dir = write_tables(tmp_path / "in", {**TABLES, "source_files": files})
+    changed = publish_release_changes(spark, data_dir, str(tmp_path))
+    assert "Exchange" not in plan_of(changed)
+    figures = changed.select("measure", "old_value", "new_value")
+    assert_rows(figures, [("total_arrivals", 5, 7), ("tourist_arrivals", 5, 7)])
+    assert spark.read.parquet(str(tmp_path / "releases" / "release_2" / "typed" / "flow_detail")).count() == 1
+
+
+def test_a_release_stored_as_one_row_per_figure_can_still_be_compared(spark, frame, tmp_path):
+    route = "flow_detail", 2023, None, "Asia", "AAA", "Aland", "Gate", None
+    schema = (
+        "output_name string, year int, quarter date, region string, country string, country_label string, "
+        "poe string, sector string, measure string, figure double"
+    )
+    figures = frame([(*route, "total_arrivals", 4.0), (*route, "male_arrivals", 1.0)], schema)
+    figures.write.parquet(str(tmp_path / "releases" / "release_1" / "figures"))
+    releases.commit_manifest(spark, str(tmp_path / "releases"), 1, inputs=None)
+    data_dir = write_tables(tmp_path / "in", {**TABLES, "source_files": []})
+    changed = publish_release_changes(spark, data_dir, str(tmp_path)).where("poe = 'Gate'")
+    expected = [("total_arrivals", 4.0, 5.0), ("female_arrivals", None, 0.0)]
+    assert_rows(changed.select("measure", "old_value", "new_value"), expected)
