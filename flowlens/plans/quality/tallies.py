@@ -9,17 +9,30 @@ from flowlens.functions.columns import fill_missing
 from flowlens.functions.dates import quarter_end
 from flowlens.functions.numbers import parse_count, percent
 from flowlens.operators.cleaning import derive, drop_invalid
+from flowlens.operators.joins import frequent_keys
+from flowlens.operators.partitioning import spread_by
 from flowlens.plans.facts import entry_point_totals, state_totals, typed_tallies
 from flowlens.sources.schemas import TALLY_COLUMNS
 
 
 def repeated_arrival_rows(arrivals: DataFrame) -> DataFrame:
     """The tallies that came more than once with the same raw text, and the arrivals that the copies add."""
-    groups = arrivals.groupBy(*TALLY_COLUMNS).agg(
+    # Nearly all tallies are unique, so they are dealt out before they are grouped. One that came very often is
+    # counted in parts, by input partition; all others are in part 0.
+    part = frequent_keys(arrivals, TALLY_COLUMNS).cast("int") * (F.spark_partition_id() + 1)
+    rows, keys = arrivals.select(*TALLY_COLUMNS, "received_at", part.alias("part")), [*TALLY_COLUMNS, "part"]
+    parts = spread_by(rows, keys, arrivals).groupBy(*keys)
+    counted = parts.agg(
         F.count("*").alias("copies"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
+    repeated = counted.where((F.col("copies") > 1) | (F.col("part") > 0))
+    groups = repeated.groupBy(*TALLY_COLUMNS).agg(
+        F.sum("copies").alias("copies"),
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+    )
     excess = (F.col("copies") - 1) * fill_missing(parse_count("arrivals"), 0)
     return groups.where(F.col("copies") > 1).withColumn("excess_arrivals", excess)
 

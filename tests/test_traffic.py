@@ -6,7 +6,7 @@ import pytest
 
 from flowlens.plans.quality import jobs as quality
 from flowlens.plans.traffic import jobs as traffic
-from tests.support import assert_rows, tally, write_tables
+from tests.support import assert_rows, deliver, plan_of, tally, write_tables
 
 
 def day(offset):
@@ -70,3 +70,14 @@ def test_a_deadline_lasts_to_the_end_of_its_utc_day(foreign_spark, gate):
     late = tally(day="2023-03-31", arrivals="1", received=datetime(2023, 4, 8))
     known = quality.quarterly_totals_as_known(foreign_spark, gate({}, on_time, late)).drop("state", "quarter")
     assert_rows(known, [(7, 3, 4, 1, 75.0), (30, 4, 4, 0, 100.0), (90, 4, 4, 0, 100.0)])
+
+
+def test_repeats_are_dealt_out_before_grouping_and_frequent_ones_add_up_across_files(spark, tmp_path):
+    for month in (1, 2, 3):
+        received = datetime(2024, month, 1)
+        frequent = [tally(arrivals="2", received=received)] * (1 if month == 1 else 40)
+        deliver(tmp_path, "visitor_arrivals", [*frequent, tally(None, received=received), tally(f"Gate {month}")])
+    repeated = quality.repeated_arrival_rows(spark, str(tmp_path))
+    assert "Aggregate" not in plan_of(repeated).rpartition("Exchange")[2]
+    span = datetime(2024, 1, 1), datetime(2024, 3, 1)
+    assert_rows(repeated, [(*tally(arrivals="2")[:6], 81, *span, 160), (*tally(None)[:6], 3, *span, 2)])
