@@ -10,10 +10,12 @@ from flowlens.functions.dates import parse_date
 from flowlens.functions.text import is_blank
 from flowlens.operators.aggregates import group_sums
 from flowlens.operators.cleaning import derive, drop_invalid
+from flowlens.operators.joins import frequent_keys
 from flowlens.operators.ordering import accumulate
-from flowlens.plans.facts import ROUTE, route_tallies
+from flowlens.operators.partitioning import spread_by
+from flowlens.plans.facts import ROUTE, count_of, route_tallies
 from flowlens.sources.running_table import RunningTable
-from flowlens.sources.schemas import COUNTS
+from flowlens.sources.schemas import COUNTS, TALLY_COLUMNS
 
 SET, DELETE = "set", "delete"
 ROUTE_DAY = (*ROUTE, "date")
@@ -54,10 +56,11 @@ def verdicts(winners: DataFrame) -> DataFrame:
     return winners.select(*ROUTE_DAY, "revision_id", "issued_at", deleted.alias("deleted"), arrivals.alias("arrivals"))
 
 
-def daily_route_totals(arrivals: DataFrame) -> DataFrame:
-    """The daily table before any revision."""
+def daily_route_totals(arrivals: DataFrame, count_repeats: bool = True) -> DataFrame:
+    """The daily table before any revision. Without ``count_repeats``, tallies of the same raw text count once."""
+    tallies = route_tallies(arrivals) if count_repeats else _distinct_route_tallies(arrivals)
     return derive(
-        group_sums(route_tallies(arrivals), ROUTE_DAY, COUNTS),
+        group_sums(tallies, ROUTE_DAY, COUNTS),
         issued_at=F.lit(None).cast("timestamp_ntz"),
         revision_id=F.lit(None).cast("bigint"),
         op=F.lit(None).cast("string"),
@@ -118,5 +121,18 @@ def revision_history(usable: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_route_tallies(arrivals: DataFrame) -> DataFrame:
+    """Route tallies without repeats, dealt out by route and day, so that one shuffle serves all daily steps."""
+    raw, frequent = arrivals.select(*TALLY_COLUMNS), frequent_keys(arrivals, TALLY_COLUMNS)
+    # The copies of a very frequent tally must not all travel to one task.
+    thinned = raw.where(~frequent).union(raw.where(frequent).distinct())
+    texts = thinned.select(*ROUTE_DAY, *(F.col(name).alias(f"written_{name}") for name in ("country", *COUNTS)))
+    # A valid date has only one spelling, so the typed day tells tallies apart just as its text does.
+    keyed = route_tallies(texts).select(*texts.columns)
+    lean = derive(keyed, written_country=F.nullif("written_country", "country"))
+    once = spread_by(lean, ROUTE_DAY, arrivals).distinct()
+    return once.select(*ROUTE_DAY, *(count_of(once, f"written_{name}").alias(name) for name in COUNTS))
+
+
 def _revised(daily: DataFrame) -> DataFrame:
     return drop_invalid(daily, ["revision_id"])

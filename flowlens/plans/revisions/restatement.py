@@ -11,7 +11,7 @@ from flowlens.plans.facts import ROUTE, with_state
 from flowlens.plans.flows.detail import publishable
 from flowlens.plans.flows.origins import single_origins, with_origins
 from flowlens.plans.revisions.corrections import apply_revisions, current_totals, daily_route_totals, usable_revisions
-from flowlens.sources.schemas import COUNTS, TALLY_COLUMNS
+from flowlens.sources.schemas import COUNTS
 from flowlens.sources.workspace import stage
 
 
@@ -23,7 +23,7 @@ def restated_flow_detail(
     A tally that came several times counts once. Revisions are applied, to routes as they were written. A name
     within one edit of a registered entry point then counts for that point. Every origin has one region.
     """
-    daily = daily_route_totals(arrivals.select(*TALLY_COLUMNS).distinct())
+    daily = daily_route_totals(arrivals, count_repeats=False)
     revised = current_totals(apply_revisions(daily, usable_revisions(revisions)))
     yearly = stage(group_sums(revised.withColumn("year", extract_year("date")), ["year", *ROUTE], COUNTS))
     spellings = nearest_spelling(unmatched_keys(yearly, entry_points, "poe"), entry_points, "poe")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.plans.revisions import corrections
 from flowlens.plans.revisions.jobs import merge_arrival_revisions
-from tests.support import assert_rows, deliver, tally, write_tables
+from tests.support import assert_rows, deliver, plan_of, tally, write_tables
 
 
 def revision(number, issued_day, op, day, arrivals=None, country="AAA"):
@@ -69,3 +69,16 @@ def test_a_merge_writes_only_the_revisions_that_change_something(spark, data_dir
     assert_rows(merge(spark, data_dir, tmp_path), [(2, 7, 2), (3, 60, 9)])
     written = spark.read.parquet(*map(str, set(table.glob("*/*/part-*")) - before))
     assert_rows(written.select("revision_id"), [(9,)])
+
+
+def test_repeats_are_dropped_and_days_summed_in_one_shuffle(spark, tmp_path):
+    def daily():
+        arrivals = spark.read.parquet(str(tmp_path / "visitor_arrivals.parquet"))
+        return corrections.daily_route_totals(arrivals, count_repeats=False).select("country", "arrivals")
+
+    spellings = [tally(), tally(), tally(country="aaa"), tally(arrivals="1.0"), tally(arrivals=None)]
+    deliver(tmp_path, "visitor_arrivals", [*spellings, *(tally(country="BBB", male=str(n)) for n in range(60))])
+    assert plan_of(daily()).count("Exchange") == 1
+    assert_rows(daily(), [("AAA", 3), ("BBB", 60)])
+    deliver(tmp_path, "visitor_arrivals", [tally()] * 100)
+    assert_rows(daily(), [("AAA", 3), ("BBB", 60)])
