@@ -35,6 +35,7 @@ class IncrementalFlowDetail:
             _SCHEMA,
             combine=lambda rows: group_sums(rows, DETAIL_KEYS, list(MEASURES.values())),
             period="make_date(year, 1, 1)",
+            keys=DETAIL_KEYS,
         )
 
     def loaded_deliveries(self) -> list[list[str]]:

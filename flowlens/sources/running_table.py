@@ -1,12 +1,13 @@
 """A Parquet table that is updated batch by batch, counts every batch once, and rewrites only what a batch touches."""
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.operators.partitioning import spread_by
 from flowlens.sources.filesystem import list_names
 from flowlens.sources.manifests import commit_manifest, latest_manifest, manifest_versions
 
@@ -25,6 +26,8 @@ class RunningTable:
     table is append-only. ``period`` is an SQL expression on the key that gives a date, such as a row's month.
     Once a period has more than ``max_folders`` folders of one tier, the batch that touches it merges them into
     one of the next. Reads thus stay short, and a row is rewritten only logarithmically often.
+
+    With ``keys``, the columns of the key, rows are dealt out to tasks of limited size before they are combined.
     """
 
     spark: SparkSession
@@ -33,6 +36,7 @@ class RunningTable:
     combine: Callable[[DataFrame], DataFrame] | None = None
     max_folders: int = 8
     period: str | None = None
+    keys: Sequence[str] = ()
 
     def batch_ids(self) -> list[int]:
         """The batches stored so far, oldest first."""
@@ -106,4 +110,6 @@ class RunningTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows) if self.combine else rows
+        if not self.combine:
+            return rows
+        return self.combine(spread_by(rows, self.keys) if self.keys else rows)

@@ -109,7 +109,12 @@ def stream_latest_revisions(
     """Keep the winning revision of every route and day, in whatever order revisions arrive."""
     folder = f"{output_folder(spark, output_dir)}/latest_revisions"
     table = RunningTable(
-        spark, f"{folder}/winners", corrections.DAILY_SCHEMA, corrections.latest_revisions, period=corrections.MONTH
+        spark,
+        f"{folder}/winners",
+        corrections.DAILY_SCHEMA,
+        corrections.latest_revisions,
+        period=corrections.MONTH,
+        keys=corrections.ROUTE_DAY,
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -37,7 +37,7 @@ class Totals:
         """The stored table with this layout."""
         columns = {**self.keys, **self.sums, **(self.maxima or {})}
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        return RunningTable(spark, path, schema, self.combine, period=self.period)
+        return RunningTable(spark, path, schema, self.combine, period=self.period, keys=tuple(self.keys))
 
 
 DAILY_ENTRIES = Totals(

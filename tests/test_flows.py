@@ -11,7 +11,7 @@ from flowlens.plans.flows.incremental import IncrementalFlowDetail
 from flowlens.sources import running_table
 from flowlens.sources.inputs import read_tables
 from flowlens.sources.schemas import ARRIVALS, COUNTRIES, ENTRY_POINTS
-from tests.support import assert_rows, deliver, read_csv_rows, tally, write_tables
+from tests.support import assert_rows, deliver, plan_of, read_csv_rows, tally, write_tables
 
 
 @pytest.fixture
@@ -128,3 +128,12 @@ def test_a_stopped_delivery_is_loaded_by_the_next_run(spark, odd_dir, tmp_path,
     assert stored.loaded_deliveries() == []
     assert_rows(jobs.incremental_flow_detail(spark, odd_dir, str(tmp_path)), detail.flow_detail(arrivals, *registers))
     assert stored.loaded_deliveries() == [["visitor_arrivals.parquet/part-0.parquet"]]
+
+
+def test_stored_deliveries_are_dealt_out_before_they_are_added_up(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {"entry_points": [("Gate", "Fell")], "countries": []})
+    for count in ("3", "4"):
+        deliver(tmp_path / "in", "visitor_arrivals", [tally(arrivals=count)])
+        stored = jobs.incremental_flow_detail(spark, data_dir, str(tmp_path))
+    assert "Aggregate" not in plan_of(stored).rpartition("Exchange")[2]
+    assert_rows(stored.select("year", "total_arrivals"), [(2023, 7)])
