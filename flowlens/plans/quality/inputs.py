@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from flowlens.functions.numbers import MONEY
 from flowlens.operators.aggregates import profile_counts
 from flowlens.operators.cleaning import filter_equals, rejected_rows
-from flowlens.operators.joins import semi_filter
+from flowlens.operators.joins import frequent_keys, semi_filter
+from flowlens.operators.partitioning import spread_by
 from flowlens.plans.facts import HEADLINE_SECTOR, PRODUCTION_METHOD, reported_totals, state_gdp
 from flowlens.sources.schemas import ARRIVALS, GDP
 
@@ -45,8 +46,12 @@ def sector_tree_check(gdp: DataFrame, catalog: DataFrame) -> DataFrame:
     A code's parent is the text before its last dot; codes without a dot belong to the whole economy.
     """
     codes = filter_equals(catalog, method=PRODUCTION_METHOD).select(F.col("code").alias("sector"))
-    figures = state_gdp(semi_filter(gdp, codes, "sector", bounded=True))
-    totals = reported_totals(figures, ["state", "quarter", "sector"]).repartition("state", "quarter")
+    listed, keys = semi_filter(gdp, codes, "sector", bounded=True), ["state", "quarter", "sector"]
+    # One shuffle by state and quarter serves both groupings. Only crowded quarters are summed ahead of it.
+    crowded = frequent_keys(gdp, ["state", "date"])
+    presummed = reported_totals(state_gdp(listed.where(crowded)), keys)
+    figures = state_gdp(listed.where(~crowded)).select(*keys, "value").union(presummed)
+    totals = reported_totals(spread_by(figures, ["state", "quarter"], gdp), keys)
     code, as_child = F.col("sector"), F.col("role") == 1
     parent = F.when(code.contains("."), F.regexp_replace(code, r"\.[^.]*\z", "")).when(
         code != HEADLINE_SECTOR, HEADLINE_SECTOR
