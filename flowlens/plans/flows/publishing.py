@@ -33,3 +33,8 @@ def publish_flows(arrivals: DataFrame, entry_points: DataFrame, origins: DataFra
         lambda: report_unmatched(distinct_rows(routes.where(F.isnull("listings")), ["country"]), "country"),
     )
     return detail
+
+
+def publish_detail(detail: DataFrame, folder: str) -> None:
+    """Write the ``detail`` below ``folder`` in report order."""
+    csv_sink(flows.in_report_order(detail), f"{folder}/flow_detail")

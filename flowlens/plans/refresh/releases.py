@@ -16,7 +16,8 @@ from flowlens.operators.partitioning import spread_by
 from flowlens.operators.reshape import fold
 from flowlens.plans.economy.publishing import publish_headline, publish_ranks
 from flowlens.plans.facts import condense_gdp, condense_tallies
-from flowlens.plans.flows.detail import MEASURES, annotate, in_report_order, publishable, summed_routes
+from flowlens.plans.flows.detail import MEASURES, annotate, publishable, summed_routes
+from flowlens.plans.flows.publishing import publish_detail
 from flowlens.plans.ingest import loading
 from flowlens.plans.ingest.inspection import FILE_IDENTITY, with_digest
 from flowlens.plans.refresh.condensed import Inputs
@@ -113,7 +114,7 @@ def _publish_tables(inputs: Inputs, folder: str) -> None:
     by_origin = flows.sortWithinPartitions("country", "year", "region", "total_arrivals")
     run_together(
         flows.sparkSession,
-        lambda: csv_sink(in_report_order(keep("flow_detail", by_origin)), f"{folder}/flow_detail"),
+        lambda: publish_detail(keep("flow_detail", by_origin), folder),
         lambda: keep("headline_gdp_vs_arrivals", publish_headline(inputs.arrivals, inputs.gdp, folder)),
         lambda: keep("sector_ranks", publish_ranks(inputs.gdp, inputs.sectors, folder)),
     )
