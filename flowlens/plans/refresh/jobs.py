publish_release_changes: sum and join once for both releases

Symptom: The first two releases each summed all tallies and joined the registers, and both flow tables were then shuffled whole to find the changes.
Evidence: On 8 million tallies the condensed table was scanned four times. The run hit the 0.73 GB disk limit after 35.5 million rows read and 792 MB shuffled, with the comparison still to come.
Fix: One pass keeps each route's figures with and without the delivered files. Both releases are written from it, and only delivered routes are searched for changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2470 -> 1920 s, shuffle 8.23 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 3.04 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 587 -> 503 MB; at 6 GB of input CPU 12542 -> 9847 s, shuffle 60.11 -> 39.05 GB, spill 5.22 -> 2.42 GB, read 23.14 -> 20.60 GB, longest task 58 -> 58 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2324 -> 1987 s, shuffle 7.33 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 2.86 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 587 -> 470 MB.

@@ -105,12 +105,9 @@ def publish_release_changes(spark: SparkSession, data_dir: str, output_dir: str
     """
     files, version = read_table(spark, data_dir, SOURCE_FILES), version_of_inputs(spark, data_dir, SOURCE_FILES)
     releases = Releases(spark, f"{output_folder(spark, output_dir)}/releases")
-    number, released_version = releases.latest()
+    _, released_version = releases.latest()
     if released_version != version:
-        inputs = read_condensed(spark, data_dir)
-        if not number:
-            releases.publish(inputs)
-        releases.publish(inputs, files, version)
+        releases.publish(read_condensed(spark, data_dir), files, version)
     return releases.changes(releases.latest()[0])
 
 

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.concurrency import run_together
-from flowlens.operators.cleaning import filter_equals
+from flowlens.functions.columns import fill_missing
+from flowlens.operators.aggregates import group_sum
+from flowlens.operators.cleaning import drop_invalid, filter_equals
 from flowlens.operators.partitioning import spread_by
 from flowlens.operators.reshape import fold
 from flowlens.plans.economy.publishing import publish_headline, publish_ranks
-from flowlens.plans.facts import condense_gdp, condense_tallies
-from flowlens.plans.flows.detail import MEASURES, annotate, publishable, summed_routes
+from flowlens.plans.facts import ROUTE, condense_gdp, condense_tallies
+from flowlens.plans.flows.detail import DETAIL_KEYS, MEASURES, annotate, publishable, summed_routes
 from flowlens.plans.flows.publishing import publish_detail
 from flowlens.plans.ingest import loading
 from flowlens.plans.ingest.inspection import FILE_IDENTITY, with_digest
@@ -25,6 +27,7 @@ from flowlens.sources.csv_files import csv_sink
 from flowlens.sources.filesystem import exists
 from flowlens.sources.manifests import commit_manifest, latest_manifest
 from flowlens.sources.parquet_files import parquet_sink
+from flowlens.sources.workspace import stage
 
 # What names a figure. Each table has only some of these columns.
 _FIGURE = ("output_name", "year", "quarter", "region", "country", "country_label", "poe", "sector", "measure")
@@ -36,6 +39,8 @@ _TABLES = {
 }
 # The sub-folder of a release that holds its tables and changes as Parquet.
 _TYPED = "typed"
+# The prefix of a column that holds the earlier figure beside the present one.
+_OLD = "old_"
 
 _stack = partial(DataFrame.unionByName, allowMissingColumns=True)
 
@@ -52,18 +57,31 @@ class Releases:
         manifest = latest_manifest(self.spark, self.folder) or {"version": 0}
         return manifest["version"], manifest.get("inputs")
 
-    def publish(self, inputs: Inputs, files: DataFrame | None = None, inputs_version: str | None = None) -> None:
-        """Write the next release from ``inputs`` and the delivered ``files``, if any.
+    def publish(self, inputs: Inputs, files: DataFrame, inputs_version: str | None = None) -> None:
+        """Write the next release from ``inputs`` and the delivered ``files``.
 
+        If there is no release yet, one of the ``inputs`` alone comes first, taken from the same sums.
         Every release takes in all the files afresh, so no stop or rerun can make one count twice.
         """
-        number = self.latest()[0] + 1
+        latest = self.latest()[0]
+        number = max(latest, 1) + 1
         target = self._release(number)
-        if files is not None:
-            inputs = _with_deliveries(inputs, files, target)
-        _publish_tables(inputs, target)
-        if number > 1:
-            csv_sink(parquet_sink(self._compare(number), f"{target}/{_TYPED}/changes"), f"{target}/changes")
+        tallies, figures = _load_deliveries(files, target)
+        flows, national = run_together(
+            self.spark,
+            lambda: _keep(_flows_with_deliveries(inputs, tallies), target, "flow_detail"),
+            lambda: stage(group_sum(inputs.arrivals, ["date"], "arrivals")),
+        )
+        if not latest:
+            first = _keep(_without_deliveries(flows, inputs), self._release(1), "flow_detail")
+            _publish_tables(first, national, inputs.gdp, inputs.sectors, self._release(1))
+            commit_manifest(self.spark, self.folder, 1, inputs=None)
+
+        arrivals = _stack(national, condense_tallies(tallies.select("date", "arrivals")))
+        gdp = _stack(inputs.gdp, condense_gdp(figures.withColumnRenamed("quarter", "date")))
+        _publish_tables(flows.select(*DETAIL_KEYS, *MEASURES.values()), arrivals, gdp, inputs.sectors, target)
+        changes = self._compare(number, None if latest else _affected_rows(flows, inputs))
+        csv_sink(_keep(changes, target, "changes"), f"{target}/changes")
         commit_manifest(self.spark, self.folder, number, inputs=inputs_version)
 
     def changes(self, number: int) -> DataFrame:
@@ -71,8 +89,13 @@ class Releases:
         path = f"{self._release(number)}/{_TYPED}/changes"
         return self.spark.read.parquet(path) if exists(self.spark, f"{path}/_SUCCESS") else self._compare(number)
 
-    def _compare(self, number: int) -> DataFrame:
-        tables = (_changed_figures(name, self._table(number - 1, name), self._table(number, name)) for name in _TABLES)
+    def _compare(self, number: int, paired_flows: DataFrame | None = None) -> DataFrame:
+        """The changes of a release, from the stored tables unless the flows are paired already."""
+        pairs = {} if paired_flows is None else {"flow_detail": paired_flows}
+        for name in _TABLES:
+            if name not in pairs:
+                pairs[name] = _paired(name, self._table(number - 1, name), self._table(number, name))
+        tables = (_changed_figures(name, rows) for name, rows in pairs.items())
         return reduce(_stack, tables).select(*_FIGURE, "old_value", "new_value")
 
     def _table(self, number: int, name: str) -> DataFrame:
@@ -88,8 +111,8 @@ class Releases:
         return f"{self.folder}/release_{number}"
 
 
-def _with_deliveries(inputs: Inputs, files: DataFrame, folder: str) -> Inputs:
-    """Add the records of each distinct file to the facts, and store them, quarantine included, below ``folder``."""
+def _load_deliveries(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The tallies and the GDP figures of each distinct file, stored, quarantine included, below ``folder``."""
     firsts = with_digest(files).groupBy("dataset", *FILE_IDENTITY).agg(F.min("file_id").alias("file_id"))
     distinct = files.join(parquet_sink(firsts, f"{folder}/loaded_files"), "file_id", "left_semi")
     (tallies, _), (figures, _) = run_together(
@@ -97,42 +120,86 @@ def _with_deliveries(inputs: Inputs, files: DataFrame, folder: str) -> Inputs:
         lambda: loading.store_records(loading.load_arrival_files(distinct), f"{folder}/delivered_arrivals"),
         lambda: loading.store_records(loading.load_gdp_files(distinct), f"{folder}/delivered_gdp"),
     )
-    return inputs._replace(
-        arrivals=_stack(inputs.arrivals, condense_tallies(tallies)),
-        gdp=_stack(inputs.gdp, condense_gdp(figures.withColumnRenamed("quarter", "date"))),
+    return tallies, figures
+
+
+def _flows_with_deliveries(inputs: Inputs, tallies: DataFrame) -> DataFrame:
+    """The flow detail of ``inputs`` and the delivered ``tallies``, whose routes are marked as ``delivered``.
+
+    Beside each figure stands that of the ``inputs`` alone, which is null if they lack the route or the count.
+    """
+    stored, delivered = (drop_invalid(summed_routes(rows), ROUTE) for rows in (inputs.arrivals, tallies))
+    old = {
+        _OLD + published: F.col(count) if count in stored.columns else F.lit(None).cast("bigint")
+        for count, published in MEASURES.items()
+    }
+    stored, delivered = stored.withColumns(old).drop(*MEASURES), delivered.withColumn("delivered", F.lit(True))
+    # In both joins a task hashes its share of the small side, whose keys are unique, and need not sort the routes.
+    routes = stored.join(delivered.hint("shuffle_hash"), ["year", *ROUTE], "full").withColumns(
+        {count: fill_missing(_OLD + published, 0) + fill_missing(count, 0) for count, published in MEASURES.items()}
     )
+    # Like the present figures, the old ones count once per listing of their origin.
+    annotated = annotate(routes, inputs.entry_points.hint("shuffle_hash"), inputs.origins).withColumns(
+        {name: F.col(name) * fill_missing("listings", 1) for name in old}
+    )
+    # Delivered routes lie together, so that a reader of those can skip the other pages. Runs of one origin compress
+    # well, both on disk and in the shuffles that sort and compare the rows.
+    order = "delivered", "country", "year", "region", "total_arrivals"
+    return publishable(annotated, *old, "delivered").sortWithinPartitions(*order)
+
+
+def _without_deliveries(flows: DataFrame, inputs: Inputs) -> DataFrame:
+    """The flow detail of ``inputs`` alone, out of ``_flows_with_deliveries``."""
+    present = [published for count, published in MEASURES.items() if count in inputs.arrivals.columns]
+    rows = drop_invalid(flows, [_OLD + "total_arrivals"])
+    return rows.select(*DETAIL_KEYS, *(F.col(_OLD + name).alias(name) for name in present))
+
 
+def _affected_rows(flows: DataFrame, inputs: Inputs) -> DataFrame:
+    """The only rows of ``_flows_with_deliveries`` whose figures can differ, once even if an entry point repeats."""
+    keys, measures = _TABLES["flow_detail"]
+    # A count that the inputs lack is new in every row.
+    if set(MEASURES) <= set(inputs.arrivals.columns):
+        flows = filter_equals(flows, delivered=True)
+    return spread_by(flows.select(*(_OLD + name for name in measures), *measures, *keys), keys).distinct()
 
-def _publish_tables(inputs: Inputs, folder: str) -> None:
-    """Write the three tables below ``folder``, and a typed copy of each to compare releases by."""
 
-    def keep(name: str, table: DataFrame) -> DataFrame:
-        return parquet_sink(table, f"{folder}/{_TYPED}/{name}")
+def _keep(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store and return the typed copy of a table of the release in ``folder``."""
+    return parquet_sink(table, f"{folder}/{_TYPED}/{name}")
 
-    flows = publishable(annotate(summed_routes(inputs.arrivals), inputs.entry_points, inputs.origins))
-    # Runs of one origin compress well, both on disk and in the shuffles that sort and compare the rows.
-    by_origin = flows.sortWithinPartitions("country", "year", "region", "total_arrivals")
+
+def _publish_tables(flows: DataFrame, arrivals: DataFrame, gdp: DataFrame, sectors: DataFrame, folder: str) -> None:
+    """Write the three tables below ``folder``, and a typed copy of the national ones to compare releases by."""
     run_together(
         flows.sparkSession,
-        lambda: publish_detail(keep("flow_detail", by_origin), folder),
-        lambda: keep("headline_gdp_vs_arrivals", publish_headline(inputs.arrivals, inputs.gdp, folder)),
-        lambda: keep("sector_ranks", publish_ranks(inputs.gdp, inputs.sectors, folder)),
+        lambda: publish_detail(flows, folder),
+        lambda: _keep(publish_headline(arrivals, gdp, folder), folder, "headline_gdp_vs_arrivals"),
+        lambda: _keep(publish_ranks(gdp, sectors, folder), folder, "sector_ranks"),
     )
 
 
-def _changed_figures(output_name: str, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Compare two versions of a table. Whole rows are paired first, and only then split into their figures."""
+def _paired(output_name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two versions of a table in one, with each row's ``old`` figures beside its ``new`` ones."""
     keys, measures = _TABLES[output_name]
     is_new = F.col("is_new")
     both = _stack(old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
     present = [name for name in measures if name in new.columns]
+    before = (F.max(F.when(~is_new, F.col(name))).alias(_OLD + name) for name in present)
+    after = (F.max(F.when(is_new, F.col(name))).alias(name) for name in present)
+    return spread_by(both.select("is_new", *present, *keys), keys).groupBy(*keys).agg(*before, *after)
+
+
+def _changed_figures(output_name: str, paired: DataFrame) -> DataFrame:
+    """Split the ``paired`` rows of a table into their figures, and keep those that are new or differ."""
+    keys, measures = _TABLES[output_name]
+    present = [name for name in measures if name in paired.columns]
 
     def versions(name: str) -> Column:
-        before, after = (F.max(F.when(side, F.col(name))).cast("double") for side in (~is_new, is_new))
+        before, after = (F.col(column).cast("double") for column in (_OLD + name, name))
         return F.struct(before.alias("old_value"), after.alias("new_value")).alias(name)
 
-    rows = spread_by(both.select("is_new", *present, *keys), keys)
-    paired = rows.groupBy(*keys).agg(*map(versions, present))
-    figures = fold(paired, keys, present, "measure", "figure").select(*keys, "measure", "figure.*")
+    rows = paired.select(*keys, *map(versions, present))
+    figures = fold(rows, keys, present, "measure", "figure").select(*keys, "measure", "figure.*")
     changed = figures.where(F.isnull("old_value") | (F.col("old_value") != F.col("new_value")))
     return changed.withColumn("output_name", F.lit(output_name))

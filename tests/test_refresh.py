@@ -7,7 +7,7 @@ import pytest
 
 from flowlens.catalog import equivalent_sql
 from flowlens.plans.economy import sectors
-from flowlens.plans.refresh import releases
+from flowlens.plans.refresh import jobs, releases
 from flowlens.plans.refresh.jobs import (
     full_refresh,
     publish_chart_captions,
@@ -160,3 +160,58 @@ def test_a_release_stored_as_one_row_per_figure_can_still_be_compared(spark, fra
     changed = publish_release_changes(spark, data_dir, str(tmp_path)).where("poe = 'Gate'")
     expected = [("total_arrivals", 4.0, 5.0), ("female_arrivals", None, 0.0)]
     assert_rows(changed.select("measure", "old_value", "new_value"), expected)
+
+
+def test_the_first_two_releases_share_their_sums_and_joins(foreign_spark, tmp_path, monkeypatch):
+    def counted(table, counter):
+        def count(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        return table.mapInArrow(count, table.schema)
+
+    files = [(1, "arrivals", "a.csv", None, "poe,country,date,arrivals\nGate,AAA,2023-02-01,2\n")]
+    data_dir = write_tables(tmp_path / "in", {**TABLES, "source_files": files})
+    inputs = jobs.read_condensed(foreign_spark, data_dir)
+    passes = {name: foreign_spark.sparkContext.accumulator(0) for name in ("arrivals", "entry_points")}
+    inputs = inputs._replace(**{name: counted(getattr(inputs, name), counter) for name, counter in passes.items()})
+    monkeypatch.setattr(jobs, "read_condensed", Mock(return_value=inputs))
+    figures = publish_release_changes(foreign_spark, data_dir).select("measure", "old_value", "new_value")
+    assert_rows(figures, [("total_arrivals", 5, 7), ("tourist_arrivals", 5, 7)])
+    # The tallies are summed once by route and once by date.
+    assert {name: counter.value for name, counter in passes.items()} == {"arrivals": 2, "entry_points": 1}
+
+
+def test_releases_keep_repeated_entry_points_drop_null_keys_and_gain_absent_counts(spark, tmp_path):
+    def published(number, table):
+        return [",".join(row.values()) for row in read_csv_rows(tmp_path / "releases" / f"release_{number}" / table)]
+
+    # The flawed records are made up for this test.
+    records = ["Gate, aaa,2023-05-01,2,1", "Ford,ZZZ,2023-05-01,x,", ",AAA,2023-01-01,4,4", "Gate,,2023-01-01,8,8"]
+    content = "\n".join(["poe,country,date,arrivals,arrivals_male", *records, "Gate,AAA,,1,1"])
+    tables = {
+        **{name: TABLES[name] for name in ("gdp_quarterly", "tourism_sectors")},
+        "entry_points": [("Gate", "Fell"), ("Gate", "Fell"), ("Ford", "Dale"), (None, "Fell")],
+        "countries": [("Asia", "AAA", "Aland")] * 2,
+        "source_files": [(1, "arrivals", "a.csv", None, content), (2, "arrivals", "b.csv", None, None)],
+    }
+    data_dir = write_tables(tmp_path / "in", tables)
+    stored = [*["Gate,AAA,2023-01-01,5"] * 2, "Ford,AAA,2022-01-01,0", ",AAA,2023-01-01,1", "Gate,AAA,,9"]
+    (tmp_path / "in" / "visitor_arrivals.csv").write_text("\n".join(["poe,country,date,arrivals", *stored]))
+    changed = publish_release_changes(spark, data_dir, str(tmp_path))
+    assert_rows(
+        changed.select("poe", "country", "measure", "old_value", "new_value"),
+        [
+            ("Gate", "AAA", "total_arrivals", 20, 24),
+            ("Gate", "AAA", "male_arrivals", None, 2),
+            ("Gate", "AAA", "female_arrivals", None, 0),
+            *(("Ford", "AAA", f"{count}_arrivals", None, 0) for count in ("male", "female")),
+            *(("Ford", "ZZZ", f"{count}_arrivals", None, 0) for count in ("total", "male", "female")),
+            (None, None, "tourist_arrivals", 11, 23),
+        ],
+    )
+    ford, gate = "2022,Asia,AAA,Aland,Ford,Dale", "2023,Asia,AAA,Aland,Gate,Fell"
+    assert published(1, "flow_detail") == [f"{ford},0", f"{gate},20", f"{gate},20"]
+    unlisted = "2023,Other,ZZZ,ZZZ,Ford,Dale,0,0,0"
+    assert published(2, "flow_detail") == [f"{ford},0,0,0", f"{gate},24,2,0", f"{gate},24,2,0", unlisted]
