@@ -26,3 +26,12 @@ def spread_by(df: DataFrame, keys: Sequence[str], source: DataFrame | None = Non
         return df.repartition(*keys)
     small_tasks = min(math.ceil(size / _LEAST_TASK_BYTES), _UNBUFFERED_PARTITIONS)
     return df.repartition(max(2, small_tasks, math.ceil(size / _MOST_TASK_BYTES)), *keys)
+
+
+def spread_thinly(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``spread_by``, but to the session's shuffle partitions where those are more and ``df`` can fill them."""
+    size, allowed = estimated_bytes(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(allowed, math.ceil(size / _LEAST_TASK_BYTES))
+    if tasks > max(_UNBUFFERED_PARTITIONS, size / _MOST_TASK_BYTES):
+        return df.repartition(tasks, *keys)
+    return spread_by(df, keys)

@@ -80,9 +80,10 @@ def route_tallies(arrivals: DataFrame, bad_count: int | None = 0) -> DataFrame:
     return drop_invalid(clean_tallies(arrivals, bad_count), ROUTE)
 
 
-def entry_point_totals(arrivals: DataFrame, *periods: str) -> DataFrame:
-    """Arrivals per named entry point, registered or not, and calendar ``periods``."""
-    return group_sum(typed_tallies(drop_invalid(arrivals, ["poe"])), ["poe", *periods], "arrivals")
+def entry_point_totals(arrivals: DataFrame, *periods: str, with_unnamed: bool = False) -> DataFrame:
+    """Arrivals per named entry point, registered or not, and calendar ``periods``. ``with_unnamed`` keeps null too."""
+    tallies = arrivals if with_unnamed else drop_invalid(arrivals, ["poe"])
+    return group_sum(typed_tallies(tallies), ["poe", *periods], "arrivals")
 
 
 def origin_totals(arrivals: DataFrame, *periods: str) -> DataFrame:

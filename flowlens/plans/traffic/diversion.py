@@ -10,7 +10,8 @@ from flowlens.functions.numbers import ratio
 from flowlens.operators.aggregates import group_sum
 from flowlens.operators.joins import inner_enrich
 from flowlens.operators.neighbours import neighbours_within
-from flowlens.plans.facts import typed_tallies
+from flowlens.operators.partitioning import spread_thinly
+from flowlens.plans.facts import entry_point_totals
 from flowlens.plans.traffic.entry_points import entry_point_closures
 from flowlens.sources.workspace import stage
 
@@ -23,8 +24,8 @@ def closure_diversion(
     Both spans last ``days``. The neighbour is expected to move as the whole nation did between them, and its
     ``gain`` is what it had beyond that. Both are null if the nation had no arrivals before.
     """
-    daily = stage(group_sum(typed_tallies(arrivals), ["poe", "date"], "arrivals"))
-    closures = stage(entry_point_closures(daily, entry_points, min_days).select("poe", "closed_from"))
+    daily = stage(entry_point_totals(arrivals, "date", with_unnamed=True))
+    closures = stage(entry_point_closures(daily, entry_points, min_days, summed=True).select("poe", "closed_from"))
     closures = closures.withColumn("block", _block(F.col("closed_from"), days))
     starts = closures.select("closed_from", "block").distinct()
     national_days = _days_around(group_sum(daily, ["date"], "arrivals"), [], days)
@@ -32,12 +33,12 @@ def closure_diversion(
 
     # Names repeat, so these tables are far smaller on disk than in memory, and Spark must not broadcast them.
     placed = entry_points.where(on_globe("lat", "long")).select("poe", "lat", "long").hint("merge")
-    local_days = stage(_days_around(daily.repartition("poe"), ["poe"], days).join(placed, "poe"))
+    local_days = stage(_days_around(spread_thinly(daily, ["poe"]), ["poe"], days).join(placed, "poe"))
     # Each neighbour brings its days along, so that the pairs, which outnumber all else, are never shuffled.
     near = neighbours_within(
         closures.join(placed, "poe"), local_days.withColumnRenamed("poe", "neighbour"), radius_km, on=["block"]
     )
-    has_tallies = F.exists("days", lambda day: _falls_in(day, -days, days))
+    has_tallies = F.exists(F.map_keys("days"), lambda day: _falls_in(day, -days, days))
     pairs = near.where((F.col("poe") != F.col("neighbour")) & has_tallies)
     own = pairs.select("poe", "closed_from", "neighbour", "distance_km", *_span_totals(days, "arrivals"))
     expected = F.col("arrivals_before") * ratio("national_during", "national_before")
@@ -52,21 +53,22 @@ def _block(date: Column, days: int) -> Column:
 
 
 def _days_around(daily: DataFrame, by: Sequence[str], days: int) -> DataFrame:
-    """For each ``block``, the ``days`` with tallies that a closure starting there can reach."""
+    """For each ``block``, the arrivals by date on the ``days`` with tallies that a closure starting there can reach."""
     reached = F.sequence(_block(F.date_sub("date", days - 1), days), _block(F.date_add("date", days), days))
     blocks = daily.withColumn("block", F.explode(reached)).groupBy(*by, "block")
-    return blocks.agg(F.collect_list(F.struct("date", "arrivals")).alias("days"))
+    # In a map a day takes 12 bytes of the joins' sort buffers, and in a list of pairs 32.
+    return blocks.agg(F.map_from_entries(F.collect_list(F.struct("date", "arrivals"))).alias("days"))
 
 
 def _falls_in(day: Column, start: int, end: int) -> Column:
-    return F.datediff(day["date"], "closed_from").between(start, end - 1)
+    return F.datediff(day, "closed_from").between(start, end - 1)
 
 
 def _span_totals(days: int, name: str) -> list[Column]:
     """The arrivals in the ``days`` before and from ``closed_from``."""
 
     def total(start: int, end: int) -> Column:
-        inside = F.filter("days", lambda day: _falls_in(day, start, end))
-        return F.aggregate(inside, F.lit(0).cast("bigint"), lambda so_far, day: so_far + day["arrivals"])
+        inside = F.map_values(F.map_filter("days", lambda day, _: _falls_in(day, start, end)))
+        return F.aggregate(inside, F.lit(0).cast("bigint"), lambda so_far, arrivals: so_far + arrivals)
 
     return [total(-days, 0).alias(f"{name}_before"), total(0, days).alias(f"{name}_during")]

@@ -9,6 +9,7 @@ from flowlens.functions.numbers import ratio
 from flowlens.operators.aggregates import distinct_rows
 from flowlens.operators.cleaning import derive, drop_invalid, filter_year_range, having_positive
 from flowlens.operators.ordering import accumulate
+from flowlens.operators.partitioning import spread_thinly
 from flowlens.operators.reshape import period_change, pivot_sum, year_columns
 from flowlens.operators.windows import fill_month_gaps, growth, rebase_index
 from flowlens.plans.facts import FIRST_YEAR, LAST_YEAR, entry_point_totals, typed_tallies
@@ -59,13 +60,17 @@ def rolling_daily_arrivals(arrivals: DataFrame) -> DataFrame:
     return rolling.withColumn("year_to_date", F.sum("arrivals").over(within_year)).drop("day")
 
 
-def entry_point_closures(arrivals: DataFrame, entry_points: DataFrame, min_days: int = 30) -> DataFrame:
+def entry_point_closures(
+    arrivals: DataFrame, entry_points: DataFrame, min_days: int = 30, summed: bool = False
+) -> DataFrame:
     """The spells of ``min_days`` or more, after a day with visitors, in which a registered point had none.
 
-    A spell that has not ended runs through the latest date of any tally.
+    A spell that has not ended runs through the latest date of any tally. ``summed`` says that ``arrivals`` is a stored
+    table of ``entry_point_totals`` by date, which need not be summed again.
     """
     horizon = distinct_rows(arrivals, ["date"]).agg(F.max(parse_date("date"))).scalar()
-    active = having_positive(entry_point_totals(arrivals, "date"), "arrivals").join(entry_points.select("poe"), "poe")
+    daily = spread_thinly(arrivals, ["poe"]) if summed else entry_point_totals(arrivals, "date")
+    active = having_positive(daily, "arrivals")
     closed_to = fill_missing(F.date_sub("next_active", 1), horizon)
     return (
         active.withColumn("next_active", F.lead("date").over(Window.partitionBy("poe").orderBy("date")))
@@ -77,4 +82,6 @@ def entry_point_closures(arrivals: DataFrame, entry_points: DataFrame, min_days:
             F.col("next_active").isNotNull().alias("reopened"),
         )
         .where(F.col("days") >= min_days)
+        # Joined ahead of the window, the register would have all days sorted twice.
+        .join(distinct_rows(entry_points, ["poe"]), "poe")
     )

@@ -1,13 +1,17 @@
 """The physical plans have the properties that matter on large data."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from flowlens.catalog import all_jobs
+from flowlens.operators import partitioning
 from flowlens.operators.ranking import top_k_with_ties
+from flowlens.plans.traffic import diversion
 from tests.odd_tables import odd_tables
+from tests.support import plan_of
 
 JOBS = all_jobs()
 
@@ -101,3 +105,23 @@ def test_closures_and_their_neighbours_are_neither_broadcast_nor_shuffled_as_pai
     plan = final_plan("closure_diversion")
     assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["closed_from"]
     assert "hashpartitioning(neighbour" not in plan
+
+
+def test_the_diversion_sums_days_once_and_sorts_them_in_tasks_sized_by_the_table(foreign_spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(diversion, "stage", Mock(wraps=diversion.stage))
+    JOBS["closure_diversion"](foreign_spark, odd_dir)
+    _, closures, _, local_days = (call.args[0] for call in diversion.stage.call_args_list)
+    assert "sum(" not in plan_of(closures)
+    assert re.search(r"Window .*\n.* Sort .*\n.* Exchange ", plan_of(closures))
+    assert all("REPARTITION_BY_NUM" in plan_of(step) for step in (closures, local_days))
+    assert dict(local_days.dtypes)["days"] == "map<date,bigint>"
+
+
+@pytest.mark.parametrize(
+    "megabytes, allowed, tasks", [(10, 8, 20), (10, 8000, 20), (1000, 8, 200), (1000, 8000, 2000), (24_000, 300, 1000)]
+)
+def test_thin_tasks_grow_in_number_with_the_table_and_the_session(spark, monkeypatch, megabytes, allowed, tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", allowed)
+    monkeypatch.setattr(partitioning, "estimated_bytes", Mock(return_value=megabytes * 2**20))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(partitioning.spread_thinly(session.range(10), ["id"]))

@@ -356,6 +356,16 @@ def test_a_neighbours_gain_is_measured_against_the_national_trend(run):
     assert_rows(diverted, [("Gate", on(0), "Ford", 22.238985329, 10, 20, 5.0, 15.0)])
 
 
+def test_a_repeated_entry_point_closes_once_and_unnamed_tallies_still_set_the_trend(run):
+    register = [("Gate", None, 0.0, 0.0), ("Gate", None, 0.0, 0.0), ("Ford", None, 0.0, 0.0), (None, None, 0.0, 0.0)]
+    unnamed = [visit(30, "2023-03-02", None), visit(0, "2023-03-30", None), visit(9, None, None)]
+    tallies = [*[visit(5, "2023-02-28")] * 2, visit(10, "2023-02-28", "Ford"), visit(10, "2023-03-09", "Ford")]
+    closures = run("entry_point_closures", [*tallies, *unnamed], entry_points=register)
+    assert_rows(closures, [("Gate", date(2023, 3, 1), date(2023, 3, 30), 30, False)])
+    diverted = run("closure_diversion", [*tallies, *unnamed], entry_points=register)
+    assert_rows(diverted, [("Gate", date(2023, 3, 1), "Ford", 0.0, 10, 10, 20.0, -10.0)] * 2)
+
+
 def test_versions_issued_together_go_by_id_and_a_deleted_day_has_no_current_one(run):
     revisions = [
         revision(9, 2, "delete"), revision(3, 2, "set", "x"), revision(3, 2, "set", "x"), revision(7, 1, "set")
