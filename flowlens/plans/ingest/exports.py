ingest_date_layouts: sum the exports by day while parsing them

Symptom: Both loaded facts were copied whole to Parquet, and each copy was read three times: for the headline, the rejected rows and the control totals.
Evidence: On 8 million tallies and 3 million GDP figures, those six scans were 33 of the 71 million rows read.
Fix: The pass that parses the CSV now stores only daily sums and, unchanged, the rows without a valid date. All three outputs come from that small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1593 -> 1174 s, shuffle 0.00 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 9.63 -> 7.42 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6976 -> 5213 s, shuffle 0.01 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 57.99 -> 44.55 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 67 -> 75 MB; with hot keys, at 1 GB of input CPU 1507 -> 1258 s, shuffle 0.00 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 9.37 -> 7.27 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,20 +1,45 @@
 """Control totals for inputs that come as several exports, by which each sender can check what was loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import fill_missing
-from flowlens.operators.cleaning import with_valid_dates
+from flowlens.functions.dates import parse_date
+from flowlens.operators.cleaning import drop_invalid, with_valid_dates
+from flowlens.plans.facts import SOURCE_ROWS
 from flowlens.sources.inputs import EXPORT_NAME
+from flowlens.sources.workspace import stage
+
+
+def sum_by_day(fact: DataFrame, measure: str, amount: Column, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Read ``fact`` once, and return its daily sums and, unchanged, each of its rows without a valid date.
+
+    The sums hold ``amount`` as ``measure`` and the number of ``source_rows``, per export, day and ``by``.
+    """
+    keys = [name for name in (EXPORT_NAME, "date", *by) if name in fact.columns]
+    undated = parse_date("date").isNull()
+    # An undated row is a group of its own, so that its repeats stay rows too.
+    whole, number = F.when(undated, F.struct("*")), F.when(F.isnotnull("_row"), F.monotonically_increasing_id())
+    rows = fact.select(*keys, whole.alias("_row"), amount.alias(measure)).withColumn("_number", number)
+    sums = stage(
+        rows.groupBy(*keys, "_row", "_number").agg(F.sum(measure).alias(measure), F.count("*").alias(SOURCE_ROWS))
+    )
+    daily = sums.where(F.isnull("_number")).select(*keys, measure, SOURCE_ROWS)
+    return daily, drop_invalid(sums, ["_number"]).select("_row.*")
 
 
-def control_totals(fact: DataFrame, rejected: DataFrame, table: str, amount: Column) -> DataFrame:
+def control_totals(daily: DataFrame, rejected: DataFrame, table: str, measure: str, amount: Column) -> DataFrame:
     """The ``row_count`` and summed ``amount`` per export and day, with the stored ``rejected`` rows under no day.
 
-    An input that is not divided into exports counts as one, under the name of its ``table``.
+    ``daily`` comes from ``sum_by_day`` with the same ``measure`` and ``amount``. An input that is not divided into
+    exports counts as one, under the name of its ``table``.
     """
-    export = F.col(EXPORT_NAME) if EXPORT_NAME in fact.columns else F.lit(table)
-    rows = with_valid_dates(fact).unionByName(rejected.drop("date"), allowMissingColumns=True)
+    export = F.col(EXPORT_NAME) if EXPORT_NAME in daily.columns else F.lit(table)
+    undated = rejected.withColumns({measure: amount, SOURCE_ROWS: F.lit(1)}).drop("date")
+    rows = with_valid_dates(daily).unionByName(undated, allowMissingColumns=True)
     return rows.groupBy(export.alias(EXPORT_NAME), "date").agg(
-        F.count("*").alias("row_count"), fill_missing(F.sum(amount), 0).cast("decimal(30,3)").alias("amount")
+        fill_missing(F.sum(SOURCE_ROWS), 0).alias("row_count"),
+        fill_missing(F.sum(measure), 0).cast("decimal(30,3)").alias("amount"),
     )

@@ -16,7 +16,7 @@ from flowlens.sources.formats import Formats
 from flowlens.sources.inputs import read_table, read_tables
 from flowlens.sources.parquet_files import parquet_sink
 from flowlens.sources.schemas import ARRIVALS, COUNTS, GDP, SOURCE_FILES, TALLY_COLUMNS
-from flowlens.sources.workspace import output_folder, stage
+from flowlens.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -47,17 +47,22 @@ def ingest_exports(
     Each export is a sub-folder of its table, with its layout in ``formats`` as ``sources.formats`` describes.
     """
     arrivals, gdp = read_tables(spark, data_dir, ARRIVALS, GDP, formats=formats)
-    # CSV is parsed once for the three uses of each fact.
-    arrivals, gdp = run_together(spark, lambda: stage(arrivals), lambda: stage(gdp))
+    count, amount = count_of(arrivals, "arrivals"), amount_of(gdp)
+    # Each fact is parsed and read once. Its three uses need only the daily sums and the undated rows.
+    (tallies, undated_tallies), (figures, undated_figures) = run_together(
+        spark,
+        lambda: exports.sum_by_day(arrivals, "arrivals", count),
+        lambda: exports.sum_by_day(gdp, "value", amount, by=["series", "sector"]),
+    )
     folder = output_folder(spark, output_dir)
     _, bad_tallies, bad_figures = run_together(
         spark,
-        lambda: publish_headline(arrivals, gdp, folder),
-        lambda: store_rejected_rows(arrivals, ARRIVALS.name, folder),
-        lambda: store_rejected_rows(gdp, GDP.name, folder),
+        lambda: publish_headline(tallies, figures, folder),
+        lambda: store_rejected_rows(undated_tallies, ARRIVALS.name, folder),
+        lambda: store_rejected_rows(undated_figures, GDP.name, folder),
     )
-    tallies = exports.control_totals(arrivals, bad_tallies, ARRIVALS.name, count_of(arrivals, "arrivals"))
-    return tallies.union(exports.control_totals(gdp, bad_figures, GDP.name, amount_of(gdp)))
+    totals = exports.control_totals(tallies, bad_tallies, ARRIVALS.name, "arrivals", count)
+    return totals.union(exports.control_totals(figures, bad_figures, GDP.name, "value", amount))
 
 
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from flowlens.plans.ingest import jobs, yearly_table
 from flowlens.sources.inputs import read_table
 from flowlens.sources.schemas import ARRIVALS
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, tally, write_tables
 
 
 def deliveries(folder, dataset, *contents):
@@ -68,3 +68,15 @@ def test_one_year_is_rebuilt_without_touching_the_others(spark, odd_dir, tmp_pat
     expected = [row for row in stored if row.year != 2021 and (row.year != 2022 or row.poe == "North Gate")]
     assert_rows(yearly_table.read_years(spark, str(table)), expected)
     assert untouched and untouched == {path: path.stat().st_mtime_ns for path in table.glob("year=202[03]/*")}
+
+
+def test_exports_are_read_once_and_kept_only_as_daily_sums_and_undated_rows(spark, tmp_path, rows_read):
+    tables = {
+        "visitor_arrivals": [*(tally(f"Gate {number}") for number in range(500)), tally(day="never")],
+        "gdp_quarterly": [("abs", "2023-01-01", "p0", "2", f"State {number}") for number in range(300)],
+    }
+    totals, day = jobs.ingest_exports(spark, write_tables(tmp_path, tables)), date(2023, 1, 1)
+    assert_rows(totals.drop("export_name"), [(day, 500, 500), (None, 1, 1), (day, 300, 600)])
+    assert {table: rows.value for table, rows in rows_read.items()} == {"visitor_arrivals": 501, "gdp_quarterly": 300}
+    # One sum per fact, and the undated tally both as staged and as stored beside the output.
+    assert spark.read.parquet(*totals.inputFiles()).count() == 4

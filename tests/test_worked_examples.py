@@ -384,3 +384,20 @@ def test_the_restatement_makes_all_four_repairs(run):
     revisions = [revision(1, 1, "set", "300", day="2023-01-03")]
     restated = run("restated_flow_detail", tallies, countries=countries, arrival_revisions=revisions)
     assert_rows(restated, [(2023, "Asia", "AAA", "Aland", "Gate", "Fell", 321, 2, 0)])
+
+
+def test_exports_keep_every_repeated_undated_and_malformed_row(spark, tmp_path):
+    # The flawed records are made up for this test.
+    records = [*["Gate,AAA,01/02/2023,5"] * 2, ",,01/02/2023,", *["Gate,AAA,never, 7.5"] * 2, ",,,3", "short"]
+    (tmp_path / "visitor_arrivals.csv").write_text("\n".join(["poe,country,date,arrivals", *records]))
+    figures = [figure(9, 12), (None, "2023-01-01", None, "x"), *[("abs", None, "p0", "1.0005")] * 2, ()]
+    data_dir, out = write_tables(tmp_path, {"gdp_quarterly": figures}), tmp_path / "out"
+    formats = {"visitor_arrivals": {"date_layout": "dd/MM/yyyy"}}
+    totals = all_jobs()["ingest_exports"](spark, data_dir, str(out), formats)
+    tallies = [("visitor_arrivals", date(2023, 2, 1), 3, 10), ("visitor_arrivals", None, 4, 17)]
+    assert_rows(totals, [*tallies, ("gdp_quarterly", quarter(12), 2, 9), ("gdp_quarterly", None, 3, Decimal("2.002"))])
+    never = "Gate", "AAA", "never", " 7.5", None, "unparseable"
+    rejected = [never, never, (None, None, None, "3", None, "missing"), (*[None] * 4, "short", "malformed")]
+    assert_rows(spark.read.parquet(str(out / "rejected_visitor_arrivals")), rejected)
+    values = spark.read.parquet(str(out / "rejected_gdp_quarterly")).select("value", "reason")
+    assert_rows(values, [("1.0005", "missing"), ("1.0005", "missing"), (None, "missing")])
